@@ -10,9 +10,9 @@ from shelftalk.functions.payloads import reviewer_from_any, reviewer_from_object
 from shelftalk.functions.products import join_category_path
 from shelftalk.operators.catalog import distinct_skus
 from shelftalk.operators.joins import lookup
-from shelftalk.operators.paging import LISTING, pages_under_cap
+from shelftalk.operators.paging import LISTING, page_items, pages_under_cap, valid_pages
 from shelftalk.operators.ranking import top_per_key
-from shelftalk.schemas import PRODUCTS_RAW, TEXT
+from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW, TEXT
 
 # Where an item was listed.
 PLACE = ("request_key", "page", "pos")
@@ -107,6 +107,12 @@ def for_products(listed: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(listed, wanted_listings(products), ["request_key"], "left_semi")
 
 
+def reviews_of(decoded: DataFrame, products: DataFrame) -> DataFrame:
+    """The raw reviews on the valid pages of the collected products' listings."""
+    pages = for_products(valid_pages(decoded), products)
+    return project_reviews(page_items(decoded, pages)).select(*REVIEWS_RAW.names)
+
+
 def count_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Raw products with ``reviews``, the number of raw reviews that name their sku."""
     sku = F.col("product_sku")

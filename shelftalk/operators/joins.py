@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+TILE_ROWS = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows, of which one key may hold a large part, to a table with few rows per key.
@@ -34,3 +36,16 @@ def with_empty_parents(children: DataFrame, parents: DataFrame, keys: Sequence[s
     """
     childless = parents.join(children.select(*keys).distinct(), list(keys), "left_anti")
     return union_batches(children, childless)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """An inner join with many rows per key on both sides, spread over tasks by the size of its work.
+
+    Both sides hold their key's number of right rows in the column ``size``. Those rows are dealt
+    into tiles of about ``TILE_ROWS`` and each left row visits every tile. Adaptive execution cannot
+    do this, since it sees only a join's input and not how much it will produce.
+    """
+    tiles = F.ceil(F.col(size) / TILE_ROWS)
+    visiting = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
+    dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(size)
+    return visiting.join(dealt, [*keys, "_tile"]).drop("_tile")

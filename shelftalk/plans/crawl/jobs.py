@@ -38,10 +38,7 @@ def extract_products(
     """
     output = Output(spark, output_dir, "extract_products")
     decoded = landed.load_decoded(spark, data_dir, "products")
-    items = _target_items(spark, data_dir, decoded, category_ids)
-    if product_cap is not None:
-        items = extraction.cap_items(materialize(items), product_cap)
-    products = extraction.project_products(items).select(*PRODUCTS_RAW.names)
+    products = landed.target_products(decoded, data_dir, category_ids, product_cap)
     return _save_extract(products, decoded, "products", output)
 
 
@@ -62,9 +59,7 @@ def extract_reviews(
         spark, data_dir, output.folder, category_ids=category_ids, product_cap=product_cap
     )
     decoded = landed.load_decoded(spark, data_dir, "reviews")
-    pages = extraction.for_products(paging.valid_pages(decoded), products)
-    reviews = extraction.project_reviews(paging.page_items(decoded, pages))
-    return _save_extract(reviews.select(*REVIEWS_RAW.names), decoded, "reviews", output)
+    return _save_extract(extraction.reviews_of(decoded, products), decoded, "reviews", output)
 
 
 def extract_catalog(
@@ -172,7 +167,7 @@ def crawl_resume_plan(
     """
     products = landed.load_decoded(spark, data_dir, "products")
     reviews = materialize(landed.decode(spark, data_dir, "reviews").drop("body", "entries"))
-    collected = extraction.project_products(_target_items(spark, data_dir, products, category_ids))
+    collected = landed.target_products(products, data_dir, category_ids)
     listings = union_batches(
         products.select(*paging.LISTING).distinct(),
         extraction.wanted_listings(collected).withColumn("source", F.lit("reviews")),
@@ -181,16 +176,6 @@ def crawl_resume_plan(
     return Output(spark, output_dir, "crawl_resume_plan").parquet("resume_plan", plan)
 
 
-def _target_items(
-    spark: SparkSession, data_dir: str, decoded: DataFrame, category_ids: list[str] | None
-) -> DataFrame:
-    """The reviewed products of the target categories on valid pages."""
-    items = extraction.filter_has_reviews(paging.page_items(decoded, paging.valid_pages(decoded)))
-    if category_ids is None:
-        return extraction.filter_categories(items, read_table(spark, data_dir, "categories"))
-    return extraction.filter_category_in(items, category_ids)
-
-
 def _save_extract(rows: DataFrame, decoded: DataFrame, source: str, output: Output) -> DataFrame:
     """Keep extracted rows as Parquet, which tells null from '', and as CSV; set failures aside."""
     _quarantine(decoded, landed.RESPONSE_TABLES[source], output)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelftalk.operators import paging
+from shelftalk.operators import extraction, paging
 from shelftalk.operators.joins import union_batches
+from shelftalk.schemas import PRODUCTS_RAW
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table, spread
 
@@ -40,3 +41,24 @@ def load_items(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The items on the valid pages of all listings of one source."""
     decoded = load_decoded(spark, data_dir, source)
     return paging.page_items(decoded, paging.valid_pages(decoded))
+
+
+def target_products(
+    decoded: DataFrame, data_dir: str, category_ids: list[str] | None, cap: int | None = None
+) -> DataFrame:
+    """The reviewed products under ``category_ids``, by default those of ``categories``."""
+    items = extraction.filter_has_reviews(paging.page_items(decoded, paging.valid_pages(decoded)))
+    if category_ids is None:
+        categories = read_table(decoded.sparkSession, data_dir, "categories")
+        items = extraction.filter_categories(items, categories)
+    else:
+        items = extraction.filter_category_in(items, category_ids)
+    if cap is not None:
+        items = extraction.cap_items(materialize(items), cap)
+    return extraction.project_products(items).select(*PRODUCTS_RAW.names)
+
+
+def load_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The raw reviews and the raw products that the crawl yields, without saving them."""
+    products = materialize(target_products(load_decoded(spark, data_dir, "products"), data_dir, None))
+    return extraction.reviews_of(load_decoded(spark, data_dir, "reviews"), products), products

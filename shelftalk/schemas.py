@@ -25,6 +25,11 @@ def struct(**fields: DataType) -> StructType:
     return StructType([StructField(name, kind) for name, kind in fields.items()])
 
 
+def extended(schema: StructType, **fields: DataType) -> StructType:
+    """A schema with further fields at its end."""
+    return StructType([*schema, *struct(**fields)])
+
+
 PRODUCTS_RAW = struct(
     sku=TEXT,
     name=TEXT,

@@ -63,9 +63,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and return them from a scratch table, cut off from their lineage."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows now and return them from a scratch table, cut off from their lineage.
+
+    They are read back in their own session unless another is given.
+    """
+    spark = spark or rows.sparkSession
     path = scratch_folder(spark)
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
