@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import is_named, review_totals
+from shelftalk.functions.ratings import STARS
 from shelftalk.functions.times import DAY, time_slot, utc_date
 from shelftalk.operators.catalog import distinct_skus
 from shelftalk.operators.graphs import connected_components
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.ordered import scan_in_order
-from shelftalk.operators.quality import STARS
 from shelftalk.operators.ranking import top_per_key
 from shelftalk.sources.scratch import materialize
 

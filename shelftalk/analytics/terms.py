@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import summed_totals, with_review_totals
+from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS
 from shelftalk.functions.text import words
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.ranking import top_per_key
 from shelftalk.sources.scratch import materialize
 
-LOW_RATINGS, HIGH_RATINGS = (1, 2), (4, 5)
-
 
 def complaint_terms(clean: DataFrame, n: int, min_low_reviews: int) -> DataFrame:
     """Per main category, the ``n`` words most over-represented in low-rated reviews.

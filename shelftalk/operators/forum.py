@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.text import author_or_deleted, default_if_empty, strip_whitespace
-from shelftalk.operators.joins import lookup
+from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.ranking import first_per_key, top_per_key
 
 POST_COLUMNS = (
@@ -193,3 +193,25 @@ def community_counts(posts: DataFrame, targets: DataFrame, limit: int) -> DataFr
     known = targets.withColumn("targeted", F.lit(True)).join(landed, "subreddit", "full")
     harvested = F.when(F.col("targeted"), F.least("posts", F.lit(limit))).otherwise(0)
     return known.fillna(0).fillna(False).withColumn("harvested", harvested)
+
+
+def all_texts(posts: DataFrame, threads: DataFrame) -> DataFrame:
+    """Current posts and all flattened comments as one table with ``kind`` and the whole ``text``."""
+    posts = posts.withColumnRenamed("id", "submission_id")
+    homes = posts.select("submission_id", "subreddit")
+    comments = lookup(flatten_threads(threads), homes, ["submission_id"])
+    post_text = F.concat_ws("\n", "title", "selftext")
+    return union_batches(
+        posts.withColumns({"kind": F.lit("post"), "position": F.lit(0), "text": post_text}),
+        comments.withColumns({"kind": F.lit("comment"), "text": F.col("body")}),
+    ).select(
+        "kind",
+        "submission_id",
+        "position",
+        "comment_id",
+        "subreddit",
+        author_or_deleted(F.col("author")).alias("author"),
+        "score",
+        "created_utc",
+        "text",
+    )

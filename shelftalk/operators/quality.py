@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.products import usable_sku
+from shelftalk.functions.ratings import STARS
 from shelftalk.functions.text import ANONYMOUS, digest
 from shelftalk.functions.times import parse_timestamp
 from shelftalk.operators.catalog import distinct_skus
@@ -13,8 +14,6 @@ from shelftalk.sources.scratch import materialize
 
 CHECKS = ("missing_id", "repeated_id", "missing_sku", "unknown_sku", "bad_rating", "bad_time")
 
-STARS = (1, 2, 3, 4, 5)
-
 
 def join_counts(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """One row: the number of reviews, of rows in their left join to products, and of orphans.

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import review_totals
-from shelftalk.analytics.terms import LOW_RATINGS
 from shelftalk.functions.numbers import truncated
+from shelftalk.functions.ratings import LOW_RATINGS
 from shelftalk.functions.text import author_or_deleted, digest
 from shelftalk.functions.times import epoch_date, month_number, parse_timestamp, utc_date
 from shelftalk.operators.joins import lookup
