@@ -32,6 +32,11 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.describe_numeric(raw, list(cleaning.PRODUCT_MEASURES))
 
 
+def sort_by_count(spark: SparkSession, data_dir: str, *, column: str = "product_sku") -> DataFrame:
+    """Rank the values of any raw review column by frequency, for instance to find hot keys."""
+    return profiling.ranked_frequencies(read_table(spark, data_dir, "reviews_raw"), column, "reviews")
+
+
 def filter_valid_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the raw products whose sku can be used to look up reviews."""
     return catalog.with_usable_sku(read_table(spark, data_dir, "products_raw"))
