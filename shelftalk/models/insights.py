@@ -110,7 +110,9 @@ def built_in_model(clean: DataFrame) -> ModelLoader:
         .orderBy((F.col("with_1") + F.col("with_0")).desc(), "word")
         .take(topics.VOCABULARY)
     )
-    evidence = {word: math.log(good / bad) - prior for word, good, bad in common}
+    # Shares are of each class's words, not its reviews, or longer complaints would taint all words.
+    all_good, all_bad = (sum(row[name] for row in common) for name in ("with_1", "with_0"))
+    evidence = {word: math.log((good / all_good) / (bad / all_bad)) for word, good, bad in common}
     bursty = topics.burstiness(texts).items()
     subjects = {word: ratio for word, ratio in bursty if ratio >= _SUBJECT_BURSTINESS}
     return partial(WordModel, INSTRUCTION, prior, evidence, subjects)

@@ -32,7 +32,6 @@ def segment_products(clean: DataFrame, segments: int) -> DataFrame:
         for axis, (mean, spread, varies) in zip(axes, scales)
     ]
     points = products.withColumn("features", array_to_vector(F.array(*point)))
-    k_means = KMeans(
-        k=segments, predictionCol="segment", maxIter=_ITERATIONS, tol=_SETTLED_SHIFT, seed=_SEED
-    )
-    return k_means.fit(points).transform(points).drop("features")
+    # The default solver fails when there are fewer distinct points than segments.
+    k_means = KMeans(k=segments, maxIter=_ITERATIONS, tol=_SETTLED_SHIFT, seed=_SEED, solver="row")
+    return k_means.setPredictionCol("segment").fit(points).transform(points).drop("features")

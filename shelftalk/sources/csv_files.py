@@ -14,6 +14,10 @@ from shelftalk.sources.tables import read_table, spread
 
 DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", **EXACT_TIMES}
 
+# With the second option left unset, the reader drops NUL characters from quoted fields.
+_READING = {**DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
+_WRITING = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # The datasets of the `csv_files` table, with the columns of their files.
 DATASETS = {"products": PRODUCTS_RAW, "reviews": REVIEWS_RAW}
 
@@ -28,7 +32,7 @@ def read_csv_fields(spark: SparkSession, path: str, names: Sequence[str]) -> Dat
     """
     schema = struct(**dict.fromkeys([*names, _RAGGED_RECORD], TEXT))
     reader = spark.read.schema(schema).options(
-        **DIALECT, multiLine=True, columnNameOfCorruptRecord=_RAGGED_RECORD, columnPruning=False
+        **_READING, columnNameOfCorruptRecord=_RAGGED_RECORD, columnPruning=False
     )
     return reader.csv(path).select(*names, F.col(_RAGGED_RECORD).isNotNull().alias("ragged"))
 
@@ -50,20 +54,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files made by ``write_csv``, NaN and times included; a damaged record fails the job."""
-    return spark.read.schema(schema).options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_READING, mode="FAILFAST").csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files of unknown layout, guessing the types in an extra pass over all of them."""
-    return spark.read.options(**DIALECT, multiLine=True, inferSchema=True).csv(path)
+    return spark.read.options(**_READING, inferSchema=True).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of CSV files. Values survive, except that '' reads back as null."""
-    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(
-        path
-    )
+    rows.write.mode("overwrite").partitionBy(*partition_by).options(**_WRITING).csv(path)
 
 
 def unpack_csv_files(spark: SparkSession, data_dir: str, dataset: str) -> str:

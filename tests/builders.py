@@ -16,6 +16,10 @@ from shelftalk.schemas import TABLES
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 
+class Stopped(Exception):
+    """Raised by a test to cut a run off."""
+
+
 def at(**since_start: float) -> datetime:
     """An instant after ``START``, as in ``at(hours=2)``."""
     return START + timedelta(**since_start)

@@ -1,6 +1,7 @@
 """Comparing a job's result with rows computed another way."""
 
 import math
+import re
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelftalk.schemas import TABLES
+from shelftalk.statements import statement
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -22,6 +24,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql).arrow())
 
 
+def clean_rows(data_dir: str) -> list[dict]:
+    """The clean reviews of a data folder according to their SQL statement."""
+    return run_sql(statement("clean_reviews"), data_dir).to_pylist()
+
+
+def plain_words(text: str) -> list[str]:
+    """The runs of letters and numbers in a text."""
+    return re.findall(r"[^\W_]+", text)
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(timezone.utc).replace(tzinfo=None)

@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelftalk.session import local_session
+from tests.builders import data_folder
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +23,18 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A data folder of awkward rows."""
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def out(tmp_path: Path) -> Path:
+    """An output folder that does not exist yet."""
+    return tmp_path / "out"
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """A function that changes session settings until the test ends."""

@@ -8,7 +8,6 @@ from shelftalk.registry import all_jobs
 from shelftalk.statements import statement, statement_files
 from tests.builders import data_folder
 from tests.comparison import assert_matches_sql
-from tests.odd_tables import odd_tables
 
 STATED = {name: job for name, job in all_jobs().items() if name in statement_files()}
 WHOLE_JOBS = [name for name, job in STATED.items() if job.__module__.endswith(".jobs")]
@@ -29,10 +28,10 @@ UNUSUAL_SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, tmp_path_factory):
+def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
     """The selected comparisons, run a few at a time since each mostly waits for Spark."""
     folders = {
-        "odd": data_folder(tmp_path_factory.mktemp("odd"), **odd_tables()),
+        "odd": odd_dir,
         "sample": sample_dir,
         "empty": data_folder(tmp_path_factory.mktemp("empty")),
     }
