@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import is_named, review_totals
+from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.functions.ratings import STARS
 from shelftalk.functions.times import DAY, time_slot, utc_date
 from shelftalk.operators.catalog import distinct_skus
@@ -46,7 +47,7 @@ def best_per_category(clean: DataFrame, n: int, prior_ratings: int) -> DataFrame
             "score": (total + prior_ratings * F.col("mean")) / (ratings + prior_ratings),
         }
     )
-    best_first = [F.round("score", 9).desc(), ratings.desc(), "product_sku"]
+    best_first = [to_nine_decimals(F.col("score")).desc(), ratings.desc(), "product_sku"]
     return top_per_key(scored, ["main_category"], best_first, n).select(
         "main_category", "position", "product_sku", "name", "ratings", "avg_rating", "score"
     )

@@ -65,18 +65,15 @@ def frequent_phrases(clean: DataFrame, min_share: float) -> DataFrame:
 
     Each task keeps a frequent-items summary, so the long tail of rare phrases is never shuffled.
     """
-    phrases = clean.select(words(F.col("review_comment")).alias("words")).select(
-        F.explode_outer(word_pairs(F.col("words"))).alias("phrase"),
+    worded = clean.select(words(F.col("review_comment")).alias("words"))
+    phrases = worded.select(F.inline(word_pairs(F.col("words")))).select(
+        F.concat("first", F.lit(" "), "second").alias("phrase"),
         (F.spark_partition_id() % _MERGE_GROUPS).alias("group"),
     )
     tracked = F.lit(_PHRASES_TRACKED)
-    groups = (
-        phrases.dropna()
-        .groupBy("group")
-        .agg(
-            F.call_function("approx_top_k_accumulate", "phrase", tracked).alias("summary"),
-            F.count("*").alias("phrases"),
-        )
+    groups = phrases.groupBy("group").agg(
+        F.call_function("approx_top_k_accumulate", "phrase", tracked).alias("summary"),
+        F.count("*").alias("phrases"),
     )
     # Grouping by a constant gives no row without phrases, where merging nothing would fail.
     merged = groups.groupBy(F.lit(True)).agg(

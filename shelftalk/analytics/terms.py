@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import summed_totals, with_review_totals
+from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS
 from shelftalk.functions.text import words
 from shelftalk.operators.joins import lookup
@@ -53,7 +54,8 @@ def product_keywords(clean: DataFrame, n: int) -> DataFrame:
     weighted = lookup(uses, spread, ["word"]).withColumn(
         "weight", F.col("occurrences") * F.ln(products / F.col("products_with_word"))
     )
-    return top_per_key(weighted, ["product_sku"], [F.round("weight", 9).desc(), "word"], n).select(
+    heaviest_first = [to_nine_decimals(F.col("weight")).desc(), "word"]
+    return top_per_key(weighted, ["product_sku"], heaviest_first, n).select(
         "product_sku", "position", "word", "occurrences", "products_with_word", "weight"
     )
 

@@ -48,6 +48,11 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def to_nine_decimals(value: Column) -> Column:
+    """A sort key under which values that differ only by floating-point noise tie."""
+    return F.rint(value * 1e9)
+
+
 def dollar_amount(price: Column) -> Column:
     """The first dollar amount of a price text: 'From $1,299.99 to $1,500' gives 1299.99."""
     return F.replace(F.regexp_extract(price, _DOLLARS, 1), F.lit(",")).try_cast("double")

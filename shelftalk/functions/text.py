@@ -56,12 +56,10 @@ def words(text: Column) -> Column:
 
 
 def word_pairs(word_list: Column) -> Column:
-    """Each word of an array joined to the next one with a space."""
+    """Each word of an array as ``first``, with the next one as ``second``."""
     pairs = F.greatest(F.array_size(word_list) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(word_list, 1, pairs),
-        F.slice(word_list, 2, pairs),
-        lambda first, second: F.concat_ws(" ", first, second),
+    return F.arrays_zip(
+        F.slice(word_list, 1, pairs).alias("first"), F.slice(word_list, 2, pairs).alias("second")
     )
 
 

@@ -1,17 +1,19 @@
 """Asking a text-generating model about each review, once per distinct text."""
 
-import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.ratings import rating_label
-from shelftalk.functions.text import digest, words
-from shelftalk.models import topics, word_model
+from shelftalk.functions.text import digest
+from shelftalk.models import word_model
+from shelftalk.models.word_counts import count_words
 from shelftalk.models.word_model import WordModel
 from shelftalk.operators.columns import with_column_once
 from shelftalk.operators.ranking import first_per_key
@@ -37,9 +39,13 @@ _SUBJECT_BURSTINESS = 2.0
 cloudpickle.register_pickle_by_value(word_model)
 
 
+def _review_text() -> Column:
+    return F.concat_ws("\n", "review_title", "review_comment")
+
+
 def with_prompts(clean: DataFrame) -> DataFrame:
     """Add each review's ``prompt``, holding its whole text, and the prompt's ``prompt_key``."""
-    prompt = F.concat(F.lit(INSTRUCTION), "review_title", F.lit("\n"), "review_comment")
+    prompt = F.concat(F.lit(INSTRUCTION), _review_text())
     return clean.withColumn("prompt", prompt).withColumn("prompt_key", digest("prompt"))
 
 
@@ -93,26 +99,19 @@ def read_answer(answer: Column) -> Column:
 
 
 def built_in_model(clean: DataFrame) -> ModelLoader:
-    """Learn a ``WordModel`` from the reviews' own comments and ratings."""
-    label = F.col("label")
-    texts = clean.select(
-        "review_id",
-        rating_label(F.col("review_rating")).alias("label"),
-        words(F.col("review_comment")).alias("words"),
-    )
-    counts = [(F.count_if(label == value) + 1).alias(f"with_{value}") for value in (1, 0)]
-    positive, negative = texts.agg(*counts).first()
-    prior = math.log(positive / negative)
-    common = (
-        texts.select(label, F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(*counts)
-        .orderBy((F.col("with_1") + F.col("with_0")).desc(), "word")
-        .take(topics.VOCABULARY)
-    )
+    """Learn a ``WordModel`` from the reviews' own texts and ratings."""
+    labelled = clean.select(rating_label(F.col("review_rating")), _review_text())
+    counts = count_words(labelled.toDF("label", "text"), F.col("text"))
+    if counts is None:
+        return partial(WordModel, INSTRUCTION, {}, {})
+
+    using = np.ones((2, len(counts.vocabulary)))
+    by_label = counts.rows.dropna(subset=["label"]).groupBy("label")
+    for label, comments in by_label.agg(Summarizer.numNonZeros(F.col("counts"))).collect():
+        using[label] += comments.toArray()
     # Shares are of each class's words, not its reviews, or longer complaints would taint all words.
-    all_good, all_bad = (sum(row[name] for row in common) for name in ("with_1", "with_0"))
-    evidence = {word: math.log((good / all_good) / (bad / all_bad)) for word, good, bad in common}
-    bursty = topics.burstiness(texts).items()
+    in_low, in_high = using / using.sum(axis=1, keepdims=True)
+    evidence = dict(zip(counts.vocabulary, np.log(in_high / in_low).tolist()))
+    bursty = zip(counts.vocabulary, counts.burstiness().tolist())
     subjects = {word: ratio for word, ratio in bursty if ratio >= _SUBJECT_BURSTINESS}
-    return partial(WordModel, INSTRUCTION, prior, evidence, subjects)
+    return partial(WordModel, INSTRUCTION, evidence, subjects)

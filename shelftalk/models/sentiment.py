@@ -7,30 +7,42 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.text import word_pairs, words
+from shelftalk.functions.text import WORD
 from shelftalk.operators.columns import with_column_once
 
 # Terms are hashed into this many features, which fixes the model's size.
-FEATURES = 2**17
+FEATURES = 2**16
+
+# Words that reverse the next one; the two form a term of their own.
+NEGATIONS = ("not", "no", "never", "hardly", "barely", r"\p{L}+n['’]t")
+
+_TERM = rf"(?:(?:{'|'.join(NEGATIONS)}) )?{WORD}"
 
 _ITERATIONS = 20
 _PENALTY = 0.001
 
 
-def train(labelled: DataFrame, text: Column) -> LogisticRegressionModel:
-    """Fit a model to the text and the 0 or 1 ``label`` of rows."""
-    examples = labelled.select(text.alias("text"), "label")
+def with_features(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``features``: which terms occur in the whole text."""
+    terms = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
+    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(rows.withColumn("_terms", terms)).drop("_terms")
+
+
+def train(labelled: DataFrame) -> LogisticRegressionModel:
+    """Fit a model to the ``features`` and the 0 or 1 ``label`` of rows."""
     # One empty example of each class keeps the model defined when the data lacks a class.
-    prior = labelled.sparkSession.range(2, numPartitions=1).select(F.lit(""), "id")
+    prior = with_features(labelled.sparkSession.range(2, numPartitions=1), F.lit(""))
     regression = LogisticRegression(maxIter=_ITERATIONS, regParam=_PENALTY, standardization=False)
-    return regression.fit(_with_features(examples.union(prior), F.col("text"), FEATURES))
+    return regression.fit(labelled.select("label", "features").union(prior))
 
 
-def score(model: LogisticRegressionModel, rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``p_positive``, the probability that the text is positive, and ``sentiment``."""
-    positive = vector_to_array("probability")[1]
-    scored = model.transform(_with_features(rows, text, model.numFeatures))
-    return scored.select(*rows.columns, positive.alias("p_positive")).withColumn(
+def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    """Replace ``features`` by ``p_positive``, the probability of label 1, and ``sentiment``."""
+    only_probability = {model.rawPredictionCol: "", model.predictionCol: ""}
+    predicted = model.transform(rows, only_probability)
+    scored = with_column_once(predicted, "p_positive", vector_to_array("probability")[1])
+    return scored.drop("features", "probability").withColumn(
         "sentiment", F.when(F.col("p_positive") >= 0.5, "positive").otherwise("negative")
     )
 

@@ -1,29 +1,19 @@
 """Topics of review comments, found without labels.
 
-A word that names a comment's subject tends to recur in that comment, while stock phrases turn up
-at random (Church and Gale, 1995). Comments are clustered by their words weighted by this
-burstiness, which needs no list of stop words and works in any language.
-
-``texts`` has a unique ``review_id`` and the array ``words``.
+The burstiest words are taken to name subjects. Those that keep the same company are grouped into
+topics, and a comment belongs to the topic whose words weigh most in it. This takes a fixed number
+of passes and has no random start.
 """
 
-from itertools import combinations
-
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.text import WORD, words
-from shelftalk.operators.joins import lookup
-from shelftalk.operators.ranking import top_per_key
-from shelftalk.sources.scratch import materialize
-
-# The model knows this many of the most widely used words.
-VOCABULARY = 5000
+from shelftalk.models.word_counts import count_words
 
+SUBJECT_WORDS_PER_TOPIC = 25
 DESCRIBING_WORDS = 3
 
 # A word describes a topic well if it is in this share of the topic's comments, and that is this
@@ -31,103 +21,91 @@ DESCRIBING_WORDS = 3
 TELLING_SHARE, TELLING_LIFT = 0.05, 2
 
 _LEAST_WEIGHT = 0.01
-_CLUSTERS_PER_TOPIC = 5
-_ITERATIONS = 8
-_SEED = 1
 
 
 def with_topics(clean: DataFrame, topics: int) -> DataFrame:
-    """Add ``topic`` and ``topic_words`` to clean reviews; both are null without an id or a word."""
-    worded = F.col("review_id").isNotNull() & F.col("review_comment").rlike(WORD)
-    comment_words = words(F.col("review_comment")).alias("words")
-    assigned = assign_topics(clean.where(worded).select("review_id", comment_words), topics)
-    labelled = materialize(clean.join(assigned, "review_id", "left").select(*clean.columns, "topic"))
-    texts = labelled.dropna(subset=["topic"]).select("topic", comment_words)
-    return lookup(labelled, describe_topics(texts, DESCRIBING_WORDS), ["topic"])
-
-
-def burstiness(texts: DataFrame) -> dict[str, float]:
-    """For the ``VOCABULARY``: how often a word recurs within a text, over how often chance would."""
-    uses, length = F.col("count"), F.col("length")
-    common = (
-        texts.select(
-            "review_id", F.array_size("words").alias("length"), F.explode("words").alias("word")
-        )
-        .groupBy("review_id", length, "word")
-        .count()
+    """Add ``topic``, from 0, and ``topic_words``; both are null for comments without words.
+
+    A comment without any subject word goes to topic 0, the most prominent.
+    """
+    counts = count_words(clean, F.col("review_comment"))
+    if counts is None:
+        return clean.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
+
+    burstiness = counts.burstiness()
+    chosen = np.sort(np.argsort(-burstiness, kind="stable")[: topics * SUBJECT_WORDS_PER_TOPIC])
+    weights = np.maximum(burstiness[chosen] - 1, _LEAST_WEIGHT)
+    slicer = VectorSlicer(inputCol="counts", outputCol="subjects", indices=chosen.tolist())
+    rows = slicer.transform(counts.rows)
+
+    company = _company(rows, len(chosen)) * np.outer(weights, weights)
+    topic = _heaviest_topic(_group_rows(company, topics), weights)
+    rows = rows.withColumn("topic", F.when(F.col("length") > 0, topic))
+    descriptions = F.lit(_describe(rows, counts.vocabulary, topics))
+    return rows.select(*clean.columns, "topic", F.get(descriptions, "topic").alias("topic_words"))
+
+
+def _subject_uses() -> Column:
+    """The entries of the sparse vector ``subjects``, as ``word`` and ``uses``."""
+    vector = F.unwrap_udt("subjects")
+    return F.arrays_zip(vector["indices"].alias("word"), vector["values"].alias("uses"))
+
+
+def _company(rows: DataFrame, size: int) -> np.ndarray:
+    """How much more than by chance each two subject words share a comment."""
+    sums = (
+        rows.select("subjects", "length", F.inline(_subject_uses()))
         .groupBy("word")
-        .agg(
-            F.count("*").alias("texts"),
-            F.sum(uses).alias("uses"),
-            # Dividing by the length keeps a few very long texts from deciding.
-            F.sum(uses * (uses - 1) / F.greatest(length - 1, F.lit(1))).alias("repeats"),
-        )
-        .orderBy(F.desc("texts"), "word")
-        .take(VOCABULARY)
+        .agg(Summarizer.sum(F.col("subjects"), F.col("uses") / F.col("length")))
     )
-    total = sum(row.uses for row in common)
-    return {row.word: (row.repeats + 0.5) / (row.uses**2 / total + 0.5) for row in common}
+    together = np.zeros((size, size))
+    for word, others in sums.collect():
+        together[word] = others.toArray()
+    totals = together.sum(axis=1)
+    excess = together - np.outer(totals, totals) / totals.sum()
+    np.fill_diagonal(excess, 0)
+    return np.maximum(excess, 0)
 
 
-def assign_topics(texts: DataFrame, topics: int) -> DataFrame:
-    """The ``topic``, counted from 0, of each ``review_id``.
+def _group_rows(vectors: np.ndarray, groups: int) -> np.ndarray:
+    """The group of each vector, always joining the two groups whose sum loses the least length.
 
-    K-means with few centres often splits one subject and lumps two others, so it is run with many
-    and the clusters are then merged.
+    Groups are numbered from the longest sum down.
     """
-    bursty = burstiness(texts)
-    if not bursty:
-        return texts.select("review_id", F.lit(0).alias("topic"))
-    # Every text also gets the empty word, since a vector of zeros has no direction.
-    weights = {word: max(ratio - 1, _LEAST_WEIGHT) for word, ratio in {**bursty, "": 0}.items()}
-    counter = CountVectorizerModel.from_vocabulary(list(weights), "words", "counts")
-    weigher = ElementwiseProduct(
-        scalingVec=list(weights.values()), inputCol="counts", outputCol="weighted"
-    )
-    counted = counter.transform(texts.withColumn("words", F.array_append("words", "")))
-    weighted = materialize(weigher.transform(counted).select("review_id", "weighted"))
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weighted)
-
-    k_means = KMeans(
-        k=topics * _CLUSTERS_PER_TOPIC, distanceMeasure="cosine", maxIter=_ITERATIONS, seed=_SEED
-    )
-    clustered = k_means.fit(vectors).transform(vectors)
-    sums = clustered.groupBy("prediction").agg(Summarizer.sum(F.col("weighted"))).collect()
-    groups = _merge_clusters({cluster: total.toArray() for cluster, total in sums}, topics)
-    cases = (F.when(F.col("prediction").isin(*group), topic) for topic, group in enumerate(groups))
-    return clustered.select("review_id", F.coalesce(*cases).alias("topic"))
-
-
-def _merge_clusters(sums: dict[int, np.ndarray], wanted: int) -> list[tuple[int, ...]]:
-    """Group clusters, always joining the two whose summed vectors lose the least length by it."""
-    groups = {(cluster,): total for cluster, total in sorted(sums.items())}
-
-    def loss(pair: tuple[tuple[int, ...], ...]) -> float:
-        a, b = (groups[group] for group in pair)
-        return np.linalg.norm(a) + np.linalg.norm(b) - np.linalg.norm(a + b)
-
-    while len(groups) > wanted:
-        first, second = min(combinations(groups, 2), key=loss)
-        groups[first + second] = groups.pop(first) + groups.pop(second)
-    return sorted(groups, key=lambda group: -np.linalg.norm(groups[group]))
-
-
-def describe_topics(texts: DataFrame, n: int) -> DataFrame:
-    """For texts with a ``topic``: the ``n`` words that best tell each topic, as ``topic_words``."""
-    sizes = dict(texts.groupBy("topic").count().collect())
-    size = F.get(F.lit([sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]), F.col("topic"))
-    using = F.col("count")
-    used = texts.select("topic", F.explode(F.array_distinct("words")).alias("word"))
-    # A word has at most one row per topic here.
-    elsewhere = F.sum(using).over(Window.partitionBy("word")) - using
-    shares = (
-        used.groupBy("topic", "word")
-        .count()
-        .withColumn("inside", using / size)
-        .withColumn("outside", elsewhere / F.greatest(sum(sizes.values()) - size, F.lit(1)))
-    )
-    inside, outside = F.col("inside"), F.col("outside")
+    group_of, sums = np.arange(len(vectors)), vectors.copy()
+    while len(sums) > groups:
+        products = sums @ sums.T
+        squares = np.diag(products)
+        lengths = np.sqrt(squares)
+        loss = lengths[:, None] + lengths - np.sqrt(squares[:, None] + squares + 2 * products)
+        np.fill_diagonal(loss, np.inf)
+        kept, joined = sorted(np.unravel_index(loss.argmin(), loss.shape))
+        sums[kept] += sums[joined]
+        sums = np.delete(sums, joined, axis=0)
+        group_of = np.where(group_of == joined, kept, group_of - (group_of > joined))
+    return np.argsort(np.argsort(-np.linalg.norm(sums, axis=1)))[group_of]
+
+
+def _heaviest_topic(topic_of: np.ndarray, weights: np.ndarray) -> Column:
+    topics, weight_of = F.lit(topic_of.tolist()), F.lit(weights.tolist())
+
+    def add(totals: Column, entry: Column) -> Column:
+        own, weight = topics[entry["word"]], weight_of[entry["word"]] * entry["uses"]
+        return F.transform(totals, lambda total, at: F.when(at == own, total + weight).otherwise(total))
+
+    nothing = F.array_repeat(F.lit(0.0), int(topic_of.max()) + 1)
+    place = F.aggregate(_subject_uses(), nothing, add, lambda t: F.array_position(t, F.array_max(t)))
+    return (place - 1).cast("int")
+
+
+def _describe(rows: DataFrame, vocabulary: list[str], topics: int) -> list[str]:
+    """For each topic, the words that best tell its comments from the others."""
+    comments, using = np.zeros((topics, 1)), np.zeros((topics, len(vocabulary)))
+    by_topic = rows.where(F.col("length") > 0).groupBy("topic")
+    for topic, size, own in by_topic.agg(F.count("*"), Summarizer.numNonZeros(F.col("counts"))).collect():
+        comments[topic], using[topic] = size, own.toArray()
+    inside = using / np.maximum(comments, 1)
+    outside = (using.sum(axis=0) - using) / np.maximum(comments.sum() - comments, 1)
     telling = (inside >= TELLING_SHARE) & (inside >= TELLING_LIFT * outside)
-    best = top_per_key(shares, ["topic"], [telling.desc(), (inside - outside).desc(), "word"], n)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "word")))["word"]
-    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("topic_words"))
+    best = np.lexsort((outside - inside, ~telling))[:, :DESCRIBING_WORDS]
+    return [" ".join(vocabulary[index] for index in row) for row in best]

@@ -16,10 +16,12 @@ _UNDECIDED = 1.0
 
 @dataclass(frozen=True)
 class WordModel:
-    """Log odds of a positive review, at the outset and per word, and weights of subject words."""
+    """Each word's log odds of a positive review, and the weights of words that name subjects.
+
+    Both sentiments are equally likely at the outset: that most reviews praise says nothing of one.
+    """
 
     review_starts_after: str
-    prior: float
     evidence: dict[str, float]
     subjects: dict[str, float]
 
@@ -28,7 +30,7 @@ class WordModel:
 
     def _answer(self, review: str) -> str:
         uses = Counter(re.findall(r"[^\W_]+", review))
-        odds = self.prior + sum(self.evidence.get(word, 0) for word in uses)
+        odds = sum(self.evidence.get(word, 0) for word in uses)
         sentiment = "mixed" if abs(odds) < _UNDECIDED else "positive" if odds > 0 else "negative"
         named = Counter({w: n * self.subjects[w] for w, n in uses.items() if w in self.subjects})
         return json.dumps({"sentiment": sentiment, "topics": [w for w, _ in named.most_common(3)]})

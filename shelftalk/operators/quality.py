@@ -39,7 +39,7 @@ def duplicate_audit(reviews: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def check_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Raw reviews with ``problems``, the array of the ``CHECKS`` that each row fails."""
+    """Raw reviews with ``problems``, the ``CHECKS`` that each row fails, joined with commas."""
     review_id, sku = F.col("review_id"), F.col("product_sku")
     copies = reviews.where(review_id.isNotNull()).groupBy(review_id).count()
     repeated = copies.where(F.col("count") > 1).select(review_id, F.lit(True).alias("repeated"))
@@ -53,7 +53,7 @@ def check_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
         "bad_rating": F.col("review_rating").isNull() | ~F.col("review_rating").isin(*STARS),
         "bad_time": parse_timestamp(F.col("submission_time")).isNull(),
     }
-    problems = F.array_compact(F.array(*(F.when(fails[check], check) for check in CHECKS)))
+    problems = F.concat_ws(",", *(F.when(fails[check], check) for check in CHECKS))
     return marked.select(*REVIEWS_RAW.names, problems.alias("problems"))
 
 

@@ -3,7 +3,7 @@
 from pkgutil import resolve_name
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.functions.ratings import rating_label
@@ -11,7 +11,6 @@ from shelftalk.models import biases, categories, insights, recommender, segments
 from shelftalk.operators import forum
 from shelftalk.operators.joins import lookup
 from shelftalk.plans.inputs import load_catalog, load_clean, load_posts, load_reviews
-from shelftalk.sources.filesystem import exists
 from shelftalk.sources.output import Output, observed
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table
@@ -32,9 +31,9 @@ def review_sentiment(
     saved as ``sentiment_model``; give that folder as ``model_dir`` to score without learning.
     """
     output = Output(spark, output_dir, "review_sentiment")
-    reviews = materialize(_with_labels(load_clean(spark, data_dir)))
-    model = _sentiment_model(reviews, model_dir, output)
-    stored = output.parquet("reviews_sentiment", sentiment.score(model, reviews, _review_text()))
+    reviews = materialize(_examples(load_clean(spark, data_dir)))
+    model = LogisticRegressionModel.load(model_dir or _learn_sentiment(reviews, output))
+    stored = output.parquet("reviews_sentiment", sentiment.score(model, reviews))
     held_out = stored.where("held_out").dropna(subset=["label"])
     output.report("held_out_quality", sentiment.quality(held_out))
     return stored.select("review_id", "held_out", "label", "p_positive", "sentiment")
@@ -53,17 +52,20 @@ def forum_sentiment(
     Comments of unknown posts stay, without a community.
     """
     output = Output(spark, output_dir, "forum_sentiment")
-    reviews = None if model_dir else _with_labels(load_reviews(spark, data_dir))
-    model = _sentiment_model(reviews, model_dir, output)
+    if not model_dir:
+        examples = _examples(load_reviews(spark, data_dir)).select("held_out", "label", "features")
+        model_dir = _learn_sentiment(materialize(_for_learning(examples)), output)
+    model = LogisticRegressionModel.load(model_dir)
     texts = forum.all_texts(load_posts(spark, data_dir), read_table(spark, data_dir, "threads"))
-    return output.parquet("forum_sentiment", sentiment.score(model, texts, F.col("text")))
+    scored = sentiment.score(model, sentiment.with_features(texts, F.col("text")))
+    return output.parquet("forum_sentiment", scored)
 
 
 def review_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 8
 ) -> DataFrame:
     """Discover topics in the comments, describe each in three words and store each review's."""
-    enriched = topics.with_topics(materialize(load_clean(spark, data_dir)), count)
+    enriched = topics.with_topics(load_clean(spark, data_dir), count)
     stored = Output(spark, output_dir, "review_topics").parquet("reviews_topics", enriched)
     return stored.select("review_id", "topic", "topic_words").dropna()
 
@@ -161,25 +163,19 @@ def generative_review_insights(
     return stored
 
 
-def _review_text() -> Column:
-    return F.concat_ws(" ", "review_title", "review_comment")
-
-
-def _with_labels(clean: DataFrame) -> DataFrame:
-    return clean.dropna(subset=["review_id"]).withColumns(
+def _examples(clean: DataFrame) -> DataFrame:
+    labelled = clean.dropna(subset=["review_id"]).withColumns(
         {"held_out": F.col("review_id") % 5 == 0, "label": rating_label(F.col("review_rating"))}
     )
+    return sentiment.with_features(labelled, F.concat_ws("\n", "review_title", "review_comment"))
 
 
-def _sentiment_model(
-    reviews: DataFrame | None, model_dir: str | None, output: Output
-) -> LogisticRegressionModel:
-    """Load the saved model, learning and saving it first unless ``model_dir`` is given.
+def _for_learning(examples: DataFrame) -> DataFrame:
+    return examples.where(~F.col("held_out") & F.col("label").isNotNull())
 
-    Unlike a freshly fitted one, a loaded model holds no training summary to be sent to the tasks.
-    """
-    if not model_dir:
-        model_dir = output.path("sentiment_model")
-        training = reviews.where(~F.col("held_out")).dropna(subset=["label"])
-        sentiment.train(training, _review_text()).write().overwrite().save(model_dir)
-    return LogisticRegressionModel.load(model_dir)
+
+def _learn_sentiment(examples: DataFrame, output: Output) -> str:
+    """Save a model and return its folder. Loaded from there, it is rid of its training summary."""
+    model_dir = output.path("sentiment_model")
+    sentiment.train(_for_learning(examples)).write().overwrite().save(model_dir)
+    return model_dir

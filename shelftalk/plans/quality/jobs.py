@@ -14,9 +14,9 @@ def validate_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check raw reviews against the catalog; store those that pass and quarantine the rest."""
-    failures = {check: F.count_if(F.array_contains("problems", check)) for check in quality.CHECKS}
+    failures = {check: F.count_if(F.col("problems").contains(check)) for check in quality.CHECKS}
     rows, seen = observed(quality.check_reviews(*load_raw(spark, data_dir)), **failures)
-    checked = materialize(rows.withColumn("problems", F.array_join("problems", ",")))
+    checked = materialize(rows)
 
     output = Output(spark, output_dir, "validate_reviews")
     passed = F.col("problems") == ""

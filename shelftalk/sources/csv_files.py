@@ -10,7 +10,7 @@ from shelftalk.functions.numbers import read_as
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW, TEXT, struct
 from shelftalk.sources.json_lines import EXACT_TIMES
 from shelftalk.sources.scratch import scratch_folder
-from shelftalk.sources.tables import read_table, spread
+from shelftalk.sources.tables import read_table
 
 DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", **EXACT_TIMES}
 
@@ -23,6 +23,12 @@ DATASETS = {"products": PRODUCTS_RAW, "reviews": REVIEWS_RAW}
 
 _RAGGED_RECORD = "_ragged_record"
 
+# A file that others can follow: a plain header line, every quote closed, line feeds as record ends.
+_SOUND_FILE = r'\A([^"\r\n]++\n)(?:(?:(?:"[^"]*+")++|[^",\r\n]*+)[,\n])*+(?<=\n)\z'
+
+# Up to this many sound files below this size are unpacked as one.
+_FILES_PER_PACK, _SMALL_FILE_BYTES = 64, 2**20
+
 
 def read_csv_fields(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Split CSV files into text fields; ``ragged`` marks records with too few or too many.
@@ -68,14 +74,24 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 def unpack_csv_files(spark: SparkSession, data_dir: str, dataset: str) -> str:
-    """Unpack a dataset of the ``csv_files`` table into a scratch folder, one file per row.
+    """Unpack a dataset of the ``csv_files`` table into a scratch folder of header CSV files.
 
-    Files stay apart so that an unclosed quote in one cannot swallow the records of the next.
+    Small files with neighbouring ids are joined under their common header. A damaged file stays
+    alone, so that an unclosed quote in it cannot swallow the records of the next.
     """
     files = read_table(spark, data_dir, "csv_files").where(F.col("dataset") == dataset)
-    # The text writer ends each row with a line feed of its own.
-    content = F.regexp_replace("content", r"\n\z", "")
+    small = F.octet_length("content") < _SMALL_FILE_BYTES
+    shared_header = F.when(small, F.regexp_extract("content", _SOUND_FILE, 1)).otherwise("")
+    header, file_id = F.col("header"), F.col("file_id")
+    pack = F.when(header == "", file_id).otherwise(file_id - F.pmod(file_id, _FILES_PER_PACK))
+    records = F.concat_ws("", F.collect_list(F.substr("content", F.length(header) + 1)))
+    packs = (
+        files.withColumn("header", shared_header)
+        .groupBy(header, pack)
+        .agg(F.concat(header, records).alias("content"))
+    )
     folder = scratch_folder(spark)
-    writer = spread(files, "file_id").select(content).write.option("maxRecordsPerFile", 1)
+    # The text writer ends each row with a line feed of its own.
+    writer = packs.select(F.rtrim("content", F.lit("\n"))).write.option("maxRecordsPerFile", 1)
     writer.mode("append").text(folder)
     return folder

@@ -50,8 +50,8 @@ def test_words_are_runs_of_letters_and_numbers(check):
 
 
 def test_word_pairs(check):
-    cases = [(["a", "b", "c"], ["a b", "b c"]), (["a"], []), ([], [])]
-    check(text.word_pairs, "array<string>", cases)
+    pairs = [{"first": "a", "second": "b"}, {"first": "b", "second": "c"}]
+    check(text.word_pairs, "array<string>", [(["a", "b", "c"], pairs), (["a"], []), ([], [])])
 
 
 def test_whole_numbers(check):
