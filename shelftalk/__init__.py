@@ -1,3 +1 @@
 """Spark jobs for product reviews, shop catalogs and forum discussion."""
-
-__version__ = "0.1.0"

@@ -14,22 +14,23 @@ CUBE_DIMENSIONS = ("main_category", "review_year", "review_day_of_week")
 
 def month_trend(clean: DataFrame) -> DataFrame:
     """Volume and rating per main category and month, from its first month to its last."""
+    months_since_year_zero = F.col("review_year") * 12 + F.col("review_month") - 1
     monthly = (
         clean.dropna(subset=["submission_time"])
-        .groupBy("main_category", (F.col("review_year") * 12 + F.col("review_month") - 1).alias("m"))
+        .groupBy("main_category", months_since_year_zero.alias("reviewed"))
         .agg(F.count("*").alias("reviews"), F.avg("review_rating").alias("avg_rating"))
     )
     # Each month with reviews brings along the empty ones up to the next.
-    month = F.col("month")
-    until = F.coalesce(F.lead("m").over(Window.partitionBy("main_category").orderBy("m")) - 1, "m")
+    month, reviewed = F.col("month"), F.col("reviewed")
+    following = F.lead(reviewed).over(Window.partitionBy("main_category").orderBy(reviewed))
     complete = (
-        monthly.withColumn("until", until)
-        .withColumn("month", F.explode(F.sequence("m", "until")))
+        monthly.withColumn("until", F.coalesce(following - 1, reviewed))
+        .withColumn("month", F.explode(F.sequence(reviewed, "until")))
         .select(
             "main_category",
             F.add_months(F.make_date(F.lit(0), F.lit(1), F.lit(1)), month).alias("month_start"),
-            F.when(month == F.col("m"), F.col("reviews")).otherwise(0).alias("reviews"),
-            F.when(month == F.col("m"), F.col("avg_rating")).alias("avg_rating"),
+            F.when(month == reviewed, F.col("reviews")).otherwise(0).alias("reviews"),
+            F.when(month == reviewed, F.col("avg_rating")).alias("avg_rating"),
         )
     )
     months = Window.partitionBy("main_category").orderBy("month_start")
@@ -43,7 +44,7 @@ def month_trend(clean: DataFrame) -> DataFrame:
 
 
 def tree_rollup(clean: DataFrame) -> DataFrame:
-    """Reviews, products and rating at every node of the category tree, and its share of its parent."""
+    """Reviews, products, rating and share of the parent at every node of the category tree."""
     names, level = path_names(F.col("category_path")), F.col("level")
     # A product has one path, so counting these rows counts distinct products.
     products = (

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import with_review_totals
 from shelftalk.functions.text import DELETED, digest, split_on_whitespace
-from shelftalk.functions.times import HOUR, epoch_date, time_slot
+from shelftalk.functions.times import epoch_date
 from shelftalk.operators import forum, graphs
 from shelftalk.operators.joins import join_in_tiles, lookup, union_batches
-from shelftalk.operators.ordered import scan_in_order
+from shelftalk.operators.ordered import scan_in_order, with_blocks
 from shelftalk.operators.ranking import top_per_key
 from shelftalk.sources.scratch import materialize
 
@@ -181,9 +181,8 @@ def score_history(snapshots: DataFrame) -> DataFrame:
     """
     values = ["score", "num_comments", "selftext"]
     distinct = snapshots.select("id", "fetched_at", *values).distinct()
-    distinct = materialize(distinct.withColumn("state", digest(*values)))
-    fetched = F.col("fetched_at")
-    sequence = (["id"], ["fetched_at"], time_slot(fetched, HOUR))
+    fetched, sequence = F.col("fetched_at"), (["id"], ["fetched_at"])
+    distinct = with_blocks(distinct.withColumn("state", digest(*values)), *sequence)
 
     linked = scan_in_order(
         distinct.drop(*values),
@@ -192,7 +191,7 @@ def score_history(snapshots: DataFrame) -> DataFrame:
         following={"next_fetch": fetched},
     )
     starts_run = ~F.col("state").eqNullSafe(F.col("state_before"))
-    marked = materialize(linked.select("id", fetched, "next_fetch", starts_run.alias("starts_run")))
+    marked = materialize(linked.withColumn("starts_run", starts_run).drop("state", "state_before"))
     runs = (
         scan_in_order(marked, *sequence, sums={"version": F.col("starts_run").cast("int")})
         .groupBy("id", F.col("version").cast("int").alias("version"))

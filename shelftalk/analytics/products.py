@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shelftalk.analytics.measures import is_named, review_totals
 from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.functions.ratings import STARS
-from shelftalk.functions.times import DAY, time_slot, utc_date
+from shelftalk.functions.times import DAY, utc_date
 from shelftalk.operators.catalog import distinct_skus
 from shelftalk.operators.graphs import connected_components
 from shelftalk.operators.joins import lookup, union_batches
-from shelftalk.operators.ordered import scan_in_order
+from shelftalk.operators.ordered import scan_in_order, with_blocks
 from shelftalk.operators.ranking import top_per_key
 from shelftalk.sources.scratch import materialize
 
@@ -56,26 +56,27 @@ def best_per_category(clean: DataFrame, n: int, prior_ratings: int) -> DataFrame
 def running_rating(clean: DataFrame, days: int) -> DataFrame:
     """At every review, its product's mean rating so far and over the trailing ``days``.
 
-    A review enters the trailing period at its time and leaves it just over ``days`` later, so the
-    period's figures are running sums over these two events and need no sliding frame.
+    A review enters the trailing period at its time and leaves it ``days`` later, so the period's
+    figures are running sums over these events and need no sliding frame. They are read off at a
+    third event, after all entries and before all exits of the same instant.
     """
     needed = ["review_id", "product_sku", "submission_time", "review_rating"]
     reviews = materialize(clean.select(*needed).dropna())
-    step, rating = F.col("step"), F.col("review_rating").cast("long")
-    enters = step == 1
-    delay = F.when(enters, 0).otherwise(days * DAY * 1_000_000 + 1)
-    events = reviews.withColumn("step", F.explode(F.lit([1, -1]))).withColumn(
-        "at", F.timestamp_micros(F.unix_micros("submission_time") + delay)
+    enters, is_read, leaves = (F.col("event") == event for event in range(3))
+    delay = F.when(leaves, days * DAY * 1_000_000).otherwise(0)
+    events = reviews.withColumn("event", F.explode(F.lit([0, 1, 2]))).withColumn(
+        "submission_time", F.timestamp_micros(F.unix_micros("submission_time") + delay)
     )
-    scanned = scan_in_order(
-        events,
-        ["product_sku"],
-        ["at", "review_id"],
-        time_slot(F.col("at"), DAY),
-        sums={"review_no": F.when(enters, 1), "rating_sum": F.when(enters, rating)},
-        sums_with_ties={"trailing": step, "trailing_sum": step * rating},
-    )
-    return scanned.where(enters).select(
+    step, rating = F.when(enters, 1).when(leaves, -1), F.col("review_rating").cast("long")
+    sums = {
+        "review_no": F.when(is_read, 1),
+        "rating_sum": F.when(is_read, rating),
+        "trailing": step,
+        "trailing_sum": step * rating,
+    }
+    timeline = (["product_sku"], ["submission_time", "event", "review_id"])
+    scanned = scan_in_order(with_blocks(events, *timeline), *timeline, sums=sums)
+    return scanned.where(is_read).select(
         "review_id",
         "product_sku",
         "submission_time",
@@ -110,7 +111,9 @@ def families(reviews: DataFrame, products: DataFrame) -> DataFrame:
     skus = distinct_skus(products)
     listed = reviews.select("review_id", F.col("product_sku").alias("sku")).dropna().distinct()
     listed = materialize(lookup(listed, skus, ["sku"], "left_semi"))
-    smallest = listed.groupBy("review_id").agg(F.min("sku").alias("low"), F.count("*").alias("skus"))
+    smallest = listed.groupBy("review_id").agg(
+        F.min("sku").alias("low"), F.count("*").alias("skus")
+    )
     shared = lookup(listed, smallest.where(F.col("skus") > 1), ["review_id"], "inner")
     links = shared.where(F.col("sku") != F.col("low")).withColumnRenamed("sku", "high")
     components = connected_components(links).withColumnRenamed("node", "sku")

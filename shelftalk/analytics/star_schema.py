@@ -10,7 +10,7 @@ from shelftalk.operators.cleaning import PRODUCT_MEASURES
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.ranking import number_rows
 
-PRODUCT_COLUMNS = ("product_sku", "name", "main_category", "category_path", *PRODUCT_MEASURES, "url")
+PRODUCT_DETAILS = ("name", "main_category", "category_path", *PRODUCT_MEASURES, "url")
 FACT_KEYS = ("product_key", "reviewer_key", "date_key")
 
 # The date key of reviews without a time.
@@ -19,7 +19,8 @@ UNDATED = 0
 
 def product_dimension(clean: DataFrame) -> DataFrame:
     """One row per reviewed sku. Keys count the skus in order; hashes would collide at scale."""
-    return number_rows(clean.select(*PRODUCT_COLUMNS).distinct(), ["product_sku"], "product_key")
+    products = clean.select("product_sku", *PRODUCT_DETAILS).distinct()
+    return number_rows(products, ["product_sku"], "product_key")
 
 
 def reviewer_dimension(clean: DataFrame) -> DataFrame:
@@ -72,6 +73,4 @@ def key_faults(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[st
         .groupBy("key")
         .agg(F.count_if(F.col("listed") > 1), F.count_if(F.col("listed") == 0))
     )
-    return {
-        key: {"repeated": repeated, "missing": missing} for key, repeated, missing in faults.collect()
-    }
+    return {key: dict(zip(("repeated", "missing"), counts)) for key, *counts in faults.collect()}

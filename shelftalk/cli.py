@@ -42,7 +42,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         settings = {"action": "store_true"}
     elif kind == list[str]:
         settings = {"nargs": "+"}
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **settings)
+    option = "--" + parameter.name.replace("_", "-")
+    command.add_argument(option, default=parameter.default, **settings)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -3,8 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOUR = 3600
-DAY = 24 * HOUR
+DAY = 86_400
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
@@ -32,14 +31,9 @@ def parse_timestamp(text: Column) -> Column:
     )
 
 
-def time_slot(time: Column, seconds: int) -> Column:
-    """The number of whole slots of the given length between 1970 and a timestamp."""
-    return F.floor(F.unix_seconds(time) / seconds)
-
-
 def utc_date(time: Column) -> Column:
     """The UTC day of a timestamp."""
-    return F.date_from_unix_date(time_slot(time, DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
 def epoch_date(seconds: Column) -> Column:

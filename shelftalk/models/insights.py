@@ -60,8 +60,9 @@ def answer_prompts(
     spark = prompts.sparkSession
 
     def usable_answers() -> DataFrame:
-        stored = spark.read.schema(_STORED_ANSWER).parquet(store).where(F.col("model") == model_name)
-        read = with_column_once(stored, "insight", read_answer(F.col("answer"))).dropna()
+        stored = spark.read.schema(_STORED_ANSWER).parquet(store)
+        own = stored.where(F.col("model") == model_name)
+        read = with_column_once(own, "insight", read_answer(F.col("answer"))).dropna()
         return first_per_key(read.select("prompt_key", "insight.*"), ["prompt_key"])
 
     pending = prompts.select("prompt_key", "prompt").dropDuplicates(["prompt_key"])
@@ -79,8 +80,9 @@ def generate(prompts: DataFrame, load_model: ModelLoader, batch_size: int) -> Da
     def answer(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = load_model()
         for batch in batches:
-            calls = (batch[i : i + batch_size] for i in range(0, len(batch), batch_size))
-            yield pa.array([text for call in calls for text in model(call.to_pylist())], pa.string())
+            texts = batch.to_pylist()
+            calls = (texts[i : i + batch_size] for i in range(0, len(texts), batch_size))
+            yield pa.array([text for call in calls for text in model(call)], pa.string())
 
     return with_column_once(prompts, "answer", answer("prompt")).drop("prompt")
 

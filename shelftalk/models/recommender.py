@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import is_named
+from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.ranking import number_rows, top_per_key
 from shelftalk.sources.scratch import materialize
@@ -16,8 +17,9 @@ from shelftalk.sources.scratch import materialize
 # Reviewers with this many products are active: their latest is held out and they get suggestions.
 ACTIVE_PRODUCTS = 3
 
-# A review is linked to this many that follow it, and a product keeps this many of its links.
-_FOLLOWING, _LINKS_KEPT = 5, 20
+# The size of the model: a review is linked to this many that follow it, and this many links
+# describe a product.
+_FOLLOWING, _LINKS_PER_PRODUCT = 5, 20
 
 # Longer histories are dealt into strands of about this length, so that no task sorts a long one.
 _STRAND = 200
@@ -27,94 +29,97 @@ _DOUBT = 50
 
 _POPULARITY_WEIGHT = 0.5
 
-_PAIR = ("reviewer_name", "product_sku")
 
+class Recommender:
+    """A model learned from all pairs of named reviewer and product but the held-out ones.
 
-def split_histories(clean: DataFrame) -> DataFrame:
-    """The training pairs of reviewer and product, each at its earliest ``time``.
-
-    ``held_out_sku`` is the latest product of an active reviewer, which has no row of its own, and
-    ``known`` is the reviewer's number of rows.
-    """
-    usable = clean.where(is_named()).dropna(subset=["product_sku", "submission_time"])
-    pairs = materialize(usable.groupBy(*_PAIR).agg(F.min("submission_time").alias("time")))
-    active = F.count("*") >= ACTIVE_PRODUCTS
-    latest = F.max_by("product_sku", F.struct("time", "product_sku"))
-    reviewers = pairs.groupBy("reviewer_name").agg(
-        F.when(active, latest).alias("held_out_sku"),
-        (F.count("*") - active.cast("int")).alias("known"),
-    )
-    marked = lookup(pairs, reviewers, ["reviewer_name"])
-    return materialize(marked.where(~F.col("product_sku").eqNullSafe(F.col("held_out_sku"))))
-
-
-def score_candidates(training: DataFrame, n: int) -> DataFrame:
-    """For each active reviewer, every new product that can be among their best ``n``.
-
-    ``score`` is the model's. ``popularity_rank`` is the baseline's: by training pairs, then sku.
+    Products go by ``item``, their rank by number of training pairs and then sku.
     """
-    counts = training.groupBy("product_sku").count()
-    popular = number_rows(counts, [F.desc("count"), "product_sku"], "popularity_rank")
-    own = training.where(F.col("held_out_sku").isNotNull())
-    reviewer = ["reviewer_name", "held_out_sku"]
-
-    linked = lookup(own, _links(training), ["product_sku"], "inner").select(
-        *reviewer,
-        F.col("linked_sku").alias("product_sku"),
-        (F.col("strength") / F.col("known")).alias("affinity"),
-    )
-    # Among the most popular known + n products, at least n are new to the reviewer.
-    ranks = F.explode(F.sequence(F.lit(1), F.col("known") + n)).alias("popularity_rank")
-    wanted = own.select(*reviewer, "known").distinct().select(*reviewer, ranks)
-    leading = lookup(wanted, popular, ["popularity_rank"], "inner").select(*reviewer, "product_sku")
-    owned = own.select(*reviewer, "product_sku", F.lit(True).alias("owned"))
-    candidates = (
-        union_batches(linked, leading, owned)
-        .groupBy(*reviewer, "product_sku")
-        .agg(F.sum("affinity").alias("affinity"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
-    )
-    popularity = F.col("count") / popular.agg(F.sum("count")).scalar()
-    score = F.coalesce("affinity", F.lit(0)) + _POPULARITY_WEIGHT * popularity
-    return lookup(candidates, popular, ["product_sku"]).select(
-        *reviewer, "product_sku", "popularity_rank", F.round(score, 12).alias("score")
-    )
-
-
-def best_by_model(candidates: DataFrame, n: int) -> DataFrame:
-    """Each reviewer's ``n`` candidates with the highest score."""
-    return top_per_key(candidates, ["reviewer_name"], [F.desc("score"), "popularity_rank"], n)
-
-
-def best_by_popularity(candidates: DataFrame, n: int) -> DataFrame:
-    """The baseline: each reviewer's ``n`` most popular new products."""
-    return top_per_key(candidates, ["reviewer_name"], ["popularity_rank"], n)
-
-
-def hit_rate(recommended: DataFrame) -> float | None:
-    """The share of reviewers whose held-out product is among their recommendations."""
-    hits = F.count_if(F.col("product_sku") == F.col("held_out_sku"))
-    return recommended.agg(F.try_divide(hits, F.count_if(F.col("position") == 1))).first()[0]
-
-
-def _links(training: DataFrame) -> DataFrame:
-    """The model: each product's strongest links, as ``linked_sku`` and ``strength``."""
-    sku, linked = F.col("product_sku"), F.col("linked_sku")
-    strand = F.pmod(F.xxhash64(*_PAIR), F.ceil(F.col("known") / _STRAND))
-    in_time = Window.partitionBy("reviewer_name", strand).orderBy("time", sku)
-    following = F.array(*(F.lead(sku, step).over(in_time) for step in range(1, _FOLLOWING + 1)))
-    both_ways = F.array(
-        F.struct(sku, linked), F.struct(linked.alias("product_sku"), sku.alias("linked_sku"))
-    )
-    links = (
-        training.select(sku, following.alias("following"))
-        .select(sku, F.explode("following").alias("linked_sku"))
-        .dropna()
-        .select(F.inline(both_ways))
-        .groupBy(sku, linked)
-        .count()
-    )
-    totals = links.groupBy(sku).agg(F.sum("count").alias("total"))
-    strongest = top_per_key(links, ["product_sku"], [F.desc("count"), linked], _LINKS_KEPT)
-    strength = F.col("count") / (F.col("total") + _DOUBT)
-    return strongest.join(totals, "product_sku").select(sku, linked, strength.alias("strength"))
+
+    def __init__(self, clean: DataFrame) -> None:
+        usable = clean.where(is_named()).dropna(subset=["product_sku", "submission_time"])
+        first_time = F.min("submission_time").alias("time")
+        pairs = materialize(usable.groupBy("reviewer_name", "product_sku").agg(first_time))
+        is_active = F.count("*") >= ACTIVE_PRODUCTS
+        latest = F.max_by("product_sku", F.struct("time", "product_sku"))
+        reviewers = materialize(
+            pairs.groupBy("reviewer_name").agg(
+                F.when(is_active, latest).alias("held_out_sku"),
+                (F.count("*") - is_active.cast("int")).alias("known"),
+            )
+        )
+        held_out = F.col("held_out_sku")
+        kept = lookup(pairs, reviewers, ["reviewer_name"]).where(
+            ~F.col("product_sku").eqNullSafe(held_out)
+        )
+        counts = kept.groupBy("product_sku").count()
+        self.items = number_rows(counts, [F.desc("count"), "product_sku"], "item")
+        self.active = reviewers.where(held_out.isNotNull())
+        self.training = materialize(
+            lookup(kept, self.items, ["product_sku"]).select(
+                "reviewer_name", "item", "time", "known", held_out.isNotNull().alias("active")
+            )
+        )
+
+    def recommend(self, n: int) -> DataFrame:
+        """Each active reviewer's best ``n`` new products, beside their ``held_out_sku``."""
+        share = F.col("count") / self.items.agg(F.sum("count")).scalar()
+        popularity = self.items.select("item", (_POPULARITY_WEIGHT * share).alias("popularity"))
+        own = self.training.where("active")
+
+        links = lookup(self._links(), popularity, ["item"])
+        linked = lookup(own.withColumnRenamed("item", "source"), links, ["source"], "inner")
+        # Among the most popular known + n products, at least n are new to the reviewer.
+        ranks = self.active.withColumn("item", F.explode(F.sequence(F.lit(1), F.col("known") + n)))
+        leading = lookup(ranks, popularity, ["item"], "inner")
+
+        affinity = F.coalesce(F.sum(F.col("strength") / F.col("known")), F.lit(0))
+        scored = (
+            union_batches(linked, leading, own.withColumn("owned", F.lit(True)))
+            .groupBy("reviewer_name", "item")
+            .agg((affinity + F.max("popularity")).alias("score"), F.count("owned").alias("owned"))
+            .where(F.col("owned") == 0)
+        )
+        best_first = [to_nine_decimals(F.col("score")).desc(), "item"]
+        best = top_per_key(scored, ["reviewer_name"], best_first, n)
+        return lookup(best.join(self.active, "reviewer_name"), self.items, ["item"]).select(
+            "reviewer_name", "position", "held_out_sku", "product_sku"
+        )
+
+    def baseline_hit_rate(self, n: int) -> float | None:
+        """How often the held-out product is among the ``n`` most popular ones new to a reviewer."""
+        hidden = self.items.select("product_sku", "item").toDF("held_out_sku", "hidden")
+        targets = lookup(self.active.drop("known"), hidden, ["held_out_sku"])
+        places = (
+            lookup(self.training, targets, ["reviewer_name"], "inner")
+            .groupBy("reviewer_name", "hidden")
+            .agg((F.col("hidden") - F.count_if(F.col("item") < F.col("hidden"))).alias("place"))
+        )
+        return places.agg(F.try_divide(F.count_if(F.col("place") <= n), F.count("*"))).first()[0]
+
+    def hit_rate(self, recommended: DataFrame) -> float | None:
+        """How often the held-out product is among a reviewer's recommendations."""
+        hits = recommended.where(F.col("product_sku") == F.col("held_out_sku")).count()
+        reviewers = self.active.count()
+        return hits / reviewers if reviewers else None
+
+    def _links(self) -> DataFrame:
+        """Each product's strongest links, as ``source``, ``item`` and ``strength``."""
+        item, source = F.col("item"), F.col("source")
+        strand = F.pmod(F.xxhash64("reviewer_name", item), F.ceil(F.col("known") / _STRAND))
+        in_time = Window.partitionBy("reviewer_name", "strand").orderBy("time", item)
+        following = F.array(*(F.lead(item, i + 1).over(in_time) for i in range(_FOLLOWING)))
+        turned = F.struct(item.alias("source"), source.alias("item"))
+        links = (
+            self.training.withColumn("strand", strand)
+            .select(item.alias("source"), following.alias("following"))
+            .select(source, F.explode("following").alias("item"))
+            .dropna()
+            .select(F.inline(F.array(F.struct(source, item), turned)))
+            .groupBy(source, item)
+            .count()
+        )
+        totals = links.groupBy(source).agg(F.sum("count").alias("total"))
+        strongest = top_per_key(links, ["source"], [F.desc("count"), item], _LINKS_PER_PRODUCT)
+        strength = F.col("count") / (F.col("total") + _DOUBT)
+        return strongest.join(totals, "source").select(source, item, strength.alias("strength"))

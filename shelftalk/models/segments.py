@@ -14,7 +14,7 @@ _SEED = 1
 
 
 def segment_products(clean: DataFrame, segments: int) -> DataFrame:
-    """Cluster rated, priced products by k-means on standardized log price, log volume and rating."""
+    """Cluster rated, priced products on their standardized log price, log volume and rating."""
     rated = clean.where(F.col("review_rating").isNotNull() & (finite(F.col("regular_price")) > 0))
     products = materialize(
         rated.groupBy("product_sku", "regular_price").agg(

@@ -59,11 +59,3 @@ def quality(scored: DataFrame) -> dict[str, float | None]:
     if figures.positive and figures.negative:
         area = BinaryClassificationEvaluator(rawPredictionCol="p_positive").evaluate(scored)
     return {**figures.asDict(), "area_under_roc": area}
-
-
-def _with_features(rows: DataFrame, text: Column, size: int) -> DataFrame:
-    """Words and word pairs, the latter so that 'not great' differs from 'great'."""
-    worded = with_column_once(rows, "_words", words(F.lower(F.coalesce(text, F.lit("")))))
-    termed = worded.withColumn("_terms", F.concat("_words", word_pairs(F.col("_words"))))
-    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=size, binary=True)
-    return hashing.transform(termed)

@@ -87,22 +87,24 @@ def _group_rows(vectors: np.ndarray, groups: int) -> np.ndarray:
 
 
 def _heaviest_topic(topic_of: np.ndarray, weights: np.ndarray) -> Column:
-    topics, weight_of = F.lit(topic_of.tolist()), F.lit(weights.tolist())
+    def add_word(totals: Column, entry: Column) -> Column:
+        own = F.lit(topic_of.tolist())[entry["word"]]
+        weight = F.lit(weights.tolist())[entry["word"]] * entry["uses"]
+        return F.transform(totals, lambda total, at: total + F.when(at == own, weight).otherwise(0))
 
-    def add(totals: Column, entry: Column) -> Column:
-        own, weight = topics[entry["word"]], weight_of[entry["word"]] * entry["uses"]
-        return F.transform(totals, lambda total, at: F.when(at == own, total + weight).otherwise(total))
+    def leader(totals: Column) -> Column:
+        return (F.array_position(totals, F.array_max(totals)) - 1).cast("int")
 
-    nothing = F.array_repeat(F.lit(0.0), int(topic_of.max()) + 1)
-    place = F.aggregate(_subject_uses(), nothing, add, lambda t: F.array_position(t, F.array_max(t)))
-    return (place - 1).cast("int")
+    zeros = F.array_repeat(F.lit(0.0), int(topic_of.max()) + 1)
+    return F.aggregate(_subject_uses(), zeros, add_word, leader)
 
 
 def _describe(rows: DataFrame, vocabulary: list[str], topics: int) -> list[str]:
     """For each topic, the words that best tell its comments from the others."""
     comments, using = np.zeros((topics, 1)), np.zeros((topics, len(vocabulary)))
     by_topic = rows.where(F.col("length") > 0).groupBy("topic")
-    for topic, size, own in by_topic.agg(F.count("*"), Summarizer.numNonZeros(F.col("counts"))).collect():
+    sums = by_topic.agg(F.count("*"), Summarizer.numNonZeros(F.col("counts")))
+    for topic, size, own in sums.collect():
         comments[topic], using[topic] = size, own.toArray()
     inside = using / np.maximum(comments, 1)
     outside = (using.sum(axis=0) - using) / np.maximum(comments.sum() - comments, 1)

@@ -33,7 +33,9 @@ class WordCounts:
         # Weighting by length keeps a few very long texts from deciding.
         weight = 1 / F.greatest(F.col("length") - 1, F.lit(1))
         sums = self.rows.agg(
-            Summarizer.sum(counts), Summarizer.sum(counts, weight), Summarizer.normL2(counts, weight)
+            Summarizer.sum(counts),
+            Summarizer.sum(counts, weight),
+            Summarizer.normL2(counts, weight),
         )
         uses, weighted, root_of_squares = (vector.toArray() for vector in sums.first())
         return (root_of_squares**2 - weighted + 0.5) / (uses**2 / uses.sum() + 0.5)

@@ -8,14 +8,12 @@ from pyspark.sql.types import ArrayType
 
 from shelftalk.functions.numbers import dollar_amount
 from shelftalk.functions.text import text_preview, words
-from shelftalk.functions.times import DAY, time_slot
 from shelftalk.operators import card_markup
 from shelftalk.operators.card_markup import CardMarkup, find_containers
 from shelftalk.operators.columns import with_column_once
 from shelftalk.operators.joins import lookup
-from shelftalk.operators.ordered import scan_in_order
+from shelftalk.operators.ordered import scan_in_order, with_blocks
 from shelftalk.schemas import TEXT, struct
-from shelftalk.sources.scratch import materialize
 
 PARTS = ("title", "span_price", "div_price")
 
@@ -96,14 +94,10 @@ def card_prices(pages: DataFrame) -> DataFrame:
 
 def price_history(prices: DataFrame) -> DataFrame:
     """Add each card's amount at the visit before to the same url, and the way it moved."""
-    history = scan_in_order(
-        materialize(prices),
-        ["url", "title"],
-        ["fetched_at", "page_id"],
-        time_slot(F.col("fetched_at"), DAY),
-        previous={"previous_amount": F.col("amount")},
-    )
+    visits = (["url", "title"], ["fetched_at", "page_id"])
     amount, before = F.col("amount"), F.col("previous_amount")
+    blocks = with_blocks(prices, *visits)
+    history = scan_in_order(blocks, *visits, previous={"previous_amount": amount}).drop("block")
     movement = (
         F.when(before.isNull(), "first")
         .when(amount > before, "up")

@@ -14,6 +14,9 @@ from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_CLEAN, REVIEWS_RAW
 
 REVIEW_TEXTS = ("review_title", "review_comment")
 
+# The columns by which stored clean reviews are divided.
+BY_MONTH = ("review_year", "review_month")
+
 PRODUCT_MEASURES = {
     "customer_review_average": "double",
     "customer_review_count": "int",

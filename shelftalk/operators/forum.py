@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelftalk.functions.text import author_or_deleted, default_if_empty, strip_whitespace
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.ranking import first_per_key, top_per_key
+from shelftalk.sources.scratch import materialize
 
 POST_COLUMNS = (
     "id",
@@ -63,13 +64,14 @@ def filter_has_comments(posts: DataFrame) -> DataFrame:
 def list_posts(snapshots: DataFrame, communities: DataFrame, listing: str, n: int) -> DataFrame:
     """The first ``n`` posts of a listing in each community, numbered in ``post_rank``.
 
-    Posts are ranked on their keys and sort column alone; only the winners' texts are shuffled.
+    Posts are ranked on their keys and sort column alone. The winners are stored, so that Spark sees
+    how few they are and fetches their texts without shuffling the others.
     """
     column, direction = LISTINGS[listing]
     current = latest_posts(snapshots.select("id", "fetched_at", "subreddit", column))
     targeted = filter_communities(current, communities)
     ranked = top_per_key(targeted, ["subreddit"], [direction(column), "id"], n, "post_rank")
-    winners = ranked.select("id", "fetched_at", "post_rank")
+    winners = materialize(ranked.select("id", "fetched_at", "post_rank"))
     return latest_posts(lookup(snapshots, winners, ["id", "fetched_at"], "inner"))
 
 
@@ -196,7 +198,7 @@ def community_counts(posts: DataFrame, targets: DataFrame, limit: int) -> DataFr
 
 
 def all_texts(posts: DataFrame, threads: DataFrame) -> DataFrame:
-    """Current posts and all flattened comments as one table with ``kind`` and the whole ``text``."""
+    """Current posts and all comments as one table with ``kind`` and the whole ``text``."""
     posts = posts.withColumnRenamed("id", "submission_id")
     homes = posts.select("submission_id", "subreddit")
     comments = lookup(flatten_threads(threads), homes, ["submission_id"])

@@ -108,7 +108,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     flows = materialize(_flows(materialize(edges)))
     is_pool = F.col("source").isNull()
-    ranks = flows.where(is_pool).select(F.col("target").alias("source"), F.col("share").alias("rank"))
+    ranks = flows.where(is_pool).select("target", "share").toDF("source", "rank")
     sent = damping * F.col("rank") + F.when(is_pool, 1 - damping).otherwise(0)
     for done in range(1, iterations + 1):
         ranks = (

@@ -39,7 +39,7 @@ def with_empty_parents(children: DataFrame, parents: DataFrame, keys: Sequence[s
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """An inner join with many rows per key on both sides, spread over tasks by the size of its work.
+    """An inner join with many rows per key on both sides, spread over tasks by its output.
 
     Both sides hold their key's number of right rows in the column ``size``. Those rows are dealt
     into tiles of about ``TILE_ROWS`` and each left row visits every tile. Adaptive execution cannot

@@ -1,4 +1,8 @@
-"""Running sums and neighbouring values along sequences too long for one task."""
+"""Running sums and neighbouring values along sequences too long for one task.
+
+A key's rows are cut into consecutive stretches by a column ``block`` that never decreases along
+their order. Where the data gives no such column, ``with_blocks`` makes one.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,48 +10,53 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.operators.joins import union_batches
+from shelftalk.sources.scratch import materialize
 
 Values = Mapping[str, Column] | None
 
 _BEFORE, _INSIDE, _AFTER = -1, 0, 1
 
 
+def with_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Store rows with a ``block`` of at most a partition's size, however they are distributed.
+
+    Blocks are ranges of the keys and order. Storing them fixes the bounds, which Spark estimates.
+    """
+    ranges = rows.repartitionByRange(*keys, *order)
+    return materialize(ranges.withColumn("block", F.spark_partition_id()))
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
     *,
     sums: Values = None,
-    sums_with_ties: Values = None,
     previous: Values = None,
     following: Values = None,
 ) -> DataFrame:
     """Add columns as a window over ``keys`` ascending by ``order`` would, block by block.
 
-    ``sums`` run up to and including the row. ``sums_with_ties`` also include later rows that equal
-    it in the first order column. ``previous`` and ``following`` are the values in the neighbouring
-    rows, null at the ends. Each maps the name of a new column to its input.
+    ``sums`` run up to and including the row. ``previous`` and ``following`` are the values in the
+    neighbouring rows, null at the ends. Each maps the name of a new column to its input.
 
-    ``block`` cuts a key's rows into consecutive stretches, such as days, and must never decrease
-    along the order. One window runs over a one-row summary of each block. Its results are placed
-    around the block's own rows, where a second window picks them up, so a task holds one block or
-    one key's summaries but never a whole key. ``rows`` is read twice.
+    One window runs over a one-row summary of each block. Its results are placed around the block's
+    own rows, where a second window picks them up, so a task holds one block or one key's summaries
+    but never a whole key. ``rows`` is read twice.
     """
-    sums, tied = sums or {}, sums_with_ties or {}
-    previous, following = previous or {}, following or {}
-    rows = rows.withColumns({**sums, **tied, **previous, **following, "_block": block})
+    sums, previous, following = sums or {}, previous or {}, following or {}
+    rows = rows.withColumns({**sums, **previous, **following})
 
     place = F.struct(*order)
-    summaries = rows.groupBy(*keys, "_block").agg(
-        *(F.sum(name).alias(name) for name in [*sums, *tied]),
+    summaries = rows.groupBy(*keys, "block").agg(
+        *(F.sum(name).alias(name) for name in sums),
         *(F.max_by(name, place).alias(name) for name in previous),
         *(F.min_by(name, place).alias(name) for name in following),
     )
-    blocks = Window.partitionBy(*keys).orderBy("_block")
+    blocks = Window.partitionBy(*keys).orderBy("block")
     earlier_blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.withColumns(
-        {name: F.sum(name).over(earlier_blocks) for name in [*sums, *tied]}
+        {name: F.sum(name).over(earlier_blocks) for name in sums}
         | {name: F.lag(name).over(blocks) for name in previous}
         | {name: F.lead(name).over(blocks) for name in following}
     )
@@ -57,24 +66,17 @@ def scan_in_order(
         carried.withColumn("_side", F.explode(F.lit(sides))),
     )
 
-    one_block = Window.partitionBy(*keys, "_block")
-    in_order = one_block.orderBy("_side", *order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_block = Window.partitionBy(*keys, "block").orderBy("_side", *order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = framed.withColumns(
         {name: F.sum(name).over(so_far) for name in sums}
-        | {name: F.sum(name).over(one_block.orderBy("_side", order[0])) for name in tied}
-        | {name: F.lag(name).over(in_order) for name in previous}
-        | {name: F.lead(name).over(in_order) for name in following}
+        | {name: F.lag(name).over(in_block) for name in previous}
+        | {name: F.lead(name).over(in_block) for name in following}
     )
-    return scanned.where(F.col("_side") == _INSIDE).drop("_side", "_block")
+    return scanned.where(F.col("_side") == _INSIDE).drop("_side")
 
 
-def position_in_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    position: str = "position",
-) -> DataFrame:
-    """Number all rows of each key from 1; see ``scan_in_order`` for ``block``."""
-    return scan_in_order(rows, keys, order, block, sums={position: F.lit(1)})
+def position_in_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Number all rows of each key from 1, in ``position``."""
+    blocks = with_blocks(rows, keys, order)
+    return scan_in_order(blocks, keys, order, sums={"position": F.lit(1)}).drop("block")

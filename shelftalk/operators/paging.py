@@ -77,8 +77,8 @@ def good_pages(decoded: DataFrame) -> DataFrame:
 
 def running_totals(pages: DataFrame, **sums: Column) -> DataFrame:
     """Add sums over each listing's pages up to and including the row's own."""
-    block = F.floor(F.col("page") / _PAGES_PER_BLOCK)
-    return scan_in_order(pages, LISTING, ["page"], block, sums=sums)
+    blocks = pages.withColumn("block", F.floor(F.col("page") / _PAGES_PER_BLOCK))
+    return scan_in_order(blocks, LISTING, ["page"], sums=sums).drop("block")
 
 
 def listing_ends(pages: DataFrame) -> DataFrame:

@@ -6,11 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.operators.joins import lookup
-from shelftalk.operators.ordered import scan_in_order
-from shelftalk.sources.scratch import materialize
-
-# Values are scanned in blocks on a logarithmic scale, each about 1/256 of its values wide.
-_BLOCKS_PER_UNIT = 256
+from shelftalk.operators.ordered import scan_in_order, with_blocks
 
 
 def rank_values(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,10 +14,8 @@ def rank_values(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Adds ``below``, the group's number of smaller values, and ``total``, its number of values.
     """
-    histogram = materialize(histogram)
-    value = F.col("value")
-    block = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_UNIT)
-    ranked = scan_in_order(histogram, keys, ["value"], block, sums={"below": F.col("count")})
+    histogram = with_blocks(histogram, keys, ["value"])
+    ranked = scan_in_order(histogram, keys, ["value"], sums={"below": F.col("count")}).drop("block")
     totals = histogram.groupBy(*keys).agg(F.sum("count").alias("total"))
     return lookup(ranked.withColumn("below", F.col("below") - F.col("count")), totals, keys)
 

@@ -10,6 +10,8 @@ from shelftalk.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_SLICES_MERGED = 32
+
 # A monotonically increasing id holds the row's place within its partition in this many low bits.
 _ROW_BITS = 33
 
@@ -25,13 +27,16 @@ def top_per_key(
     """The first ``n`` rows of each key, numbered from 1 in the column ``position``.
 
     For small ``n`` Spark applies the limit in every task before the shuffle, so a hot key sends on
-    at most ``n`` rows per task. Beyond its threshold the key is first cut into salted slices.
+    at most ``n`` rows per task. Beyond its threshold the key is cut into salted slices, whose
+    winners meet in ever fewer slices.
     """
     conf = rows.sparkSession.conf
-    if n >= int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slices = int(conf.get("spark.sql.shuffle.partitions"))
-        salted = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), F.lit(slices)))
+    limited_early = n < int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    slices = 1 if limited_early else int(conf.get("spark.sql.shuffle.partitions"))
+    while slices > 1:
+        salted = rows.withColumn("_slice", F.pmod(F.xxhash64(*rows.columns), slices))
         rows = _leading(salted, [*keys, "_slice"], order, n, position).drop("_slice", position)
+        slices //= _SLICES_MERGED
     return _leading(rows, keys, order, n, position)
 
 

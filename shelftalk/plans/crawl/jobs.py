@@ -10,11 +10,12 @@ from shelftalk.operators import extraction, paging
 from shelftalk.operators.extraction import PLACE
 from shelftalk.operators.joins import union_batches
 from shelftalk.plans.crawl import landed
+from shelftalk.plans.crawl.extractor import Extractor, quarantine
 from shelftalk.plans.inputs import load_raw
 from shelftalk.plans.staging.jobs import publish_clean
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW
 from shelftalk.sources.filesystem import read_note, write_note
-from shelftalk.sources.output import Output, observed
+from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import fingerprint, read_table
 
@@ -31,15 +32,14 @@ def extract_products(
     category_ids: list[str] | None = None,
     product_cap: int | None = None,
 ) -> DataFrame:
-    """Extract the reviewed products of the target categories and save them as ``products_raw``.
+    """Extract the reviewed products of the target categories and save them as CSV.
 
     Targets are ``category_ids``, by default those of the ``categories`` table. With a cap, a
-    listing ends after the page on which it has yielded that many products.
+    listing ends after the page on which it has yielded that many products. A run that finds none
+    leaves the earlier export alone.
     """
     output = Output(spark, output_dir, "extract_products")
-    decoded = landed.load_decoded(spark, data_dir, "products")
-    products = landed.target_products(decoded, data_dir, category_ids, product_cap)
-    return _save_extract(products, decoded, "products", output)
+    return Extractor(data_dir, output, category_ids, product_cap).products()
 
 
 def extract_reviews(
@@ -50,16 +50,13 @@ def extract_reviews(
     category_ids: list[str] | None = None,
     product_cap: int | None = None,
 ) -> DataFrame:
-    """Extract products, then every review of each, and save ``products_raw`` and ``reviews_raw``.
+    """Extract products, then every review of each, and save both as CSV.
 
     A failed page ends only the listing of its own product.
     """
     output = Output(spark, output_dir, "extract_reviews")
-    products = extract_products(
-        spark, data_dir, output.folder, category_ids=category_ids, product_cap=product_cap
-    )
-    decoded = landed.load_decoded(spark, data_dir, "reviews")
-    return _save_extract(extraction.reviews_of(decoded, products), decoded, "reviews", output)
+    reviews, _ = Extractor(data_dir, output, category_ids, product_cap).reviews_and_products()
+    return reviews
 
 
 def extract_catalog(
@@ -71,9 +68,9 @@ def extract_catalog(
     product_cap: int = PRODUCT_CAP,
 ) -> DataFrame:
     """Run the whole extractor under its usual cap; list the products with their reviews counted."""
-    folder = Output(spark, output_dir, "extract_catalog").folder
-    extract_reviews(spark, data_dir, folder, category_ids=category_ids, product_cap=product_cap)
-    return extraction.count_reviews(*load_raw(spark, folder))
+    output = Output(spark, output_dir, "extract_catalog")
+    extractor = Extractor(data_dir, output, category_ids, product_cap)
+    return extraction.count_reviews(*extractor.reviews_and_products())
 
 
 def responses_to_clean_reviews(
@@ -97,9 +94,7 @@ def responses_to_clean_reviews(
         log.info("the extract in %s is complete and up to date", output.folder)
     else:
         write_note(spark, note, "")
-        extract_reviews(
-            spark, data_dir, output.folder, category_ids=category_ids, product_cap=product_cap
-        )
+        Extractor(data_dir, output, category_ids, product_cap, staged=True).reviews_and_products()
         write_note(spark, note, made_from)
     return publish_clean(*load_raw(spark, output.folder), output)
 
@@ -107,7 +102,7 @@ def responses_to_clean_reviews(
 def category_sample(
     spark: SparkSession, data_dir: str, *, products: int = 2, reviews: int = 2
 ) -> DataFrame:
-    """Spot-check a crawl: the first reviewed products of each category, with their first reviews."""
+    """Spot-check a crawl: each category's first reviewed products, with their first reviews."""
     return extraction.category_sample(
         read_table(spark, data_dir, "categories"),
         landed.load_items(spark, data_dir, "products"),
@@ -140,7 +135,7 @@ def cap_by_page(spark: SparkSession, data_dir: str, *, product_cap: int = PRODUC
 def response_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify every failed API response and quarantine it with its body."""
     output = Output(spark, output_dir, "response_errors")
-    return _quarantine(landed.decode_all(spark, data_dir), "responses", output)
+    return quarantine(landed.decode_all(spark, data_dir), "responses", output)
 
 
 def valid_page_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,22 +169,3 @@ def crawl_resume_plan(
     )
     plan = paging.resume_plan(listings, reviews.unionByName(products.select(*reviews.columns)))
     return Output(spark, output_dir, "crawl_resume_plan").parquet("resume_plan", plan)
-
-
-def _save_extract(rows: DataFrame, decoded: DataFrame, source: str, output: Output) -> DataFrame:
-    """Keep extracted rows as Parquet, which tells null from '', and as CSV; set failures aside."""
-    _quarantine(decoded, landed.RESPONSE_TABLES[source], output)
-    stored = output.parquet(f"{source}_raw", rows)
-    output.report(f"{source}_collected", {source: output.csv_if_nonempty(f"{source}_raw", stored)})
-    return stored
-
-
-def _quarantine(decoded: DataFrame, name: str, output: Output) -> DataFrame:
-    """Store the failed responses as ``failed_<name>`` and report the count of each outcome."""
-    outcomes = {kind: F.count_if(F.col("error_class") == kind) for kind in paging.ERROR_CLASSES}
-    counted, seen = observed(
-        decoded.drop("entries"), good=F.count_if(paging.is_good()), **outcomes
-    )
-    stored = output.parquet(f"failed_{name}", paging.failed_responses(counted))
-    output.report(name, seen.get)
-    return stored

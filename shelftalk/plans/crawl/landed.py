@@ -60,5 +60,6 @@ def target_products(
 
 def load_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw reviews and the raw products that the crawl yields, without saving them."""
-    products = materialize(target_products(load_decoded(spark, data_dir, "products"), data_dir, None))
+    listed = load_decoded(spark, data_dir, "products")
+    products = materialize(target_products(listed, data_dir, category_ids=None))
     return extraction.reviews_of(load_decoded(spark, data_dir, "reviews"), products), products

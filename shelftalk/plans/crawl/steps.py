@@ -44,13 +44,13 @@ def select_fields(
 
 def project_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the products of every good response as raw rows, retried and stranded pages too."""
-    items = paging.response_items(landed.decode(spark, data_dir, "products").where(paging.is_good()))
+    items = _all_items(spark, data_dir, "products")
     return extraction.project_products(items).select("response_id", *_LISTED_PRODUCT)
 
 
 def project_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the reviews of every good response as raw rows, retried and stranded pages too."""
-    items = paging.response_items(landed.decode(spark, data_dir, "reviews").where(paging.is_good()))
+    items = _all_items(spark, data_dir, "reviews")
     return extraction.project_reviews(items).select("response_id", *PLACE, *REVIEWS_RAW.names)
 
 
@@ -107,4 +107,9 @@ def reviews_for_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_n_per_parent(spark: SparkSession, data_dir: str, *, reviews: int = 2) -> DataFrame:
     """List the first reviews of every landed review listing."""
-    return top_per_key(scan_review_pages(spark, data_dir), ["request_key"], ["page", "pos"], reviews)
+    listed = scan_review_pages(spark, data_dir)
+    return top_per_key(listed, ["request_key"], ["page", "pos"], reviews)
+
+
+def _all_items(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    return paging.response_items(landed.decode(spark, data_dir, source).where(paging.is_good()))

@@ -4,6 +4,7 @@ WITH totals AS (
     FROM ${contributions} WHERE author IS NOT NULL GROUP BY subreddit, author
 )
 SELECT subreddit,
-    row_number() OVER (PARTITION BY subreddit ORDER BY total_score DESC, author)::INTEGER AS position,
+    row_number() OVER (PARTITION BY subreddit ORDER BY total_score DESC, author)::INTEGER
+        AS position,
     * EXCLUDE subreddit
 FROM totals QUALIFY position <= 10

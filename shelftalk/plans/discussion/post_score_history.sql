@@ -1,8 +1,9 @@
 WITH snapshots AS (
-    SELECT DISTINCT id, fetched_at, score, num_comments, selftext FROM posts_landed
+    SELECT DISTINCT id, fetched_at, score, num_comments, selftext FROM ${post_snapshots}
 ), numbered AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at)
-        - row_number() OVER (PARTITION BY id, score, num_comments, selftext ORDER BY fetched_at) AS run
+        - row_number() OVER (PARTITION BY id, score, num_comments, selftext ORDER BY fetched_at)
+        AS run
     FROM snapshots
 )
 SELECT id, row_number() OVER w::INTEGER AS version, score, num_comments, selftext,

@@ -9,5 +9,6 @@ WITH RECURSIVE feed AS (
     SELECT comment_id, count(*) - 1 AS descendants
     FROM (SELECT unnest(chain) AS comment_id FROM rooted) GROUP BY comment_id
 )
-SELECT comment_id, feed.submission_id, chain[1] AS root_id, len(chain)::INTEGER AS depth, descendants
+SELECT comment_id, feed.submission_id, chain[1] AS root_id, len(chain)::INTEGER AS depth,
+    descendants
 FROM feed LEFT JOIN rooted USING (comment_id) LEFT JOIN below USING (comment_id)

@@ -1 +1 @@
-SELECT id, fetched_at, coalesce(author, '[deleted]') AS author FROM posts_landed
+SELECT id, fetched_at, coalesce(author, '[deleted]') AS author FROM ${post_snapshots}

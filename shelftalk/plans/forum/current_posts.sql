@@ -1,2 +1,3 @@
 -- The latest snapshot of each post, as landed.
-SELECT * FROM posts_landed QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1
+SELECT * FROM ${post_snapshots}
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC) = 1

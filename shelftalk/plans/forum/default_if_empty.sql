@@ -1 +1,2 @@
-SELECT id, fetched_at, coalesce(nullif(selftext, ''), '[No selftext]') AS selftext FROM posts_landed
+SELECT id, fetched_at, coalesce(nullif(selftext, ''), '[No selftext]') AS selftext
+FROM ${post_snapshots}

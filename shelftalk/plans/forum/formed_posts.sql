@@ -4,4 +4,4 @@ SELECT id, title, url, score, num_comments, created_utc, coalesce(author, '[dele
     regexp_replace(selftext_raw, '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$', '', 'g')
         AS selftext_cleaned_basic,
     hot_rank, fetched_at
-FROM posts_landed
+FROM ${post_snapshots}

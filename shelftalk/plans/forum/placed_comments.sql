@@ -10,7 +10,8 @@ WITH placed AS (
         len(tree_path)::INTEGER AS depth, tree_path
     FROM ${current_entries} WHERE kind IS DISTINCT FROM 'more' AND len(tree_path) > 0
 ), parents AS (
-    SELECT * FROM placed QUALIFY position = min(position) OVER (PARTITION BY submission_id, tree_path)
+    SELECT * FROM placed
+    QUALIFY position = min(position) OVER (PARTITION BY submission_id, tree_path)
 )
 SELECT c.* EXCLUDE tree_path, p.comment_id AS parent_id, p.author AS parent_author
 FROM placed c

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.functions import text
-from shelftalk.functions.times import HOUR
 from shelftalk.operators import forum, ordered
 from shelftalk.plans.forum.jobs import TITLE_PREVIEW_LENGTH, TOP_POSTS
 from shelftalk.plans.inputs import load_communities, load_listing, load_posts
@@ -72,8 +71,7 @@ def position_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the live comments of each post in the order they were written."""
     order = ["created_utc", "comment_id"]
     feed = read_table(spark, data_dir, "comment_feed").select("submission_id", *order).distinct()
-    hour = F.floor(F.col("created_utc") / HOUR)
-    return ordered.position_in_group(feed, ["submission_id"], order, hour)
+    return ordered.position_in_group(feed, ["submission_id"], order)
 
 
 def author_or_deleted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
 SELECT id, fetched_at,
     regexp_replace(selftext, '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$', '', 'g')
         AS selftext
-FROM posts_landed
+FROM ${post_snapshots}

@@ -65,7 +65,7 @@ def review_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 8
 ) -> DataFrame:
     """Discover topics in the comments, describe each in three words and store each review's."""
-    enriched = topics.with_topics(load_clean(spark, data_dir), count)
+    enriched = topics.with_topics(load_clean(spark, data_dir).dropna(subset=["review_id"]), count)
     stored = Output(spark, output_dir, "review_topics").parquet("reviews_topics", enriched)
     return stored.select("review_id", "topic", "topic_words").dropna()
 
@@ -84,7 +84,9 @@ def predict_main_category(
 
     right = F.when(F.col("held_out"), F.col("predicted_category") == F.col("main_category"))
     predicted, seen = observed(
-        categories.predict(rules, products), products=F.count(right), accuracy=F.avg(right.cast("int"))
+        categories.predict(rules, products),
+        products=F.count(right),
+        accuracy=F.avg(right.cast("int")),
     )
     output = Output(spark, output_dir, "predict_main_category")
     stored = output.parquet("predicted_categories", predicted)
@@ -112,15 +114,10 @@ def recommend_products(
     Each one's latest product is held out; the report tells how often the model finds it, and how
     often recommending the most popular products does.
     """
-    training = recommender.split_histories(load_reviews(spark, data_dir))
-    candidates = materialize(recommender.score_candidates(training, top))
-    best = recommender.best_by_model(candidates, top)
     output = Output(spark, output_dir, "recommend_products")
-    stored = output.parquet(
-        "recommendations", best.select("reviewer_name", "position", "held_out_sku", "product_sku")
-    )
-    baseline = recommender.best_by_popularity(candidates, top)
-    rates = {"model": recommender.hit_rate(stored), "baseline": recommender.hit_rate(baseline)}
+    model = recommender.Recommender(load_reviews(spark, data_dir))
+    stored = output.parquet("recommendations", model.recommend(top))
+    rates = {"model": model.hit_rate(stored), "baseline": model.baseline_hit_rate(top)}
     output.report("hit_rates", rates)
     return stored
 

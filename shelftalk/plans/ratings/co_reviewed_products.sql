@@ -8,6 +8,7 @@ SELECT a.product_sku,
         AS position,
     b.product_sku AS other_sku, count(*) AS shared,
     count(*) / (a.people + b.people - count(*)) AS jaccard
-FROM reviewed a JOIN reviewed b ON a.reviewer_name = b.reviewer_name AND a.product_sku <> b.product_sku
+FROM reviewed a
+JOIN reviewed b ON a.reviewer_name = b.reviewer_name AND a.product_sku <> b.product_sku
 GROUP BY a.product_sku, b.product_sku, a.people, b.people HAVING count(*) >= 2
 QUALIFY position <= 5

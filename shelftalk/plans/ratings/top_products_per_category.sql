@@ -7,7 +7,8 @@ WITH rated AS (
     FROM rated GROUP BY main_category, product_sku, name
 )
 SELECT main_category, row_number() OVER (
-        PARTITION BY main_category ORDER BY round(score, 9) DESC, ratings DESC, product_sku)::INTEGER
+        PARTITION BY main_category
+        ORDER BY round(score, 9) DESC, ratings DESC, product_sku)::INTEGER
         AS position,
     * EXCLUDE main_category
 FROM scored QUALIFY position <= 10

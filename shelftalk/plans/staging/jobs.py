@@ -89,7 +89,8 @@ def product_review_preview(
     """
     raw = read_table(spark, data_dir, "reviews_raw")
     own = F.col("product_sku") == sku
-    copies = lookup(raw, raw.where(own).select("review_id").distinct(), ["review_id"], "left_semi")
+    ids = materialize(raw.where(own).select("review_id").distinct())
+    copies = lookup(raw, ids, ["review_id"], "left_semi")
     clean = cleaning.standardize_reviews(cleaning.distinct_reviews(copies)).where(own)
     newest_first = [F.desc_nulls_last("submission_time"), F.asc_nulls_last("review_id")]
     preview = text_preview(F.col("review_comment"), COMMENT_PREVIEW_LENGTH, "...")

@@ -34,7 +34,8 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_count(spark: SparkSession, data_dir: str, *, column: str = "product_sku") -> DataFrame:
     """Rank the values of any raw review column by frequency, for instance to find hot keys."""
-    return profiling.ranked_frequencies(read_table(spark, data_dir, "reviews_raw"), column, "reviews")
+    reviews = read_table(spark, data_dir, "reviews_raw")
+    return profiling.ranked_frequencies(reviews, column, "reviews")
 
 
 def filter_valid_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the raw reviews with their id as text, for tools that would round a 64-bit number."""
+    """Show the raw reviews with their id as text, for tools without 64-bit integers."""
     return cleaning.key_to_string(read_table(spark, data_dir, "reviews_raw"), "review_id")
 
 

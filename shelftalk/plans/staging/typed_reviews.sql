@@ -10,7 +10,8 @@ WITH split AS (
 SELECT * EXCLUDE iso,
     make_timestamp(epoch_us(TRY_CAST(
         iso.day || ' ' || if(iso.clock = '', '00:00', iso.clock)
-            || if(iso.seconds = '', ':00', left(iso.seconds, 10)) || if(iso.zone = '', 'Z', iso.zone)
+            || if(iso.seconds = '', ':00', left(iso.seconds, 10))
+            || if(iso.zone = '', 'Z', iso.zone)
         AS TIMESTAMPTZ))) AS parsed_time,
     TRY_CAST(trunc(review_rating) AS INTEGER) AS whole_rating
 FROM split

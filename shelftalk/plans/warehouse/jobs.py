@@ -24,8 +24,7 @@ def upsert_clean_reviews(
     result is the table with what the merge did to each row in ``change``.
     """
     output = Output(spark, output_dir, "upsert_clean_reviews")
-    path = output.table_path("reviews_current")
-    table = StoredTable(spark, path, REVIEWS_CLEAN, ["review_id"], ["review_year", "review_month"])
+    table = output.stored_table("reviews_current", REVIEWS_CLEAN, ["review_id"], cleaning.BY_MONTH)
     if not table.exists():
         table.replace(load_clean(spark, data_dir).dropna(subset=["review_id"]))
     batch = cleaning.clean_reviews(*load_extract(spark, data_dir)).dropna(subset=["review_id"])
@@ -41,7 +40,7 @@ def upsert_products(
     """
     output = Output(spark, output_dir, "upsert_products")
     schema = extended(PRODUCTS_RAW, bucket=INT)
-    table = StoredTable(spark, output.table_path("products_current"), schema, ["sku"], ["bucket"])
+    table = output.stored_table("products_current", schema, ["sku"], ["bucket"])
     bucket = hash_bucket("sku", buckets)
     if not table.exists():
         table.replace(load_catalog(spark, data_dir).withColumn("bucket", bucket))

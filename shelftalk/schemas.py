@@ -1,8 +1,10 @@
-"""Declared schemas of the landed tables, the API payloads and the published review table."""
+"""Declared schemas of the landed tables, the API payloads and the stored tables."""
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -144,6 +146,40 @@ COMMENT_FEED = struct(
 
 HTML_PAGES = struct(page_id=LONG, url=TEXT, html=TEXT, fetched_at=TIME)
 
+# Tables kept by streams. After the results come the columns that merging needs.
+DAILY_RATINGS = struct(
+    review_date=DateType(),
+    main_category=TEXT,
+    reviews=LONG,
+    low_reviews=LONG,
+    avg_rating=DOUBLE,
+    ratings=LONG,
+    rating_sum=LONG,
+    batch_id=LONG,
+    year=INT,
+)
+
+CRAWL_PROGRESS = struct(
+    request_key=TEXT,
+    valid_pages=LONG,
+    collected=LONG,
+    stranded_pages=LONG,
+    finished=BooleanType(),
+    bucket=INT,
+)
+
+COMMENT_SESSIONS = struct(
+    submission_id=TEXT,
+    first_utc=DOUBLE,
+    last_utc=DOUBLE,
+    comments=LONG,
+    replies=LONG,
+    total_score=LONG,
+    batch_id=LONG,
+    month=INT,
+)
+
+# The tables that a data folder can hold.
 TABLES = {
     "reviews_raw": REVIEWS_RAW,
     "products_raw": PRODUCTS_RAW,

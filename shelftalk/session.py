@@ -12,6 +12,8 @@ SETTINGS = {
     # Joins on popular products and authors rely on adaptive execution to split large partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The jobs add no jars, and a class loader per session slows the start of every stage.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -35,3 +37,8 @@ def local_session(name: str, cores: int = 8, memory: str = "8g") -> SparkSession
     )
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

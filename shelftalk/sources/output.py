@@ -7,10 +7,12 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelftalk.sources.csv_files import write_csv
 from shelftalk.sources.filesystem import write_note
 from shelftalk.sources.scratch import fresh_folder
+from shelftalk.sources.stored_table import StoredTable
 from shelftalk.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -49,6 +51,12 @@ class Output:
         laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
+    def stored_table(
+        self, name: str, schema: StructType, keys: Sequence[str], partition_by: Sequence[str]
+    ) -> StoredTable:
+        """A Parquet table that batches are merged into, in this run and later ones."""
+        return StoredTable(self.spark, self.table_path(name), schema, keys, partition_by)
+
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Overwrite the CSV folder ``<name>.csv`` and return the number of rows written."""
         rows, seen = observed(rows, rows=F.count("*"))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from shelftalk.operators.joins import lookup
 from shelftalk.sources.filesystem import exists, locate, read_note, write_note
@@ -39,6 +39,11 @@ class StoredTable:
     keys: Sequence[str]
     partition_by: Sequence[str]
 
+    def __post_init__(self) -> None:
+        kinds = [self.schema[name].dataType for name in self.partition_by]
+        if not kinds or not all(isinstance(kind, IntegralType) for kind in kinds):
+            raise ValueError(f"partition columns must be whole numbers, not {kinds}")
+
     def exists(self) -> bool:
         """Whether the table was ever written to the end. Completes an interrupted merge."""
         note = read_note(self.spark, self._note_path)
@@ -61,7 +66,7 @@ class StoredTable:
         return lookup(self.read(), batch.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def replace(self, batch: DataFrame) -> None:
-        """Store a batch in place of all rows that have one of its keys. Repeating it is harmless."""
+        """Store a batch in place of all rows that have one of its keys; safe to repeat."""
         batch = batch.select(*self.schema.names)
         if not self.exists():
             write_note(self.spark, self._note_path, _CREATING)
@@ -100,11 +105,9 @@ class StoredTable:
 
     def _partition(self) -> Column:
         """A row's folder within the table."""
-        levels = (
-            F.concat(F.lit(f"{name}="), F.ifnull(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.partition_by
-        )
-        return F.concat_ws("/", *levels)
+        template = "/".join(f"{name}=%s" for name in self.partition_by)
+        values = (F.col(name).cast("string") for name in self.partition_by)
+        return F.format_string(template, *(F.ifnull(v, F.lit(_NULL_PARTITION)) for v in values))
 
     def _journal_path(self, name: str) -> str:
         return f"{self.path}.journal/{name}"

@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shelftalk.functions.times import DAY, epoch_date, month_number, parse_timestamp, utc_date
 from shelftalk.operators import cleaning, forum, paging
@@ -17,27 +16,14 @@ from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.merging import accumulate, winning_rows
 from shelftalk.plans.crawl.landed import RESPONSE_TABLES
 from shelftalk.plans.inputs import load_catalog
-from shelftalk.schemas import REVIEWS_CLEAN
+from shelftalk.schemas import COMMENT_SESSIONS, CRAWL_PROGRESS, DAILY_RATINGS, REVIEWS_CLEAN
 from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
-from shelftalk.sources.stored_table import StoredTable, hash_bucket
+from shelftalk.sources.stored_table import hash_bucket
 from shelftalk.sources.tables import read_table, stream_table
 from shelftalk.streaming import transforms
 from shelftalk.streaming.runner import merge_stream, run_stream
 
-DAILY_RATINGS = (
-    "review_date date, main_category string, reviews long, low_reviews long, avg_rating double, "
-    "ratings long, rating_sum long, batch_id long, year int"
-)
-CRAWL_PROGRESS = (
-    "request_key string, valid_pages long, collected long, stranded_pages long, finished boolean, "
-    "bucket int"
-)
-COMMENT_SESSIONS = (
-    "submission_id string, first_utc double, last_utc double, comments long, replies long, "
-    "total_score long, batch_id long, month int"
-)
-
 
 def stream_clean_reviews(
     spark: SparkSession,
@@ -55,9 +41,8 @@ def stream_clean_reviews(
     output = Output(spark, output_dir, "stream_clean_reviews")
     month = month_number(utc_date(parse_timestamp(F.col("submission_time"))))
     raw = stream_table(spark, data_dir, "reviews_raw", files_per_batch).withColumn("month", month)
-    key, by_month = ["review_id"], ["review_year", "review_month"]
-    survivors = StoredTable(spark, output.table_path("review_survivors"), raw.schema, key, ["month"])
-    table = StoredTable(spark, output.table_path("reviews_live"), REVIEWS_CLEAN, key, by_month)
+    survivors = output.stored_table("review_survivors", raw.schema, ["review_id"], ["month"])
+    table = output.stored_table("reviews_live", REVIEWS_CLEAN, ["review_id"], cleaning.BY_MONTH)
 
     def merge(batch: DataFrame, _: int) -> None:
         winners = materialize(winning_rows(batch, survivors))
@@ -77,9 +62,9 @@ def stream_daily_ratings(
     follow: bool = False,
 ) -> DataFrame:
     """Keep daily review counts and ratings per main category; exact copies count once."""
-    path = Output(spark, output_dir, "stream_daily_ratings").table_path("daily_ratings")
+    output = Output(spark, output_dir, "stream_daily_ratings")
     key = ["review_date", "main_category"]
-    table = StoredTable(spark, path, StructType.fromDDL(DAILY_RATINGS), key, ["year"])
+    table = output.stored_table("daily_ratings", DAILY_RATINGS, key, ["year"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         categories = load_catalog(spark, data_dir).select("sku", "main_category")
@@ -87,7 +72,7 @@ def stream_daily_ratings(
         accumulate(days, batch_id, table, transforms.sum_category_days)
 
     reviews = stream_table(spark, data_dir, "reviews_raw", files_per_batch)
-    merge_stream(transforms.dated_ratings(reviews), merge, path, follow)
+    merge_stream(transforms.dated_ratings(reviews), merge, table.path, follow)
     return table.read().select(*key, "reviews", "low_reviews", "avg_rating")
 
 
@@ -110,11 +95,9 @@ def stream_crawl_progress(
     summaries = paging.decode_responses(responses, "reviews").select(
         *paging.PAGE_COLUMNS, "error_class", hash_bucket("request_key", buckets).alias("bucket")
     )
-    pages = StoredTable(
-        spark, output.table_path("crawl_pages"), summaries.schema, ["request_key", "page"], ["bucket"]
-    )
-    schema = StructType.fromDDL(CRAWL_PROGRESS)
-    table = StoredTable(spark, output.table_path("crawl_progress"), schema, ["request_key"], ["bucket"])
+    key = ["request_key"]
+    pages = output.stored_table("crawl_pages", summaries.schema, [*key, "page"], ["bucket"])
+    table = output.stored_table("crawl_progress", CRAWL_PROGRESS, key, ["bucket"])
 
     def merge(batch: DataFrame, _: int) -> None:
         pages.replace(winning_rows(batch, pages, [paging.is_good().desc(), F.desc("response_id")]))
@@ -135,15 +118,15 @@ def stream_response_health(
     follow: bool = False,
 ) -> DataFrame:
     """Monitor API failures and rate limiting over sliding one-hour windows."""
-    path = Output(spark, output_dir, "stream_response_health").table_path("response_health")
+    output = Output(spark, output_dir, "stream_response_health")
     decoded = (
         paging.decode_responses(stream_table(spark, data_dir, name, files_per_batch), source)
         for source, name in RESPONSE_TABLES.items()
     )
     windows = transforms.response_health(union_batches(*(rows.drop("entries") for rows in decoded)))
     key = ["source", "window_start"]
-    table = StoredTable(spark, path, windows.schema, key, ["month"])
-    merge_stream(windows, lambda batch, _: table.replace(batch), path, follow)
+    table = output.stored_table("response_health", windows.schema, key, ["month"])
+    merge_stream(windows, lambda batch, _: table.replace(batch), table.path, follow)
     return table.read().select(*key, "responses", "failed", "throttled", "failure_rate")
 
 
@@ -156,17 +139,17 @@ def stream_current_posts(
     follow: bool = False,
 ) -> DataFrame:
     """Keep one current row per forum post while snapshots arrive repeated and out of order."""
-    path = Output(spark, output_dir, "stream_current_posts").table_path("posts_current")
+    output = Output(spark, output_dir, "stream_current_posts")
     snapshots = stream_table(spark, data_dir, "posts_landed", files_per_batch)
     posts = forum.project_posts(snapshots, ["fetched_at"]).withColumn(
         "month", month_number(epoch_date(F.col("created_utc")))
     )
-    table = StoredTable(spark, path, posts.schema, ["id"], ["month"])
+    table = output.stored_table("posts_current", posts.schema, ["id"], ["month"])
 
     def merge(batch: DataFrame, _: int) -> None:
         table.replace(winning_rows(batch, table, [F.desc("fetched_at")]))
 
-    merge_stream(posts, merge, path, follow)
+    merge_stream(posts, merge, table.path, follow)
     return table.read().drop("month")
 
 
@@ -183,9 +166,8 @@ def stream_comment_sessions(
 
     A late comment can join two stored sessions into one.
     """
-    path = Output(spark, output_dir, "stream_comment_sessions").table_path("comment_sessions")
-    schema = StructType.fromDDL(COMMENT_SESSIONS)
-    table = StoredTable(spark, path, schema, ["submission_id"], ["month"])
+    output = Output(spark, output_dir, "stream_comment_sessions")
+    table = output.stored_table("comment_sessions", COMMENT_SESSIONS, ["submission_id"], ["month"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spells = transforms.comment_spells(batch, gap_seconds)
@@ -193,7 +175,7 @@ def stream_comment_sessions(
 
     feed = stream_table(spark, data_dir, "comment_feed", files_per_batch)
     comments = feed.select("comment_id", "submission_id", "parent_id", "score", "created_utc")
-    merge_stream(transforms.distinct_rows(comments, ["comment_id"]), merge, path, follow)
+    merge_stream(transforms.distinct_rows(comments, ["comment_id"]), merge, table.path, follow)
     return table.read().drop("batch_id", "month")
 
 

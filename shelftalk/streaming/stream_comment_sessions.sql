@@ -8,5 +8,6 @@ WITH marked AS (
     FROM marked
 )
 SELECT submission_id, min(created_utc) AS first_utc, max(created_utc) AS last_utc,
-    count(*) AS comments, count(parent_id) AS replies, coalesce(sum(score), 0)::BIGINT AS total_score
+    count(*) AS comments, count(parent_id) AS replies,
+    coalesce(sum(score), 0)::BIGINT AS total_score
 FROM numbered GROUP BY submission_id, n

@@ -48,7 +48,7 @@ def product(sku: str | None, **fields) -> dict:
     return {"sku": sku, **usual, **fields}
 
 
-def product_item(sku: int | str | None, reviews: int = 1, category: str = "lamps", **fields) -> dict:
+def product_item(sku: int | str, reviews: int = 1, category: str = "lamps", **fields) -> dict:
     path = [{"id": "top", "name": "Shop"}, {"id": category, "name": category.title()}]
     return {"sku": sku, "customerReviewCount": reviews, "categoryPath": path, **fields}
 

@@ -12,6 +12,7 @@ from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW
 from tests.builders import START, at, entry, landed, live_comment, post, product, review, thread
 
 NAN = float("nan")
+FIRST_SECOND = START.timestamp()
 
 SKUS = [str(number) for number in range(1, 25)]
 ODD_SKUS = [None, "", "0", "nan", "007", "7.0", " 7", "99"]
@@ -19,8 +20,8 @@ PATHS = [
     *(f"Shop, Home, {name}" for name in ("Lamps", "Lamps, Small", "Sofas", "Sofas", "Ö", "")),
     *("Shop, Cameras, Drones, Kites", "Shop, Home", ", Home", "Shop", "", None),
 ]
-WORDS = ["good", "Bad", "lamp", "ÉTÉ", "größer", "箱", "42", "acme", "Zeta", "é", "👍", "so-so"]
-PADDING = ["", "", "", " ", "  ", "\t", "\n", "\r\n", " ", "　 ", "\x1c", '"', "\\", ","]
+WORDS = ["good", "Bad", "lamp", "ÉTÉ", "größer", "箱", "42", "acme", "Zeta", "e\u0301", "👍", "so-so"]
+PADDING = ["", "", "", " ", "  ", "\t", "\n", "\r\n", "\xa0", "\u3000 ", "\x1c", '"', "\\", ","]
 NAMES = [*(f"user{number}" for number in range(25)), " USER1 ", "Éva", "N/A", " NULL", " ", None]
 AUTHORS = [*(f"author{number}" for number in range(12)), "Author1", "", "[deleted]", None]
 COMMUNITIES = ["Lamps", "Lamps", "Sofas", "lamps", "Kites", "Émail"]
@@ -32,7 +33,7 @@ ODD_TIMES = [
     *("2024-3-3", "2024-03-03T", "2024-03-03\n", "\t2024-03-03", "2024-03-03T10:00:00 UTC"),
     *("03/03/2024", "now", "", None),
 ]
-BROKEN_BODIES = [None, "", "<html>", '{"products": [', "null", "[1]", '"text"', "{}", "{} {}", "{}]"]
+BROKEN_BODIES = [None, "", "<html>", '{"products": [', "null", "[1]", '"a"', "{}", "{} {}", "{}]"]
 
 
 def _text(rng: Random, longest: int = 8) -> str | None:
@@ -113,13 +114,14 @@ def _item(rng: Random, source: str, key: str):
         }
     else:
         name = {"name": rng.choice(NAMES)}
+        shapes = [name, name, [name, {}], [{}, name], [], {}, "Bo", ["Bo"], None]
         item = {
             "id": rng.choice([rng.randint(1, 3000)] * 9 + [None, "pending"]),
             "sku": rng.choice([key, key, key, 5, None]),
             "title": _text(rng, 2),
             "comment": _text(rng),
             "rating": rng.choice([1, 5, 4.5, "unrated", None]),
-            "reviewer": rng.choice([name, name, [name, {}], [{}, name], [], {}, "Bo", ["Bo"], None]),
+            "reviewer": rng.choice(shapes),
             "submissionTime": _time(rng),
         }
     present = {field: value for field, value in item.items() if rng.random() < 0.95}
@@ -151,9 +153,9 @@ def _responses(rng: Random, source: str, keys: list[str]) -> list[dict]:
 
 
 def _snapshots(rng: Random, post_id: str) -> list[dict]:
-    fixed = {"created_utc": START.timestamp() + rng.choice([0, 0, 1.5, 86400, 40 * 86400])}
+    fixed = {"created_utc": FIRST_SECOND + rng.choice([0, 0, 1.5, 86400, 40 * 86400])}
     fixed |= {"subreddit": rng.choice(COMMUNITIES), "author": rng.choice(AUTHORS)}
-    texts = [_text(rng, 70), "see shop.example/2\nshop.example/2, shop.example/3", "", None]
+    texts = [_text(rng, 70), "see\xa0shop.example/2\nshop.example/2, shop.example/3", "", None]
     rows = []
     for quarter in rng.sample(range(200), 60 if post_id == "p0" else rng.randint(1, 3)):
         changing = {
@@ -164,7 +166,7 @@ def _snapshots(rng: Random, post_id: str) -> list[dict]:
             "selftext": rng.choice(texts[:1] * 5 + texts),
             "hot_rank": rng.choice([1, 2, None]),
         }
-        moved = rng.choice([{}] * 12 + [{"subreddit": "Kites"}, {"created_utc": START.timestamp() - 9}])
+        moved = rng.choice([{}] * 12 + [{"subreddit": "Kites"}, {"created_utc": FIRST_SECOND - 9}])
         rows.append(post(post_id, quarter / 4, **{**fixed, **changing, **moved}))
     return rows + rng.choices(rows, k=1)
 
@@ -178,7 +180,7 @@ def _thread(rng: Random, post_id: str, hour: int) -> dict:
             author=rng.choice(AUTHORS),
             body=_text(rng, 50),
             score=rng.choice([5, -2, None]),
-            created_utc=rng.choice([START.timestamp() + rng.randint(0, 4) * 43200] * 9 + [-0.5, None]),
+            created_utc=rng.choice([FIRST_SECOND + rng.randint(0, 4) * 43200] * 9 + [-0.5, None]),
         )
         for number in range(rng.choice([0, 3, 25, 25]))
     ]
@@ -205,8 +207,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = Random(seed)
     skus = ["1000003", *SKUS, *rng.choices(SKUS + ODD_SKUS[:5], k=25)]
     datasets = ["reviews"] * 6 + ["products"] * 4
-    threads = [_thread(rng, f"p{n}", hour) for n in range(3, 44) for hour in range(rng.randint(1, 2))]
-    categories = {"Lamps": "lamps", "Lights": "lamps", "Home": "home", "Seven": "7", "Empty": "none"}
+    threads = [
+        _thread(rng, f"p{n}", hour) for n in range(3, 44) for hour in range(rng.randint(1, 2))
+    ]
+    labels = {"Lamps": "lamps", "Lights": "lamps", "Home": "home", "Seven": "7", "Empty": "none"}
     tables = {
         "reviews_raw": _reviews(rng),
         "products_raw": [_product(rng, sku) for sku in skus],
@@ -216,7 +220,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         ],
         "product_responses": _responses(rng, "products", [f"search{n}" for n in range(8)] + ["3"]),
         "review_responses": _responses(rng, "reviews", ["1000003", "0", "", "99", *SKUS[:12]]),
-        "categories": [{"category": name, "category_id": key} for name, key in categories.items()],
+        "categories": [{"category": name, "category_id": key} for name, key in labels.items()],
         "communities": [{"subreddit": name} for name in ("Lamps", "Sofas", "Émail", "Silent")],
         "posts_landed": [row for number in range(40) for row in _snapshots(rng, f"p{number}")],
         "threads": threads + rng.choices(threads, k=5),

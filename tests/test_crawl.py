@@ -108,7 +108,7 @@ def test_a_restart_does_not_redo_a_finished_extract(spark, crawl, out, monkeypat
         patch.setattr(jobs, "publish_clean", stop)
         jobs.responses_to_clean_reviews(spark, crawl, str(out))
 
-    monkeypatch.setattr(jobs, "extract_reviews", stop)
+    monkeypatch.setattr(jobs, "Extractor", stop)
     assert jobs.responses_to_clean_reviews(spark, crawl, str(out)).count() == 2
 
 

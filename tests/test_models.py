@@ -145,8 +145,7 @@ def test_recommendations_are_new_complete_and_measured(spark, request, out, fold
         assert sorted(offered[name].values()) == list(range(1, min(10, len(eligible)) + 1))
         hits.update(model=hidden in offered[name], baseline=hidden in eligible[:10])
 
-    rates = report(out, "hit_rates")
-    assert rates["model"] / rates["baseline"] == pytest.approx(hits["model"] / hits["baseline"])
+    assert report(out, "hit_rates") == {name: n / len(held_out) for name, n in hits.items()}
     if folder == "sample_dir":
         assert hits["model"] > hits["baseline"] and len(set().union(*offered.values())) >= 50
 

@@ -55,12 +55,10 @@ def test_number_rows_counts_across_partitions(spark):
 def test_scan_in_order_equals_a_plain_window(spark, block_width):
     rows = skewed_rows(400)
     scanned = ordered.scan_in_order(
-        frame(spark, ROW, rows),
+        frame(spark, ROW, rows).withColumn("block", F.floor(F.col("v") / block_width)),
         ["k"],
         ["v", "id"],
-        F.floor(F.col("v") / block_width),
         sums={"sum": F.col("id")},
-        sums_with_ties={"tied": F.lit(1)},
         previous={"before": F.when(F.col("id") > 99, F.col("id"))},
         following={"after": F.col("id")},
     )
@@ -69,9 +67,16 @@ def test_scan_in_order_equals_a_plain_window(spark, block_width):
         ids = [row[2] for row in own]
         before = [None, *(value if value > 99 else None for value in ids)]
         for i, row in enumerate(own):
-            tied = sum(other[1] <= row[1] for other in own)
-            expected.append((*row, sum(ids[: i + 1]), tied, before[i], [*ids, None][i + 1]))
-    assert_rows(scanned, expected)
+            expected.append((*row, sum(ids[: i + 1]), before[i], [*ids, None][i + 1]))
+    assert_rows(scanned.drop("block"), expected)
+
+
+def test_blocks_divide_a_key_whose_rows_all_share_one_time(spark):
+    rows = frame(spark, ROW, [("hot", 0, serial) for serial in range(3000)])
+    sizes = ordered.with_blocks(rows, ["k"], ["v", "id"]).groupBy("block").count()
+    assert max(rows_of(sizes, "count")) < (1500,)
+    numbered = ordered.position_in_group(rows, ["k"], ["v", "id"])
+    assert_rows(numbered.select("id", "position"), [(serial, serial + 1) for serial in range(3000)])
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.1, 0.5, 1.0])

@@ -54,6 +54,11 @@ def test_a_merge_moves_rows_and_rewrites_only_the_partitions_it_changes(spark, s
     assert not [path for path in (tmp_path / "table.journal").iterdir() if path.is_dir()]
 
 
+def test_text_from_the_data_cannot_name_a_partition_folder(spark, stored):
+    with pytest.raises(ValueError, match="whole numbers"):
+        StoredTable(spark, stored.path, stored.schema, ["id"], ["value"])
+
+
 def test_a_table_whose_first_write_was_stopped_counts_as_empty(spark, stored, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_note(patch, 2)
