@@ -9,6 +9,7 @@ from shelftalk.analytics.measures import is_named, review_totals
 from shelftalk.functions.numbers import finite
 from shelftalk.functions.times import utc_date
 from shelftalk.operators.cleaning import PRODUCT_MEASURES
+from shelftalk.operators.joins import union_batches
 from shelftalk.operators.quantiles import quantile, rank_values
 
 
@@ -36,21 +37,23 @@ def correlations(clean: DataFrame) -> DataFrame:
     """
     measures = {name: F.nullif(finite(F.col(name)), F.lit(0)) for name in PRODUCT_MEASURES}
     measures |= {name: finite(F.col(name)) for name in ("review_length", "review_rating")}
-    results = []
-    for a, b in combinations(measures, 2):
-        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
-        # Rounding can leave a constant with a tiny variance, so constants are told by their range.
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        results.append(
-            F.struct(
-                F.lit(a).alias("measure_a"),
-                F.lit(b).alias("measure_b"),
-                F.count(x).alias("reviews"),
-                F.when(both_vary, F.corr(a, b)).alias("correlation"),
-            )
-        )
     values = clean.select(*(value.alias(name) for name, value in measures.items()))
-    return values.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    pairs = (
+        F.struct(F.lit(a), F.lit(b), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in combinations(measures, 2)
+    )
+    # A row without any value makes every pair appear, even if there are no reviews.
+    paired = union_batches(values, clean.sparkSession.range(1).select()).select(
+        F.inline(F.array(*pairs)).alias("measure_a", "measure_b", "x", "y")
+    )
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    # Spark's `corr` raises on a constant, whose variance may also be left just above 0 by rounding.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    pearson = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return paired.groupBy("measure_a", "measure_b").agg(
+        F.count_if(both).alias("reviews"), F.when(both_vary, pearson).alias("correlation")
+    )
 
 
 def reviewer_profiles(clean: DataFrame) -> DataFrame:

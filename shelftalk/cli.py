@@ -8,14 +8,24 @@ import inspect
 import logging
 from collections.abc import Sequence
 from types import NoneType, UnionType
-from typing import Any, get_args
+from typing import get_args
 
 from shelftalk.registry import Job, all_jobs
 from shelftalk.session import build_session
+from shelftalk.sources.filesystem import exists
 
 SHOWN_ROWS = 20
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of 0 or more")
+    return int(text)
+
+
+_OPTION_KINDS = {int: {"type": _count}, bool: {"action": "store_true"}, list[str]: {"nargs": "+"}}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser(prog="shelftalk", description="Run one job.")
@@ -37,24 +47,26 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     kind = parameter.annotation
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
-    settings: dict[str, Any] = {"type": kind, "help": "default: %(default)s"}
-    if kind is bool:
-        settings = {"action": "store_true"}
-    elif kind == list[str]:
-        settings = {"nargs": "+"}
+    settings = dict(_OPTION_KINDS.get(kind, {"type": kind}))
+    if parameter.default:
+        settings["help"] = "default: %(default)s"
     option = "--" + parameter.name.replace("_", "-")
     command.add_argument(option, default=parameter.default, **settings)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job, log its reports, and save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     job: Job = arguments.pop("job")
     save = arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelftalk").setLevel(logging.INFO)
 
-    result = job(build_session(f"shelftalk {job.__name__}"), **arguments)
+    spark = build_session(f"shelftalk {job.__name__}")
+    if save and exists(spark, save):
+        parser.error(f"{save} exists already")
+    result = job(spark, **arguments)
     if save:
         result.write.parquet(save)
     else:

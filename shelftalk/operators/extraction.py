@@ -9,10 +9,11 @@ from shelftalk.functions.numbers import decimal_number, truncated, whole_number
 from shelftalk.functions.payloads import reviewer_from_any, reviewer_from_object
 from shelftalk.functions.products import join_category_path
 from shelftalk.operators.catalog import distinct_skus
-from shelftalk.operators.joins import lookup
+from shelftalk.operators.joins import lookup, with_empty_parents
 from shelftalk.operators.paging import LISTING, page_items, pages_under_cap, valid_pages
-from shelftalk.operators.ranking import top_per_key
+from shelftalk.operators.ranking import first_per_key, top_per_key
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW, TEXT
+from shelftalk.sources.scratch import materialize
 
 # Where an item was listed.
 PLACE = ("request_key", "page", "pos")
@@ -127,6 +128,24 @@ def category_products(categories: DataFrame, items: DataFrame) -> DataFrame:
     return project_products(lookup(nodes, categories, ["category_id"], "inner"))
 
 
+def category_reviews(
+    categories: DataFrame, product_items: DataFrame, review_items: DataFrame
+) -> DataFrame:
+    """Each category with each of its skus once, and each sku with all its landed reviews.
+
+    A category without products, or a product without reviews, keeps one row.
+    """
+    listed = category_products(categories, product_items)
+    once = first_per_key(listed, ["category", "sku"], PLACE).select("category", "sku", "name")
+    products = with_empty_parents(materialize(once), categories.select("category"), ["category"])
+    reviews = project_reviews(review_items).select(
+        F.col("request_key").alias("sku"), "page", "pos", "review_id", "review_rating"
+    )
+    reviewed = lookup(reviews, products, ["sku"], "inner")
+    everything = with_empty_parents(reviewed, products, ["sku"])
+    return everything.select(*products.columns, *reviews.drop("sku").columns)
+
+
 def category_sample(
     categories: DataFrame, product_items: DataFrame, review_items: DataFrame, n: int, m: int
 ) -> DataFrame:

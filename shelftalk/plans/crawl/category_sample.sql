@@ -3,7 +3,7 @@ WITH products AS (
         row_number() OVER (PARTITION BY category ORDER BY request_key, page, pos)::INTEGER
             AS product_no,
         * EXCLUDE (category, request_key, page, pos)
-    FROM ${join_category_products} WHERE customer_review_count > 0
+    FROM ${category_products} WHERE customer_review_count > 0
     QUALIFY product_no <= 2
 )
 SELECT category, products.* EXCLUDE category, position AS review_no, review_id, review_title,

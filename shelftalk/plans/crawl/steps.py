@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from shelftalk.operators import extraction, paging
 from shelftalk.operators.extraction import PLACE
-from shelftalk.operators.joins import with_empty_parents
 from shelftalk.operators.ranking import top_per_key
 from shelftalk.plans.crawl import landed
 from shelftalk.plans.crawl.jobs import scan_product_pages, scan_review_pages
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW
-from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table
 
 _LISTED_PRODUCT = (*PLACE, *PRODUCTS_RAW.names)
@@ -92,11 +90,12 @@ def filter_category_eq(
 
 
 def join_category_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each target category with its products; an empty category keeps one row."""
-    categories = read_table(spark, data_dir, "categories")
-    items = landed.load_items(spark, data_dir, "products")
-    listed = extraction.category_products(categories, items).select("category", *_LISTED_PRODUCT)
-    return with_empty_parents(materialize(listed), categories.select("category"), ["category"])
+    """List each target category with its products and their reviews; empty parents keep a row."""
+    return extraction.category_reviews(
+        read_table(spark, data_dir, "categories"),
+        landed.load_items(spark, data_dir, "products"),
+        landed.load_items(spark, data_dir, "reviews"),
+    )
 
 
 def reviews_for_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """The inputs that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelftalk.operators import cards, catalog, cleaning, forum
+from shelftalk.operators.joins import lookup
 from shelftalk.schemas import COMMUNITIES
 from shelftalk.sources.filesystem import exists
+from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table, spread, table_path
 
 
@@ -30,6 +33,20 @@ def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.standardize_reviews(cleaning.distinct_reviews(raw))
 
 
+def load_product_reviews(spark: SparkSession, data_dir: str, sku: str) -> DataFrame:
+    """As ``load_reviews``, for one sku.
+
+    Only ids seen under the sku are de-duplicated; the copy that wins may still name another sku.
+    """
+    own = F.col("product_sku") == sku
+    if _is_published(spark, data_dir):
+        return read_table(spark, data_dir, "reviews_clean").where(own)
+    raw = read_table(spark, data_dir, "reviews_raw")
+    ids = materialize(raw.where(own).select("review_id").distinct())
+    copies = lookup(raw, ids, ["review_id"], "left_semi")
+    return cleaning.standardize_reviews(cleaning.distinct_reviews(copies)).where(own)
+
+
 def load_raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw reviews and the raw products."""
     return read_table(spark, data_dir, "reviews_raw"), read_table(spark, data_dir, "products_raw")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.text import text_preview
 from shelftalk.operators import cleaning, profiling, quality
-from shelftalk.operators.joins import lookup, union_batches
+from shelftalk.operators.joins import union_batches
 from shelftalk.operators.ranking import head_rows
-from shelftalk.plans.inputs import load_catalog, load_clean, load_raw
+from shelftalk.plans.inputs import load_catalog, load_clean, load_product_reviews, load_raw
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_CLEAN, REVIEWS_RAW
 from shelftalk.sources.csv_files import read_csv, unpack_csv_files
 from shelftalk.sources.output import Output, observed
@@ -83,15 +83,8 @@ def clean_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_review_preview(
     spark: SparkSession, data_dir: str, *, sku: str = "1000003", reviews: int = 10
 ) -> DataFrame:
-    """Preview the newest clean reviews of one product.
-
-    Only ids seen under the sku are de-duplicated; the copy that wins may still name another sku.
-    """
-    raw = read_table(spark, data_dir, "reviews_raw")
-    own = F.col("product_sku") == sku
-    ids = materialize(raw.where(own).select("review_id").distinct())
-    copies = lookup(raw, ids, ["review_id"], "left_semi")
-    clean = cleaning.standardize_reviews(cleaning.distinct_reviews(copies)).where(own)
+    """Preview the newest clean reviews of one product."""
+    clean = load_product_reviews(spark, data_dir, sku)
     newest_first = [F.desc_nulls_last("submission_time"), F.asc_nulls_last("review_id")]
     preview = text_preview(F.col("review_comment"), COMMENT_PREVIEW_LENGTH, "...")
     return head_rows(clean, newest_first, reviews).select(

@@ -26,3 +26,10 @@ def test_a_job_runs_with_its_locations_and_options(spark, tmp_path, out):
     cli.main(["forum_top_posts", *locations, "--communities", "Lamps", "Kites", "--posts", "1"])
     assert report(out, "top_posts") == {"posts": 2}
     assert_rows(spark.read.parquet(str(tmp_path / "result")).select("id"), [("a",), ("k",)])
+
+
+@pytest.mark.parametrize("mistake", [["--posts", "-1"], ["--save", "."]])
+def test_mistakes_are_refused_before_anything_is_written(spark, tmp_path, out, mistake):
+    with pytest.raises(SystemExit):
+        cli.main(["forum_top_posts", data_folder(tmp_path), "--output-dir", str(out), *mistake])
+    assert not out.exists()

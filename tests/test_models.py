@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter, defaultdict
+from random import Random
 
 import numpy as np
 import pytest
@@ -67,6 +68,20 @@ def test_topics_are_balanced_and_named_by_telling_words(spark, sample_dir):
             assert share(word, ids) >= max(0.05, 2 * share(word, texts.keys() - ids))
 
 
+def test_planted_subjects_are_found_among_stock_phrases(spark, tmp_path):
+    rng = Random(1)
+    subjects = [["bulb", "glow", "watt"], ["箱", "courier", "parcel"], ["écran", "pixel", "4k"]]
+    phrases = ["to be honest", "after a week", "for the price", "so far"]
+    reviews = [review(None), review(-1, review_comment="👍"), review(-2, review_comment=None)]
+    for number in range(300):
+        parts = rng.choices(subjects[number % 3], k=4) + rng.sample(phrases, 3)
+        reviews.append(review(number, review_comment=", ".join(parts)))
+    found = rows_of(jobs.review_topics(spark, data_folder(tmp_path, reviews_raw=reviews), count=3))
+    assert len(found) == 300
+    for number, _, described in found:
+        assert sorted(described.split(" ")) == sorted(subjects[number % 3])
+
+
 def test_categories_are_predicted_for_held_out_products(spark, sample_dir, out):
     rows = rows_of(jobs.predict_main_category(spark, sample_dir, str(out)))
     right = [label == predicted for _, held_out, label, predicted in rows if held_out and label]
@@ -101,6 +116,17 @@ def test_segments_are_tight_and_settled(spark, sample_dir):
     assert ((points - centres[segment]) ** 2).sum() <= 0.55 * (points**2).sum()
 
 
+def test_segments_separate_planted_price_levels_and_skip_unusable_rows(spark, tmp_path):
+    prices = [5.0, 5.0, 6.0, 900.0, 950.0, 0.0, None, float("inf")]
+    products = [product(str(sku), regular_price=price) for sku, price in enumerate(prices, start=1)]
+    reviews = [review(sku, str(sku)) for sku in range(1, 10)] + [review(99, review_rating=None)]
+    data = data_folder(tmp_path, reviews_raw=reviews, products_raw=products)
+    members = defaultdict(set)
+    for sku, _, ratings, _, segment in rows_of(jobs.product_segments(spark, data, count=2)):
+        members[segment, ratings].add(sku)
+    assert sorted(map(sorted, members.values())) == [["1", "2", "3"], ["4", "5"]]
+
+
 def test_debiased_ratings_equal_a_plain_loop(spark, odd_dir):
     rows = [(r["product_sku"], r["reviewer_name"], r["review_rating"]) for r in clean_rows(odd_dir)]
     rows = [row for row in rows if None not in row]

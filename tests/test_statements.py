@@ -17,13 +17,16 @@ CASES = [
     *((data, name) for data in ("sample", "empty") for name in WHOLE_JOBS),
 ]
 
-# The odd tables also meet a session unlike the usual one.
-UNUSUAL_SETTINGS = {
-    "spark.sql.session.timeZone": "Pacific/Chatham",
-    "spark.sql.ansi.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
+# Results must not depend on the session's time zone, ANSI mode, join strategy or partitioning.
+SETTINGS = {
+    "odd": {
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    },
+    "sample": {"spark.sql.ansi.enabled": "false"},
+    "empty": {},
 }
 
 
@@ -38,7 +41,7 @@ def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
 
     def compare(data: str, name: str) -> None:
         session = spark.newSession()
-        for setting, value in UNUSUAL_SETTINGS.items() if data == "odd" else ():
+        for setting, value in SETTINGS[data].items():
             session.conf.set(setting, value)
         assert_matches_sql(STATED[name](session, folders[data]), statement(name), folders[data])
 
