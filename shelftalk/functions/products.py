@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelftalk.functions.text import strip_whitespace
+
 PATH_SEPARATOR = ", "
 
 # Paths start with the shop and a department; the third name says what the product is.
@@ -17,6 +19,11 @@ def usable_sku(sku: Column) -> Column:
     return sku.isNotNull() & ~sku.isin(*PLACEHOLDER_SKUS)
 
 
+def undamaged_sku(sku: Column) -> Column:
+    """A sku without padding, and without the '.0' it gains when a tool takes it for a number."""
+    return F.regexp_replace(strip_whitespace(sku), r"\A([0-9]+)\.0+\z", "$1")
+
+
 def join_category_path(nodes: Column, separator: str = PATH_SEPARATOR) -> Column:
     """The non-empty names of a list of category nodes as one text; a missing list gives ''."""
     return F.concat_ws(separator, F.array_remove(nodes["name"], ""))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import is_named, review_totals
 from shelftalk.operators.joins import lookup
-from shelftalk.sources.output import observed
+from shelftalk.operators.profiling import observed
 from shelftalk.sources.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 3

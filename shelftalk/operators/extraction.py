@@ -98,6 +98,17 @@ def cap_items(items: DataFrame, cap: int) -> DataFrame:
     return items.join(pages_under_cap(pages, cap), [*LISTING, "page"], "left_semi")
 
 
+def listing_drift(items: DataFrame, key: str) -> DataFrame:
+    """Per listing, the items whose ``key`` it had shown before, and the range of its ``total``."""
+    item_key = F.col("item")[key]
+    return items.groupBy(*LISTING).agg(
+        F.count("*").alias("items"),
+        (F.count(item_key) - F.count_distinct(item_key)).alias("repeated_items"),
+        F.min("total").alias("lowest_total"),
+        F.max("total").alias("highest_total"),
+    )
+
+
 def wanted_listings(products: DataFrame) -> DataFrame:
     """The ``request_key`` of the review listing of each collected product."""
     return distinct_skus(products).select(F.col("sku").alias("request_key"))

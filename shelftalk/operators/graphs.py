@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.operators.joins import lookup, union_batches
-from shelftalk.sources.output import observed
+from shelftalk.operators.profiling import observed
 from shelftalk.sources.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5

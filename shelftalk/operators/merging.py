@@ -14,7 +14,7 @@ CHANGES = ("inserted", "updated", "unchanged")
 def compare_with_stored(batch: DataFrame, table: StoredTable) -> DataFrame:
     """A batch of distinct keys with ``stored``, the row each would replace, and its ``change``."""
     row = F.struct(*table.schema.names)
-    stored = table.read().select(*table.keys, row.alias("stored"))
+    stored = table.matching(batch).select(*table.keys, row.alias("stored"))
     change = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("stored") == row, "unchanged")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,13 @@ from shelftalk.functions.numbers import decimal_number, finite, whole_number
 from shelftalk.operators.ranking import number_rows
 
 
+def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Rows that gather aggregate figures while they are written, saving a second pass."""
+    observation = Observation()
+    aggregates = [figure.alias(name) for name, figure in figures.items()]
+    return rows.observe(observation, *aggregates), observation
+
+
 def null_counts(columns: Sequence[str]) -> dict[str, Column]:
     """Aggregates that count the nulls of each column; empty text and NaN are not null."""
     return {name: F.count_if(F.col(name).isNull()) for name in columns}

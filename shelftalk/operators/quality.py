@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.products import usable_sku
+from shelftalk.functions.products import undamaged_sku, usable_sku
 from shelftalk.functions.ratings import STARS
 from shelftalk.functions.text import ANONYMOUS, digest
 from shelftalk.functions.times import parse_timestamp
@@ -57,6 +57,15 @@ def check_reviews(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return marked.select(*REVIEWS_RAW.names, problems.alias("problems"))
 
 
+def repairable_skus(reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """The unknown skus of raw reviews that name a product once undamaged, and their counts."""
+    skus = distinct_skus(products)
+    written = reviews.groupBy("product_sku").agg(F.count("*").alias("reviews"))
+    unknown = written.join(skus.toDF("product_sku"), "product_sku", "left_anti")
+    repaired = unknown.withColumn("sku", undamaged_sku(F.col("product_sku")))
+    return lookup(repaired, skus, ["sku"], "left_semi").select("product_sku", "sku", "reviews")
+
+
 def review_conflicts(reviews: DataFrame) -> DataFrame:
     """Review ids whose raw copies disagree, with the columns in which they do."""
     compared = [name for name in REVIEWS_RAW.names if name != "review_id"]

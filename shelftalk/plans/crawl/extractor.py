@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.operators import extraction, paging
+from shelftalk.operators.profiling import observed
 from shelftalk.plans.crawl import landed
-from shelftalk.sources.output import Output, observed
+from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 
 

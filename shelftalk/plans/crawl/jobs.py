@@ -149,6 +149,19 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return paging.ingest_coverage(landed.load_summaries(spark, data_dir))
 
 
+def listing_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find listings that repeated items or changed their total while they were read.
+
+    Their items shifted between pages, so others may have been skipped even if every page landed.
+    """
+    listings = (
+        extraction.listing_drift(landed.load_items(spark, data_dir, source, ["total"]), key)
+        for source, key in {"products": "sku", "reviews": "id"}.items()
+    )
+    moved = (F.col("repeated_items") > 0) | (F.col("lowest_total") < F.col("highest_total"))
+    return union_batches(*listings).where(moved)
+
+
 def crawl_resume_plan(
     spark: SparkSession,
     data_dir: str,

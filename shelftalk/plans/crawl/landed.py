@@ -1,5 +1,7 @@
 """Loading the landed responses of a crawl so that each body is parsed once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +39,12 @@ def load_decoded(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     return materialize(decode(spark, data_dir, source).withColumns(kept))
 
 
-def load_items(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The items on the valid pages of all listings of one source."""
+def load_items(
+    spark: SparkSession, data_dir: str, source: str, extra: Sequence[str] = ()
+) -> DataFrame:
+    """The items on the valid pages of one source, with their pages' ``extra`` columns."""
     decoded = load_decoded(spark, data_dir, source)
-    return paging.page_items(decoded, paging.valid_pages(decoded))
+    return paging.page_items(decoded.drop(*extra), paging.valid_pages(decoded), extra)
 
 
 def target_products(

@@ -10,8 +10,9 @@ from shelftalk.functions.ratings import rating_label
 from shelftalk.models import biases, categories, insights, recommender, segments, sentiment, topics
 from shelftalk.operators import forum
 from shelftalk.operators.joins import lookup
+from shelftalk.operators.profiling import observed
 from shelftalk.plans.inputs import load_catalog, load_clean, load_posts, load_reviews
-from shelftalk.sources.output import Output, observed
+from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.operators import catalog, quality
+from shelftalk.operators.profiling import observed
 from shelftalk.plans.inputs import load_catalog, load_raw, load_reviews
-from shelftalk.sources.output import Output, observed
+from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table
 
@@ -26,6 +27,11 @@ def validate_reviews(
     return quarantined
 
 
+def repairable_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the skus whose reviews lose their product only to padding or a trailing '.0'."""
+    return quality.repairable_skus(*load_raw(spark, data_dir))
+
+
 def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find review ids whose copies disagree, where de-duplication discards information."""
     return quality.review_conflicts(read_table(spark, data_dir, "reviews_raw"))

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shelftalk.functions.text import text_preview
 from shelftalk.operators import cleaning, profiling, quality
 from shelftalk.operators.joins import union_batches
+from shelftalk.operators.profiling import observed
 from shelftalk.operators.ranking import head_rows
 from shelftalk.plans.inputs import load_catalog, load_clean, load_product_reviews, load_raw
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_CLEAN, REVIEWS_RAW
 from shelftalk.sources.csv_files import read_csv, unpack_csv_files
-from shelftalk.sources.output import Output, observed
+from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from shelftalk.analytics import categories, star_schema
 from shelftalk.operators import catalog, cleaning, merging
 from shelftalk.operators.joins import lookup
+from shelftalk.operators.profiling import observed
 from shelftalk.plans.crawl.jobs import scan_product_pages
 from shelftalk.plans.crawl.landed import load_extract
 from shelftalk.plans.inputs import load_catalog, load_clean
 from shelftalk.schemas import INT, PRODUCTS_RAW, REVIEWS_CLEAN, extended
-from shelftalk.sources.output import Output, observed
+from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.stored_table import StoredTable, hash_bucket
 
@@ -90,7 +91,7 @@ def review_dashboard_cube(
 def _merge(batch: DataFrame, table: StoredTable, output: Output) -> DataFrame:
     """Store the batch's new and changed rows; return the table with ``change`` and ``stored``."""
     counts = {change: F.count_if(F.col("change") == change) for change in merging.CHANGES}
-    compared, seen = observed(merging.compare_with_stored(batch, table), **counts)
+    compared, seen = observed(merging.compare_with_stored(materialize(batch), table), **counts)
     compared = materialize(compared)
     table.replace(compared.where(F.col("change") != "unchanged"))
     output.report("merge", seen.get)

@@ -5,10 +5,11 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelftalk.operators.profiling import observed
 from shelftalk.sources.csv_files import write_csv
 from shelftalk.sources.filesystem import write_note
 from shelftalk.sources.scratch import fresh_folder
@@ -18,13 +19,6 @@ from shelftalk.sources.tables import table_path
 log = logging.getLogger(__name__)
 
 
-def observed(rows: DataFrame, /, **figures: Column) -> tuple[DataFrame, Observation]:
-    """Rows that gather aggregate figures while they are written, saving a second pass."""
-    observation = Observation()
-    aggregates = [figure.alias(name) for name, figure in figures.items()]
-    return rows.observe(observation, *aggregates), observation
-
-
 class Output:
     """A job's output folder, by default a fresh one in the cluster's shared folder.
 

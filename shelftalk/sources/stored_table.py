@@ -62,8 +62,13 @@ class StoredTable:
         return self.spark.range(1).select(*nulls).limit(0)
 
     def matching(self, batch: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in a batch."""
-        return lookup(self.read(), batch.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The stored rows whose key occurs in a batch.
+
+        Only the key columns of the whole table are scanned; whole rows are read from the
+        partitions in which a key was found.
+        """
+        holding = self._partitions_of(self._by_key(self.read(), batch, "left_semi"))
+        return self._by_key(self._within(holding), batch, "left_semi")
 
     def replace(self, batch: DataFrame) -> None:
         """Store a batch in place of all rows that have one of its keys; safe to repeat."""
@@ -76,12 +81,11 @@ class StoredTable:
 
         batch = materialize(batch)
         # A row can move, so the partition that it leaves changes as well.
-        changing = batch.unionByName(self.matching(batch)).select(self._partition()).distinct()
-        partitions = [name for (name,) in changing.collect()]
+        replaced = self._by_key(self.read(), batch, "left_semi")
+        partitions = self._partitions_of(batch.unionByName(replaced))
         if not partitions:
             return
-        neighbours = self.read().where(self._partition().isin(partitions))
-        staying = lookup(neighbours, batch.select(*self.keys).distinct(), self.keys, "left_anti")
+        staying = self._by_key(self._within(partitions), batch, "left_anti")
         entry = {"folder": uuid.uuid4().hex, "partitions": partitions}
         journaled = self._journal_path(entry["folder"])
         staying.unionByName(batch).write.parquet(journaled)
@@ -93,9 +97,8 @@ class StoredTable:
     def _put_in_place(self, folder: str, partitions: list[str]) -> None:
         rows = self.spark.read.schema(self.schema).parquet(self._journal_path(folder))
         self._write(rows, "dynamic")
-        filled = {name for (name,) in rows.select(self._partition()).distinct().collect()}
         nothing = rows.drop(*self.partition_by).limit(0)
-        for emptied in set(partitions) - filled:
+        for emptied in set(partitions).difference(self._partitions_of(rows)):
             nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
         write_note(self.spark, self._note_path, "")
 
@@ -103,6 +106,15 @@ class StoredTable:
         writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
         writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
+    def _by_key(self, rows: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, batch.select(*self.keys).distinct(), self.keys, how)
+
+    def _within(self, partitions: list[str]) -> DataFrame:
+        return self.read().where(self._partition().isin(partitions))
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
+
     def _partition(self) -> Column:
         """A row's folder within the table."""
         template = "/".join(f"{name}=%s" for name in self.partition_by)

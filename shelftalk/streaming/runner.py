@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelftalk.session import is_local
 from shelftalk.sources.scratch import materialize, scratch_scope
 
+FOLLOW_INTERVAL = "10 seconds"
+
 # No row is ever too late, so state is never dropped and has to live on disk rather than the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,12 +29,13 @@ def run_stream(
     Progress is kept in ``<table_path>.checkpoint``, from which a later run goes on.
     """
     writer = writer.option("checkpointLocation", f"{table_path}.checkpoint")
+    trigger = {"processingTime": FOLLOW_INTERVAL} if follow else {"availableNow": True}
     settings = dict(STATE_SETTINGS)
     if is_local(spark):
         # State is never coalesced, and Spark's usual 200 stores are far too many for one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _defaults(spark, settings):
-        query = (writer if follow else writer.trigger(availableNow=True)).start()
+        query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

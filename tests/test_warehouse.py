@@ -1,5 +1,6 @@
 """Stored tables under reruns and stops, and the star schema's key checks."""
 
+import re
 from itertools import count
 
 import pytest
@@ -54,6 +55,14 @@ def test_a_merge_moves_rows_and_rewrites_only_the_partitions_it_changes(spark, s
     assert not [path for path in (tmp_path / "table.journal").iterdir() if path.is_dir()]
 
 
+def test_whole_rows_are_read_only_from_partitions_that_hold_a_key(spark, stored, capsys):
+    stored.replace(frame(spark, ROW, STARTING))
+    found = stored.matching(frame(spark, "id int", [(4,), (9,)]))
+    assert_rows(found, [(4, "old", 4)])
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*month=4", capsys.readouterr().out)
+
+
 def test_text_from_the_data_cannot_name_a_partition_folder(spark, stored):
     with pytest.raises(ValueError, match="whole numbers"):
         StoredTable(spark, stored.path, stored.schema, ["id"], ["value"])
