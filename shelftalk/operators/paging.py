@@ -33,7 +33,11 @@ def decode_responses(responses: DataFrame, source: str) -> DataFrame:
 
     ``error_class`` is null for a good response. ``total`` and ``total_pages`` are what the body
     declares, ``entries`` its items in the source's declared schema, and ``items`` their number.
+
+    JSON may repeat a key, of which the last counts. Spark allows that only by a session setting,
+    which this turns on.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = with_column_once(responses, "_enclosed", enclose_json(F.col("body")))
     document, error = F.col("_document"), F.col("error")
     # Counting needs no content, and an object cast to a boolean is a cheap null.

@@ -66,6 +66,12 @@ def test_valid_pages_are_those_of_a_sequential_reader(spark, tmp_path):
     assert_rows(rows_of(found, "request_key", "page", "response_id", "running_items"), expected)
 
 
+def test_of_a_repeated_json_key_the_last_counts(spark, tmp_path):
+    body = '{"products": null, "products": [{"sku": 1, "sku": 2}]}'
+    data = data_folder(tmp_path, product_responses=landed(page("all", 1) | {"body": body}))
+    assert rows_of(jobs.scan_product_pages(spark.newSession(), data), "sku") == [("2",)]
+
+
 def test_the_cap_is_tested_between_pages_and_counts_only_wanted_products(spark, tmp_path):
     items = [product_item(1), product_item(2), product_item(3, category="sofas")]
     pages = landed(*(page("all", number, 4, products=items) for number in range(1, 5)))
