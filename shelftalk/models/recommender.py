@@ -120,6 +120,8 @@ class Recommender:
             .count()
         )
         totals = links.groupBy(source).agg(F.sum("count").alias("total"))
-        strongest = top_per_key(links, ["source"], [F.desc("count"), item], _LINKS_PER_PRODUCT)
-        strength = F.col("count") / (F.col("total") + _DOUBT)
+        # In a large catalog most single meetings are chance, so each link's first does not count.
+        repeated = links.withColumn("repeats", F.col("count") - 1).where(F.col("repeats") > 0)
+        strongest = top_per_key(repeated, ["source"], [F.desc("repeats"), item], _LINKS_PER_PRODUCT)
+        strength = F.col("repeats") / (F.col("total") + _DOUBT)
         return strongest.join(totals, "source").select(source, item, strength.alias("strength"))
