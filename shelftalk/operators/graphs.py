@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.profiling import observed
-from shelftalk.sources.scratch import materialize
+from shelftalk.sources.scratch import materialize, release
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -36,8 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             smallest.alias("low"),
             (F.col("moved") | (low != smallest)).alias("moved"),
         )
-        links, seen = observed(distinct(gathered), moved=F.count_if("moved"))
-        links = materialize(links)
+        moved, seen = observed(distinct(gathered), moved=F.count_if("moved"))
+        earlier, links = links, materialize(moved)
+        release(earlier)
         if not seen.get["moved"]:
             return links.select(high.alias("node"), low.alias("component"))
 

@@ -3,7 +3,8 @@
 The jobs give the same results in any session, whatever its time zone or ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +43,19 @@ def local_session(name: str, cores: int = 8, memory: str = "8g") -> SparkSession
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on this machine."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the actions inside the block, then put them back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

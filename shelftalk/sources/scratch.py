@@ -10,14 +10,19 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftalk.session import is_local
+from shelftalk.session import configured, is_local
 from shelftalk.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing will read the shuffle files that led to it.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -60,8 +65,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            system, location = locate(spark, path)
-            system.delete(location, True)
+            _remove(spark, path)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -71,5 +75,35 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with configured(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[table] = path
+    return table
+
+
+def materialize_by(rows: DataFrame, key: str) -> DataFrame:
+    """As ``materialize``, but bucketed: grouping or joining the table by ``key`` never moves it."""
+    spark = rows.sparkSession
+    path, name = scratch_folder(spark), f"scratch_{uuid.uuid4().hex}"
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(setting)) for setting in limits)
+    with configured(spark, _DROP_SHUFFLE_FILES):
+        rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
+    table = spark.table(name)
+    # The table is resolved by now, and its files do not belong to the catalog.
+    spark.sql(f"DROP TABLE {name}")
+    _folder_of[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if table in _folder_of:
+            _remove(table.sparkSession, _folder_of.pop(table))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.delete(location, True)
