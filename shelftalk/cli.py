@@ -6,7 +6,7 @@ Each job's arguments come from its function's signature.
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args
 
@@ -26,11 +26,11 @@ def _count(text: str) -> int:
 _OPTION_KINDS = {int: {"type": _count}, bool: {"action": "store_true"}, list[str]: {"nargs": "+"}}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default those of the registry."""
     parser = argparse.ArgumentParser(prog="shelftalk", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -54,9 +54,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument(option, default=parameter.default, **settings)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run a job, log its reports, and save its result or show the first rows."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = vars(parser.parse_args(argv))
     job: Job = arguments.pop("job")
     save = arguments.pop("save")

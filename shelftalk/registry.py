@@ -4,22 +4,30 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import shelftalk
+from shelftalk import plans, streaming
 
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes the session first."""
+    return {
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+        if next(iter(inspect.signature(job).parameters)) == "spark"
+    }
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function of a ``jobs`` or ``steps`` module that takes the session first."""
+    """The jobs of every ``jobs`` or ``steps`` module of the batch plans and the streams."""
     found = {}
-    for module in walk_packages(shelftalk.__path__, "shelftalk."):
-        if not module.name.endswith((".jobs", ".steps")):
-            continue
-        for name, job in vars(import_module(module.name)).items():
-            own = inspect.isfunction(job) and job.__module__ == module.name
-            if own and name[0] != "_" and next(iter(inspect.signature(job).parameters)) == "spark":
-                found[name] = job
+    for package in (plans, streaming):
+        for module in walk_packages(package.__path__, f"{package.__name__}."):
+            if module.name.endswith((".jobs", ".steps")):
+                found |= jobs_of(import_module(module.name))
     return found
