@@ -9,18 +9,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelftalk.schemas import TABLES
 from shelftalk.statements import statement
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return pa.table(connection.sql(sql).arrow())
 
 
