@@ -1,9 +1,71 @@
 """Jobs that apply one operator each to the whole ``documents`` table of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelftalk.llm import (
+    byte_pairs,
+    exact_dedup,
+    licenses,
+    line_dedup,
+    near_dedup,
+    packing,
+    pitman_yor,
+    quality,
+    substring_dedup,
+    suffix_array_dedup,
+)
+from shelftalk.llm.corpus import WORD, read_documents, read_labels
+from shelftalk.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, folds: int = 7, held_out_fold: int = 2
+) -> DataFrame:
+    """Score every document with a Pitman-Yor model learned from all folds but one.
+
+    A document's fold is the CRC-32 of its id. One without an id is in no fold and is learned from.
+    """
+    fold = F.crc32(F.col("doc_id").cast("string")) % folds
+    documents = read_documents(spark, data_dir)
+    return pitman_yor.score_documents(documents, training=~fold.eqNullSafe(held_out_fold))
+
+
+def repeated_word_report(
+    spark: SparkSession, data_dir: str, min_words: int = substring_dedup.MIN_WORDS
+) -> DataFrame:
+    """Count the words that each document repeats from earlier ones, and digest the rest."""
+    cut = substring_dedup.remove_repeated_words(_texts(spark, data_dir), min_words)
+    rest = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(rest, 256).alias("kept_sha256"))
 
-from shelftalk.llm import exact_dedup, licenses, line_dedup, packing
-from shelftalk.llm.corpus import read_documents
+
+def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
+    """Encode every document with a byte-level BPE, decode it again, and digest both."""
+    vocabulary = byte_pairs.Vocabulary.read(rank_file)
+    return byte_pairs.encode(read_documents(spark, data_dir), vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_byte_report(
+    spark: SparkSession, data_dir: str, min_bytes: int = suffix_array_dedup.MIN_BYTES
+) -> DataFrame:
+    """Count the bytes that each document repeats from earlier ones, and digest the rest."""
+    return suffix_array_dedup.remove_repeated_bytes(_texts(spark, data_dir), min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
 
 
 def length_batches(
@@ -36,3 +98,24 @@ def without_boilerplate(
     """Remove from every document the lines that many sources share."""
     documents = read_documents(spark, data_dir).select("doc_id", "source", "text")
     return line_dedup.remove_boilerplate_lines(documents, min_sites=min_sites)
+
+
+def near_copies(spark: SparkSession, data_dir: str, min_percent: int = 85) -> DataFrame:
+    """Group the documents whose five-word shingles are nearly the same."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir), min_percent).drop("version")
+
+
+def quality_verdicts(
+    spark: SparkSession, data_dir: str, max_labelled: int = quality.MAX_LABELLED
+) -> DataFrame:
+    """Learn rules from the ``labels`` table, and say of every document whether it passes them."""
+    measured = materialize(quality.measure(read_documents(spark, data_dir)))
+    rules = quality.fit_rules(measured, read_labels(spark, data_dir), max_labelled)
+    for rule in rules:
+        log.info("reject if %s", rule)
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality.judge(measured, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_documents(spark, data_dir).select("doc_id", "text")
