@@ -107,7 +107,8 @@ def _send_repeated_pairs(shards: int, block: int, documents: pa.Table, told: pa.
 def _send_words(shards: int, block: int, documents: pa.Table, told: pa.Table) -> Columns:
     tokens = Tokens(documents)
     keys, word = distinct(tokens.hashes)
-    single = tokens.example[opened(told, FREQUENCY).frequency == ONCE]
+    # Other blocks may have a single pair too, in held-out texts. Only its own block counts it.
+    single = tokens.example[(opened(told, FREQUENCY).frequency == ONCE) & (tokens.pair_counts() > 0)]
     count = partial(np.bincount, minlength=len(keys))
     return parcels(
         _WORD,
