@@ -12,7 +12,7 @@ A home that is too crowded for one shard is dealt into slices. The windows that
 slice are then grouped once more, one by one, which spreads even a passage that all documents share.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from types import SimpleNamespace
@@ -24,8 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelftalk.llm.arrays import Ragged, changes, chunks, distinct, hash_windows, min_by, mix, runs
-from shelftalk.llm.blocks import PARCELS, Blocks, Columns, opened, parcels, per_address, shard_of
+from shelftalk.llm.arrays import Ragged, changes, distinct, hash_windows, min_by, mix, runs
+from shelftalk.llm.blocks import (
+    BLOCK_BYTES,
+    Blocks,
+    Columns,
+    opened,
+    parcels,
+    per_address,
+    shard_of,
+)
 from shelftalk.llm.corpus import LAST_ID
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.profiling import observed
@@ -35,9 +43,10 @@ from shelftalk.sources.scratch import materialize, release
 SPANS = "to long, start long, end long"
 
 _PASSAGES = "home long, doc long, block long, start long, symbols binary"
-_JUDGED = f"{SPANS}, doc long, symbols binary, repeated boolean"
+_MATCHED = f"{SPANS}, doc long, symbols binary, repeated boolean"
 _ANCHOR = np.dtype([("key", "u8"), ("doc", "i8"), ("stretch", "u2"), ("shared", "?")])
 _HOME = np.dtype([("key", "u8"), ("home", "i8")])
+_FIRST = np.dtype([("doc", "i8")])
 
 _STRETCH_SYMBOLS = 2048
 _WINDOWS_AT_ONCE = 2**15
@@ -100,7 +109,9 @@ class WindowSearch:
         shared = place >= 0
         starts, ends, homes = starts[shared], ends[shared], named.home[place[shared]]
 
-        breaks = np.flatnonzero((starts[1:] != ends[:-1]) | (homes[1:] != homes[:-1])) + 1
+        apart = (starts[1:] != ends[:-1]) | (homes[1:] != homes[:-1])
+        # Without the regular cuts, a text that repeats one phrase would be a single passage.
+        breaks = np.flatnonzero(apart | (starts[1:] % _WINDOWS_AT_ONCE == 0)) + 1
         first, beyond = runs(np.ones(len(starts), bool), breaks)
         starts, ends = starts[first], ends[beyond - 1] + self.width - 1
         return {
@@ -111,7 +122,7 @@ class WindowSearch:
             "symbols": [symbols.values[start:end].tobytes() for start, end in zip(starts, ends)],
         }
 
-    def judge(self, _: int, received: pa.Table) -> Columns:
+    def match_shard(self, _: int, received: pa.Table) -> Columns:
         """The runs of repeated windows in a shard, and of those that other slices may repeat."""
         received = received.sort_by("doc")
         passages = Ragged.from_arrow(received["symbols"], self.dtype)
@@ -121,49 +132,59 @@ class WindowSearch:
 
         starts, ends = runs(repeated | undecided, np.append(passages.offsets, changes(repeated)))
         ends += self.width - 1
-        rows = passages.row_of(starts)
-        shift = received["start"].to_numpy()[rows] - passages.offsets[rows]
         return {
-            "to": received["block"].to_numpy()[rows],
-            "start": starts + shift,
-            "end": ends + shift,
-            "doc": docs[rows],
+            **_in_blocks(passages, received["block"], received["start"], starts, ends),
+            "doc": docs[passages.row_of(starts)],
             "symbols": passages.spans(starts, np.where(repeated[starts], starts, ends)).to_arrow(),
             "repeated": repeated[starts],
         }
 
     @property
     def _window(self) -> np.dtype:
-        symbols = ("symbols", self.dtype, (self.width,))
-        return np.dtype([("doc", "i8"), ("block", "i8"), ("start", "i8"), symbols])
-
-    def send_windows(
-        self, shards: int, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """Send every window of some spans to the shard of its own hash."""
-        for spans in (batch[part] for batch in batches for part in chunks(batch["symbols"])):
-            passages = Ragged.from_arrow(spans["symbols"], self.dtype)
-            places = np.flatnonzero(passages.window_starts(self.width))
-            to = shard_of(mix(hash_windows(passages.values, self.width)[places]), shards)
-            places = places[np.argsort(to, kind="stable")]
-            rows = passages.row_of(places)
-            windows = np.lib.stride_tricks.sliding_window_view(passages.values, self.width)
-            fields = {
-                "doc": spans["doc"].to_numpy()[rows],
-                "block": spans["to"].to_numpy()[rows],
-                "start": spans["start"].to_numpy()[rows] + places - passages.offsets[rows],
-                "symbols": windows[places],
-            }
-            yield pa.record_batch(parcels(self._window, np.sort(to), 0, **fields))
-
-    def judge_windows(self, _: int, received: pa.Table) -> Columns:
-        """The single windows of a shard that a smaller document sent too."""
-        windows = opened(received, self._window)
-        symbols = Ragged(windows.symbols.ravel(), self.width * np.arange(len(windows.doc) + 1))
-        _, first_docs, codes = distinct_passages(symbols, windows.doc)
-        repeated = first_docs[codes] < windows.doc
-        starts = windows.start[repeated]
-        return {"to": windows.block[repeated], "start": starts, "end": starts + self.width}
+        return np.dtype([("doc", "i8"), ("symbols", self.dtype, (self.width,))])
+
+    def _windows(self, spans: pa.Table) -> SimpleNamespace:
+        """The distinct windows of some spans, by hash, and which of them starts at each place."""
+        passages = Ragged.from_arrow(spans["symbols"], self.dtype)
+        places = np.flatnonzero(passages.window_starts(self.width))
+        docs = spans["doc"].to_numpy()[passages.row_of(places)]
+        spelled = np.lib.stride_tricks.sliding_window_view(passages.values, self.width)[places]
+        each = Ragged(spelled.ravel(), self.width * np.arange(len(places) + 1))
+        unique, first_docs, codes = distinct_passages(each, docs)
+        hashes = np.empty(len(first_docs), np.uint64)
+        hashes[codes] = mix(hash_windows(passages.values, self.width)[places])
+        order = np.argsort(hashes, kind="stable")
+        return SimpleNamespace(
+            hashes=hashes[order],
+            symbols=unique.values.reshape(-1, self.width)[order],
+            first_docs=first_docs[order],
+            passages=passages,
+            places=places,
+            docs=docs,
+            codes=np.argsort(order)[codes],
+        )
+
+    def send_windows(self, shards: int, block: int, spans: pa.Table) -> Columns:
+        """Send each distinct window of a block of spans to the shard of its own hash."""
+        windows = self._windows(spans)
+        to = shard_of(windows.hashes, shards)
+        return parcels(self._window, to, block, doc=windows.first_docs, symbols=windows.symbols)
+
+    def name_first_docs(self, shard: int, received: pa.Table) -> Columns:
+        """Answer each window with the first document that any block has it in."""
+        asked = opened(received, self._window)
+        windows = Ragged(asked.symbols.ravel(), self.width * np.arange(len(asked.doc) + 1))
+        _, first_docs, codes = distinct_passages(windows, asked.doc)
+        return parcels(_FIRST, asked.sender, shard, doc=first_docs[codes])
+
+    def settle(self, _: int, spans: pa.Table, received: pa.Table) -> Columns:
+        """The runs of a block's windows whose first document is an earlier one."""
+        windows = self._windows(spans)
+        repeated = np.zeros(len(windows.passages.values), bool)
+        repeated[windows.places] = opened(received, _FIRST).doc[windows.codes] < windows.docs
+        starts, ends = runs(repeated, windows.passages.offsets)
+        ends += self.width - 1
+        return _in_blocks(windows.passages, spans["to"], spans["start"], starts, ends)
 
 
 def shared_passages(search: WindowSearch, blocks: Blocks) -> tuple[DataFrame, int]:
@@ -194,16 +215,19 @@ def in_shards(search: WindowSearch, passages: DataFrame, symbols: int) -> DataFr
 
 def repeated_spans(search: WindowSearch, passages: DataFrame, symbols: int) -> DataFrame:
     """Store the ``SPANS`` that repeated windows cover. They may overlap."""
-    judged = materialize(per_address(in_shards(search, passages, symbols), search.judge, _JUDGED))
-    undecided = judged.where(~F.col("repeated"))
-    found = judged.where("repeated").select("to", "start", "end")
-    windows = undecided.agg(F.sum(F.col("end") - F.col("start") - search.width + 1)).first()[0]
-    if windows:
-        send = partial(search.send_windows, 4 * windows // search.shard_symbols + 1)
-        single = undecided.mapInArrow(send, PARCELS)
-        found = found.union(per_address(single, search.judge_windows, SPANS))
-    found = materialize(found)
-    release(judged)
+    dealt = in_shards(search, passages, symbols)
+    matched = materialize(per_address(dealt, search.match_shard, _MATCHED))
+    found = matched.where("repeated").select("to", "start", "end")
+    undecided = matched.where(~F.col("repeated"))
+    if undecided.isEmpty():
+        return found
+
+    # Spelled out window by window, one of these blocks is about as large as one of documents.
+    blocks = Blocks.cut(undecided, BLOCK_BYTES // search.width)
+    windows = blocks.map(partial(search.send_windows, blocks.count_shards()))
+    settled = blocks.receive(per_address(windows, search.name_first_docs), search.settle, SPANS)
+    found = materialize(found.union(settled))
+    release(matched, blocks.table)
     return found
 
 
@@ -246,6 +270,19 @@ def span_lists(symbols: Ragged, starts: np.ndarray, ends: np.ndarray) -> pa.Arra
     return pa.ListArray.from_arrays(np.searchsorted(starts, symbols.offsets), spans)
 
 
+def _in_blocks(
+    passages: Ragged,
+    blocks: pa.ChunkedArray,
+    origins: pa.ChunkedArray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+) -> Columns:
+    """Stretches of passages as ``SPANS`` of the blocks in which the passages have their origins."""
+    rows = passages.row_of(starts)
+    shift = origins.to_numpy()[rows] - passages.offsets[rows]
+    return {"to": blocks.to_numpy()[rows], "start": starts + shift, "end": ends + shift}
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     reach = 1
     while reach < width:

@@ -127,6 +127,12 @@ def test_a_corpus_without_any_window(spark, remove):
     assert_rows(cut, [(doc_id, text or "", 0) for doc_id, text, _ in rows])
 
 
+def test_very_long_texts_of_one_phrase(spark):
+    rows = [(doc_id, "again " * 200_000, None) for doc_id in (1, 1, 2)]
+    cut = remove_repeated_bytes(frame(spark, rows)).select("doc_id", "n_removed")
+    assert_rows(cut, [(1, 0), (1, 0), (2, 1_200_000)])
+
+
 def test_a_passage_that_all_documents_share_is_spread_over_shards(spark):
     draw = random.Random(2)
     passage = prose(draw, 12)
