@@ -75,13 +75,10 @@ def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
 
 
 def _what_is_left(cut: DataFrame, docs: DataFrame) -> DataFrame:
-    fresh = {"text": F.col("text"), "n_chars": F.length("text")}
-    return cut.where(F.col("text").rlike(WORD)).select(
-        [
-            fresh.get(field.name, F.col("others")[field.name]).cast(field.dataType).alias(field.name)
-            for field in docs.schema
-        ]
-    )
+    values = {name: F.col("others")[name] for name in docs.columns}
+    values |= {"text": F.col("text"), "n_chars": F.length("text")}
+    columns = [values[field.name].cast(field.dataType).alias(field.name) for field in docs.schema]
+    return cut.where(F.col("text").rlike(WORD)).select(columns)
 
 
 if __name__ == "__main__":

@@ -70,7 +70,8 @@ class BigramCounts:
         frequencies = materialize(per_address(blocks.map(partial(_send_keys, shards)), _classify))
         pairs = blocks.receive(frequencies, partial(_send_repeated_pairs, shards))
         words = blocks.receive(frequencies, partial(_send_words, shards))
-        return cls(frequencies, Blocks.gather(pairs, _pair_shard), Blocks.gather(words, _word_shard))
+        pair_shards = Blocks.gather(pairs, _pair_shard)
+        return cls(frequencies, pair_shards, Blocks.gather(words, _word_shard))
 
 
 def _pair_key(context: np.ndarray, dish: np.ndarray) -> np.ndarray:
@@ -108,7 +109,8 @@ def _send_words(shards: int, block: int, documents: pa.Table, told: pa.Table) ->
     tokens = Tokens(documents)
     keys, word = distinct(tokens.hashes)
     # Other blocks may have a single pair too, in held-out texts. Only its own block counts it.
-    single = tokens.example[(opened(told, FREQUENCY).frequency == ONCE) & (tokens.pair_counts() > 0)]
+    once = opened(told, FREQUENCY).frequency == ONCE
+    single = tokens.example[once & (tokens.pair_counts() > 0)]
     count = partial(np.bincount, minlength=len(keys))
     return parcels(
         _WORD,

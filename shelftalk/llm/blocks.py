@@ -86,7 +86,8 @@ class Blocks:
     def cut(cls, rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
         """Store rows, without a shuffle, as Arrow tables of about ``block_bytes``."""
         made = rows.mapInArrow(partial(_cut, block_bytes), "share double, content binary")
-        return cls(materialize_by(made.withColumn("block", F.monotonically_increasing_id()), "block"))
+        numbered = made.withColumn("block", F.monotonically_increasing_id())
+        return cls(materialize_by(numbered, "block"))
 
     @classmethod
     def gather(cls, rows: DataFrame, build: Callable[[pa.Table], Any]) -> "Blocks":

@@ -164,9 +164,9 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         with closing(Codec(Vocabulary(**shared.value))) as codec:
             for batch in batches:
                 starts = changes(batch["ids"].offsets.to_numpy()[:-1] // CHUNK_BYTES)
-                for start, end in zip(starts, [*starts[1:], len(batch)]):
-                    decoded = codec.decode(batch["ids"][start:end])
-                    yield pa.record_batch({"doc_id": batch["doc_id"][start:end], "decoded": decoded})
+                for part in map(slice, starts, [*starts[1:], len(batch)]):
+                    decoded = codec.decode(batch["ids"][part])
+                    yield pa.record_batch({"doc_id": batch["doc_id"][part], "decoded": decoded})
 
     rows = encoded.select(F.col("doc_id").cast("long"), F.col("ids").try_cast("array<int>"))
     return rows.mapInArrow(decode_partition, "doc_id long, decoded binary")

@@ -6,10 +6,11 @@ their K - m + 1 rarest keys, their *prefix*. So only prefix lists are merged to
 long lists are skipped and merely probed for those candidates (Li, Lu and Lu, 2008). Pairs with m
 collisions are confirmed on the full sets.
 
-Pairs are never rows. Sets that agree in most coordinates form a *family*, families are cut into
-tiles, and two tiles *meet* in a task that returns only the links that connect something new. At
-first each tile meets a few others, which connects a crowd of near copies in linear time. Then all
-tiles meet whose sets share a prefix list and are still apart, so no connection is lost.
+Pairs are never rows. Sets whose lists mostly start with the same document form a *family*. Each
+family is a *team* that is cut into tiles, and two tiles *meet* in a task that returns only links
+that connect something new. At first each tile meets a few others, which connects a crowd of near
+copies in linear time. Such a crowd becomes a team of its own, with nothing left to find inside.
+Then all tiles meet whose sets share a prefix list and are still apart, so no connection is lost.
 """
 
 from dataclasses import dataclass
@@ -81,12 +82,13 @@ class InvertedJoin:
         return F.ceil(F.sum(weight) / self.tile_shingles)
 
     def _regrouped(self, sets: DataFrame, found: DataFrame) -> DataFrame:
-        """Store sets with their ``component``. One that fills several tiles is a team of its own."""
+        """Store sets with their ``component``. One that fills several tiles is its own team."""
         known = sets.join(found.withColumnRenamed("node", "digest"), "digest", "left")
         known = known.withColumn("component", F.coalesce("component", "digest"))
         large = known.groupBy("component").agg(self._tiles().alias("tiles")).where("tiles > 1")
         team = F.when(F.col("tiles").isNull(), F.col("family")).otherwise(F.xxhash64("component"))
-        return materialize(lookup(known, large, ["component"]).withColumn("team", team).drop("tiles"))
+        teamed = lookup(known, large, ["component"]).withColumn("team", team)
+        return materialize(teamed.drop("tiles"))
 
     def _invitations(self, sets: DataFrame) -> tuple[DataFrame, int]:
         """Store for each set the teams, ``other``, in which it may have a link not yet implied.

@@ -71,13 +71,15 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
         .groupBy("line")
         .agg(F.count_distinct("site").alias("sites"))
     )
-    found = materialize(likely.where(certain).union(counted.where(sites >= min_sites)).drop("sites"))
+    widespread = likely.where(certain).union(counted.where(sites >= min_sites))
+    found = materialize(widespread.select("line"))
     release(likely)
     return found
 
 
 def _hashed_lines(documents: DataFrame, site: Column | str) -> DataFrame:
     keyed = documents.select(*row_key(), F.xxhash64(site).alias("site"), whole_text().alias("text"))
-    lines = keyed.select(*ROW_KEY, "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    lines = keyed.select(*ROW_KEY, "site", numbered)
     content = F.btrim("line", F.lit(SPACES))
     return lines.where(content != "").withColumn("line", F.xxhash64(content))

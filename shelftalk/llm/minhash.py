@@ -47,7 +47,8 @@ def sketch(text: Column, shingle_words: int, with_shingles: bool = False) -> Col
                 signatures.append(_signature(shingles).view(np.int64))
                 sets.append(shingles.tobytes() if with_shingles else b"")
         columns = [digests, sizes, pa.array(signatures, pa.list_(pa.int64())), sets]
-        return pa.StructArray.from_arrays(columns, ["digest", "n_shingles", "signature", "shingles"])
+        names = ["digest", "n_shingles", "signature", "shingles"]
+        return pa.StructArray.from_arrays(columns, names)
 
     kind = "struct<digest: binary, n_shingles: long, signature: array<long>, shingles: binary>"
     # Spark would otherwise copy the call into every filter on its result.
@@ -57,8 +58,8 @@ def sketch(text: Column, shingle_words: int, with_shingles: bool = False) -> Col
 def min_collisions(similarity: float, miss_chance: float) -> int:
     """How many coordinates two sets of this Jaccard similarity share, but for ``miss_chance``."""
     chances = (
-        math.comb(COORDINATES, count) * similarity**count * (1 - similarity) ** (COORDINATES - count)
-        for count in range(COORDINATES)
+        math.comb(COORDINATES, n) * similarity**n * (1 - similarity) ** (COORDINATES - n)
+        for n in range(COORDINATES)
     )
     return sum(so_few <= miss_chance for so_few in accumulate(chances))
 

@@ -77,8 +77,10 @@ def _sketched(texts: DataFrame, shingle_words: int, with_shingles: bool) -> Data
 def _with_leaders(rows: DataFrame, linked: DataFrame) -> DataFrame:
     """Name each row's component after its first member."""
     own = F.struct(*ROW_KEY)
-    rows = lookup(rows, linked, ["digest"]).withColumn("component", F.coalesce("component", "digest"))
-    leaders = rows.where(F.col("n_shingles") > 0).groupBy("component").agg(F.min(own).alias("leader"))
+    component = F.coalesce("component", "digest")
+    rows = lookup(rows, linked, ["digest"]).withColumn("component", component)
+    worded = rows.where(F.col("n_shingles") > 0)
+    leaders = worded.groupBy("component").agg(F.min(own).alias("leader"))
     leader = F.coalesce("leader", own)
     return lookup(rows, leaders, ["component"]).select(
         F.nullif("id", F.lit(LAST_ID)).alias("doc_id"),

@@ -101,7 +101,8 @@ def score_documents(
         "pairs": counts.pairs.receive(rates, partial(sampler.answer_pairs, kept, roots)),
         "words": counts.words.receive(seatings, partial(sampler.answer_words, kept, roots)),
     }
-    scores = materialize(blocks.receive(_tagged(answers), partial(sampler.score, roots[0]), _SCORES))
+    score = partial(sampler.score, roots[0])
+    scores = materialize(blocks.receive(_tagged(answers), score, _SCORES))
     release(blocks.table, counts.frequencies, counts.pairs.table, counts.words.table)
     release(*sweeps.values())
     return scores

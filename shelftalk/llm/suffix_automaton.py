@@ -55,7 +55,7 @@ class SuffixAutomaton:
         return lengths
 
     def _split(self, state: int, symbol: int, target: int) -> int:
-        """Give the shorter strings of ``target``, which have just recurred, a state of their own."""
+        """Give the shorter strings of ``target``, which have just recurred, their own state."""
         moves, link, clone = self._moves, self._link, len(self._moves)
         moves.append(moves[target].copy())
         link.append(link[target])

@@ -65,7 +65,8 @@ def odd_documents() -> list[Document]:
         *(story, story, story.replace(" ", " \t"), story.upper(), edited(draw, story, 1)),
         *(edited(draw, story, 9), story[:300], story[200:], f"{passage} {passage}"),
         *(f"{prose(draw, 20)} {passage}\n{prose(draw, 20)}" for _ in range(4)),
-        *(long, f"{long[5000:9000]} {prose(draw, 9)}", "a" * 3000, "a" * 70, "la " * 400, "la " * 20),
+        *(long, f"{long[5000:9000]} {prose(draw, 9)}", "a" * 3000, "a" * 70),
+        *("la " * 400, "la " * 20),
         *(f"{letter}{other}{letter}" for letter in "éè©😀😁"),
         *(f"Menu | Home\n{prose(draw, 15)}\r\n\n  Sign in \r\nMenu | Home" for _ in range(11)),
     ]
@@ -90,7 +91,8 @@ def as_table(rows: list[Document]) -> pa.Table:
         name: pa.array([row[place] for row in rows], kind)
         for place, (name, kind) in enumerate(kinds.items())
     }
-    return pa.table(columns | {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING})
+    clashing = {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING}
+    return pa.table(columns | clashing)
 
 
 def frame(spark: SparkSession, rows: list[Document], partitions: int = 2) -> DataFrame:

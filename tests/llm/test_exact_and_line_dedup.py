@@ -51,8 +51,8 @@ def test_other_columns_and_untouched_texts_pass_through(spark):
     cut = line_dedup.remove_boilerplate_lines(frame(spark, rows), min_sites=2)
     assert cut.columns == [*frame(spark, rows).columns, "n_removed_lines"]
     assert_rows(
-        cut.select("text", "line", "n_lines", "n_removed_lines"),
-        [("\nown\n", "line", 4, 1), ("", "line", 1, 1), (None, "line", 1, 0), ("own", "line", 1, 0)],
+        cut.where("line = 'line'").select("text", "n_lines", "n_removed_lines"),
+        [("\nown\n", 4, 1), ("", 1, 1), (None, 1, 0), ("own", 1, 0)],
     )
 
 

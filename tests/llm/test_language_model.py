@@ -130,7 +130,8 @@ def test_the_chances_of_all_texts_add_up_to_one(spark):
     texts = [" ".join(t) for n in range(7) for t in itertools.product(["a", "b", "new"], repeat=n)]
     rows = [(0, text, "training") for text in training] + [(1, text, None) for text in texts]
     priors = Prior(0.5, 1), Prior(0.5, 1)
-    scores = score_documents(frame(spark, rows), F.col("doc_id") == 0, *priors, burn_in=0, samples=2)
+    documents = frame(spark, rows)
+    scores = score_documents(documents, F.col("doc_id") == 0, *priors, burn_in=0, samples=2)
     total = scores.where("held_out").agg(F.sum(F.pow(10, "score"))).first()[0]
     assert total == pytest.approx(1, abs=1e-5)
 

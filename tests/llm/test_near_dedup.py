@@ -46,7 +46,8 @@ def expected_rows(rows: list[Document], percent: int) -> list[tuple]:
 @pytest.mark.parametrize("data", ["odd_corpus", "sample_dir"])
 def test_components_of_a_whole_table(request, spark, data):
     folder = request.getfixturevalue(data)
-    assert_rows(jobs.near_copies(spark, folder), expected_rows(corpora.stored_documents(folder), 85))
+    expected = expected_rows(corpora.stored_documents(folder), 85)
+    assert_rows(jobs.near_copies(spark, folder), expected)
 
 
 def test_crowds_chains_and_pairs_at_the_threshold_across_tiles(spark):

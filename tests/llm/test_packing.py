@@ -35,7 +35,8 @@ def test_no_other_buckets_need_less_padding(histogram, buckets):
 
 
 def test_every_word_has_one_place_in_a_batch_within_the_budget(spark):
-    placed = bucketed_batches(frame(spark, odd_documents()), None, 64, 3, token_budget=200).toArrow()
+    documents = frame(spark, odd_documents())
+    placed = bucketed_batches(documents, None, 64, 3, token_budget=200).toArrow()
     sequences = [
         (doc_id, start, min(64, len(words(text)) - start))
         for doc_id, text, _ in odd_documents()

@@ -38,7 +38,8 @@ def test_base_figures_of_every_document(request, spark, data):
 
 
 def test_rules_learned_from_half_of_the_labels_hold_for_the_rest(spark, sample_dir):
-    measured, labels = quality.measure(read_documents(spark, sample_dir)), read_labels(spark, sample_dir)
+    measured = quality.measure(read_documents(spark, sample_dir))
+    labels = read_labels(spark, sample_dir)
     rules = quality.fit_rules(measured, labels.where("doc_id % 2 = 0"))
     judged = quality.judge(measured, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())

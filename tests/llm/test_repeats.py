@@ -2,7 +2,7 @@
 
 import os
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pytest
@@ -27,7 +27,7 @@ def utf8(text: str | None) -> bytes:
     return (text or "").encode()
 
 
-def without_repeats(rows: list[Document], split: Callable[..., Sequence], width: int) -> list[tuple]:
+def without_repeats(rows: list[Document], split: Callable, width: int) -> list[tuple]:
     """For each row its id, its symbols, those that stay, and the removed spans."""
     sequences = [(doc_id, split(text)) for doc_id, text, _ in rows]
     first = {}
@@ -82,9 +82,10 @@ def test_matching_statistics_count_only_earlier_documents(texts):
 
 
 def test_byte_report_on_the_sample(spark, sample_dir):
+    rows = corpora.stored_documents(sample_dir)
     expected = [
         (doc_id, len(own), len(own) - len(rest), len(spans), sha256(bytes(rest)))
-        for doc_id, own, rest, spans in without_repeats(corpora.stored_documents(sample_dir), utf8, 50)
+        for doc_id, own, rest, spans in without_repeats(rows, utf8, 50)
     ]
     assert_rows(jobs.repeated_byte_report(spark, sample_dir), expected)
 
