@@ -10,13 +10,16 @@ reviewers than the name has products, and two products are never paired through
   implies k * k reviews, so a list stays below the square root of the table's size.
 * Products that share nothing but regulars must share two. Those with equal lists are alike to every
   other product, so one class stands for all of them and only its smallest skus can be ranked.
+  Classes are paired once per shared regular, but never through the busiest regular of both.
+
+Together these joins never form more rows than pairing each name's products would.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import is_named
-from shelftalk.operators.joins import join_in_tiles, lookup, union_batches
+from shelftalk.operators.joins import lookup, pairs_in_tiles, union_batches
 from shelftalk.operators.ranking import top_per_key
 from shelftalk.sources.scratch import materialize
 
@@ -70,10 +73,7 @@ def _with_degrees(clean: DataFrame, casual: int) -> DataFrame:
 
 def _met_directly(reviews: DataFrame) -> DataFrame:
     """One row per two products and shared reviewer who is not a regular of both."""
-    anchors = reviews.where(~F.col("regular")).select("name", "activity", "sku")
-    others = reviews.select("name", "activity", F.col("sku").alias("other_sku"), "regular")
-    met = join_in_tiles(anchors, others, ["name"], "activity")
-    return met.where(F.col("regular") | (F.col("sku") < F.col("other_sku"))).drop("regular")
+    return pairs_in_tiles(reviews, "name", "sku", "activity", passive=F.col("regular"))
 
 
 def _met_through_regulars(products: DataFrame, n: int) -> DataFrame:
@@ -85,21 +85,7 @@ def _met_through_regulars(products: DataFrame, n: int) -> DataFrame:
     members = products.where(F.array_size("regulars") >= 2).select("sku", "regulars")
     classes = members.groupBy("regulars").agg(F.min("sku").alias("class"))
     members = materialize(lookup(members, classes, ["regulars"]))
-
-    couples = (
-        members.where(F.col("sku") == F.col("class"))
-        .select("class", "regulars", F.explode("regulars").alias("first"))
-        .select("class", "first", F.explode("regulars").alias("second"))
-        .where(F.col("first") < F.col("second"))
-    )
-    couple = ["first", "second"]
-    couples = lookup(couples, couples.groupBy(*couple).count(), couple)
-    # The number of couples that two classes share grows with the number of regulars they share.
-    closeness = (
-        join_in_tiles(couples, couples.withColumnRenamed("class", "other_class"), couple, "count")
-        .groupBy("class", "other_class")
-        .count()
-    )
+    closeness = _shared_regulars(members.where(F.col("sku") == F.col("class")))
 
     # One more than n is kept because a product finds itself among its class's partners.
     eligible = top_per_key(members, ["class"], ["sku"], n + 1).select(
@@ -109,3 +95,27 @@ def _met_through_regulars(products: DataFrame, n: int) -> DataFrame:
     leading = top_per_key(offers, ["class"], [F.desc("count"), "other_sku"], n + 1)
     met = lookup(members, leading, ["class"], "inner").select("sku", "other_sku")
     return met.where(F.col("sku") != F.col("other_sku"))
+
+
+def _shared_regulars(classes: DataFrame) -> DataFrame:
+    """The ``count`` of regulars that each class shares with itself and others, if two or more."""
+    visits = classes.select("class", F.explode("regulars").alias("name"))
+    visits = materialize(lookup(visits, visits.groupBy("name").count(), ["name"]))
+    busiest = visits.groupBy("class").agg(F.max(F.struct("count", "name"))["name"].alias("busiest"))
+    is_busiest = F.col("name") == F.col("busiest")
+    met = pairs_in_tiles(lookup(visits, busiest, ["class"]), "name", "class", "count", is_busiest)
+
+    own, other = F.col("class"), F.col("other_class")
+    counted = met.groupBy(
+        F.least(own, other).alias("class"), F.greatest(own, other).alias("other_class")
+    ).count()
+    others = busiest.toDF("other_class", "other_busiest")
+    left_out = (F.col("busiest") == F.col("other_busiest")).cast("int")
+    turned = F.struct(other.alias("class"), own.alias("other_class"))
+    shared = (
+        lookup(lookup(counted, busiest, ["class"]), others, ["other_class"])
+        .withColumn("count", F.col("count") + left_out)
+        .where(F.col("count") >= 2)
+        .select(F.inline(F.array(F.struct(own, other), turned)), "count")
+    )
+    return shared.union(classes.select(own, own, F.array_size("regulars")))

@@ -10,7 +10,7 @@ from shelftalk.analytics.measures import with_review_totals
 from shelftalk.functions.text import DELETED, digest, split_on_whitespace
 from shelftalk.functions.times import epoch_date
 from shelftalk.operators import forum, graphs
-from shelftalk.operators.joins import join_in_tiles, lookup, union_batches
+from shelftalk.operators.joins import lookup, pairs_in_tiles, union_batches
 from shelftalk.operators.ordered import scan_in_order, with_blocks
 from shelftalk.operators.ranking import top_per_key
 from shelftalk.sources.scratch import materialize
@@ -114,30 +114,26 @@ def top_authors(written: DataFrame, n: int) -> DataFrame:
 def community_overlap(written: DataFrame) -> DataFrame:
     """From ``contributions``: the authors shared by each two communities that share any.
 
-    Authors who write in the same set of communities are first counted together as one circle. Each
-    two communities of a circle are a row of the result, so no pair is formed only to be dropped.
+    Authors who write in the same set of communities, known by a 128-bit digest, are first counted
+    together as one circle. Each two communities of a circle are a row of the result, so no pair is
+    formed only to be dropped.
     """
-    circles = materialize(
-        written.dropna(subset=["author"])
-        .groupBy("author")
-        .agg(F.sort_array(F.collect_set("subreddit")).alias("communities"))
-        .groupBy("communities")
-        .agg(F.min("author").alias("circle"), F.count("*").alias("authors"))
-    )
-    visits = circles.select(
-        "circle",
-        "authors",
-        F.array_size("communities").alias("size"),
-        F.explode("communities").alias("subreddit_a"),
-    )
-    others = visits.select("circle", "size", F.col("subreddit_a").alias("subreddit_b"))
+    joined = materialize(written.select("author", "subreddit").dropna().distinct())
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "subreddit")) for half in range(2))
+    circles = (
+        joined.groupBy("author")
+        .agg(F.count("*").alias("size"), F.array(*halves).alias("digest"))
+        .groupBy("size", "digest")
+        .agg(F.min("author").alias("author"), F.count("*").alias("authors"))
+    )
+    visits = materialize(lookup(joined, circles.drop("digest"), ["author"], "inner"))
+    both = "subreddit", "other_subreddit"
     overlap = (
-        join_in_tiles(visits, others, ["circle"], "size")
-        .where(F.col("subreddit_a") < F.col("subreddit_b"))
-        .groupBy("subreddit_a", "subreddit_b")
+        pairs_in_tiles(visits, "author", "subreddit", "size")
+        .groupBy(F.least(*both).alias("subreddit_a"), F.greatest(*both).alias("subreddit_b"))
         .agg(F.sum("authors").alias("shared"))
     )
-    members = visits.groupBy("subreddit_a").agg(F.sum("authors"))
+    members = visits.groupBy("subreddit").agg(F.sum("authors"))
     for side in "ab":
         key = f"subreddit_{side}"
         overlap = lookup(overlap, members.toDF(key, f"members_{side}"), [key])

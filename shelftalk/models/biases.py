@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelftalk.analytics.measures import is_named, review_totals
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.profiling import observed
-from shelftalk.sources.scratch import materialize
+from shelftalk.sources.scratch import materialize, release
 
 _ITERATIONS_PER_WRITE = 3
 
@@ -28,17 +28,21 @@ def debiased_ratings(clean: DataFrame, iterations: int, damping: int) -> DataFra
 
     # Given the other side's `bias` on every cell, this is the best bias for a group of cells.
     fitted = F.sum(total - ratings * (mean + F.col("bias"))) / (F.sum(ratings) + damping)
-    with_reviewer_bias = cells.withColumn("bias", F.lit(0.0))
+    with_reviewer_bias, stored = cells.withColumn("bias", F.lit(0.0)), []
+    # Anonymous cells, which would be by far the hottest key, take no part in the joins.
+    named, anonymous = cells.where(is_named()), with_reviewer_bias.where(~is_named())
     for done in range(1, iterations):
         products = with_reviewer_bias.groupBy("product_sku").agg(fitted.alias("bias"))
         reviewers = (
-            lookup(cells, products, ["product_sku"], "inner")
+            lookup(named, products, ["product_sku"], "inner")
             .groupBy("reviewer_name")
-            .agg(F.when(is_named(), fitted).otherwise(0).alias("bias"))
+            .agg(fitted.alias("bias"))
         )
         if done % _ITERATIONS_PER_WRITE == 0:
             reviewers = materialize(reviewers)
-        with_reviewer_bias = lookup(cells, reviewers, ["reviewer_name"], "inner")
+            release(*stored)
+            stored = [reviewers]
+        with_reviewer_bias = lookup(named, reviewers, ["reviewer_name"], "inner").union(anonymous)
     return with_reviewer_bias.groupBy("product_sku").agg(
         F.sum(ratings).alias("ratings"),
         (F.sum(total) / F.sum(ratings)).alias("avg_rating"),

@@ -64,7 +64,7 @@ def measure_forest(nodes: DataFrame) -> DataFrame:
             F.lit(1).cast("long").alias("size"),
         )
     )
-    finished, reach = [], 1
+    earlier, finished, reach = working, [], 1
     while True:
         advanced, seen = observed(
             _double_reach(working, reach),
@@ -72,11 +72,12 @@ def measure_forest(nodes: DataFrame) -> DataFrame:
             newly_rooted=F.count_if(F.col("depth") > reach),
         )
         advanced = materialize(advanced)
+        release(earlier)
         # Pointers that are left when no node found its root can only be going in circles.
         if not (seen.get["pointing"] and seen.get["newly_rooted"]):
             break
-        finished.append(advanced.where(~F.col("needed")))
-        working, reach = advanced.where("needed").drop("needed"), reach * 2
+        finished.append(materialize(advanced.where(~F.col("needed"))))
+        earlier, working, reach = advanced, advanced.where("needed").drop("needed"), reach * 2
     descendants = F.when(F.col("root").isNotNull(), F.col("size") - 1).alias("descendants")
     return union_batches(*finished, advanced).select("tree", "node", "root", "depth", descendants)
 
@@ -107,7 +108,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     Ranks start equal and add up to 1. A node without outgoing edges passes its rank to all nodes.
     """
-    flows = materialize(_flows(materialize(edges)))
+    earlier = materialize(edges)
+    flows = materialize(_flows(earlier))
+    release(earlier)
     is_pool = F.col("source").isNull()
     ranks = flows.where(is_pool).select("target", "share").toDF("source", "rank")
     sent = damping * F.col("rank") + F.when(is_pool, 1 - damping).otherwise(0)
@@ -119,6 +122,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         )
         if done % _ITERATIONS_PER_WRITE == 0 and done < iterations:
             ranks = materialize(ranks)
+            release(earlier)
+            earlier = ranks
     return ranks.where(~is_pool).withColumnRenamed("source", "node")
 
 

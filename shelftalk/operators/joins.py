@@ -1,13 +1,16 @@
 """Joins and unions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 256
 
+# Up to this many key values become a literal filter.
+INLINE_VALUES = 500
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows, of which one key may hold a large part, to a table with few rows per key.
@@ -24,6 +27,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def restrict_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows agreeing with a row of ``keys`` in all its columns.
+
+    If the first column has few values, they also become a literal filter. That reaches a Parquet
+    scan and lets it skip row groups and pages, which a join cannot.
+    """
+    first = keys.columns[0]
+    values = [value for (value,) in keys.select(first).distinct().take(INLINE_VALUES + 1)]
+    few = len(values) <= INLINE_VALUES
+
+    def restrict(rows: DataFrame) -> DataFrame:
+        if few:
+            listed = F.col(first).isin([value for value in values if value is not None])
+            rows = rows.where(listed | F.col(first).isNull() if None in values else listed)
+        if few and len(keys.columns) == 1:
+            return rows
+        return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+    return restrict
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Append batches by column name, keeping repeats; a column that a batch lacks is null."""
     return reduce(lambda head, tail: head.unionByName(tail, allowMissingColumns=True), batches)
@@ -38,14 +62,21 @@ def with_empty_parents(children: DataFrame, parents: DataFrame, keys: Sequence[s
     return union_batches(children, childless)
 
 
-def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """An inner join with many rows per key on both sides, spread over tasks by its output.
+def pairs_in_tiles(
+    rows: DataFrame, key: str, item: str, size: str, passive: Column | None = None
+) -> DataFrame:
+    """Each two distinct items of a key once: one's row, with the second in ``other_<item>``.
 
-    Both sides hold their key's number of right rows in the column ``size``. Those rows are dealt
-    into tiles of about ``TILE_ROWS`` and each left row visits every tile. Adaptive execution cannot
-    do this, since it sees only a join's input and not how much it will produce.
+    Two ``passive`` rows are not paired. The column ``size`` holds the key's number of rows. They
+    are dealt into tiles of about ``TILE_ROWS``, the passive ones last, and a row visits its own
+    tile and those after it. That spreads the join by its output, which adaptive execution cannot
+    do, since it sees only a join's input.
     """
-    tiles = F.ceil(F.col(size) / TILE_ROWS)
-    visiting = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop(size)
-    dealt = right.withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles)).drop(size)
-    return visiting.join(dealt, [*keys, "_tile"]).drop("_tile")
+    tiles, home, tile = F.ceil(F.col(size) / TILE_ROWS), F.col("_home"), F.col("_tile")
+    passive, kinds = (F.lit(False), 1) if passive is None else (passive, 2)
+    placed = rows.withColumn("_home", F.pmod(F.xxhash64(item), tiles) + tiles * passive.cast("int"))
+    hosts = placed.select(key, F.col(item).alias(f"other_{item}"), home.alias("_tile"))
+    visited = F.sequence(home, kinds * tiles - 1)
+    guests = placed.where(~passive).withColumn("_tile", F.explode(visited))
+    once = (tile > home) | (F.col(item) < F.col(f"other_{item}"))
+    return guests.join(hosts, [key, "_tile"]).where(once).drop("_tile", "_home")

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The jobs add no jars, and a class loader per session slows the start of every stage.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

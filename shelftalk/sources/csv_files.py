@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftalk.functions.numbers import read_as
+from shelftalk.operators.profiling import observed
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW, TEXT, struct
 from shelftalk.sources.json_lines import EXACT_TIMES
 from shelftalk.sources.scratch import scratch_folder
@@ -26,6 +27,9 @@ _RAGGED_RECORD = "_ragged_record"
 # A file that others can follow: a plain header line, every quote closed, line feeds as record ends.
 _SOUND_FILE = r'\A([^"\r\n]++\n)(?:(?:(?:"[^"]*+")++|[^",\r\n]*+)[,\n])*+(?<=\n)\z'
 
+# A file that ends inside a quoted field.
+_CUT_OFF_FILE = r'\A(?:(?:(?:"[^"]*+")++|[^",\r\n][^,\r\n]*+)?+[,\r\n])*+(?:"[^"]*+")*+"[^"]*+\z'
+
 # Up to this many sound files below this size are unpacked as one.
 _FILES_PER_PACK, _SMALL_FILE_BYTES = 64, 2**20
 
@@ -69,29 +73,43 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Overwrite a folder of CSV files. Values survive, except that '' reads back as null."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).options(**_WRITING).csv(path)
+    """Overwrite a folder of CSV files, or with ``partition_by`` the subfolders that get rows.
+
+    Values survive, except that '' reads back as null.
+    """
+    writer = rows.write.mode("overwrite").partitionBy(*partition_by)
+    writer.options(**_WRITING, partitionOverwriteMode="dynamic").csv(path)
 
 
 def unpack_csv_files(spark: SparkSession, data_dir: str, dataset: str) -> str:
     """Unpack a dataset of the ``csv_files`` table into a scratch folder of header CSV files.
 
     Small files with neighbouring ids are joined under their common header. A damaged file stays
-    alone, so that an unclosed quote in it cannot swallow the records of the next.
+    alone, so that an unclosed quote in it cannot swallow the records of the next. Large files are
+    not shuffled.
     """
     files = read_table(spark, data_dir, "csv_files").where(F.col("dataset") == dataset)
     small = F.octet_length("content") < _SMALL_FILE_BYTES
-    shared_header = F.when(small, F.regexp_extract("content", _SOUND_FILE, 1)).otherwise("")
-    header, file_id = F.col("header"), F.col("file_id")
+    header, file_id, content = F.col("header"), F.col("file_id"), F.col("content")
     pack = F.when(header == "", file_id).otherwise(file_id - F.pmod(file_id, _FILES_PER_PACK))
-    records = F.concat_ws("", F.collect_list(F.substr("content", F.length(header) + 1)))
+    records = F.concat_ws("", F.collect_list(F.substr(content, F.length(header) + 1)))
     packs = (
-        files.withColumn("header", shared_header)
+        files.where(small)
+        .withColumn("header", F.regexp_extract(content, _SOUND_FILE, 1))
         .groupBy(header, pack)
         .agg(F.concat(header, records).alias("content"))
+        .select(content, (header != "").alias("sound"))
     )
+    texts = packs.union(files.where(~small).select(content, F.lit(False)))
+    texts = texts.select(content, (~F.col("sound") & content.rlike(_CUT_OFF_FILE)).alias("cut_off"))
+    counted, seen = observed(texts, cut_off=F.count_if("cut_off"))
     folder = scratch_folder(spark)
-    # The text writer ends each row with a line feed of its own.
-    writer = packs.select(F.rtrim("content", F.lit("\n"))).write.option("maxRecordsPerFile", 1)
-    writer.mode("append").text(folder)
+
+    def write(contents: DataFrame, ending: str) -> None:
+        contents.write.options(maxRecordsPerFile=1, lineSep=ending).mode("append").text(folder)
+
+    # The text writer must end each file with something. Inside quotes, a line feed would be text.
+    write(counted.where(~F.col("cut_off")).select(F.rtrim(content, F.lit("\n"))), "\n")
+    if seen.get["cut_off"]:
+        write(texts.where("cut_off").select(content), '"')
     return folder

@@ -1,12 +1,14 @@
 """Small files and existence checks on any file system that Spark can reach."""
 
+import json
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _path(spark, path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -42,3 +44,44 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
+
+
+def read_state(spark: SparkSession, folder: str) -> dict:
+    """What ``write_state`` last wrote to the end in a folder; empty if it never did."""
+    return _latest_state(spark, folder)["state"]
+
+
+def write_state(spark: SparkSession, folder: str, state: dict) -> None:
+    """Record a small state in two files by turns, so that a write cut short loses only itself."""
+    serial = _latest_state(spark, folder)["serial"] + 1
+    text = json.dumps({"serial": serial, "state": state})
+    write_note(spark, f"{folder}/state-{serial % 2}.json", f"{text}\n")
+
+
+def move_parts(spark: SparkSession, source: str, target: str) -> None:
+    """Move the part files under one folder to the same places under another; safe to repeat."""
+    system, root = locate(spark, source)
+    prefix, listing, parts = system.makeQualified(root).toString(), system.listFiles(root, True), []
+    while listing.hasNext():
+        parts.append(listing.next().getPath())
+    for part in parts:
+        if part.getName().startswith("part-"):
+            moved = _path(spark, target + part.toString().removeprefix(prefix))
+            if not (system.mkdirs(moved.getParent()) and system.rename(part, moved)):
+                raise OSError(f"could not move {part} to {moved}")
+
+
+def partition_folder(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives to the folder of a partition value."""
+    names = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return names.getPartitionPathString(column, value)
+
+
+def _path(spark: SparkSession, path: str) -> JavaObject:
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _latest_state(spark: SparkSession, folder: str) -> dict:
+    texts = (read_note(spark, f"{folder}/state-{turn}.json") for turn in range(2))
+    whole = (json.loads(text) for text in texts if text.endswith("\n"))
+    return max(whole, key=lambda entry: entry["serial"], default={"serial": 0, "state": {}})

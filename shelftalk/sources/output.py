@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shelftalk.operators.profiling import observed
 from shelftalk.sources.csv_files import write_csv
-from shelftalk.sources.filesystem import write_note
+from shelftalk.sources.filesystem import partition_folder, write_note
 from shelftalk.sources.scratch import fresh_folder
 from shelftalk.sources.stored_table import StoredTable
 from shelftalk.sources.tables import table_path
@@ -52,11 +52,24 @@ class Output:
         return StoredTable(self.spark, self.table_path(name), schema, keys, partition_by)
 
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Overwrite the CSV folder ``<name>.csv`` and return the number of rows written."""
+        """Write the CSV folder ``<name>.csv`` by ``write_csv`` and return the number of rows."""
         rows, seen = observed(rows, rows=F.count("*"))
         write_csv(rows, self.path(f"{name}.csv"), partition_by)
         return seen.get["rows"]
 
+    def csv_per_group(self, name: str, rows: DataFrame, groups: DataFrame) -> int:
+        """Overwrite a subfolder of ``<name>.csv`` for each value of a one-column table.
+
+        A group without rows gets a file with only the header. Other groups' folders are left alone.
+        """
+        (column,) = groups.columns
+        written = self.csv(name, rows, [column])
+        header = rows.drop(column).limit(0)
+        for (group,) in groups.subtract(rows.select(column)).toLocalIterator():
+            folder = partition_folder(self.spark, column, group)
+            write_csv(header, self.path(f"{name}.csv/{folder}"))
+        return written
+
     def csv_if_nonempty(self, name: str, rows: DataFrame) -> int:
         """As ``csv``, but a run that found nothing leaves the earlier export alone."""
         if rows.isEmpty():

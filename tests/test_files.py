@@ -66,10 +66,16 @@ def test_malformed_records_are_flagged_and_kept(spark, tmp_path):
 
 
 def test_an_unclosed_quote_stays_within_its_file(spark, tmp_path):
-    files = csv_files("products", *['header\n1,"cut off', 'header\r\n2,"whole"\r\n'] * 10)
+    contents = ['header\n1,"cut off', 'header\r\n2,"whole"\r\n', 'header\n3,a"b\n4,"c ""d""\n\n']
+    data = data_folder(tmp_path, csv_files=csv_files("products", *contents * 10))
+    names = [("1", "cut off"), ("2", "whole"), ("3", 'a"b'), ("4", 'c "d"\n\n')]
+    assert_rows(jobs.scan_product_csv(spark, data).select("sku", "name"), names * 10)
+
+
+def test_a_large_file_is_unpacked_whole(spark, tmp_path):
+    files = csv_files("products", "header\n" + '1,"a ""name"""\n' * 80_000 + '2,"cut off')
     scanned = jobs.scan_product_csv(spark, data_folder(tmp_path, csv_files=files))
-    assert_rows(scanned.select("sku"), [("1",), ("2",)] * 10)
-    assert scanned.where("name = 'whole'").count() == 10
+    assert_rows(scanned.groupBy("name").count(), [('a "name"', 80_000), ("cut off", 1)])
 
 
 def test_inferred_types_cover_all_files(spark, tmp_path):
@@ -89,6 +95,11 @@ def test_scratch_tables_lie_in_the_configured_folder_until_their_scope_ends(spar
     assert passing.parent == Path(urlparse(scratch.shared_folder(spark)).path)
     assert lasting.exists() and not passing.exists()
 
+    finished = scratch.materialize_by(spark.range(3), "id")
+    released = folder_of(finished)
+    scratch.release(finished, spark.read.parquet(str(lasting)))
+    assert lasting.exists() and not released.exists() and not spark.catalog.listTables()
+
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):

@@ -5,8 +5,10 @@ from random import Random
 
 import pytest
 
+from shelftalk.analytics import co_reviews
 from shelftalk.analytics.co_reviews import co_reviewed
 from shelftalk.operators import graphs
+from shelftalk.operators.joins import pairs_in_tiles
 from tests.builders import frame
 from tests.comparison import assert_rows
 
@@ -76,3 +78,18 @@ def test_names_that_reviewed_everything_are_not_paired_out(spark):
     )
     partners = co_reviewed(clean, 2).groupBy("other_sku", "shared").count()
     assert_rows(partners, [("100000", 3, 49_999), ("100001", 3, 49_999), ("100002", 3, 2)])
+
+
+def test_busy_names_with_differing_lists_cost_no_more_than_a_self_join(spark, monkeypatch):
+    rng, formed = Random(4), []
+    rows = [(f"n{name}", f"s{sku}") for name in range(60) for sku in rng.sample(range(300), 150)]
+
+    def counted(*arguments, **options):
+        pairs = pairs_in_tiles(*arguments, **options)
+        formed.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(co_reviews, "pairs_in_tiles", counted)
+    found = co_reviewed(frame(spark, "reviewer_name string, product_sku string", rows), 5)
+    assert found.count() == 300 * 5
+    assert 0 < sum(formed) <= 60 * 150 * 149 // 2
