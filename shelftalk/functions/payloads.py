@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.numbers import decimal_number
 
-_END_MARK = "end of landed body"
-
 
 def enclose_json(body: Column) -> Column:
     """Parse a body for ``enclosed_value``.
 
     Spark stops reading after the first JSON value and would accept a body with anything behind it.
-    Parsed as the head of a two-element list, a body is whole only if the mark comes second.
+    So the body is parsed between two marks in a list, and is whole only if the second comes next.
+    The mark is the body's own hash, which a body cannot be made to contain.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
+    mark, comma = F.xxhash64(body).cast("string"), F.lit(",")
+    return F.try_parse_json(F.concat(F.lit("["), mark, comma, body, comma, mark, F.lit("]")))
 
 
 def enclosed_value(enclosed: Column) -> Column:
     """The variant parsed by ``enclose_json``; null unless the body was one complete JSON value."""
-    whole = F.try_variant_get(enclosed, "$[1]", "string") == _END_MARK
-    return F.when(whole, F.try_variant_get(enclosed, "$[0]", "variant"))
+    before, after = (F.try_variant_get(enclosed, f"$[{place}]", "string") for place in (0, 2))
+    return F.when(before == after, F.try_variant_get(enclosed, "$[1]", "variant"))
 
 
 def number_or_default(document: Column, field: str, kind: str, default: int) -> Column:

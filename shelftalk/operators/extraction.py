@@ -70,26 +70,42 @@ def _category_ids() -> Column:
     return F.col("item.categoryPath.id")
 
 
+def has_reviews(item: Column) -> Column:
+    """Whether the shop declares any review for a product item."""
+    return decimal_number(item["customerReviewCount"]) > 0
+
+
+def in_categories(item: Column, ids: Sequence[str]) -> Column:
+    """Whether a product item has any of the ids at any level of its category path."""
+    return F.exists(item["categoryPath"]["id"], lambda node: node.isin(list(ids)))
+
+
 def filter_has_reviews(items: DataFrame) -> DataFrame:
     """The product items for which the shop declares at least one review."""
-    return items.where(decimal_number(F.col("item.customerReviewCount")) > 0)
+    return items.where(has_reviews(F.col("item")))
 
 
 def filter_category_in(items: DataFrame, ids: Sequence[str]) -> DataFrame:
     """The product items with any of the ids at any level of their category path."""
-    return items.where(F.exists(_category_ids(), lambda node: node.isin(list(ids))))
+    return items.where(in_categories(F.col("item"), ids))
+
+
+def few_category_ids(categories: DataFrame, inline: int = INLINE_CATEGORIES) -> list[str] | None:
+    """The ids of a table of categories, or None if they are too many for a literal filter."""
+    first = categories.select("category_id").take(inline + 1)
+    return [row.category_id for row in first] if len(first) <= inline else None
 
 
 def filter_categories(
     items: DataFrame, categories: DataFrame, inline: int = INLINE_CATEGORIES
 ) -> DataFrame:
     """As ``filter_category_in``, for the ids in a table of any size."""
-    wanted = categories.select("category_id")
-    first = wanted.take(inline + 1)
-    if len(first) <= inline:
-        return filter_category_in(items, [row.category_id for row in first])
+    ids = few_category_ids(categories, inline)
+    if ids is not None:
+        return filter_category_in(items, ids)
     nodes = items.select(*PLACE, F.explode(_category_ids()).alias("category_id"))
-    return items.join(lookup(nodes, wanted, ["category_id"], "left_semi"), list(PLACE), "left_semi")
+    found = lookup(nodes, categories.select("category_id"), ["category_id"], "left_semi")
+    return items.join(found, list(PLACE), "left_semi")
 
 
 def cap_items(items: DataFrame, cap: int) -> DataFrame:
@@ -109,6 +125,24 @@ def listing_drift(items: DataFrame, key: str) -> DataFrame:
     )
 
 
+def complete_listings(decoded: DataFrame, pages: DataFrame, shown: DataFrame) -> DataFrame:
+    """The ``request_key`` and last ``fetched_at`` of each listing that was read completely.
+
+    That is so if every one of its valid ``pages`` declares as many items as it has ``shown`` rows.
+    """
+    declared = (
+        pages.join(decoded.select("response_id", "fetched_at"), "response_id")
+        .groupBy("request_key")
+        .agg(
+            F.when(F.min("total") == F.max("total"), F.min("total")).alias("total"),
+            F.max("fetched_at").alias("fetched_at"),
+        )
+    )
+    counted = declared.join(shown.groupBy("request_key").count(), "request_key", "left")
+    agreeing = counted.fillna(0, ["count"]).where(F.col("count") == F.col("total"))
+    return agreeing.select("request_key", "fetched_at")
+
+
 def wanted_listings(products: DataFrame) -> DataFrame:
     """The ``request_key`` of the review listing of each collected product."""
     return distinct_skus(products).select(F.col("sku").alias("request_key"))
@@ -157,17 +191,22 @@ def category_reviews(
     return everything.select(*products.columns, *reviews.drop("sku").columns)
 
 
+def sample_products(categories: DataFrame, product_items: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` reviewed products of each category, numbered in ``product_no``."""
+    listed = category_products(categories, product_items)
+    reviewed = listed.where(F.col("customer_review_count") > 0)
+    return top_per_key(reviewed, ["category"], PLACE, n, "product_no").select(
+        "category", "product_no", *PRODUCTS_RAW.names
+    )
+
+
 def category_sample(
-    categories: DataFrame, product_items: DataFrame, review_items: DataFrame, n: int, m: int
+    categories: DataFrame, products: DataFrame, review_items: DataFrame, m: int
 ) -> DataFrame:
-    """The first ``n`` reviewed products of each category with the first ``m`` reviews of each.
+    """Each category with its ``sample_products`` and the first ``m`` reviews of each.
 
     A category without products, or a product without reviews, keeps one row.
     """
-    candidates = category_products(categories, filter_has_reviews(product_items))
-    products = top_per_key(candidates, ["category"], PLACE, n, "product_no").select(
-        "category", "product_no", *PRODUCTS_RAW.names
-    )
     # No page can give more than its own first reviews.
     leading = project_reviews(review_items.where(F.col("pos") <= m))
     reviews = top_per_key(leading, ["request_key"], ["page", "pos"], m, "review_no").select(

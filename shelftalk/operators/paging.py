@@ -5,8 +5,9 @@ and with retries, so the rules of reading them one after another are stated over
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -16,6 +17,7 @@ from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordered import scan_in_order
 from shelftalk.operators.ranking import first_per_key
 from shelftalk.schemas import PRODUCT_ITEM, REVIEW_ITEM
+from shelftalk.session import configured
 
 # A source's name is also the name of the item array in its bodies.
 ITEM_SCHEMAS = {"products": PRODUCT_ITEM, "reviews": REVIEW_ITEM}
@@ -28,16 +30,21 @@ PAGE_COLUMNS = (*LISTING, "page", "response_id", "total", "total_pages", "items"
 _PAGES_PER_BLOCK = 256
 
 
+def decoding(spark: SparkSession) -> AbstractContextManager:
+    """The block in which responses are decoded.
+
+    JSON may repeat a key, of which the last counts. Spark allows that only by a session setting.
+    """
+    return configured(spark, {"spark.sql.variant.allowDuplicateKeys": "true"})
+
+
 def decode_responses(responses: DataFrame, source: str) -> DataFrame:
     """Parse each body once and add what it says; works on streams too.
 
     ``error_class`` is null for a good response. ``total`` and ``total_pages`` are what the body
     declares, ``entries`` its items in the source's declared schema, and ``items`` their number.
-
-    JSON may repeat a key, of which the last counts. Spark allows that only by a session setting,
-    which this turns on.
+    Compute the result inside ``decoding``.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = with_column_once(responses, "_enclosed", enclose_json(F.col("body")))
     document, error = F.col("_document"), F.col("error")
     # Counting needs no content, and an object cast to a boolean is a cheap null.

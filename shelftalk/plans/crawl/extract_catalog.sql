@@ -1,7 +1,6 @@
 WITH products AS (
     SELECT * EXCLUDE (request_key, page, pos) FROM ${filter_category_in}
     WHERE customer_review_count > 0
-    QUALIFY rank() OVER (PARTITION BY request_key ORDER BY page) <= 1000
 ), counted AS (
     SELECT product_sku AS sku, count(*) AS reviews FROM ${scan_review_pages}
     WHERE request_key IN (SELECT sku FROM products WHERE sku NOT IN ('', '0'))

@@ -9,7 +9,7 @@ from shelftalk.operators import extraction, paging
 from shelftalk.operators.profiling import observed
 from shelftalk.plans.crawl import landed
 from shelftalk.sources.output import Output
-from shelftalk.sources.scratch import materialize
+from shelftalk.sources.scratch import materialize, release
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,8 @@ class Extractor:
 
     def products(self) -> DataFrame:
         """Extract the reviewed products of the target categories."""
-        decoded = landed.load_decoded(self.output.spark, self.data_dir, "products")
-        rows = landed.target_products(decoded, self.data_dir, self.category_ids, self.product_cap)
-        return self._save(rows, decoded, "products")
+        decoded, items = landed.load_targets(self.output.spark, self.data_dir, self.category_ids)
+        return self._save(landed.raw_products(items, self.product_cap), decoded, "products")
 
     def reviews_and_products(self) -> tuple[DataFrame, DataFrame]:
         """Extract the products and then the reviews of each."""
@@ -41,6 +40,7 @@ class Extractor:
         output, name = self.output, f"{source}_raw"
         quarantine(decoded, landed.RESPONSE_TABLES[source], output)
         stored = output.parquet(name, rows) if self.staged else materialize(rows)
+        release(decoded)
         output.report(f"{source}_collected", {source: output.csv_if_nonempty(name, stored)})
         return stored
 

@@ -1,2 +1,2 @@
 SELECT * EXCLUDE (response_id, valid, category_ids) FROM ${landed_products}
-WHERE valid AND list_contains(category_ids, 'grp100')
+WHERE valid AND list_contains(category_ids, ${category_id})

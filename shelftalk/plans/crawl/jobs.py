@@ -11,8 +11,7 @@ from shelftalk.operators.extraction import PLACE
 from shelftalk.operators.joins import union_batches
 from shelftalk.plans.crawl import landed
 from shelftalk.plans.crawl.extractor import Extractor, quarantine
-from shelftalk.plans.inputs import load_raw
-from shelftalk.plans.staging.jobs import publish_clean
+from shelftalk.plans.staging.jobs import publish_folder
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_RAW
 from shelftalk.sources.filesystem import read_note, write_note
 from shelftalk.sources.output import Output
@@ -65,9 +64,9 @@ def extract_catalog(
     output_dir: str | None = None,
     *,
     category_ids: list[str] | None = None,
-    product_cap: int = PRODUCT_CAP,
+    product_cap: int | None = None,
 ) -> DataFrame:
-    """Run the whole extractor under its usual cap; list the products with their reviews counted."""
+    """Run the whole extractor and list the products with their reviews counted."""
     output = Output(spark, output_dir, "extract_catalog")
     extractor = Extractor(data_dir, output, category_ids, product_cap)
     return extraction.count_reviews(*extractor.reviews_and_products())
@@ -96,20 +95,22 @@ def responses_to_clean_reviews(
         write_note(spark, note, "")
         Extractor(data_dir, output, category_ids, product_cap, staged=True).reviews_and_products()
         write_note(spark, note, made_from)
-    return publish_clean(*load_raw(spark, output.folder), output)
+    return publish_folder(output.folder, output)
 
 
 def category_sample(
     spark: SparkSession, data_dir: str, *, products: int = 2, reviews: int = 2
 ) -> DataFrame:
-    """Spot-check a crawl: each category's first reviewed products, with their first reviews."""
-    return extraction.category_sample(
-        read_table(spark, data_dir, "categories"),
-        landed.load_items(spark, data_dir, "products"),
-        landed.load_items(spark, data_dir, "reviews"),
-        products,
-        reviews,
-    )
+    """Spot-check a crawl: each category's first reviewed products, with their first reviews.
+
+    Only the review listings of the chosen products are read.
+    """
+    categories = read_table(spark, data_dir, "categories")
+    _, items = landed.load_targets(spark, data_dir, category_ids=None)
+    chosen = materialize(extraction.sample_products(categories, items, products))
+    listings = chosen.select(F.col("sku").alias("request_key"))
+    listed = landed.store(landed.decode(spark, data_dir, "reviews", listings))
+    return extraction.category_sample(categories, chosen, landed.valid_items(listed), reviews)
 
 
 def scan_product_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,8 @@ def cap_by_page(spark: SparkSession, data_dir: str, *, product_cap: int = PRODUC
 def response_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify every failed API response and quarantine it with its body."""
     output = Output(spark, output_dir, "response_errors")
-    return quarantine(landed.decode_all(spark, data_dir), "responses", output)
+    with paging.decoding(spark):
+        return quarantine(landed.decode_all(spark, data_dir), "responses", output)
 
 
 def valid_page_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,9 +175,10 @@ def crawl_resume_plan(
 
     It covers all product listings, and the review listing of every product collected so far.
     """
-    products = landed.load_decoded(spark, data_dir, "products")
-    reviews = materialize(landed.decode(spark, data_dir, "reviews").drop("body", "entries"))
-    collected = landed.target_products(products, data_dir, category_ids)
+    products, items = landed.load_targets(spark, data_dir, category_ids)
+    with paging.decoding(spark):
+        reviews = materialize(landed.decode(spark, data_dir, "reviews").drop("body", "entries"))
+    collected = landed.raw_products(items)
     listings = union_batches(
         products.select(*paging.LISTING).distinct(),
         extraction.wanted_listings(collected).withColumn("source", F.lit("reviews")),

@@ -1,22 +1,26 @@
 """Loading the landed responses of a crawl so that each body is parsed once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.operators import extraction, paging
-from shelftalk.operators.joins import union_batches
+from shelftalk.operators.joins import restrict_to, union_batches
 from shelftalk.schemas import PRODUCTS_RAW
-from shelftalk.sources.scratch import materialize
+from shelftalk.sources.scratch import materialize, release
 from shelftalk.sources.tables import read_table, spread
 
 RESPONSE_TABLES = {"products": "product_responses", "reviews": "review_responses"}
 
 
-def decode(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The decoded responses of one source, for a job that passes over them once."""
+def decode(
+    spark: SparkSession, data_dir: str, source: str, listings: DataFrame | None = None
+) -> DataFrame:
+    """The decoded responses of one source, or only those of some listings' ``request_key``."""
     responses = read_table(spark, data_dir, RESPONSE_TABLES[source])
+    if listings is not None:
+        return paging.decode_responses(restrict_to(listings)(responses), source)
     return paging.decode_responses(spread(responses, "response_id"), source)
 
 
@@ -25,38 +29,68 @@ def decode_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_batches(*(decode(spark, data_dir, s).drop("entries") for s in RESPONSE_TABLES))
 
 
+def store(decoded: DataFrame, wanted: Callable[[Column], Column] | None = None) -> DataFrame:
+    """Store decoded responses: the failed with their bodies, the good with the ``wanted`` items.
+
+    ``items`` still counts all items of a response.
+    """
+    entries = F.filter("entries", wanted) if wanted else F.col("entries")
+    kept = {
+        "entries": F.when(paging.is_good(), entries),
+        "body": F.when(~paging.is_good(), F.col("body")),
+    }
+    with paging.decoding(decoded.sparkSession):
+        return materialize(decoded.withColumns(kept))
+
+
 def load_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored one-line summary of every response, for jobs that need neither bodies nor items."""
-    return materialize(decode_all(spark, data_dir).drop("body"))
+    with paging.decoding(spark):
+        return materialize(decode_all(spark, data_dir).drop("body"))
 
 
 def load_decoded(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The stored responses of one source: the good ones with items, the failed with bodies."""
-    kept = {
-        "entries": F.when(paging.is_good(), F.col("entries")),
-        "body": F.when(~paging.is_good(), F.col("body")),
-    }
-    return materialize(decode(spark, data_dir, source).withColumns(kept))
+    """The stored responses of one source, with all their items."""
+    return store(decode(spark, data_dir, source))
+
+
+def valid_items(decoded: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """The items on the valid pages of stored responses, with their pages' ``extra`` columns."""
+    return paging.page_items(decoded.drop(*extra), paging.valid_pages(decoded), extra)
 
 
 def load_items(
     spark: SparkSession, data_dir: str, source: str, extra: Sequence[str] = ()
 ) -> DataFrame:
-    """The items on the valid pages of one source, with their pages' ``extra`` columns."""
-    decoded = load_decoded(spark, data_dir, source)
-    return paging.page_items(decoded.drop(*extra), paging.valid_pages(decoded), extra)
+    """All ``valid_items`` of one source."""
+    return valid_items(load_decoded(spark, data_dir, source), extra)
 
 
-def target_products(
-    decoded: DataFrame, data_dir: str, category_ids: list[str] | None, cap: int | None = None
-) -> DataFrame:
-    """The reviewed products under ``category_ids``, by default those of ``categories``."""
-    items = extraction.filter_has_reviews(paging.page_items(decoded, paging.valid_pages(decoded)))
-    if category_ids is None:
-        categories = read_table(decoded.sparkSession, data_dir, "categories")
-        items = extraction.filter_categories(items, categories)
-    else:
-        items = extraction.filter_category_in(items, category_ids)
+def load_targets(
+    spark: SparkSession, data_dir: str, category_ids: list[str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored product responses, and their valid items that are reviewed and in a target.
+
+    Targets are ``category_ids``, by default those of ``categories``. Other items are dropped inside
+    their response and never stored, unless the targets are too many for a literal filter.
+    """
+    ids = category_ids
+    if ids is None:
+        ids = extraction.few_category_ids(read_table(spark, data_dir, "categories"))
+
+    def wanted(item: Column) -> Column:
+        reviewed = extraction.has_reviews(item)
+        return reviewed if ids is None else extraction.in_categories(item, ids) & reviewed
+
+    decoded = store(decode(spark, data_dir, "products"), wanted)
+    items = valid_items(decoded)
+    if ids is None:
+        items = extraction.filter_categories(items, read_table(spark, data_dir, "categories"))
+    return decoded, items
+
+
+def raw_products(items: DataFrame, cap: int | None = None) -> DataFrame:
+    """Product items as raw rows; with a cap, each listing ends on the page that reaches it."""
     if cap is not None:
         items = extraction.cap_items(materialize(items), cap)
     return extraction.project_products(items).select(*PRODUCTS_RAW.names)
@@ -64,6 +98,7 @@ def target_products(
 
 def load_extract(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw reviews and the raw products that the crawl yields, without saving them."""
-    listed = load_decoded(spark, data_dir, "products")
-    products = materialize(target_products(listed, data_dir, category_ids=None))
+    listed, items = load_targets(spark, data_dir, category_ids=None)
+    products = materialize(raw_products(items))
+    release(listed)
     return extraction.reviews_of(load_decoded(spark, data_dir, "reviews"), products), products

@@ -17,12 +17,13 @@ _LISTED_PRODUCT = (*PLACE, *PRODUCTS_RAW.names)
 def parse_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every response whether it could be decoded, and its number of items if so."""
     items = F.when(paging.is_good(), F.col("items")).alias("items")
-    return landed.decode_all(spark, data_dir).select("source", "response_id", "error_class", items)
+    summaries = landed.load_summaries(spark, data_dir)
+    return summaries.select("source", "response_id", "error_class", items)
 
 
 def json_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the totals that each good response declares; absent ones mean 0 items on 1 page."""
-    good = landed.decode_all(spark, data_dir).where(paging.is_good())
+    good = landed.load_summaries(spark, data_dir).where(paging.is_good())
     return good.select("source", "response_id", "total", "total_pages")
 
 
@@ -80,9 +81,7 @@ def filter_category_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.project_products(items).select(*_LISTED_PRODUCT)
 
 
-def filter_category_eq(
-    spark: SparkSession, data_dir: str, *, category_id: str = "grp100"
-) -> DataFrame:
+def filter_category_eq(spark: SparkSession, data_dir: str, *, category_id: str) -> DataFrame:
     """Look up the products that lie under one category id."""
     items = landed.load_items(spark, data_dir, "products")
     found = extraction.filter_category_in(items, [category_id])
@@ -111,4 +110,4 @@ def first_n_per_parent(spark: SparkSession, data_dir: str, *, reviews: int = 2)
 
 
 def _all_items(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    return paging.response_items(landed.decode(spark, data_dir, source).where(paging.is_good()))
+    return paging.response_items(landed.load_decoded(spark, data_dir, source))

@@ -1,22 +1,48 @@
 """The inputs that many jobs start from."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from shelftalk.operators import cards, catalog, cleaning, forum
+from shelftalk.operators.card_markup import CardMarkup
 from shelftalk.operators.joins import lookup
-from shelftalk.schemas import COMMUNITIES
-from shelftalk.sources.filesystem import exists
+from shelftalk.schemas import COMMUNITIES, TEXT, THREAD_ENTRY, TIME, struct
+from shelftalk.sources.filesystem import exists, read_note
 from shelftalk.sources.scratch import materialize
-from shelftalk.sources.tables import read_table, spread, table_path
+from shelftalk.sources.tables import fingerprint, read_table, spread, table_path
+
+log = logging.getLogger(__name__)
+
+RAW_TABLES = ("reviews_raw", "products_raw")
+
+
+def holds_raw_tables(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the clean reviews can be derived in a folder."""
+    return all(exists(spark, table_path(data_dir, name)) for name in RAW_TABLES)
+
+
+def origin_note(data_dir: str) -> str:
+    """The file in which a published table keeps the fingerprint of its raw tables."""
+    return f"{table_path(data_dir, 'reviews_clean')}/_MADE_FROM"
 
 
 def _is_published(spark: SparkSession, data_dir: str) -> bool:
-    return exists(spark, f"{table_path(data_dir, 'reviews_clean')}/_SUCCESS")
+    """Whether the folder has a clean table, and no raw tables other than it was made from."""
+    if not exists(spark, f"{table_path(data_dir, 'reviews_clean')}/_SUCCESS"):
+        return False
+    if not holds_raw_tables(spark, data_dir):
+        return True
+    current = read_note(spark, origin_note(data_dir)) == fingerprint(spark, data_dir, RAW_TABLES)
+    if not current:
+        log.warning("the clean table in %s is out of date; using the raw tables", data_dir)
+    return current
 
 
 def load_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean reviews: the table published in the data folder, else derived from the raw ones.
+    """The clean reviews: the data folder's published table if it is up to date, else derived.
 
     Publishing it once spares every later job the shuffle of all review texts.
     """
@@ -62,6 +88,16 @@ def load_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum.latest_posts(read_table(spark, data_dir, "posts_landed"))
 
 
+def load_threads(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
+    """The thread snapshots, with only the kind, the path and the given fields of each entry.
+
+    Spark cannot prune nested fields through the lambdas that read them, so the scan is told.
+    """
+    entry = StructType([THREAD_ENTRY[name] for name in ("kind", "tree_path", *fields)])
+    schema = struct(submission_id=TEXT, comments=ArrayType(entry), fetched_at=TIME)
+    return spark.read.schema(schema).parquet(table_path(data_dir, "threads"))
+
+
 def load_communities(spark: SparkSession, data_dir: str, names: list[str] | None) -> DataFrame:
     """The named communities, or without names those of the ``communities`` table."""
     if names is None:
@@ -77,6 +113,6 @@ def load_listing(
     return forum.list_posts(snapshots, load_communities(spark, data_dir, names), listing, posts)
 
 
-def load_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_pages(spark: SparkSession, data_dir: str, markup: CardMarkup = CardMarkup()) -> DataFrame:
     """The landed HTML pages with the product containers found on them."""
-    return cards.parse_pages(spread(read_table(spark, data_dir, "html_pages"), "page_id"))
+    return cards.parse_pages(spread(read_table(spark, data_dir, "html_pages"), "page_id"), markup)

@@ -1 +1 @@
-SELECT * FROM reviews_raw WHERE product_sku = '1000003'
+SELECT * FROM reviews_raw WHERE product_sku = ${sku}

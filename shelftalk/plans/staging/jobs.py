@@ -8,20 +8,21 @@ from shelftalk.operators import cleaning, profiling, quality
 from shelftalk.operators.joins import union_batches
 from shelftalk.operators.profiling import observed
 from shelftalk.operators.ranking import head_rows
+from shelftalk.plans import inputs
 from shelftalk.plans.inputs import load_catalog, load_clean, load_product_reviews, load_raw
 from shelftalk.schemas import PRODUCTS_RAW, REVIEWS_CLEAN, REVIEWS_RAW
 from shelftalk.sources.csv_files import read_csv, unpack_csv_files
+from shelftalk.sources.filesystem import write_note
 from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
-from shelftalk.sources.tables import read_table
+from shelftalk.sources.tables import fingerprint, read_table
 
 COMMENT_PREVIEW_LENGTH = 150
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the clean, de-duplicated review table from the raw reviews and products."""
-    output = Output(spark, output_dir, "clean_reviews")
-    return publish_clean(*load_raw(spark, data_dir), output)
+    return publish_folder(data_dir, Output(spark, output_dir, "clean_reviews"))
 
 
 def clean_csv_folders(
@@ -82,7 +83,7 @@ def clean_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_review_preview(
-    spark: SparkSession, data_dir: str, *, sku: str = "1000003", reviews: int = 10
+    spark: SparkSession, data_dir: str, *, sku: str, reviews: int = 10
 ) -> DataFrame:
     """Preview the newest clean reviews of one product."""
     clean = load_product_reviews(spark, data_dir, sku)
@@ -99,6 +100,17 @@ def product_review_preview(
     )
 
 
+def publish_folder(data_dir: str, output: Output) -> DataFrame:
+    """Publish a folder's raw tables. Beside raw tables, also note which files the table covers."""
+    spark = output.spark
+    beside_raw = inputs.holds_raw_tables(spark, output.folder)
+    origin = fingerprint(spark, data_dir, inputs.RAW_TABLES) if beside_raw else None
+    published = publish_clean(*load_raw(spark, data_dir), output)
+    if origin:
+        write_note(spark, inputs.origin_note(output.folder), origin)
+    return published
+
+
 def publish_clean(reviews: DataFrame, products: DataFrame, output: Output) -> DataFrame:
     """Write ``reviews_clean`` as Parquet and, from that, as CSV; report duplicates and nulls."""
     clean, seen = observed(

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from shelftalk.functions import products, text, times
 from shelftalk.operators import catalog, cleaning, profiling, ranking
@@ -26,10 +27,17 @@ def null_profile(spark: SparkSession, data_dir: str, *, table: str = "reviews_ra
     return profiling.profile_columns(read_table(spark, data_dir, table))
 
 
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the three measures of the raw products."""
-    raw = read_table(spark, data_dir, "products_raw")
-    return profiling.describe_numeric(raw, list(cleaning.PRODUCT_MEASURES))
+def describe_numeric(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "products_raw",
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Describe numeric columns of any table, by default all that it has."""
+    rows = read_table(spark, data_dir, table)
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    return profiling.describe_numeric(rows, columns or numeric)
 
 
 def sort_by_count(spark: SparkSession, data_dir: str, *, column: str = "product_sku") -> DataFrame:
@@ -48,7 +56,7 @@ def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.distinct_skus(read_table(spark, data_dir, "products_raw"))
 
 
-def filter_by_sku(spark: SparkSession, data_dir: str, *, sku: str = "1000003") -> DataFrame:
+def filter_by_sku(spark: SparkSession, data_dir: str, *, sku: str) -> DataFrame:
     """Look up all raw reviews of one product."""
     return read_table(spark, data_dir, "reviews_raw").where(F.col("product_sku") == sku)
 

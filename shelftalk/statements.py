@@ -2,7 +2,7 @@
 
 They lie beside the jobs as ``<name>.sql``, read the landed tables as views, and share no code with
 Spark, so they can check a job on any data that fits one machine. ``${name}`` stands for another
-statement in parentheses.
+statement in parentheses, or for the text given for a job's parameter of that name.
 """
 
 import re
@@ -16,7 +16,12 @@ def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
 
-def statement(name: str) -> str:
-    """A statement ready to run, with the statements it builds on filled in."""
-    text = statement_files()[name].read_text(encoding="utf-8")
-    return re.sub(r"\$\{(\w+)\}", lambda used: f"(\n{statement(used[1])})", text)
+def statement(name: str, **texts: str) -> str:
+    """A statement ready to run, with its parameters and the statements it builds on filled in."""
+
+    def filling(used: re.Match) -> str:
+        if used[1] in texts:
+            return "'" + texts[used[1]].replace("'", "''") + "'"
+        return f"(\n{statement(used[1], **texts)})"
+
+    return re.sub(r"\$\{(\w+)\}", filling, statement_files()[name].read_text(encoding="utf-8"))

@@ -69,7 +69,33 @@ def test_valid_pages_are_those_of_a_sequential_reader(spark, tmp_path):
 def test_of_a_repeated_json_key_the_last_counts(spark, tmp_path):
     body = '{"products": null, "products": [{"sku": 1, "sku": 2}]}'
     data = data_folder(tmp_path, product_responses=landed(page("all", 1) | {"body": body}))
-    assert rows_of(jobs.scan_product_pages(spark.newSession(), data), "sku") == [("2",)]
+    session = spark.newSession()
+    before = session.conf.getAll
+    assert rows_of(jobs.scan_product_pages(session, data), "sku") == [("2",)]
+    assert jobs.response_errors(session, data).isEmpty()
+    assert session.conf.getAll == before
+
+
+def test_a_body_cannot_pretend_to_end_early(spark, tmp_path):
+    # These bodies are made up to look like the list in which a body is parsed.
+    bodies = [f'{{"products":[]}}{tail}' for tail in (',"end of landed body"] junk', ",42]", "]")]
+    responses = landed(*(page("all", 1) | {"body": body} for body in bodies))
+    errors = jobs.response_errors(spark, data_folder(tmp_path, product_responses=responses))
+    assert rows_of(errors, "error_class") == [("bad_json",)] * 3
+
+
+def test_the_catalog_is_whole_unless_a_cap_is_asked_for(spark, tmp_path):
+    items = [product_item(sku) for sku in range(1, 1301)]
+    pages = [page("all", n + 1, 13, products=items[100 * n : 100 * n + 100]) for n in range(13)]
+    reviews = [{"id": 1, "sku": 1300}, {"id": 1, "sku": 1300}, {"id": 2, "sku": 7}, {"id": 3}]
+    data = data_folder(
+        tmp_path,
+        categories=LAMPS,
+        product_responses=landed(*pages),
+        review_responses=landed(page("1300", 1, reviews=reviews), page("x", 1, reviews=reviews)),
+    )
+    counted = {str(sku): 0 for sku in range(1, 1301)} | {"1300": 2, "7": 1}
+    assert_rows(jobs.extract_catalog(spark, data).select("sku", "reviews"), list(counted.items()))
 
 
 def test_the_cap_is_tested_between_pages_and_counts_only_wanted_products(spark, tmp_path):

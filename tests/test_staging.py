@@ -7,9 +7,9 @@ import pytest
 from shelftalk.operators import cleaning
 from shelftalk.plans.quality.jobs import validate_reviews
 from shelftalk.plans.ratings.jobs import product_scorecard
-from shelftalk.plans.staging import jobs
+from shelftalk.plans.staging import jobs, steps
 from shelftalk.schemas import REVIEWS_CLEAN
-from tests.builders import csv_records, data_folder, product, report, review, table
+from tests.builders import add_file, csv_records, data_folder, product, report, review, table
 from tests.comparison import assert_rows, rows_of
 
 
@@ -79,6 +79,21 @@ def test_reports_run_on_a_folder_that_holds_only_the_published_table(spark, tmp_
     assert_rows(product_scorecard(spark, str(out)), rows_of(product_scorecard(spark, data)))
 
 
+def test_a_published_table_is_used_only_until_more_raw_rows_land(spark, tmp_path):
+    data = data_folder(tmp_path, reviews_raw=[review(1)], products_raw=[product("1")])
+    jobs.clean_reviews(spark, data, data)
+    assert all("reviews_clean" in file for file in product_scorecard(spark, data).inputFiles())
+
+    add_file(data, "reviews_raw", [review(2), review(3)])
+    assert rows_of(product_scorecard(spark, data), "reviews") == [(3,)]
+
+
+def test_any_numeric_column_can_be_described(spark, tmp_path):
+    data = data_folder(tmp_path, reviews_raw=[review(i, review_rating=i) for i in (1, 3, 5)])
+    described = steps.describe_numeric(spark, data, table="reviews_raw", columns=["review_rating"])
+    assert_rows(described, [("review_rating", 3, 3.0, 2.0, 1.0, 5.0)])
+
+
 def test_csv_folders_are_profiled_and_cleaned(spark, tmp_path, out):
     files = {
         "reviews": 'header\n1,7,T,"a\nb",4.0,Bo,2024-03-03\nx,7\n',

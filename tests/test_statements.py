@@ -17,6 +17,13 @@ CASES = [
     *((data, name) for data in ("sample", "empty") for name in WHOLE_JOBS),
 ]
 
+# The parameters that jobs require, with values that occur in the tables.
+PARAMETERS = {
+    "filter_by_sku": {"sku": "1000003"},
+    "product_review_preview": {"sku": "1000003"},
+    "filter_category_eq": {"category_id": "grp100"},
+}
+
 # Results must not depend on the session's time zone, ANSI mode, join strategy or partitioning.
 SETTINGS = {
     "odd": {
@@ -43,7 +50,8 @@ def comparisons(request, spark, odd_dir, sample_dir, tmp_path_factory):
         session = spark.newSession()
         for setting, value in SETTINGS[data].items():
             session.conf.set(setting, value)
-        assert_matches_sql(STATED[name](session, folders[data]), statement(name), folders[data])
+        given, folder = PARAMETERS.get(name, {}), folders[data]
+        assert_matches_sql(STATED[name](session, folder, **given), statement(name, **given), folder)
 
     tests = [item for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
