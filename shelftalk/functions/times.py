@@ -42,6 +42,11 @@ def epoch_date(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.when(valid, seconds) / DAY).cast("int"))
 
 
+def epoch_time(seconds: Column) -> Column:
+    """Seconds since 1970 as a time in whole seconds; null unless in the years 1970 to 9999."""
+    return F.timestamp_seconds(F.floor(F.when((seconds >= 0) & (seconds < _END_SECOND), seconds)))
+
+
 def month_number(date: Column) -> Column:
     """A date's month as the number yyyymm."""
     return F.year(date) * 100 + F.month(date)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftalk.functions.text import author_or_deleted, default_if_empty, strip_whitespace
+from shelftalk.functions.text import DELETED, author_or_deleted, default_if_empty, strip_whitespace
+from shelftalk.functions.times import date_parts, epoch_time
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.ranking import first_per_key, top_per_key
 from shelftalk.sources.scratch import materialize
@@ -33,6 +34,9 @@ COMMENT_COLUMNS = (
     "created_utc",
 )
 
+# What the forum shows in place of a text that is gone.
+WITHHELD_TEXTS = (DELETED, "[removed]")
+
 # The forum's listings, each with the column it sorts by and its direction.
 LISTINGS = {
     "top": ("score", F.desc_nulls_last),
@@ -152,15 +156,18 @@ def with_parent(comments: DataFrame, **parent_columns: str) -> DataFrame:
     """Add columns of each flattened comment's parent, as in ``parent_id='comment_id'``.
 
     The parent is the thread's first comment whose path is the comment's own without its last step.
+    Each comment offers its values under its own path and asks under its parent's. Both lie in the
+    task that flattened the thread, so nothing is shuffled or flattened again.
     """
-    path = F.col("tree_path")
-    parents = comments.groupBy("submission_id", path.cast("string").alias("parent_path")).agg(
-        *(F.min_by(source, "position").alias(name) for name, source in parent_columns.items())
-    )
-    children = comments.withColumn(
-        "parent_path", F.slice(path, 1, F.col("depth") - 1).cast("string")
-    )
-    return lookup(children, parents, ["submission_id", "parent_path"]).drop("parent_path")
+    path, asks = F.col("tree_path"), F.col("_asks")
+    under = F.when(asks, F.slice(path, 1, F.col("depth") - 1)).otherwise(path)
+    offers = Window.partitionBy("submission_id", "_under")
+    found = {
+        name: F.min_by(source, F.when(~asks, F.col("position"))).over(offers)
+        for name, source in parent_columns.items()
+    }
+    twice = comments.withColumn("_asks", F.explode(F.lit([False, True])))
+    return twice.withColumn("_under", under).withColumns(found).where(asks).drop("_asks", "_under")
 
 
 def comments_for_posts(
@@ -217,3 +224,50 @@ def all_texts(posts: DataFrame, threads: DataFrame) -> DataFrame:
         "created_utc",
         "text",
     )
+
+
+def distinct_texts(posts: DataFrame, threads: DataFrame, feed: DataFrame) -> DataFrame:
+    """Current posts, and each comment once: from its first place in its thread, else the feed.
+
+    A comment has its post's community, or that named by the feed if the post is unknown.
+    """
+    fields = ["submission_id", "comment_id", "author", "body", "score", "created_utc"]
+    delivered = union_batches(
+        flatten_threads(threads).select(*fields, "position"), feed.select(*fields, "subreddit")
+    ).dropna(subset=["comment_id"])
+    comments = first_per_key(delivered, fields[:2], [F.asc_nulls_last("position")])
+    homes = posts.select("id", "subreddit").toDF("submission_id", "home")
+    post_ids = dict.fromkeys(["submission_id", "item_id"], F.col("id"))
+    return union_batches(
+        posts.withColumns({"kind": F.lit("post"), **post_ids, "text": F.col("selftext")}),
+        lookup(comments, homes, ["submission_id"]).withColumns(
+            {
+                "kind": F.lit("comment"),
+                "item_id": F.col("comment_id"),
+                "subreddit": F.coalesce("home", "subreddit"),
+                "text": F.col("body"),
+            }
+        ),
+    )
+
+
+def standardize_texts(texts: DataFrame) -> DataFrame:
+    """Fill and normalize ``distinct_texts``, and derive their length and calendar fields."""
+
+    def normalized(name: str) -> Column:
+        text = F.lower(strip_whitespace(F.col(name)))
+        return F.when(~text.isin(*WITHHELD_TEXTS), text).otherwise("")
+
+    converted = texts.withColumns(
+        {
+            "author": author_or_deleted(F.col("author")),
+            "title": normalized("title"),
+            "text": normalized("text"),
+            "created_time": epoch_time(F.col("created_utc")),
+        }
+    )
+    calendar = date_parts(F.col("created_time"), "created")
+    return converted.withColumns({"text_length": F.length("text"), **calendar}).select(
+        *("kind", "submission_id", "item_id", "subreddit", "author", "title", "text"),
+        *("text_length", "score", "created_time", *calendar),
+    )

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelftalk.analytics import discussion
-from shelftalk.plans.inputs import load_catalog, load_posts, load_reviews
+from shelftalk.plans.inputs import load_catalog, load_posts, load_reviews, load_threads
 from shelftalk.sources.output import Output
 from shelftalk.sources.tables import read_table
 
 
 def thread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each post's discussion and how much of it was landed."""
-    threads = read_table(spark, data_dir, "threads")
+    threads = load_threads(spark, data_dir, "author", "created_utc")
     return discussion.thread_stats(load_posts(spark, data_dir), threads)
 
 
@@ -31,14 +31,14 @@ def community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the graph of who replies to whom in the landed threads."""
-    return discussion.reply_edges(read_table(spark, data_dir, "threads"))
+    return discussion.reply_edges(load_threads(spark, data_dir, "author"))
 
 
 def author_influence(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Rank authors by the replies they draw from other influential authors."""
-    return discussion.author_influence(read_table(spark, data_dir, "threads"), iterations, damping)
+    return discussion.author_influence(load_threads(spark, data_dir, "author"), iterations, damping)
 
 
 def rebuild_comment_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,5 +62,5 @@ def product_forum_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    threads = read_table(spark, data_dir, "threads")
+    threads = load_threads(spark, data_dir, "author", "score", "created_utc")
     return discussion.contributions(load_posts(spark, data_dir), threads)

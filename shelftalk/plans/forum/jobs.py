@@ -1,6 +1,6 @@
 """Harvest the top, newest and hot posts of the target communities, with their first comments.
 
-Every job takes ``communities``, by default those of the ``communities`` table.
+Every harvest takes ``communities``, by default those of the ``communities`` table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from shelftalk.functions.text import default_if_empty, text_preview
 from shelftalk.operators import forum
 from shelftalk.operators.forum import COMMENT_COLUMNS, POST_COLUMNS
-from shelftalk.operators.profiling import frequencies
-from shelftalk.plans.inputs import load_communities, load_listing, load_posts
+from shelftalk.operators.profiling import frequencies, null_counts, observed
+from shelftalk.plans.inputs import load_communities, load_listing, load_posts, load_threads
 from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table
@@ -77,15 +77,19 @@ def forum_new_harvest(
     posts: int = 100,
     comments: int = 5,
 ) -> DataFrame:
-    """Save the newest posts and the first comments of each, in CSV folders per community."""
+    """Save the newest posts and the first comments of each, in CSV folders per community.
+
+    Only the folders of the target communities are overwritten, with just a header if need be.
+    """
     output = Output(spark, output_dir, "forum_new_harvest")
     listed = load_listing(spark, data_dir, "new", posts, communities)
     newest = materialize(forum.project_posts(listed, ["post_rank"]))
     threads = read_table(spark, data_dir, "threads")
     replies = materialize(forum.comments_for_posts(newest, threads, comments))
+    targets = load_communities(spark, data_dir, communities)
     totals = {
-        "posts": output.csv("new_posts", newest.drop("post_rank"), ["subreddit"]),
-        "comments": output.csv("new_comments", replies.drop("position"), ["subreddit"]),
+        "posts": output.csv_per_group("new_posts", newest.drop("post_rank"), targets),
+        "comments": output.csv_per_group("new_comments", replies.drop("position"), targets),
     }
     output.report("new_harvest", totals)
     return _side_by_side(newest, replies)
@@ -125,6 +129,31 @@ def flatten_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return forum.project_comments(linked, ["position", "depth", "parent_id"])
 
 
+def clean_forum_texts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all posts and comments, each once, as one clean table in Parquet and CSV.
+
+    It covers every community. Texts are stripped and lowercased, and empty where they are gone.
+    """
+    output = Output(spark, output_dir, "clean_forum_texts")
+    feed = read_table(spark, data_dir, "comment_feed")
+    threads = read_table(spark, data_dir, "threads")
+    posts = load_posts(spark, data_dir)
+    clean = forum.standardize_texts(forum.distinct_texts(posts, threads, feed))
+    clean, nulls = observed(clean, **null_counts(clean.columns))
+    stored = output.parquet("forum_clean", clean)
+    counts = {
+        "post_rows": read_table(spark, data_dir, "posts_landed").count(),
+        "thread_rows": forum.current_comments(load_threads(spark, data_dir), ["kind"]).count(),
+        "feed_rows": feed.count(),
+    }
+    landed, kept = sum(counts.values()), output.csv("forum_clean", stored)
+    output.report("deduplication", counts | {"kept_rows": kept, "removed_rows": landed - kept})
+    output.report("nulls_after_filling", nulls.get)
+    return stored
+
+
 def community_counts(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,16 @@ import pytest
 
 from shelftalk.operators.forum import COMMENT_COLUMNS, POST_COLUMNS
 from shelftalk.plans.forum import jobs
-from tests.builders import csv_records, data_folder, entry, post, report, thread
+from tests.builders import (
+    add_file,
+    csv_records,
+    data_folder,
+    entry,
+    live_comment,
+    post,
+    report,
+    thread,
+)
 from tests.comparison import assert_rows, rows_of
 
 
@@ -57,6 +66,48 @@ def test_the_new_harvest_saves_each_named_community_apart(spark, forum, out):
     assert report(out, "new_harvest") == {"posts": 2, "comments": 5}
 
 
+def test_the_new_harvest_overwrites_only_its_own_communities(spark, forum, out):
+    def harvest(*communities):
+        jobs.forum_new_harvest(spark, forum, str(out), communities=list(communities))
+
+    def lines(name, folder):
+        files = (out / f"{name}.csv/subreddit={folder}").glob("*.csv")
+        return [line for file in files for line in file.read_text().splitlines()]
+
+    harvest("Lamps", "Kites")
+    add_file(forum, "posts_landed", [post("k", hour=2, subreddit="Sofas")])
+    harvest("Sofas", "Kites", "../None")
+
+    assert (len(lines("new_posts", "Lamps")), len(lines("new_comments", "Lamps"))) == (4, 6)
+    assert len(lines("new_posts", "Sofas")) == 3
+    assert lines("new_comments", "Sofas") == [",".join(COMMENT_COLUMNS)]
+    assert len(lines("new_posts", "Kites")) == len(lines("new_posts", "..%2FNone")) == 1
+
+
+def test_forum_texts_are_published_once_each(spark, tmp_path, out):
+    in_thread = [entry("c", 0, 0, body="deep"), entry("c", 1, body=" First\u3000"), entry(None, 2)]
+    feed = [live_comment("c", "p", 0, body="live"), *[live_comment("d", "lost", 1.9)] * 2]
+    data = data_folder(
+        tmp_path,
+        posts_landed=[post("p"), post("p", 1, title=" ÉTÉ ", selftext="[Removed]", created_utc=-1)],
+        threads=[thread("p", *in_thread), thread("lost", entry("e", 0))],
+        comment_feed=[row | {"subreddit": "Kites"} for row in feed],
+    )
+    clean = jobs.clean_forum_texts(spark, data, str(out))
+    assert_rows(
+        clean.drop("submission_id", "score", "created_time", "created_year", "created_month"),
+        [
+            ("post", "p", "Lamps", "[deleted]", "été", "", 0, None, None),
+            ("comment", "c", "Lamps", "bo", "", "first", 5, None, None),
+            ("comment", "d", "Kites", "[deleted]", "", "", 0, 6, 1),
+            ("comment", "e", None, "bo", "", "e", 1, None, None),
+        ],
+    )
+    assert len(csv_records(out / "forum_clean.csv")) == 4
+    assert list(report(out, "deduplication").values()) == [2, 4, 3, 4, 5]
+    assert report(out, "nulls_after_filling")["created_time"] == 3
+
+
 def test_a_large_community_is_cut_at_five_thousand(spark, tmp_path):
     posts = [post(f"{number:04}", score=-(number // 7)) for number in range(5200)]
     data = data_folder(tmp_path, posts_landed=posts, communities=[{"subreddit": "Lamps"}])

@@ -5,13 +5,24 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from shelftalk.operators import cleaning
+from shelftalk.models.biases import debiased_ratings
+from shelftalk.operators import cleaning, extraction, graphs, paging
 from shelftalk.plans.cards.jobs import card_catalog_match
-from shelftalk.plans.crawl.steps import project_reviews
+from shelftalk.plans.crawl import landed
+from shelftalk.plans.crawl.jobs import category_sample
+from shelftalk.plans.discussion import jobs as discussion
 from shelftalk.plans.inputs import load_clean
 from shelftalk.plans.staging.jobs import duplicate_audit
 from shelftalk.plans.staging.steps import filter_by_sku
 from tests.builders import product, table
+from tests.comparison import rows_of
+
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 @pytest.fixture
@@ -30,14 +41,7 @@ def test_cleaning_stays_in_the_jvm_and_drops_copies_before_shuffling(spark, samp
 
 
 def test_a_hot_sku_is_split_even_between_two_aggregations_on_it(spark, configure, plan_of):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-        }
-    )
+    configure(SMALL_SKEW)
     reviews = spark.range(150_000).selectExpr("id", "string(if(id % 3 = 0, 1, id)) AS product_sku")
     products = cleaning.product_details(table(spark, "products_raw", [product("1"), product("2")]))
     joined = cleaning.join_products(reviews, products)
@@ -46,11 +50,63 @@ def test_a_hot_sku_is_split_even_between_two_aggregations_on_it(spark, configure
     assert "skew=true" in plan_of(totals)
 
 
+def test_the_pool_node_of_page_rank_is_split(spark, configure, plan_of):
+    configure(SMALL_SKEW)
+    edges = spark.range(40_000).selectExpr("id AS source", "id + 1 AS target", "1 AS weight")
+    ranks = graphs.page_rank(edges, 1, 0.85).agg(F.sum("rank"))
+    assert ranks.collect()[0][0] == pytest.approx(1)
+    assert "skew=true" in plan_of(ranks)
+
+
+def test_anonymous_ratings_are_not_joined_while_biases_are_fitted(spark, capsys):
+    name = "if(id % 3 = 0, 'anonymous', string(id)) AS reviewer_name"
+    clean = spark.range(90).selectExpr("string(id) AS product_sku", name, "3 AS review_rating")
+    debiased_ratings(clean, 2, 5).explain("formatted")
+    filters = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert sum("Not(EqualTo(reviewer_name,anonymous))" in pushed for pushed in filters) == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        discussion.reply_edges,
+        discussion.author_influence,
+        discussion.thread_stats,
+        discussion.forum_daily_activity,
+        discussion.forum_top_authors,
+        discussion.community_overlap,
+    ],
+)
+def test_forum_reports_read_no_comment_bodies(spark, odd_dir, capsys, monkeypatch, job):
+    for module in ("shelftalk.analytics.discussion", "shelftalk.operators.graphs"):
+        monkeypatch.setattr(f"{module}.materialize", lambda rows: rows)
+    options = {"iterations": 0} if job is discussion.author_influence else {}
+    job(spark, odd_dir, **options).explain("formatted")
+    scans = re.findall("ReadSchema: .*tree_path.*", capsys.readouterr().out)
+    assert scans and not any("body" in scan for scan in scans)
+    assert job is not discussion.reply_edges or len(scans) == 1
+
+
+def test_a_sample_decodes_only_its_products_listings(spark, sample_dir, plan_of, monkeypatch):
+    stored, store = [], landed.store
+
+    def noting_store(decoded, *wanted):
+        stored.append((plan_of(decoded), store(decoded, *wanted)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(landed, "store", noting_store)
+    skus = set(rows_of(category_sample(spark, sample_dir), "sku"))
+    plan, reviews = stored[-1]
+    assert "In(request_key" in plan
+    assert set() < set(rows_of(reviews.select("request_key"))) <= skus
+
+
 def test_documents_are_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(project_reviews(spark, sample_dir)).count("parseJson") == 1
+    good = landed.decode(spark, sample_dir, "reviews").where(paging.is_good())
+    assert plan_of(extraction.project_reviews(paging.response_items(good))).count("parseJson") == 1
     assert plan_of(card_catalog_match(spark, sample_dir)).count("ArrowEvalPython") == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir, plan_of):
-    assert "EqualTo(product_sku,1000003)" in plan_of(filter_by_sku(spark, sample_dir))
+    assert "EqualTo(product_sku,17)" in plan_of(filter_by_sku(spark, sample_dir, sku="17"))
     assert "review_comment" not in plan_of(duplicate_audit(spark, sample_dir))
