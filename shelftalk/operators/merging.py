@@ -1,32 +1,60 @@
 """Ways of combining a batch with the rows of a stored table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelftalk.operators.joins import lookup
+from shelftalk.operators.profiling import observed
 from shelftalk.operators.ranking import Order, first_per_key
+from shelftalk.sources.scratch import materialize
 from shelftalk.sources.stored_table import StoredTable
 
 CHANGES = ("inserted", "updated", "unchanged")
 
 
-def compare_with_stored(batch: DataFrame, table: StoredTable) -> DataFrame:
-    """A batch of distinct keys with ``stored``, the row each would replace, and its ``change``."""
-    row = F.struct(*table.schema.names)
-    stored = table.matching(batch).select(*table.keys, row.alias("stored"))
+@contextmanager
+def upserting(
+    batch: DataFrame,
+    table: StoredTable,
+    complete: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, _: batch,
+) -> Iterator[DataFrame]:
+    """Store a batch of distinct keys, as ``complete(batch, stored rows)``, and tell what that did.
+
+    Yields each key with its ``change`` and, if updated, the row ``stored`` before. Until the block
+    has ended, a rerun with the same batch yields the same, although the table has already changed.
+    """
+    content = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))
+    batch, seen = observed(batch, mark=content)
+    batch = materialize(batch)
+    changes = table.merge(batch, lambda stored: complete(batch, stored), seen.get["mark"])
+    table.compact()
+
+    keys, row = list(table.keys), F.struct(*table.schema.names)
+    old = changes.where(~F.col("is_new")).select(*keys, row.alias("stored"))
+    new = changes.where("is_new").select(*keys, "is_new")
     change = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(F.col("stored") == row, "unchanged")
+        F.when(F.col("is_new").isNull(), "unchanged")
+        .when(F.col("stored").isNull(), "inserted")
         .otherwise("updated")
     )
-    return batch.join(stored, list(table.keys), "left").withColumn("change", change)
+    compared = lookup(lookup(batch.select(*keys), new, keys), old, keys)
+    yield compared.select(*keys, change.alias("change"), "stored")
+    table.forget_mark()
 
 
-def winning_rows(batch: DataFrame, table: StoredTable, order: Order | None = None) -> DataFrame:
-    """For each key of a batch, the row that sorts first among the batch's and the stored one."""
-    rivals = batch.select(*table.schema.names).unionByName(table.matching(batch))
-    return first_per_key(rivals, table.keys, order)
+def keep_winners(
+    batch: DataFrame, batch_id: int, table: StoredTable, order: Order | None = None
+) -> DataFrame:
+    """Store for each key the row that sorts first; return those that the table did not have."""
+
+    def winners(rivals: DataFrame) -> DataFrame:
+        return first_per_key(rivals, table.keys, order)
+
+    changes = accumulate(batch.select(*table.schema.names), batch_id, table, winners)
+    return changes.where("is_new").drop("is_new")
 
 
 def accumulate(
@@ -34,11 +62,8 @@ def accumulate(
     batch_id: int,
     table: StoredTable,
     combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Store ``combine`` of a batch together with the stored rows of its keys, exactly once.
-
-    Rows record in ``batch_id`` the batch that wrote them, by which a replayed batch is known.
-    """
-    if table.read().where(F.col("batch_id") == batch_id).isEmpty():
-        merged = combine(batch.unionByName(table.matching(batch).select(*batch.columns)))
-        table.replace(merged.withColumn("batch_id", F.lit(batch_id).cast("long")))
+) -> DataFrame:
+    """Store ``combine`` of a batch together with the stored rows of its keys, exactly once."""
+    return table.merge(
+        batch, lambda stored: combine(batch.unionByName(stored.select(*batch.columns))), batch_id
+    )

@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.analytics import categories, star_schema
-from shelftalk.operators import catalog, cleaning, merging
-from shelftalk.operators.joins import lookup
+from shelftalk.operators import catalog, cleaning, extraction, merging, paging
+from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.profiling import observed
 from shelftalk.plans.crawl.jobs import scan_product_pages
-from shelftalk.plans.crawl.landed import load_extract
+from shelftalk.plans.crawl.landed import load_decoded, load_extract
 from shelftalk.plans.inputs import load_catalog, load_clean
-from shelftalk.schemas import INT, PRODUCTS_RAW, REVIEWS_CLEAN, extended
+from shelftalk.schemas import INT, PRODUCTS_RAW, REVIEWS_CLEAN, TIME, extended
 from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.stored_table import StoredTable, hash_bucket
 
+LISTING_STATUSES = ("listed", "withdrawn", "unchecked")
+
 
 def upsert_clean_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -25,9 +27,7 @@ def upsert_clean_reviews(
     result is the table with what the merge did to each row in ``change``.
     """
     output = Output(spark, output_dir, "upsert_clean_reviews")
-    table = output.stored_table("reviews_current", REVIEWS_CLEAN, ["review_id"], cleaning.BY_MONTH)
-    if not table.exists():
-        table.replace(load_clean(spark, data_dir).dropna(subset=["review_id"]))
+    table = _current_reviews(data_dir, output)
     batch = cleaning.clean_reviews(*load_extract(spark, data_dir)).dropna(subset=["review_id"])
     return _merge(batch, table, output).select(*REVIEWS_CLEAN.names, "change")
 
@@ -44,15 +44,55 @@ def upsert_products(
     table = output.stored_table("products_current", schema, ["sku"], ["bucket"])
     bucket = hash_bucket("sku", buckets)
     if not table.exists():
-        table.replace(load_catalog(spark, data_dir).withColumn("bucket", bucket))
+        table.create(load_catalog(spark, data_dir).withColumn("bucket", bucket))
     batch = catalog.latest_products(scan_product_pages(spark, data_dir))
-    previous_price = F.when(F.col("change") == "kept", F.col("regular_price")).otherwise(
-        F.col("stored.regular_price")
-    )
+    previous_price = F.when(F.col("change").isin("kept", "unchanged"), F.col("regular_price"))
+    previous_price = previous_price.otherwise(F.col("stored.regular_price"))
     merged = _merge(batch.withColumn("bucket", bucket), table, output)
     return merged.select(*PRODUCTS_RAW.names, "change", previous_price.alias("previous_price"))
 
 
+def retire_withdrawn_reviews(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move the reviews that the shop no longer lists from the stored clean table to an archive.
+
+    A review counts as withdrawn only if its product's listing was crawled completely and no listing
+    shows it. The result has the rows of table and archive with their ``status``.
+    """
+    output = Output(spark, output_dir, "retire_withdrawn_reviews")
+    table = _current_reviews(data_dir, output)
+    schema = extended(REVIEWS_CLEAN, withdrawn_at=TIME)
+    archive = output.stored_table("reviews_withdrawn", schema, table.keys, table.partition_by)
+
+    decoded = load_decoded(spark, data_dir, "reviews")
+    pages = materialize(paging.valid_pages(decoded))
+    items = extraction.project_reviews(paging.page_items(decoded, pages))
+    shown = materialize(items.select("request_key", "review_id").dropna().distinct())
+    complete = extraction.complete_listings(decoded, pages, shown)
+    complete = complete.toDF("product_sku", "withdrawn_at")
+    listed = shown.select("review_id", F.lit("listed").alias("status")).distinct()
+
+    checked = lookup(table.read(), complete, ["product_sku"], "inner")
+    withdrawn = materialize(checked.join(listed, "review_id", "left_anti"))
+    # The archive is written first. What an earlier, stopped run left in both is decided anew.
+    in_both = archive.read().select("review_id").join(table.read(), "review_id", "left_semi")
+    archive.merge(union_batches(withdrawn.select("review_id"), in_both), lambda _: withdrawn)
+    table.merge(withdrawn, lambda stored: stored.limit(0))
+    for changed in (archive, table):
+        changed.compact()
+
+    staying = table.read().join(listed, "review_id", "left").fillna("unchecked", ["status"])
+    both = union_batches(staying, archive.read().withColumn("status", F.lit("withdrawn")))
+    counts = {status: F.count_if(F.col("status") == status) for status in LISTING_STATUSES}
+    statuses, seen = observed(
+        both.select("review_id", "product_sku", "review_rating", "status", "withdrawn_at"), **counts
+    )
+    stored = output.parquet("review_statuses", statuses)
+    output.report("statuses", seen.get)
+    return stored
+
+
 def publish_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -88,12 +128,19 @@ def review_dashboard_cube(
     return Output(spark, output_dir, "review_dashboard_cube").parquet("review_cube", cube)
 
 
+def _current_reviews(data_dir: str, output: Output) -> StoredTable:
+    """The stored clean reviews, started from the raw tables if this is the first run."""
+    table = output.stored_table("reviews_current", REVIEWS_CLEAN, ["review_id"], cleaning.BY_MONTH)
+    if not table.exists():
+        table.create(load_clean(output.spark, data_dir).dropna(subset=["review_id"]))
+    return table
+
+
 def _merge(batch: DataFrame, table: StoredTable, output: Output) -> DataFrame:
     """Store the batch's new and changed rows; return the table with ``change`` and ``stored``."""
     counts = {change: F.count_if(F.col("change") == change) for change in merging.CHANGES}
-    compared, seen = observed(merging.compare_with_stored(materialize(batch), table), **counts)
-    compared = materialize(compared)
-    table.replace(compared.where(F.col("change") != "unchanged"))
-    output.report("merge", seen.get)
-    changes = compared.select(*table.keys, "change", "stored")
+    with merging.upserting(batch, table) as changes:
+        changes, seen = observed(changes, **counts)
+        changes = output.parquet("last_merge", changes)
+        output.report("merge", seen.get)
     return table.read().join(changes, list(table.keys), "left").fillna("kept", ["change"])

@@ -155,7 +155,6 @@ DAILY_RATINGS = struct(
     avg_rating=DOUBLE,
     ratings=LONG,
     rating_sum=LONG,
-    batch_id=LONG,
     year=INT,
 )
 
@@ -175,7 +174,6 @@ COMMENT_SESSIONS = struct(
     comments=LONG,
     replies=LONG,
     total_score=LONG,
-    batch_id=LONG,
     month=INT,
 )
 

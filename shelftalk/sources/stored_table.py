@@ -1,22 +1,25 @@
 """Merging batches into a partitioned Parquet folder, safely across stops."""
 
-import json
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import BooleanType, IntegralType, StructType
 
-from shelftalk.operators.joins import lookup
-from shelftalk.sources.filesystem import exists, locate, read_note, write_note
-from shelftalk.sources.scratch import materialize
+from shelftalk.operators.joins import lookup, restrict_to
+from shelftalk.operators.profiling import observed
+from shelftalk.schemas import INT, extended
+from shelftalk.sources.filesystem import exists, move_parts, read_state, write_state
+from shelftalk.sources.scratch import materialize, release
+
+# Changes wait beside the table until they are this share of its rows, or this many sets.
+COMPACT_SHARE, COMPACT_SETS = 0.25, 256
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_CREATING = "creating"
+_CREATING, _OVERWRITING, _MOVING = "creating", "overwriting", "moving"
 
 
 def hash_bucket(key: str, buckets: int) -> Column:
@@ -24,13 +27,26 @@ def hash_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+@dataclass(frozen=True)
+class _State:
+    """The unfinished ``step``, if any, the changes that wait, and the last merge's mark and set."""
+
+    step: str = ""
+    rows: int = 0
+    waiting_sets: int = 0
+    waiting_rows: int = 0
+    mark: int | str | None = None
+    last_set: int | None = None
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A plain Parquet folder, divided by whole-number columns, with one writer at a time.
 
-    A merge rewrites only the partitions it changes. Their new rows go to ``<path>.journal`` first,
-    and a note there names them until they are in place. Whoever opens the table next completes an
-    interrupted merge from that note, so a merge happens whole or not at all.
+    A merge writes only its change set, the old and new rows of the keys it changes, into
+    ``<path>.journal``. ``read`` applies the waiting sets. ``compact`` folds them into the folder
+    itself, where other tools see them. Each step is recorded in the journal before it counts, so a
+    merge happens whole or not at all, and whoever opens the table completes a stopped compaction.
     """
 
     spark: SparkSession
@@ -45,72 +61,144 @@ class StoredTable:
             raise ValueError(f"partition columns must be whole numbers, not {kinds}")
 
     def exists(self) -> bool:
-        """Whether the table was ever written to the end. Completes an interrupted merge."""
-        note = read_note(self.spark, self._note_path)
-        if note == _CREATING:
-            return False
-        # A note cut off while it was written belongs to a merge that changed nothing.
-        if note.endswith("}"):
-            self._put_in_place(**json.loads(note))
-        return exists(self.spark, self.path)
+        """Whether the table was ever written to the end."""
+        return self._open() is not None
+
+    def create(self, rows: DataFrame, mark: int | str | None = None) -> None:
+        """Start the table with these rows."""
+        self._record(_State(_CREATING))
+        rows, seen = observed(self._laid_out(rows), rows=F.count("*"))
+        self._write(rows, self.path, "static")
+        self._record(_State(rows=seen.get["rows"], mark=mark))
 
     def read(self) -> DataFrame:
         """The rows stored now, to be used before the next merge; none before the first."""
-        if self.exists():
-            return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        return self._rows(self._open(), lambda rows: rows)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys`` in all its columns, in one scan."""
+        return self._rows(self._open(), restrict_to(keys))
+
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        mark: int | str | None = None,
+    ) -> DataFrame:
+        """Replace the stored rows of a batch's keys by ``combine`` of them, or else by the batch.
+
+        Returns the change set: the rows of every key that changed, told apart by ``is_new``. If
+        nothing changes, nothing is written. A merge with the same ``mark`` as the one before is
+        taken for its repetition, and just returns that one's change set.
+        """
+        combine = combine or (lambda _: batch)
+        state = self._open()
+        if state is None:
+            self.create(combine(self._no_rows()), mark)
+            return self._last_changes(_State())
+        if mark is not None and mark == state.mark:
+            return self._last_changes(state)
+
+        old = materialize(self.matching(batch.select(*self.keys)))
+        new = materialize(combine(old).select(*self.schema.names))
+        counts = {"rows": F.count("*"), "new": F.count_if("is_new")}
+        changes, seen = observed(self._differing(old, new), **counts)
+        changes = materialize(changes)
+        release(old, new)
+        if rows := seen.get["rows"]:
+            number = state.waiting_sets
+            changes.withColumn("set", F.lit(number)).write.parquet(self._set(number), "overwrite")
+            size = state.rows + 2 * seen.get["new"] - rows
+            state = _State("", size, number + 1, state.waiting_rows + rows, mark, number)
+            self._record(state)
+            if state.waiting_rows >= COMPACT_SHARE * size or state.waiting_sets >= COMPACT_SETS:
+                self.compact()
+        return changes
+
+    def forget_mark(self) -> None:
+        """Let the next merge count as a new one whatever its mark."""
+        self._record(replace(self._open(), mark=None))
+
+    def compact(self) -> None:
+        """Fold the waiting changes into their partitions, writing each row once.
+
+        The rows that stay are written aside. The new rows then overwrite the partitions, and the
+        files written aside are moved in next to them.
+        """
+        state = self._open()
+        if state and state.waiting_sets:
+            changes = self._sets(range(state.waiting_sets))
+            touched = self._compacted().where(self._partition().isin(self._partitions_of(changes)))
+            self._write(self._laid_out(self._without(touched, changes)), self._staying, "static")
+            self._record(replace(state, step=_OVERWRITING))
+            self._open()
+
+    def _open(self) -> _State | None:
+        """Complete any unfinished compaction and return the state; None if there is no table."""
+        state = _State(**read_state(self.spark, self._journal))
+        if state.step == _CREATING or not exists(self.spark, self.path):
+            return None
+        if state.step == _OVERWRITING:
+            changes = self._sets(range(state.waiting_sets))
+            newest = self._newest(changes)
+            self._write(self._laid_out(newest), self.path, "dynamic")
+            nothing = self._no_rows().drop(*self.partition_by)
+            for folder in set(self._partitions_of(changes)) - set(self._partitions_of(newest)):
+                nothing.write.parquet(f"{self.path}/{folder}", "overwrite")
+            self._record(state := replace(state, step=_MOVING))
+        if state.step == _MOVING:
+            move_parts(self.spark, self._staying, self.path)
+            self._record(state := replace(state, step="", waiting_sets=0, waiting_rows=0))
+        return state
+
+    def _rows(self, state: _State | None, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if state is None:
+            return self._no_rows()
+        rows = choose(self._compacted())
+        if not state.waiting_sets:
+            return rows
+        changes = choose(self._sets(range(state.waiting_sets)))
+        return self._without(rows, changes).unionByName(self._newest(changes))
+
+    def _differing(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        balance = F.sum(F.when(F.col("is_new"), 1).otherwise(-1)).alias("_balance")
+        unmatched = both.groupBy(*self.schema.names).agg(balance).where(F.col("_balance") != 0)
+        return lookup(both, unmatched.select(*self.keys).distinct(), self.keys, "left_semi")
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        """The new rows of each key's last change."""
+        last = changes.groupBy(*self.keys).agg(F.max("set").alias("set"))
+        newest = lookup(changes.where("is_new"), last, last.columns, "left_semi")
+        return newest.drop("is_new", "set")
+
+    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return lookup(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+
+    def _last_changes(self, state: _State) -> DataFrame:
+        if state.last_set is None:
+            return self._compacted().withColumn("is_new", F.lit(True))
+        return self._sets([state.last_set]).drop("set")
+
+    def _compacted(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def _sets(self, numbers: Sequence[int]) -> DataFrame:
+        schema = extended(self.schema, is_new=BooleanType(), set=INT)
+        return self.spark.read.schema(schema).parquet(*map(self._set, numbers))
+
+    def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def matching(self, batch: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in a batch.
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Files sorted by key let a small batch skip nearly all of their pages."""
+        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        return balanced.sortWithinPartitions(*self.partition_by, *self.keys)
 
-        Only the key columns of the whole table are scanned; whole rows are read from the
-        partitions in which a key was found.
-        """
-        holding = self._partitions_of(self._by_key(self.read(), batch, "left_semi"))
-        return self._by_key(self._within(holding), batch, "left_semi")
-
-    def replace(self, batch: DataFrame) -> None:
-        """Store a batch in place of all rows that have one of its keys; safe to repeat."""
-        batch = batch.select(*self.schema.names)
-        if not self.exists():
-            write_note(self.spark, self._note_path, _CREATING)
-            self._write(batch, "static")
-            write_note(self.spark, self._note_path, "")
-            return
-
-        batch = materialize(batch)
-        # A row can move, so the partition that it leaves changes as well.
-        replaced = self._by_key(self.read(), batch, "left_semi")
-        partitions = self._partitions_of(batch.unionByName(replaced))
-        if not partitions:
-            return
-        staying = self._by_key(self._within(partitions), batch, "left_anti")
-        entry = {"folder": uuid.uuid4().hex, "partitions": partitions}
-        journaled = self._journal_path(entry["folder"])
-        staying.unionByName(batch).write.parquet(journaled)
-        write_note(self.spark, self._note_path, json.dumps(entry))
-        self._put_in_place(**entry)
-        system, location = locate(self.spark, journaled)
-        system.delete(location, True)
-
-    def _put_in_place(self, folder: str, partitions: list[str]) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self._journal_path(folder))
-        self._write(rows, "dynamic")
-        nothing = rows.drop(*self.partition_by).limit(0)
-        for emptied in set(partitions).difference(self._partitions_of(rows)):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{emptied}")
-        write_note(self.spark, self._note_path, "")
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
-
-    def _by_key(self, rows: DataFrame, batch: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, batch.select(*self.keys).distinct(), self.keys, how)
-
-    def _within(self, partitions: list[str]) -> DataFrame:
-        return self.read().where(self._partition().isin(partitions))
+    def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
+        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(path, "overwrite", list(self.partition_by))
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         return [name for (name,) in rows.select(self._partition()).distinct().collect()]
@@ -121,9 +209,16 @@ class StoredTable:
         values = (F.col(name).cast("string") for name in self.partition_by)
         return F.format_string(template, *(F.ifnull(v, F.lit(_NULL_PARTITION)) for v in values))
 
-    def _journal_path(self, name: str) -> str:
-        return f"{self.path}.journal/{name}"
+    def _record(self, state: _State) -> None:
+        write_state(self.spark, self._journal, asdict(state))
+
+    def _set(self, number: int) -> str:
+        return f"{self._journal}/changes-{number}"
+
+    @property
+    def _staying(self) -> str:
+        return f"{self._journal}/staying"
 
     @property
-    def _note_path(self) -> str:
-        return self._journal_path("unfinished")
+    def _journal(self) -> str:
+        return f"{self.path}.journal"

@@ -5,6 +5,7 @@ table; with ``follow`` it goes on waiting for more. Run again with the same ``ou
 resumes where it stopped. Results depend neither on arrival order nor on batch boundaries.
 """
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,19 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.times import DAY, epoch_date, month_number, parse_timestamp, utc_date
 from shelftalk.operators import cleaning, forum, paging
-from shelftalk.operators.joins import lookup, union_batches
-from shelftalk.operators.merging import accumulate, winning_rows
+from shelftalk.operators.joins import union_batches
+from shelftalk.operators.merging import accumulate, keep_winners
 from shelftalk.plans.crawl.landed import RESPONSE_TABLES
 from shelftalk.plans.inputs import load_catalog
 from shelftalk.schemas import COMMENT_SESSIONS, CRAWL_PROGRESS, DAILY_RATINGS, REVIEWS_CLEAN
+from shelftalk.sources.filesystem import exists, read_state, write_state
 from shelftalk.sources.output import Output
-from shelftalk.sources.scratch import materialize
 from shelftalk.sources.stored_table import hash_bucket
 from shelftalk.sources.tables import read_table, stream_table
 from shelftalk.streaming import transforms
-from shelftalk.streaming.runner import merge_stream, run_stream
+from shelftalk.streaming.runner import merge_stream, run_stream, state_partitions
+
+MIN_LANES = 8
 
 
 def stream_clean_reviews(
@@ -44,12 +47,12 @@ def stream_clean_reviews(
     survivors = output.stored_table("review_survivors", raw.schema, ["review_id"], ["month"])
     table = output.stored_table("reviews_live", REVIEWS_CLEAN, ["review_id"], cleaning.BY_MONTH)
 
-    def merge(batch: DataFrame, _: int) -> None:
-        winners = materialize(winning_rows(batch, survivors))
-        survivors.replace(winners)
-        table.replace(cleaning.enrich_reviews(winners, read_table(spark, data_dir, "products_raw")))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        winners = keep_winners(batch, batch_id, survivors)
+        clean = cleaning.enrich_reviews(winners, read_table(spark, data_dir, "products_raw"))
+        table.merge(winners, lambda _: clean, batch_id)
 
-    merge_stream(raw, merge, table.path, follow)
+    merge_stream(raw, merge, table, follow)
     return table.read()
 
 
@@ -72,7 +75,7 @@ def stream_daily_ratings(
         accumulate(days, batch_id, table, transforms.sum_category_days)
 
     reviews = stream_table(spark, data_dir, "reviews_raw", files_per_batch)
-    merge_stream(transforms.dated_ratings(reviews), merge, table.path, follow)
+    merge_stream(transforms.dated_ratings(reviews), merge, table, follow)
     return table.read().select(*key, "reviews", "low_reviews", "avg_rating")
 
 
@@ -99,13 +102,15 @@ def stream_crawl_progress(
     pages = output.stored_table("crawl_pages", summaries.schema, [*key, "page"], ["bucket"])
     table = output.stored_table("crawl_progress", CRAWL_PROGRESS, key, ["bucket"])
 
-    def merge(batch: DataFrame, _: int) -> None:
-        pages.replace(winning_rows(batch, pages, [paging.is_good().desc(), F.desc("response_id")]))
-        touched = batch.select(*paging.LISTING, "bucket").distinct()
-        good = lookup(pages.read().where(paging.is_good()), touched, touched.columns, "left_semi")
-        table.replace(paging.with_progress(touched, good))
-
-    merge_stream(summaries, merge, table.path, follow)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        best_first = [paging.is_good().desc(), F.desc("response_id")]
+        changed = keep_winners(batch, batch_id, pages, best_first)
+        touched = changed.select(*paging.LISTING, "bucket").distinct()
+        good = pages.matching(touched.select(*key)).where(paging.is_good())
+        table.merge(touched, lambda _: paging.with_progress(touched, good), batch_id)
+
+    with paging.decoding(spark):
+        merge_stream(summaries, merge, table, follow)
     return table.read().drop("bucket")
 
 
@@ -126,7 +131,8 @@ def stream_response_health(
     windows = transforms.response_health(union_batches(*(rows.drop("entries") for rows in decoded)))
     key = ["source", "window_start"]
     table = output.stored_table("response_health", windows.schema, key, ["month"])
-    merge_stream(windows, lambda batch, _: table.replace(batch), table.path, follow)
+    with paging.decoding(spark):
+        merge_stream(windows, lambda batch, _: table.merge(batch), table, follow)
     return table.read().select(*key, "responses", "failed", "throttled", "failure_rate")
 
 
@@ -146,10 +152,10 @@ def stream_current_posts(
     )
     table = output.stored_table("posts_current", posts.schema, ["id"], ["month"])
 
-    def merge(batch: DataFrame, _: int) -> None:
-        table.replace(winning_rows(batch, table, [F.desc("fetched_at")]))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        keep_winners(batch, batch_id, table, [F.desc("fetched_at")])
 
-    merge_stream(posts, merge, table.path, follow)
+    merge_stream(posts, merge, table, follow)
     return table.read().drop("month")
 
 
@@ -175,8 +181,8 @@ def stream_comment_sessions(
 
     feed = stream_table(spark, data_dir, "comment_feed", files_per_batch)
     comments = feed.select("comment_id", "submission_id", "parent_id", "score", "created_utc")
-    merge_stream(transforms.distinct_rows(comments, ["comment_id"]), merge, table.path, follow)
-    return table.read().drop("batch_id", "month")
+    merge_stream(transforms.distinct_rows(comments, ["comment_id"]), merge, table, follow)
+    return table.read().drop("month")
 
 
 def stream_early_comments(
@@ -185,20 +191,35 @@ def stream_early_comments(
     output_dir: str | None = None,
     *,
     within_seconds: int = DAY,
-    lanes: int = 8,
+    lanes: int | None = None,
     files_per_batch: int | None = None,
     follow: bool = False,
 ) -> DataFrame:
     """Match live comments with live posts to catch the reactions of a post's first day.
 
-    One post's comments are divided among ``lanes`` tasks; keep the number when resuming.
+    One post's comments are divided among ``lanes`` tasks, and the post is kept in each. By default
+    their number grows with the root of the state partitions. A resumed stream keeps its first.
     """
     path = Output(spark, output_dir, "stream_early_comments").table_path("early_comments")
     matches = transforms.early_comments(
         stream_table(spark, data_dir, "posts_landed", files_per_batch),
         stream_table(spark, data_dir, "comment_feed", files_per_batch),
         within_seconds,
-        lanes,
+        _settled_lanes(spark, path, lanes),
     )
     run_stream(spark, matches.writeStream.format("parquet").option("path", path), path, follow)
     return spark.read.schema(matches.schema).parquet(path)
+
+
+def _settled_lanes(spark: SparkSession, table_path: str, wanted: int | None) -> int:
+    """The number of lanes recorded with a stream's checkpoint; the first run chooses it."""
+    folder = f"{table_path}.checkpoint/lanes"
+    lanes = read_state(spark, folder).get("lanes")
+    if lanes is None:
+        if wanted is None and exists(spark, f"{table_path}.checkpoint/offsets"):
+            raise ValueError("the checkpoint does not record its lanes; give the number it has")
+        lanes = wanted or max(MIN_LANES, 2 * math.isqrt(state_partitions(spark)))
+        write_state(spark, folder, {"lanes": lanes})
+    if wanted not in (None, lanes):
+        raise ValueError(f"the stream was started with {lanes} lanes and cannot change them")
+    return lanes

@@ -1,16 +1,18 @@
 """Running a stream against a checkpoint, either until its input is used up or for good."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelftalk.session import is_local
+from shelftalk.session import configured, is_local
 from shelftalk.sources.scratch import materialize, scratch_scope
+from shelftalk.sources.stored_table import StoredTable
 
 FOLLOW_INTERVAL = "10 seconds"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # No row is ever too late, so state is never dropped and has to live on disk rather than the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -21,6 +23,14 @@ STATE_SETTINGS = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many stores a new stream divides its state."""
+    # State is never coalesced, and Spark's usual 200 stores are far too many for one machine.
+    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(_PARTITIONS))
+
+
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, table_path: str, follow: bool
 ) -> None:
@@ -30,11 +40,9 @@ def run_stream(
     """
     writer = writer.option("checkpointLocation", f"{table_path}.checkpoint")
     trigger = {"processingTime": FOLLOW_INTERVAL} if follow else {"availableNow": True}
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # State is never coalesced, and Spark's usual 200 stores are far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    settings = {**STATE_SETTINGS, _PARTITIONS: str(state_partitions(spark))}
+    left_open = {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
+    with configured(spark, left_open):
         query = writer.trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -43,11 +51,12 @@ def run_stream(
 
 
 def merge_stream(
-    stream: DataFrame, merge: Callable[[DataFrame, int], None], table_path: str, follow: bool
+    stream: DataFrame, merge: Callable[[DataFrame, int], None], table: StoredTable, follow: bool
 ) -> None:
     """Call ``merge`` with the new and changed rows of each batch and the batch's number.
 
-    After a stop the last batch may come again, so ``merge`` must be safe to repeat.
+    After a stop the last batch may come again, so ``merge`` must be safe to repeat. When the
+    input is used up, ``table`` is compacted for other tools to read.
     """
     spark = stream.sparkSession
 
@@ -57,17 +66,5 @@ def merge_stream(
             merge(materialize(batch, spark), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    run_stream(spark, writer, table_path, follow)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for the length of the block."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
+    run_stream(spark, writer, table.path, follow)
+    table.compact()

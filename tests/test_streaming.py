@@ -36,10 +36,10 @@ def test_three_batches_with_a_stop_after_a_merge(spark, tmp_path, out, monkeypat
         for table in STREAMED_TABLES[name]:
             add_file(data, table, tables[table][part::3])
 
-    replace = StoredTable.replace
+    merge = StoredTable.merge
 
-    def replace_and_stop(table, batch):
-        replace(table, batch)
+    def merge_and_stop(*arguments):
+        merge(*arguments)
         raise Stopped
 
     arrive(0)
@@ -48,7 +48,7 @@ def test_three_batches_with_a_stop_after_a_merge(spark, tmp_path, out, monkeypat
     arrive(2)
     if name != "stream_early_comments":
         with monkeypatch.context() as patch:
-            patch.setattr(StoredTable, "replace", replace_and_stop)
+            patch.setattr(StoredTable, "merge", merge_and_stop)
             with pytest.raises(StreamingQueryException, match="Stopped"):
                 job(spark, data, str(out), files_per_batch=1)
     assert_matches_sql(job(spark, data, str(out), files_per_batch=1), statement(name), data)
@@ -67,7 +67,9 @@ def test_a_late_comment_joins_two_stored_sessions(spark, tmp_path, out):
 def test_a_comment_waits_for_its_post(spark, tmp_path, out):
     feed = [live_comment("last", "p", 86400), live_comment("late", "p", 86400.5)]
     data = data_folder(tmp_path, comment_feed=feed)
-    assert jobs.stream_early_comments(spark, data, str(out)).count() == 0
+    assert jobs.stream_early_comments(spark, data, str(out), lanes=97).count() == 0
+    with pytest.raises(ValueError, match="97 lanes"):
+        jobs.stream_early_comments(spark, data, str(out), lanes=2)
 
     add_file(data, "posts_landed", [post("p"), post("p", hour=1)])
     add_file(data, "comment_feed", feed)

@@ -1,17 +1,19 @@
 """Stored tables under reruns and stops, and the star schema's key checks."""
 
-import re
 from itertools import count
 
 import pytest
 from pyspark.sql.types import StructType
 
 from shelftalk.analytics.star_schema import key_faults
+from shelftalk.plans.learning.jobs import enrich_new_crawl
 from shelftalk.plans.warehouse import jobs
 from shelftalk.sources import stored_table
+from shelftalk.sources.filesystem import read_state, write_state
 from shelftalk.sources.stored_table import StoredTable
 from tests.builders import (
     Stopped,
+    at,
     data_folder,
     frame,
     landed,
@@ -34,33 +36,66 @@ def stored(spark, tmp_path):
     return StoredTable(spark, str(tmp_path / "table"), StructType.fromDDL(ROW), ["id"], ["month"])
 
 
-def stop_before_note(patch, number):
-    calls, write_note = count(1), stored_table.write_note
+def stop_before_record(patch, number):
+    calls = count(1)
 
     def write_or_stop(*arguments):
         if next(calls) == number:
             raise Stopped
-        write_note(*arguments)
+        write_state(*arguments)
 
-    patch.setattr(stored_table, "write_note", write_or_stop)
+    patch.setattr(stored_table, "write_state", write_or_stop)
+
+
+def files_in(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
 def test_a_merge_moves_rows_and_rewrites_only_the_partitions_it_changes(spark, stored, tmp_path):
-    stored.replace(frame(spark, ROW, STARTING))
-    untouched = set((tmp_path / "table/month=4").iterdir())
-    for batch in (BATCH, BATCH, []):
-        stored.replace(frame(spark, ROW, batch))
-        assert_rows(spark.read.parquet(stored.path), MERGED)
-    assert set((tmp_path / "table/month=4").iterdir()) == untouched
-    assert not [path for path in (tmp_path / "table.journal").iterdir() if path.is_dir()]
-
-
-def test_whole_rows_are_read_only_from_partitions_that_hold_a_key(spark, stored, capsys):
-    stored.replace(frame(spark, ROW, STARTING))
-    found = stored.matching(frame(spark, "id int", [(4,), (9,)]))
-    assert_rows(found, [(4, "old", 4)])
+    stored.merge(frame(spark, ROW, STARTING))
+    untouched = files_in(tmp_path / "table/month=4")
+    stored.merge(frame(spark, ROW, BATCH))
+    assert_rows(spark.read.parquet(stored.path), MERGED)
+    assert files_in(tmp_path / "table/month=4") == untouched
+
+    everything = files_in(tmp_path)
+    for copies in (BATCH, []):
+        assert stored.merge(frame(spark, ROW, copies)).isEmpty()
+    assert files_in(tmp_path) == everything
+
+
+def test_small_merges_write_only_their_changes_and_compaction_each_row_once(
+    spark, stored, tmp_path, monkeypatch
+):
+    rows = {number: (number, "old", number % 4) for number in range(100)}
+    stored.create(frame(spark, ROW, list(rows.values())))
+    table_files, written, write = files_in(tmp_path / "table"), [], StoredTable._write
+
+    def counted_write(table, rows, *arguments):
+        written.append(rows.count())
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(StoredTable, "_write", counted_write)
+    stored.merge(frame(spark, ROW, [(0, "first", 1), (4, "gone", 0), (200, "new", 1)]))
+    stored.merge(frame(spark, ROW, [(0, "second", 7)]))
+    stored.merge(frame(spark, "id int", [(4,)]), lambda old: old.limit(0))
+    expected = list((rows | {0: (0, "second", 7), 4: (200, "new", 1)}).values())
+    assert_rows(stored.read(), expected)
+    assert files_in(tmp_path / "table") == table_files
+
+    stored.compact()
+    assert_rows(spark.read.parquet(stored.path), expected)
+    assert sum(written) == sum(month in (0, 1, 7) for *_, month in expected)
+
+
+def test_the_keys_of_a_small_batch_reach_the_one_scan_of_the_table(spark, stored, capsys):
+    stored.create(frame(spark, ROW, STARTING))
+    found = stored.matching(frame(spark, "id int", [(4,), (9,), (None,)]))
     found.explain("formatted")
-    assert re.search(r"PartitionFilters: .*month=4", capsys.readouterr().out)
+    plan = capsys.readouterr().out
+    assert plan.count("PushedFilters") == 1 and "In(id, " in plan
+    assert_rows(found, [(4, "old", 4), (None, "old", None)])
+    assert_rows(stored.matching(spark.range(3, 2000)), [(3, "old", 2), (4, "old", 4)])
 
 
 def test_text_from_the_data_cannot_name_a_partition_folder(spark, stored):
@@ -70,34 +105,45 @@ def test_text_from_the_data_cannot_name_a_partition_folder(spark, stored):
 
 def test_a_table_whose_first_write_was_stopped_counts_as_empty(spark, stored, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_note(patch, 2)
-        stored.replace(frame(spark, ROW, STARTING))
+        stop_before_record(patch, 2)
+        stored.merge(frame(spark, ROW, STARTING))
     assert not stored.exists() and stored.read().count() == 0
-    stored.replace(frame(spark, ROW, BATCH))
+    stored.merge(frame(spark, ROW, BATCH))
     assert_rows(stored.read(), BATCH)
 
 
-@pytest.mark.parametrize(("note", "expected"), [(1, STARTING), (2, MERGED)])
-def test_a_stopped_merge_happens_whole_or_not_at_all(spark, stored, monkeypatch, note, expected):
-    stored.replace(frame(spark, ROW, STARTING))
+@pytest.mark.parametrize("step", [1, 2, 3, 4])
+def test_a_stopped_merge_happens_whole_or_not_at_all(spark, stored, monkeypatch, step):
+    stored.create(frame(spark, ROW, STARTING))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_note(patch, note)
-        stored.replace(frame(spark, ROW, BATCH))
-    assert_rows(stored.read(), expected)
+        stop_before_record(patch, step)
+        stored.merge(frame(spark, ROW, BATCH))
+    assert_rows(stored.read(), STARTING if step == 1 else MERGED)
 
 
 def test_a_partition_lost_in_the_middle_of_a_merge_is_restored(spark, stored, monkeypatch):
-    def empty_a_partition_and_stop(*_):
+    write = StoredTable._write
+
+    def empty_a_partition_and_stop(table, rows, path, mode):
+        if path != stored.path:
+            return write(table, rows, path, mode)
         frame(spark, "id int", []).write.mode("overwrite").parquet(f"{stored.path}/month=2")
         raise Stopped
 
-    stored.replace(frame(spark, ROW, STARTING))
+    stored.create(frame(spark, ROW, STARTING))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(StoredTable, "_write", empty_a_partition_and_stop)
-        stored.replace(frame(spark, ROW, BATCH))
+        stored.merge(frame(spark, ROW, BATCH))
     assert_rows(stored.read(), MERGED)
 
 
+def test_a_state_cut_off_while_it_was_written_leaves_the_one_before(spark, tmp_path):
+    for step in ("one", "two", "three"):
+        write_state(spark, str(tmp_path), {"step": step})
+    (tmp_path / "state-1.json").write_text("")
+    assert read_state(spark, str(tmp_path)) == {"step": "two"}
+
+
 @pytest.fixture
 def newer_crawl(tmp_path):
     reviews = [{"id": 1, "sku": 1, "submissionTime": "2025-01-01"}, {"id": 3}, {"id": None}]
@@ -131,6 +177,85 @@ def test_merging_the_same_products_again_changes_nothing(spark, newer_crawl, out
     assert report(out, "merge") == {"inserted": 0, "updated": 0, "unchanged": 2}
 
 
+@pytest.mark.parametrize("step", [4, 6, 7])
+def test_a_stopped_upsert_reports_what_an_unbroken_one_does(
+    spark, newer_crawl, out, monkeypatch, step
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_record(patch, step)
+        jobs.upsert_products(spark, newer_crawl, str(out))
+    merged = jobs.upsert_products(spark, newer_crawl, str(out))
+    assert_rows(
+        merged.select("sku", "change", "previous_price"),
+        [("1", "updated", 10.0), ("2", "kept", 10.0), ("3", "inserted", None)],
+    )
+    assert report(out, "merge") == {"inserted": 1, "updated": 1, "unchanged": 0}
+
+
+def test_only_complete_listings_withdraw_reviews_even_across_a_stop(
+    spark, tmp_path, out, monkeypatch
+):
+    skus = ["whole", "whole", "whole", "short", "empty", "drifting", None]
+    data = data_folder(
+        tmp_path,
+        reviews_raw=[review(None, "whole"), *(review(i, sku) for i, sku in enumerate(skus))],
+        review_responses=landed(
+            page("whole", 1, 2, total=2, reviews=[{"id": 0}, {"id": None}]),
+            page("whole", 2, 2, total=2, reviews=[{"id": 0}, {"id": 50}]),
+            page("empty", 1, reviews=[]),
+            page("short", 1, total=2, reviews=[{"id": 2}]),
+            page("drifting", 1, 2, total=2, reviews=[{"id": 60}]),
+            page("drifting", 2, 2, total=1, reviews=[]),
+        ),
+    )
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_record(patch, 5)
+        jobs.retire_withdrawn_reviews(spark, data, str(out))
+    statuses = jobs.retire_withdrawn_reviews(spark, data, str(out))
+    assert_rows(
+        statuses.select("review_id", "status", "withdrawn_at"),
+        [
+            *((1, "withdrawn", at(minutes=14)), (4, "withdrawn", at(minutes=21))),
+            *((review_id, "listed", None) for review_id in (0, 2)),
+            *((review_id, "unchecked", None) for review_id in (3, 5, 6)),
+        ],
+    )
+    assert report(out, "statuses") == {"listed": 2, "withdrawn": 2, "unchecked": 3}
+    assert spark.read.parquet(str(out / "reviews_current.parquet")).count() == 5
+
+
+def test_a_crawl_is_scored_only_where_its_texts_are_new(spark, tmp_path, out, monkeypatch):
+    comments = {1: "great", 2: "awful", 3: "great", 4: "awful"}
+    crawled = {1: " GREAT", 2: "great", 9: "awful"}
+    reviews = [{"id": i, "sku": 1, "title": "Title", "comment": c} for i, c in crawled.items()]
+    data = data_folder(
+        tmp_path,
+        reviews_raw=[
+            review(i, review_comment=text, review_rating=5 if text == "great" else 1)
+            for i, text in comments.items()
+        ],
+        categories=[{"category": "Lamps", "category_id": "lamps"}],
+        product_responses=landed(page("all", 1, products=[product_item(1)])),
+        review_responses=landed(page("1", 1, reviews=reviews)),
+    )
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_record(patch, 6)
+        enrich_new_crawl(spark, data, str(out))
+    first = sorted(rows_of(enrich_new_crawl(spark, data, str(out))))
+    high, low = first[2][4], first[3][4]
+    assert first == [
+        (1, "reused", None, high, high, "positive"),
+        (2, "rescored", None, low, high, "positive"),
+        (3, "reused", 1, high, high, "positive"),
+        (4, "reused", 0, low, low, "negative"),
+        (9, "scored", None, None, low, "negative"),
+    ]
+    assert report(out, "actions") == {"scored": 1, "rescored": 1, "reused": 3}
+
+    again = enrich_new_crawl(spark, data, str(out)).select("review_id", "action", "p_positive")
+    assert_rows(again, [(row[0], "reused", row[4]) for row in first])
+
+
 def test_key_checks_find_repeated_and_missing_keys(spark):
     facts = frame(spark, "a long, b int", [(1, 1), (2, 1), (None, 1)])
     a, b = frame(spark, "a long", [(1,), (1,)]), frame(spark, "b int", [(1,), (2,)])
