@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import is_named, review_totals
 from shelftalk.functions.numbers import to_nine_decimals
-from shelftalk.functions.ratings import STARS
+from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS, STARS
 from shelftalk.functions.times import DAY, utc_date
 from shelftalk.operators.catalog import distinct_skus
 from shelftalk.operators.graphs import connected_components
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.ordered import scan_in_order, with_blocks
-from shelftalk.operators.ranking import top_per_key
+from shelftalk.operators.ranking import first_per_key, top_per_key
 from shelftalk.sources.scratch import materialize
 
 
@@ -103,6 +103,71 @@ def bursts(clean: DataFrame, prior_days: int, min_reviews: int, factor: int) ->
     ).where((reviews >= min_reviews) & (prior_days * reviews >= factor * F.col("prior_reviews")))
 
 
+def declines(clean: DataFrame, min_ratings: int) -> DataFrame:
+    """Per product, the day from which its mean rating fell most clearly, if it ever did.
+
+    Both parts of its history need ``min_ratings``. ``strength`` is the fall in units of its
+    standard error for a spread of one star.
+    """
+    daily = (
+        clean.dropna(subset=["product_sku", "submission_time"])
+        .where(F.col("review_rating").isin(*STARS))
+        .groupBy("product_sku", utc_date(F.col("submission_time")).alias("decline_date"))
+        .agg(F.count("*").alias("ratings"), F.sum("review_rating").alias("stars"))
+    )
+    # However popular a product is, it has one row per calendar day here.
+    days = Window.partitionBy("product_sku").orderBy("decline_date")
+    earlier = days.rowsBetween(Window.unboundedPreceding, -1)
+    ever = days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    parts = {}
+    for name in ("ratings", "stars"):
+        parts[f"{name}_before"] = F.sum(name).over(earlier)
+        parts[f"{name}_after"] = F.sum(name).over(ever) - parts[f"{name}_before"]
+    before, after, stars_before, stars_after = map(F.col, parts)
+
+    fell = stars_after.cast("decimal(19)") * before < stars_before.cast("decimal(19)") * after
+    fall = stars_before / before - stars_after / after
+    splits = daily.withColumns(parts).where(fell & (F.least(before, after) >= min_ratings))
+    measured = splits.select(
+        "product_sku",
+        "decline_date",
+        before,
+        after,
+        (stars_before / before).alias("avg_before"),
+        (stars_after / after).alias("avg_after"),
+        (fall * F.sqrt(before.cast("double") * after / (before + after))).alias("strength"),
+    )
+    clearest_first = [to_nine_decimals(F.col("strength")).desc(), "decline_date"]
+    return first_per_key(measured, ["product_sku"], clearest_first)
+
+
+def topic_sentiment(enriched: DataFrame, topics: int) -> DataFrame:
+    """Per product and each of the topics, its reviews' praise, complaints and ratings."""
+    rating, sentiment = F.col("review_rating"), F.col("sentiment")
+    counts = {
+        "reviews": F.count("*"),
+        "praise": F.count_if(sentiment == "positive"),
+        "complaints": F.count_if(sentiment == "negative"),
+        "high_rated": F.count_if(rating.isin(*HIGH_RATINGS)),
+        "low_rated": F.count_if(rating.isin(*LOW_RATINGS)),
+    }
+    cells = materialize(
+        enriched.dropna(subset=["product_sku", "topic"])
+        .groupBy("product_sku", "topic")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    grid = (
+        cells.groupBy("product_sku")
+        .agg(F.sum("reviews").alias("product_reviews"))
+        .withColumn("topic", F.explode(F.sequence(F.lit(0), F.lit(topics - 1))))
+    )
+    filled = grid.join(cells, ["product_sku", "topic"], "left").fillna(0, list(counts))
+    net = F.try_divide(F.col("praise") - F.col("complaints"), "reviews").alias("net_sentiment")
+    return lookup(filled, enriched.select("topic", "topic_words").distinct(), ["topic"]).select(
+        "product_sku", "topic", "topic_words", *counts, net, "product_reviews"
+    )
+
+
 def families(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Group the catalog's skus that are connected by raw reviews listed under several of them.
 

@@ -7,8 +7,9 @@ from shelftalk.analytics.measures import summed_totals, with_review_totals
 from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS
 from shelftalk.functions.text import words
+from shelftalk.operators.columns import with_column_once
 from shelftalk.operators.joins import lookup
-from shelftalk.operators.ranking import top_per_key
+from shelftalk.operators.ranking import first_per_key, top_per_key
 from shelftalk.sources.scratch import materialize
 
 
@@ -60,6 +61,40 @@ def product_keywords(clean: DataFrame, n: int) -> DataFrame:
     )
 
 
+def representative_reviews(clean: DataFrame) -> DataFrame:
+    """Per product and ``side``, high or low, the review whose words are most like the others'.
+
+    ``typicality`` is the mean cosine between a review's set of words and each other review's. It is
+    taken against the sum of the side's unit vectors, so no two reviews are ever paired.
+    """
+    rating, group = F.col("review_rating"), ["product_sku", "side"]
+    side = F.when(rating.isin(*HIGH_RATINGS), "high").when(rating.isin(*LOW_RATINGS), "low")
+    sided = materialize(
+        clean.select("product_sku", side.alias("side"), "review_id", "review_comment").dropna()
+    )
+    worded = with_column_once(sided, "words", F.array_distinct(words(F.col("review_comment"))))
+    uses = materialize(
+        worded.select(
+            *group, "review_id", F.size("words").alias("size"), F.explode("words").alias("word")
+        )
+    )
+    unit = 1 / F.sqrt("size")
+    sums = uses.groupBy(*group, "word").agg(F.sum(unit).alias("sum"))
+    scored = materialize(
+        lookup(uses, sums, [*group, "word"])
+        .groupBy(*group, "review_id")
+        .agg(F.sum((F.col("sum") - unit) * unit).alias("similarity"))
+    )
+    sizes = scored.groupBy(*group).agg(F.count("*").alias("reviews"))
+    typical = lookup(scored, sizes, group).withColumn(
+        "typicality", F.round(F.try_divide("similarity", F.col("reviews") - 1), 9)
+    )
+    best = materialize(first_per_key(typical, group, [F.desc("typicality"), "review_id"]))
+    return best.join(sided.drop(*group), "review_id").select(
+        *group, "reviews", "review_id", "review_comment", "typicality"
+    )
+
+
 def brand_voice(
     clean: DataFrame, catalog: DataFrame, posts: DataFrame, comments: DataFrame
 ) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelftalk.analytics import sketches, terms
 from shelftalk.operators import forum
-from shelftalk.plans.inputs import load_catalog, load_clean, load_posts, load_reviews
-from shelftalk.sources.tables import read_table
+from shelftalk.plans.inputs import load_catalog, load_clean, load_posts, load_reviews, load_threads
 
 
 def complaint_terms(
@@ -20,13 +19,18 @@ def product_keywords(spark: SparkSession, data_dir: str, *, top: int = 5) -> Dat
     return terms.product_keywords(load_reviews(spark, data_dir), top)
 
 
+def representative_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick each product's most typical favourable and most typical critical review, to quote."""
+    return terms.representative_reviews(load_reviews(spark, data_dir))
+
+
 def brand_voice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each brand's ratings in the shop with how often the forum mentions it."""
     return terms.brand_voice(
         load_reviews(spark, data_dir),
         load_catalog(spark, data_dir),
         load_posts(spark, data_dir),
-        forum.current_comments(read_table(spark, data_dir, "threads"), ["body"]),
+        forum.current_comments(load_threads(spark, data_dir, "body"), ["body"]),
     )
 
 

@@ -36,6 +36,11 @@ def review_bursts(
     return products.bursts(load_reviews(spark, data_dir), prior_days, min_reviews, factor)
 
 
+def rating_declines(spark: SparkSession, data_dir: str, *, min_ratings: int = 5) -> DataFrame:
+    """Find the day from which each product's ratings fell most clearly, as after a bad batch."""
+    return products.declines(load_reviews(spark, data_dir), min_ratings)
+
+
 def co_reviewed_products(spark: SparkSession, data_dir: str, *, top: int = 5) -> DataFrame:
     """Find for each product the products most often reviewed by the same people."""
     return co_reviews.co_reviewed(load_reviews(spark, data_dir), top)
