@@ -1,23 +1,16 @@
 """Asking a text-generating model about each review, once per distinct text."""
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.functions.ratings import rating_label
 from shelftalk.functions.text import digest
-from shelftalk.models import word_model
-from shelftalk.models.word_counts import count_words
-from shelftalk.models.word_model import WordModel
 from shelftalk.operators.columns import with_column_once
 from shelftalk.operators.ranking import first_per_key
 from shelftalk.sources.filesystem import exists
+from shelftalk.sources.scratch import materialize, release
 
 # Takes a list of prompts and gives one answer for each, or None where it has none.
 TextModel = Callable[[list[str]], list[str | None]]
@@ -33,29 +26,33 @@ SENTIMENTS = ("positive", "negative", "mixed")
 
 _STORED_ANSWER = "prompt_key binary, answer string, model string"
 
-# To the built-in model, a word names a subject if it recurs this much more than chance would.
-_SUBJECT_BURSTINESS = 2.0
+_TURNS = 2**31
 
-cloudpickle.register_pickle_by_value(word_model)
 
-
-def _review_text() -> Column:
+def review_text() -> Column:
+    """What a model reads of a clean review."""
     return F.concat_ws("\n", "review_title", "review_comment")
 
 
 def with_prompts(clean: DataFrame) -> DataFrame:
     """Add each review's ``prompt``, holding its whole text, and the prompt's ``prompt_key``."""
-    prompt = F.concat(F.lit(INSTRUCTION), _review_text())
+    prompt = F.concat(F.lit(INSTRUCTION), review_text())
     return clean.withColumn("prompt", prompt).withColumn("prompt_key", digest("prompt"))
 
 
 def answer_prompts(
-    prompts: DataFrame, load_model: ModelLoader, model_name: str, store: str, batch_size: int
+    prompts: DataFrame,
+    load_model: ModelLoader,
+    model_name: str,
+    store: str,
+    batch_size: int,
+    prompts_per_commit: int,
 ) -> DataFrame:
     """The ``sentiment`` and ``topics`` for each ``prompt_key`` that the model answered usably.
 
-    Raw answers are appended to the Parquet folder ``store``, and prompts that have a usable answer
-    there from the same model are not asked again.
+    Raw answers are appended to the Parquet folder ``store`` in slices of about
+    ``prompts_per_commit``, so a stop loses one slice at most. Prompts that have a usable answer
+    there under the same ``model_name`` are not asked again.
     """
     spark = prompts.sparkSession
 
@@ -68,8 +65,16 @@ def answer_prompts(
     pending = prompts.select("prompt_key", "prompt").dropDuplicates(["prompt_key"])
     if exists(spark, store):
         pending = pending.join(usable_answers(), "prompt_key", "left_anti")
-    answers = generate(pending, load_model, batch_size).withColumn("model", F.lit(model_name))
-    answers.write.mode("append").parquet(store)
+    # Stored in the order of their turns, a slice's prompts are found without reading the others.
+    turn = F.col("turn")
+    pending = pending.withColumn("turn", F.pmod(F.xxhash64("prompt_key"), _TURNS))
+    pending = materialize(pending.sortWithinPartitions(turn))
+    slices = pending.count() // prompts_per_commit + 1
+    for number in range(slices):
+        due = (turn >= _TURNS * number // slices) & (turn < _TURNS * (number + 1) // slices)
+        answers = generate(pending.where(due).drop(turn), load_model, batch_size)
+        answers.withColumn("model", F.lit(model_name)).write.mode("append").parquet(store)
+    release(pending)
     return usable_answers()
 
 
@@ -98,22 +103,3 @@ def read_answer(answer: Column) -> Column:
     sentiment = F.lower(found["sentiment"]).alias("sentiment")
     usable = sentiment.isin(*SENTIMENTS) & found["topics"].isNotNull()
     return F.when(usable, F.struct(sentiment, F.array_join(found["topics"], ", ").alias("topics")))
-
-
-def built_in_model(clean: DataFrame) -> ModelLoader:
-    """Learn a ``WordModel`` from the reviews' own texts and ratings."""
-    labelled = clean.select(rating_label(F.col("review_rating")), _review_text())
-    counts = count_words(labelled.toDF("label", "text"), F.col("text"))
-    if counts is None:
-        return partial(WordModel, INSTRUCTION, {}, {})
-
-    using = np.ones((2, len(counts.vocabulary)))
-    by_label = counts.rows.dropna(subset=["label"]).groupBy("label")
-    for label, comments in by_label.agg(Summarizer.numNonZeros(F.col("counts"))).collect():
-        using[label] += comments.toArray()
-    # Shares are of each class's words, not its reviews, or longer complaints would taint all words.
-    in_low, in_high = using / using.sum(axis=1, keepdims=True)
-    evidence = dict(zip(counts.vocabulary, np.log(in_high / in_low).tolist()))
-    bursty = zip(counts.vocabulary, counts.burstiness().tolist())
-    subjects = {word: ratio for word, ratio in bursty if ratio >= _SUBJECT_BURSTINESS}
-    return partial(WordModel, INSTRUCTION, evidence, subjects)

@@ -1,97 +1,83 @@
 """Product recommendations from who reviewed what.
 
-Products that one person reviewed close in time are linked. A product's score for a reviewer is the
-mean strength of the links to it from the reviewer's own products, plus a part of its popularity.
-Only linked products and the most popular ones can lead, so no other needs to be scored.
+A reviewer picks a main category by their own taste, and a product in it by its popularity. Both are
+estimated from every training pair, and a taste starts out as everyone's. Within a category the more
+popular product always wins, so a reviewer's best products are among the most popular new ones of
+their own categories and of the whole catalog. No other can rank, so no other is scored.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import is_named
-from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.operators.joins import lookup, union_batches
+from shelftalk.operators.ordered import position_in_group
 from shelftalk.operators.ranking import number_rows, top_per_key
 from shelftalk.sources.scratch import materialize
 
 # Reviewers with this many products are active: their latest is held out and they get suggestions.
 ACTIVE_PRODUCTS = 3
 
-# The size of the model: a review is linked to this many that follow it, and this many links
-# describe a product.
-_FOLLOWING, _LINKS_PER_PRODUCT = 5, 20
-
-# Longer histories are dealt into strands of about this length, so that no task sorts a long one.
-_STRAND = 200
-
-# Link strengths are shares of a product's links plus this many, which mutes little-known products.
-_DOUBT = 50
-
-_POPULARITY_WEIGHT = 0.5
+# A taste counts this many further products, spread over the categories as all pairs are.
+_PRIOR_PRODUCTS = 3
 
 
 class Recommender:
     """A model learned from all pairs of named reviewer and product but the held-out ones.
 
-    Products go by ``item``, their rank by number of training pairs and then sku.
+    Products go by ``item``, their rank by number of training pairs and then sku. ``place`` is that
+    rank within their category. Products without a category form one.
     """
 
     def __init__(self, clean: DataFrame) -> None:
         usable = clean.where(is_named()).dropna(subset=["product_sku", "submission_time"])
         first_time = F.min("submission_time").alias("time")
-        pairs = materialize(usable.groupBy("reviewer_name", "product_sku").agg(first_time))
-        is_active = F.count("*") >= ACTIVE_PRODUCTS
-        latest = F.max_by("product_sku", F.struct("time", "product_sku"))
-        reviewers = materialize(
-            pairs.groupBy("reviewer_name").agg(
-                F.when(is_active, latest).alias("held_out_sku"),
-                (F.count("*") - is_active.cast("int")).alias("known"),
-            )
+        pairs = materialize(
+            usable.groupBy("reviewer_name", "product_sku", "main_category").agg(first_time)
+        )
+        latest = F.max_by("product_sku", F.struct("time", "product_sku")).alias("held_out_sku")
+        reviewers = pairs.groupBy("reviewer_name").agg(latest, F.count("*").alias("products"))
+        self.active = materialize(
+            reviewers.where(F.col("products") >= ACTIVE_PRODUCTS).drop("products")
         )
         held_out = F.col("held_out_sku")
-        kept = lookup(pairs, reviewers, ["reviewer_name"]).where(
+        kept = lookup(pairs, self.active, ["reviewer_name"]).where(
             ~F.col("product_sku").eqNullSafe(held_out)
         )
-        counts = kept.groupBy("product_sku").count()
-        self.items = number_rows(counts, [F.desc("count"), "product_sku"], "item")
-        self.active = reviewers.where(held_out.isNotNull())
-        self.training = materialize(
-            lookup(kept, self.items, ["product_sku"]).select(
-                "reviewer_name", "item", "time", "known", held_out.isNotNull().alias("active")
-            )
-        )
+        counts = kept.groupBy("product_sku", "main_category").count()
+        ranked = number_rows(counts, [F.desc("count"), "product_sku"], "item")
+        placed = position_in_group(ranked, ["main_category"], ["item"])
+        self.items = materialize(placed.withColumnRenamed("position", "place"))
+        own = kept.where(held_out.isNotNull()).select("reviewer_name", "product_sku")
+        self.owned = materialize(lookup(own, self.items.drop("count"), ["product_sku"]))
 
     def recommend(self, n: int) -> DataFrame:
         """Each active reviewer's best ``n`` new products, beside their ``held_out_sku``."""
-        share = F.col("count") / self.items.agg(F.sum("count")).scalar()
-        popularity = self.items.select("item", (_POPULARITY_WEIGHT * share).alias("popularity"))
-        own = self.training.where("active")
-
-        links = lookup(self._links(), popularity, ["item"])
-        linked = lookup(own.withColumnRenamed("item", "source"), links, ["source"], "inner")
-        # Among the most popular known + n products, at least n are new to the reviewer.
-        ranks = self.active.withColumn("item", F.explode(F.sequence(F.lit(1), F.col("known") + n)))
-        leading = lookup(ranks, popularity, ["item"], "inner")
-
-        affinity = F.coalesce(F.sum(F.col("strength") / F.col("known")), F.lit(0))
-        scored = (
-            union_batches(linked, leading, own.withColumn("owned", F.lit(True)))
-            .groupBy("reviewer_name", "item")
-            .agg((affinity + F.max("popularity")).alias("score"), F.count("owned").alias("owned"))
-            .where(F.col("owned") == 0)
-        )
-        best_first = [to_nine_decimals(F.col("score")).desc(), "item"]
-        best = top_per_key(scored, ["reviewer_name"], best_first, n)
-        return lookup(best.join(self.active, "reviewer_name"), self.items, ["item"]).select(
+        candidates = union_batches(
+            *(
+                lookup(self._first_new(group, rank, n), self.items, [*group, rank], "inner")
+                for group, rank in (([], "item"), (["main_category"], "place"))
+            )
+        ).distinct()
+        in_category = ["reviewer_name", "main_category"]
+        tastes = self.owned.groupBy(*in_category).agg(F.count("*").alias("own"))
+        sizes = self.items.groupBy("main_category").agg(F.sum("count").alias("pairs"))
+        known = lookup(candidates, lookup(tastes, sizes, ["main_category"]), in_category)
+
+        everyones = _PRIOR_PRODUCTS / self.items.agg(F.sum("count")).scalar()
+        score = F.col("count") * (everyones + F.coalesce(F.col("own") / F.col("pairs"), F.lit(0)))
+        scored = known.select("reviewer_name", "product_sku", "item", score.alias("score"))
+        best = top_per_key(scored, ["reviewer_name"], [F.desc("score"), "item"], n)
+        return best.join(self.active, "reviewer_name").select(
             "reviewer_name", "position", "held_out_sku", "product_sku"
         )
 
     def baseline_hit_rate(self, n: int) -> float | None:
         """How often the held-out product is among the ``n`` most popular ones new to a reviewer."""
         hidden = self.items.select("product_sku", "item").toDF("held_out_sku", "hidden")
-        targets = lookup(self.active.drop("known"), hidden, ["held_out_sku"])
+        targets = lookup(self.active, hidden, ["held_out_sku"])
         places = (
-            lookup(self.training, targets, ["reviewer_name"], "inner")
+            lookup(self.owned, targets, ["reviewer_name"], "inner")
             .groupBy("reviewer_name", "hidden")
             .agg((F.col("hidden") - F.count_if(F.col("item") < F.col("hidden"))).alias("place"))
         )
@@ -103,25 +89,18 @@ class Recommender:
         reviewers = self.active.count()
         return hits / reviewers if reviewers else None
 
-    def _links(self) -> DataFrame:
-        """Each product's strongest links, as ``source``, ``item`` and ``strength``."""
-        item, source = F.col("item"), F.col("source")
-        strand = F.pmod(F.xxhash64("reviewer_name", item), F.ceil(F.col("known") / _STRAND))
-        in_time = Window.partitionBy("reviewer_name", "strand").orderBy("time", item)
-        following = F.array(*(F.lead(item, i + 1).over(in_time) for i in range(_FOLLOWING)))
-        turned = F.struct(item.alias("source"), source.alias("item"))
-        links = (
-            self.training.withColumn("strand", strand)
-            .select(item.alias("source"), following.alias("following"))
-            .select(source, F.explode("following").alias("item"))
-            .dropna()
-            .select(F.inline(F.array(F.struct(source, item), turned)))
-            .groupBy(source, item)
-            .count()
+    def _first_new(self, group: list[str], rank: str, n: int) -> DataFrame:
+        """The ``n`` lowest ranks that a reviewer does not own, in each group where they own any.
+
+        Each lies at most ``n`` behind an owned rank or the start, so no row holds a whole history.
+        """
+        keys = ["reviewer_name", *group]
+        owned = self.owned.select(*keys, rank)
+        sizes = owned.groupBy(*keys).count()
+        early = lookup(owned, sizes, keys).where(F.col(rank) <= F.col("count") + n)
+        steps = union_batches(early, sizes.withColumn(rank, F.lit(0))).withColumn(
+            "step", F.explode(F.sequence(F.lit(0), F.lit(n)))
         )
-        totals = links.groupBy(source).agg(F.sum("count").alias("total"))
-        # In a large catalog most single meetings are chance, so each link's first does not count.
-        repeated = links.withColumn("repeats", F.col("count") - 1).where(F.col("repeats") > 0)
-        strongest = top_per_key(repeated, ["source"], [F.desc("repeats"), item], _LINKS_PER_PRODUCT)
-        strength = F.col("repeats") / (F.col("total") + _DOUBT)
-        return strongest.join(totals, "source").select(source, item, strength.alias("strength"))
+        reached = steps.groupBy(*keys, (F.col(rank) + F.col("step")).alias(rank))
+        new = reached.agg(F.min("step").alias("step")).where(F.col("step") > 0)
+        return top_per_key(new, keys, [rank], n).select(*keys, rank)

@@ -1,19 +1,26 @@
 """Topics of review comments, found without labels.
 
-The burstiest words are taken to name subjects. Those that keep the same company are grouped into
-topics, and a comment belongs to the topic whose words weigh most in it. This takes a fixed number
-of passes and has no random start.
+Comments are clustered by a mixture of word distributions: each pass learns from the current topics
+how much every word of the vocabulary speaks for each, and moves every comment to the topic that its
+words favour. Instead of starting at random, the first pass starts from seed words: the burstiest
+ones, grouped by the company they keep. Seeds have no special standing after that.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.ml.feature import VectorSlicer
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.models.word_counts import count_words
+from shelftalk.models.word_counts import word_statistics, word_uses
+from shelftalk.operators.joins import lookup
+from shelftalk.operators.profiling import observed
+from shelftalk.operators.ranking import top_per_key
+from shelftalk.sources.scratch import materialize, release
 
-SUBJECT_WORDS_PER_TOPIC = 25
+SEEDS_PER_TOPIC = 25
+PASSES = 2
 DESCRIBING_WORDS = 3
 
 # A word describes a topic well if it is in this share of the topic's comments, and that is this
@@ -22,49 +29,131 @@ TELLING_SHARE, TELLING_LIFT = 0.05, 2
 
 _LEAST_WEIGHT = 0.01
 
+# Every word counts as used in so many more comments, spread over the topics as all words are.
+_PRIOR_COMMENTS = 10
+
+# Evidence is added up in whole millionths, so that the order of adding cannot change a topic.
+_UNIT = 1_000_000
+
 
 def with_topics(clean: DataFrame, topics: int) -> DataFrame:
-    """Add ``topic``, from 0, and ``topic_words``; both are null for comments without words.
+    """Add ``topic``, from 0, and ``topic_words`` to stored reviews with distinct, non-null ids.
 
-    A comment without any subject word goes to topic 0, the most prominent.
+    Both are null for comments without words.
     """
-    counts = count_words(clean, F.col("review_comment"))
-    if counts is None:
+    uses = materialize(word_uses(clean, "review_id", F.col("review_comment")))
+    if uses.isEmpty():
         return clean.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
 
-    burstiness = counts.burstiness()
-    chosen = np.sort(np.argsort(-burstiness, kind="stable")[: topics * SUBJECT_WORDS_PER_TOPIC])
-    weights = np.maximum(burstiness[chosen] - 1, _LEAST_WEIGHT)
-    slicer = VectorSlicer(inputCol="counts", outputCol="subjects", indices=chosen.tolist())
-    rows = slicer.transform(counts.rows)
+    assigned = _best_topics(_seed_evidence(uses, topics), topics)
+    for _ in range(PASSES):
+        counts, totals = _count_by_topic(uses, assigned, topics)
+        release(assigned)
+        assigned = _best_topics(lookup(uses, _evidence(counts, totals), ["word"]), topics)
+        release(counts)
+    counts, _ = _count_by_topic(uses, assigned, topics)
+    descriptions = F.lit(_describe(counts, assigned, topics))
+    release(uses, counts)
+    return clean.join(assigned, "review_id", "left").select(
+        *clean.columns, "topic", F.get(descriptions, "topic").alias("topic_words")
+    )
+
+
+def _best_topics(weighed: DataFrame, topics: int) -> DataFrame:
+    """Store for each review the topic for which its words have the most ``evidence``."""
+    units = (F.rint(F.col("evidence")[topic] * _UNIT).cast("long") for topic in range(topics))
+    sums = F.array(*map(F.sum, units))
+    topic = (F.array_position(sums, F.array_max(sums)) - 1).cast("int")
+    return materialize(weighed.groupBy("review_id").agg(topic.alias("topic")))
 
-    company = _company(rows, len(chosen)) * np.outer(weights, weights)
-    topic = _heaviest_topic(_group_rows(company, topics), weights)
-    rows = rows.withColumn("topic", F.when(F.col("length") > 0, topic))
-    descriptions = F.lit(_describe(rows, counts.vocabulary, topics))
-    return rows.select(*clean.columns, "topic", F.get(descriptions, "topic").alias("topic_words"))
 
+def _count_by_topic(
+    uses: DataFrame, assigned: DataFrame, topics: int
+) -> tuple[DataFrame, list[int]]:
+    """Store for each word how many ``comments`` of each topic use it; add these up by topic."""
+    comments = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))
+    counts, seen = observed(
+        uses.join(assigned, "review_id", "left").groupBy("word").agg(comments.alias("comments")),
+        **{f"topic_{topic}": F.sum(F.col("comments")[topic]) for topic in range(topics)},
+    )
+    return materialize(counts), [seen.get[f"topic_{topic}"] for topic in range(topics)]
 
-def _subject_uses() -> Column:
-    """The entries of the sparse vector ``subjects``, as ``word`` and ``uses``."""
-    vector = F.unwrap_udt("subjects")
-    return F.arrays_zip(vector["indices"].alias("word"), vector["values"].alias("uses"))
 
+def _evidence(counts: DataFrame, totals: list[int]) -> DataFrame:
+    """For each word and topic, the log of how much likelier the word is there than anywhere.
 
-def _company(rows: DataFrame, size: int) -> np.ndarray:
-    """How much more than by chance each two subject words share a comment."""
-    sums = (
-        rows.select("subjects", "length", F.inline(_subject_uses()))
-        .groupBy("word")
-        .agg(Summarizer.sum(F.col("subjects"), F.col("uses") / F.col("length")))
+    A word that no assigned comment has used leans very slightly to a topic of its own hash. So its
+    comments stay together, and the next pass learns from them.
+    """
+    everywhere = sum(F.col("comments")[topic] for topic in range(len(totals)))
+    evidence = []
+    for topic, total in enumerate(totals):
+        scaled = F.col("comments")[topic] * (sum(totals) / max(total, 1))
+        lift = (scaled + _PRIOR_COMMENTS) / (everywhere + _PRIOR_COMMENTS)
+        evidence.append(F.ln(lift) + F.pmod(F.xxhash64("word", F.lit(topic)), 1000) / _UNIT)
+    return counts.select("word", F.array(*evidence).alias("evidence"))
+
+
+def _seed_evidence(uses: DataFrame, topics: int) -> DataFrame:
+    """The uses of seed words, each with ``evidence`` for the one topic of its seed."""
+    statistics = materialize(word_statistics(uses))
+    rounded = statistics.withColumn("burstiness", F.round("burstiness", 9))
+    seeds = rounded.orderBy(F.desc("burstiness"), "word").take(topics * SEEDS_PER_TOPIC)
+    names = [seed.word for seed in seeds]
+    seeded = uses.where(F.col("word").isin(names)).withColumn(
+        "seed", (F.array_position(F.lit(names), F.col("word")) - 1).cast("int")
     )
-    together = np.zeros((size, size))
-    for word, others in sums.collect():
-        together[word] = others.toArray()
-    totals = together.sum(axis=1)
-    excess = together - np.outer(totals, totals) / totals.sum()
-    np.fill_diagonal(excess, 0)
-    return np.maximum(excess, 0)
+    weights = np.maximum([seed.burstiness - 1 for seed in seeds], _LEAST_WEIGHT)
+    alike = _likeness(_company(seeded, uses, statistics), len(seeds)) * np.outer(weights, weights)
+    release(statistics)
+
+    strengths, directions = np.linalg.eigh(alike)
+    places = directions[:, -topics:] * np.sqrt(np.maximum(strengths[-topics:], 0))
+    own = F.get(F.lit(_group_rows(places, topics).tolist()), "seed")
+    weight = F.get(F.lit(weights.tolist()), "seed") * F.col("uses")
+    evidence = (F.when(own == topic, weight).otherwise(0) for topic in range(topics))
+    return seeded.withColumn("evidence", F.array(*evidence))
+
+
+def _company(seeded: DataFrame, uses: DataFrame, statistics: DataFrame) -> DataFrame:
+    """For each seed and any other word, by how many standard errors they meet beyond chance."""
+    met = (
+        uses.join(seeded.select("review_id", "seed", F.col("word").alias("name")), "review_id")
+        .where(F.col("word") != F.col("name"))
+        .groupBy("seed", "word")
+        .count()
+    )
+    meetings = met.groupBy("seed").agg(F.sum("count").alias("meetings"))
+    by_chance = F.col("texts") / statistics.agg(F.sum("texts")).scalar() * F.col("meetings")
+    excess = (F.col("count") - by_chance) / F.sqrt("count")
+    scored = lookup(lookup(met, meetings, ["seed"]), statistics, ["word"])
+    return scored.select("word", "seed", excess.alias("excess")).where(F.col("excess") > 0)
+
+
+def _likeness(company: DataFrame, seeds: int) -> np.ndarray:
+    """For each two different seeds, the product of their companies over the whole vocabulary."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((seeds, seeds))
+        for batch in batches:
+            matrix = np.zeros((len(batch), seeds))
+            places = batch["seeds"].value_parent_indices(), batch["seeds"].flatten()
+            matrix[tuple(map(np.asarray, places))] = batch["excesses"].flatten()
+            products += matrix.T @ matrix
+        yield pa.record_batch({"cell": np.arange(seeds**2), "product": products.ravel()})
+
+    cells = (
+        company.groupBy("word")
+        .agg(F.collect_list(F.struct("seed", "excess")).alias("met"))
+        .select(F.col("met.seed").alias("seeds"), F.col("met.excess").alias("excesses"))
+        .mapInArrow(multiply, "cell long, product double")
+        .groupBy("cell")
+        .agg(F.round(F.sum("product"), 6).alias("product"))
+    )
+    cells, products = cells.toArrow(), np.zeros((seeds, seeds))
+    products.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
+    np.fill_diagonal(products, 0)
+    return products
 
 
 def _group_rows(vectors: np.ndarray, groups: int) -> np.ndarray:
@@ -77,7 +166,8 @@ def _group_rows(vectors: np.ndarray, groups: int) -> np.ndarray:
         products = sums @ sums.T
         squares = np.diag(products)
         lengths = np.sqrt(squares)
-        loss = lengths[:, None] + lengths - np.sqrt(squares[:, None] + squares + 2 * products)
+        joint = np.sqrt(np.maximum(squares[:, None] + squares + 2 * products, 0))
+        loss = lengths[:, None] + lengths - joint
         np.fill_diagonal(loss, np.inf)
         kept, joined = sorted(np.unravel_index(loss.argmin(), loss.shape))
         sums[kept] += sums[joined]
@@ -86,28 +176,18 @@ def _group_rows(vectors: np.ndarray, groups: int) -> np.ndarray:
     return np.argsort(np.argsort(-np.linalg.norm(sums, axis=1)))[group_of]
 
 
-def _heaviest_topic(topic_of: np.ndarray, weights: np.ndarray) -> Column:
-    def add_word(totals: Column, entry: Column) -> Column:
-        own = F.lit(topic_of.tolist())[entry["word"]]
-        weight = F.lit(weights.tolist())[entry["word"]] * entry["uses"]
-        return F.transform(totals, lambda total, at: total + F.when(at == own, weight).otherwise(0))
-
-    def leader(totals: Column) -> Column:
-        return (F.array_position(totals, F.array_max(totals)) - 1).cast("int")
-
-    zeros = F.array_repeat(F.lit(0.0), int(topic_of.max()) + 1)
-    return F.aggregate(_subject_uses(), zeros, add_word, leader)
-
-
-def _describe(rows: DataFrame, vocabulary: list[str], topics: int) -> list[str]:
+def _describe(counts: DataFrame, assigned: DataFrame, topics: int) -> list[str]:
     """For each topic, the words that best tell its comments from the others."""
-    comments, using = np.zeros((topics, 1)), np.zeros((topics, len(vocabulary)))
-    by_topic = rows.where(F.col("length") > 0).groupBy("topic")
-    sums = by_topic.agg(F.count("*"), Summarizer.numNonZeros(F.col("counts")))
-    for topic, size, own in sums.collect():
-        comments[topic], using[topic] = size, own.toArray()
-    inside = using / np.maximum(comments, 1)
-    outside = (using.sum(axis=0) - using) / np.maximum(comments.sum() - comments, 1)
+    sizes = dict(assigned.groupBy("topic").count().collect())
+    size = F.get(F.lit([sizes.get(topic, 0) for topic in range(topics)]), "topic")
+    everywhere = sum(F.col("comments")[topic] for topic in range(topics))
+    inside = F.col("using") / F.greatest(size, F.lit(1))
+    outside = (everywhere - F.col("using")) / F.greatest(sum(sizes.values()) - size, F.lit(1))
     telling = (inside >= TELLING_SHARE) & (inside >= TELLING_LIFT * outside)
-    best = np.lexsort((outside - inside, ~telling))[:, :DESCRIBING_WORDS]
-    return [" ".join(vocabulary[index] for index in row) for row in best]
+    rated = counts.select("*", F.posexplode("comments").alias("topic", "using")).select(
+        "topic", "word", telling.alias("telling"), (inside - outside).alias("lead")
+    )
+    order = [F.desc("telling"), F.desc("lead"), "word"]
+    best = top_per_key(rated, ["topic"], order, DESCRIBING_WORDS).collect()
+    best.sort(key=lambda row: row.position)
+    return [" ".join(row.word for row in best if row.topic == topic) for topic in range(topics)]

@@ -1,52 +1,35 @@
-"""Texts as vectors of word counts, so that they are split into words only twice."""
+"""Word statistics as tables, so that a vocabulary may have any size."""
 
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.text import words
 from shelftalk.operators.columns import with_column_once
-from shelftalk.sources.scratch import materialize
-
-# Models know this many of the most used words, which fixes their size.
-VOCABULARY = 5000
-
-
-@dataclass(frozen=True)
-class WordCounts:
-    """Stored rows with their number of words in ``length`` and the vector ``counts``."""
-
-    rows: DataFrame
-    vocabulary: list[str]
-
-    def burstiness(self) -> np.ndarray:
-        """How often each word recurs within a text, over how often it would by chance.
-
-        A word that names a text's subject tends to recur, while stock phrases turn up at random
-        (Church and Gale, 1995). This needs no list of stop words and works in any language.
-        """
-        counts = F.col("counts")
-        # Weighting by length keeps a few very long texts from deciding.
-        weight = 1 / F.greatest(F.col("length") - 1, F.lit(1))
-        sums = self.rows.agg(
-            Summarizer.sum(counts),
-            Summarizer.sum(counts, weight),
-            Summarizer.normL2(counts, weight),
-        )
-        uses, weighted, root_of_squares = (vector.toArray() for vector in sums.first())
-        return (root_of_squares**2 - weighted + 0.5) / (uses**2 / uses.sum() + 0.5)
 
 
-def count_words(rows: DataFrame, text: Column) -> WordCounts | None:
-    """Count the words of each row's whole text; None if there is no word at all."""
-    used = rows.select(F.explode(words(text)).alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in used.orderBy(F.desc("count"), "word").take(VOCABULARY)]
-    if not vocabulary:
-        return None
-    worded = with_column_once(rows, "_words", words(text)).withColumn("length", F.size("_words"))
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "_words", "counts").transform(worded)
-    return WordCounts(materialize(counted.drop("_words").withMetadata("counts", {})), vocabulary)
+def word_uses(rows: DataFrame, key: str, text: Column) -> DataFrame:
+    """For each distinct ``key``: its text's ``length``, and the ``uses`` of each ``word``."""
+    worded = with_column_once(rows, "_words", words(text))
+    return (
+        worded.select(key, F.size("_words").alias("length"), F.explode("_words").alias("word"))
+        .groupBy(key, "length", "word")
+        .agg(F.count("*").alias("uses"))
+    )
+
+
+def word_statistics(uses: DataFrame) -> DataFrame:
+    """For each ``word``, the number of ``texts`` that use it and its ``burstiness``.
+
+    That is how often it recurs within a text, over how often it would by chance. A word that names
+    a text's subject tends to recur, while stock phrases turn up at random (Church and Gale, 1995).
+    This needs no list of stop words and works in any language.
+    """
+    count = F.col("uses")
+    # Weighting by length keeps a few very long texts from deciding.
+    repeats = F.sum(count * (count - 1) / F.greatest(F.col("length") - 1, F.lit(1)))
+    by_chance = F.col("uses") ** 2 / uses.agg(F.sum(count)).scalar()
+    return (
+        uses.groupBy("word")
+        .agg(F.count("*").alias("texts"), F.sum(count).alias("uses"), repeats.alias("repeats"))
+        .select("word", "texts", ((F.col("repeats") + 0.5) / (by_chance + 0.5)).alias("burstiness"))
+    )

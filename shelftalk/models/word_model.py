@@ -1,36 +1,59 @@
-"""The model that answers review prompts when no language model is supplied.
+"""The stand-in that labels reviews when no language model is supplied.
 
-It is a naive Bayes model of words, not a large language model: it ignores the instruction and
-reads only the review. It runs inside Spark tasks and is sent to them by value, so it imports
-nothing else of the package.
+It is a naive Bayes model of words, not a generative model, and is learned anew from the reviews of
+each run. All of it is tables and joins, so every word counts.
 """
 
-import json
-import re
-from collections import Counter
-from dataclasses import dataclass
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS
+from shelftalk.models.word_counts import word_statistics, word_uses
+from shelftalk.operators.joins import lookup
+from shelftalk.sources.scratch import materialize
 
 # Log odds between minus and plus this count as mixed feelings.
 _UNDECIDED = 1.0
 
-
-@dataclass(frozen=True)
-class WordModel:
-    """Each word's log odds of a positive review, and the weights of words that name subjects.
+# A word names a subject if it recurs this much more than chance would.
+_SUBJECT_BURSTINESS = 2.0
+_TOPICS = 3
+
+
+def label_texts(reviews: DataFrame, key: str, text: Column) -> DataFrame:
+    """The ``sentiment`` and ``topics`` of each distinct text, which ``key`` stands for."""
+    rating = F.col("review_rating")
+    texts = materialize(
+        reviews.groupBy(key).agg(
+            F.first(text).alias("text"),
+            F.count_if(rating.isin(*LOW_RATINGS)).alias("low"),
+            F.count_if(rating.isin(*HIGH_RATINGS)).alias("high"),
+        )
+    )
+    uses = materialize(word_uses(texts, key, F.col("text")))
+    model = _evidence(uses.join(texts.drop("text"), key)).join(word_statistics(uses), "word")
+
+    odds, burstiness = F.sum("evidence"), F.col("burstiness")
+    sentiment = F.when(odds >= _UNDECIDED, "positive").when(odds <= -_UNDECIDED, "negative")
+    subject = F.when(
+        burstiness >= _SUBJECT_BURSTINESS, F.struct(-F.col("uses") * burstiness, "word")
+    )
+    topics = F.array_join(F.slice(F.sort_array(F.collect_list(subject))["word"], 1, _TOPICS), ", ")
+    labels = (
+        lookup(uses, model, ["word"])
+        .groupBy(key)
+        .agg(sentiment.alias("sentiment"), topics.alias("topics"))
+    )
+    return texts.select(key).join(labels, key, "left").fillna({"sentiment": "mixed", "topics": ""})
+
+
+def _evidence(rated_uses: DataFrame) -> DataFrame:
+    """Each word's log odds of a positive review.
 
     Both sentiments are equally likely at the outset: that most reviews praise says nothing of one.
+    Shares are of each side's words, not its reviews, or longer complaints would taint all words.
     """
-
-    review_starts_after: str
-    evidence: dict[str, float]
-    subjects: dict[str, float]
-
-    def __call__(self, prompts: list[str]) -> list[str]:
-        return [self._answer(prompt.partition(self.review_starts_after)[2]) for prompt in prompts]
-
-    def _answer(self, review: str) -> str:
-        uses = Counter(re.findall(r"[^\W_]+", review))
-        odds = sum(self.evidence.get(word, 0) for word in uses)
-        sentiment = "mixed" if abs(odds) < _UNDECIDED else "positive" if odds > 0 else "negative"
-        named = Counter({w: n * self.subjects[w] for w, n in uses.items() if w in self.subjects})
-        return json.dumps({"sentiment": sentiment, "topics": [w for w, _ in named.most_common(3)]})
+    sides = ("low", "high")
+    counts = materialize(rated_uses.groupBy("word").agg(*((F.sum(s) + 1).alias(s) for s in sides)))
+    low, high = (F.col(side) / counts.agg(F.sum(side)).scalar() for side in sides)
+    return counts.select("word", F.ln(high / low).alias("evidence"))

@@ -6,18 +6,34 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelftalk.analytics import products as product_reports
 from shelftalk.functions.ratings import rating_label
-from shelftalk.models import biases, categories, insights, recommender, segments, sentiment, topics
-from shelftalk.operators import forum
-from shelftalk.operators.joins import lookup
+from shelftalk.models import (
+    biases,
+    categories,
+    insights,
+    recommender,
+    segments,
+    sentiment,
+    topics,
+    word_model,
+)
+from shelftalk.operators import cleaning, forum, merging
+from shelftalk.operators.cleaning import REVIEW_TEXTS
+from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.profiling import observed
+from shelftalk.plans.crawl.landed import load_extract
 from shelftalk.plans.inputs import load_catalog, load_clean, load_posts, load_reviews
+from shelftalk.schemas import DOUBLE, REVIEWS_CLEAN, TEXT, extended
 from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
 from shelftalk.sources.tables import read_table
 
+ACTIONS = ("scored", "rescored", "reused")
 BUILT_IN_MODEL = "built-in word model"
 
+_SENTIMENT_MODEL = "sentiment_model"
+
 
 def review_sentiment(
     spark: SparkSession,
@@ -32,14 +48,49 @@ def review_sentiment(
     saved as ``sentiment_model``; give that folder as ``model_dir`` to score without learning.
     """
     output = Output(spark, output_dir, "review_sentiment")
-    reviews = materialize(_examples(load_clean(spark, data_dir)))
-    model = LogisticRegressionModel.load(model_dir or _learn_sentiment(reviews, output))
-    stored = output.parquet("reviews_sentiment", sentiment.score(model, reviews))
-    held_out = stored.where("held_out").dropna(subset=["label"])
-    output.report("held_out_quality", sentiment.quality(held_out))
+    stored = _store_sentiment(load_clean(spark, data_dir), model_dir, output)
     return stored.select("review_id", "held_out", "label", "p_positive", "sentiment")
 
 
+def enrich_new_crawl(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Merge the landed crawl into the stored reviews with sentiment, scoring only changed texts.
+
+    The first run starts the table from the raw tables and, without ``model_dir``, learns and saves
+    the model. The model never learns from a crawl. ``action`` tells whether a review was scored for
+    the first time, rescored after an edit, or kept its score.
+    """
+    output = Output(spark, output_dir, "enrich_new_crawl")
+    schema = extended(REVIEWS_CLEAN, p_positive=DOUBLE, sentiment=TEXT)
+    table = output.stored_table("reviews_enriched", schema, ["review_id"], cleaning.BY_MONTH)
+    if not table.exists():
+        table.create(_with_sentiment(load_clean(spark, data_dir), model_dir, output))
+    model = LogisticRegressionModel.load(model_dir or output.path(_SENTIMENT_MODEL))
+
+    def with_scores(batch: DataFrame, stored: DataFrame) -> DataFrame:
+        same_text = ["review_id", *REVIEW_TEXTS]
+        known = batch.join(stored.select(*same_text, "p_positive", "sentiment"), same_text, "left")
+        unscored = known.where(F.col("p_positive").isNull()).select(*batch.columns)
+        reused = known.where(F.col("p_positive").isNotNull())
+        return union_batches(reused, sentiment.score(model, _examples(unscored)))
+
+    crawl = cleaning.clean_reviews(*load_extract(spark, data_dir)).dropna(subset=["review_id"])
+    with merging.upserting(crawl, table, with_scores) as changes:
+        counts = {action: F.count_if(F.col("action") == action) for action in ACTIONS}
+        merged = table.read().join(changes, "review_id", "left")
+        actions, seen = observed(_actions(merged), **counts)
+        actions = output.parquet("last_enrichment", actions)
+        output.report("actions", seen.get)
+        new = actions.where(F.col("action") == "scored").dropna(subset=["label"])
+        output.report("new_review_quality", sentiment.quality(new))
+    return actions
+
+
 def forum_sentiment(
     spark: SparkSession,
     data_dir: str,
@@ -66,11 +117,27 @@ def review_topics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 8
 ) -> DataFrame:
     """Discover topics in the comments, describe each in three words and store each review's."""
-    enriched = topics.with_topics(load_clean(spark, data_dir).dropna(subset=["review_id"]), count)
-    stored = Output(spark, output_dir, "review_topics").parquet("reviews_topics", enriched)
+    clean = materialize(load_clean(spark, data_dir).dropna(subset=["review_id"]))
+    output = Output(spark, output_dir, "review_topics")
+    stored = output.parquet("reviews_topics", topics.with_topics(clean, count))
     return stored.select("review_id", "topic", "topic_words").dropna()
 
 
+def topic_sentiment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    count: int = 8,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Store per product which topics draw praise and which complaints, one row for every topic."""
+    output = Output(spark, output_dir, "topic_sentiment")
+    scored = _store_sentiment(load_clean(spark, data_dir), model_dir, output)
+    enriched = topics.with_topics(scored, count)
+    return output.parquet("topic_sentiment", product_reports.topic_sentiment(enriched, count))
+
+
 def predict_main_category(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -116,7 +183,7 @@ def recommend_products(
     often recommending the most popular products does.
     """
     output = Output(spark, output_dir, "recommend_products")
-    model = recommender.Recommender(load_reviews(spark, data_dir))
+    model = recommender.Recommender(load_clean(spark, data_dir))
     stored = output.parquet("recommendations", model.recommend(top))
     rates = {"model": model.hit_rate(stored), "baseline": model.baseline_hit_rate(top)}
     output.report("hit_rates", rates)
@@ -129,7 +196,9 @@ def generative_review_insights(
     output_dir: str | None = None,
     *,
     model: str | None = None,
+    model_version: str = "",
     batch_size: int = 32,
+    prompts_per_commit: int = 1_000_000,
 ) -> DataFrame:
     """Store every clean review with the sentiment and topics that a text model writes for it.
 
@@ -137,18 +206,22 @@ def generative_review_insights(
     ``insights.TextModel``. No language model ships with the package: without one, a small word
     model learned from the reviews answers, and the column ``model`` says so.
 
-    Answers are kept, so a later run asks only about new texts and those whose answer was unusable.
-    Such reviews stay in the table with null insights.
+    A model's answers are kept under its name and ``model_version``, which must change with its
+    weights. A later run asks only about new texts and those whose answer was unusable. Such reviews
+    stay in the table with null insights. The word model's answers are never kept.
     """
     output = Output(spark, output_dir, "generative_review_insights")
     clean = materialize(load_clean(spark, data_dir))
-    load_model = resolve_name(model) if model else insights.built_in_model(clean)
-    model_name = model or BUILT_IN_MODEL
-
     reviews = insights.with_prompts(clean)
-    answers = insights.answer_prompts(
-        reviews, load_model, model_name, output.table_path("model_answers"), batch_size
-    )
+    if model:
+        model_name = f"{model} {model_version}".strip()
+        store = output.table_path("model_answers")
+        answers = insights.answer_prompts(
+            reviews, resolve_name(model), model_name, store, batch_size, prompts_per_commit
+        )
+    else:
+        model_name = BUILT_IN_MODEL
+        answers = word_model.label_texts(reviews, "prompt_key", insights.review_text())
     enriched, seen = observed(
         lookup(reviews, answers, ["prompt_key"]).select(
             *clean.columns, "sentiment", "topics", F.lit(model_name).alias("model")
@@ -168,12 +241,41 @@ def _examples(clean: DataFrame) -> DataFrame:
     return sentiment.with_features(labelled, F.concat_ws("\n", "review_title", "review_comment"))
 
 
+def _with_sentiment(clean: DataFrame, model_dir: str | None, output: Output) -> DataFrame:
+    reviews = materialize(_examples(clean))
+    model = LogisticRegressionModel.load(model_dir or _learn_sentiment(reviews, output))
+    return sentiment.score(model, reviews)
+
+
+def _store_sentiment(clean: DataFrame, model_dir: str | None, output: Output) -> DataFrame:
+    stored = output.parquet("reviews_sentiment", _with_sentiment(clean, model_dir, output))
+    held_out = stored.where("held_out").dropna(subset=["label"])
+    output.report("held_out_quality", sentiment.quality(held_out))
+    return stored
+
+
+def _actions(merged: DataFrame) -> DataFrame:
+    """What a merge did to each review's score, from its ``change`` and the row ``stored``."""
+    inserted, updated = (F.col("change") == change for change in ("inserted", "updated"))
+    edited = F.array(*REVIEW_TEXTS) != F.array(*(f"stored.{name}" for name in REVIEW_TEXTS))
+    action = F.when(inserted, "scored").when(updated & edited, "rescored").otherwise("reused")
+    previous = F.when(inserted | updated, F.col("stored.p_positive")).otherwise(F.col("p_positive"))
+    return merged.select(
+        "review_id",
+        action.alias("action"),
+        rating_label(F.col("review_rating")).alias("label"),
+        previous.alias("previous_p_positive"),
+        "p_positive",
+        "sentiment",
+    )
+
+
 def _for_learning(examples: DataFrame) -> DataFrame:
     return examples.where(~F.col("held_out") & F.col("label").isNotNull())
 
 
 def _learn_sentiment(examples: DataFrame, output: Output) -> str:
     """Save a model and return its folder. Loaded from there, it is rid of its training summary."""
-    model_dir = output.path("sentiment_model")
+    model_dir = output.path(_SENTIMENT_MODEL)
     sentiment.train(_for_learning(examples)).write().overwrite().save(model_dir)
     return model_dir

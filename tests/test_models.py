@@ -6,11 +6,22 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelftalk.models import insights
+from shelftalk.models import insights, word_model
 from shelftalk.plans.inputs import load_clean
 from shelftalk.plans.learning import jobs
-from tests.builders import add_file, data_folder, entry, post, product, report, review, thread
+from tests.builders import (
+    Stopped,
+    add_file,
+    data_folder,
+    entry,
+    post,
+    product,
+    report,
+    review,
+    thread,
+)
 from tests.comparison import assert_rows, clean_rows, plain_words, rows_of
 
 
@@ -82,6 +93,41 @@ def test_planted_subjects_are_found_among_stock_phrases(spark, tmp_path):
         assert sorted(described.split(" ")) == sorted(subjects[number % 3])
 
 
+def test_topics_of_a_wide_vocabulary_use_every_word(spark, tmp_path):
+    rng, comments = Random(2), []
+    for number in range(8000):
+        rare = [f"t{number % 8}rare{rng.randrange(1000)}" for _ in range(2)]
+        common = [f"t{number % 8}common{i}" for i in range(3)]
+        comments.append(" ".join([*rare * 3, *common, *rng.sample(["so", "far", "it", "is"], 2)]))
+    strays = [f"stray{number}" for number in range(200)]
+    reviews = [review(number, review_comment=text) for number, text in enumerate(comments + strays)]
+    found = sorted(rows_of(jobs.review_topics(spark, data_folder(tmp_path, reviews_raw=reviews))))
+
+    assert len(set(" ".join(comments).split())) > 5000
+    for number, _, described in found[:8000]:
+        assert described == " ".join(f"t{number % 8}common{i}" for i in range(3))
+    assert max(Counter(topic for _, topic, _ in found[8000:]).values()) < 50
+
+
+def test_topic_sentiment_counts_what_the_two_models_say(spark, odd_dir):
+    topics = {row[0]: row[1:] for row in rows_of(jobs.review_topics(spark, odd_dir))}
+    sentiments = dict(rows_of(jobs.review_sentiment(spark, odd_dir), "review_id", "sentiment"))
+    products = defaultdict(list)
+    for row in clean_rows(odd_dir):
+        if row["review_id"] in topics and row["product_sku"] is not None:
+            products[row["product_sku"]].append(row)
+    expected = []
+    for sku, rows in products.items():
+        for topic in range(8):
+            own = [row for row in rows if topics[row["review_id"]][0] == topic]
+            praise = sum(sentiments[row["review_id"]] == "positive" for row in own)
+            rated = [sum(row["review_rating"] in side for row in own) for side in ((4, 5), (1, 2))]
+            net = (2 * praise - len(own)) / len(own) if own else None
+            counts = (len(own), praise, len(own) - praise, *rated)
+            expected.append((sku, topic, dict(topics.values()).get(topic), *counts, net, len(rows)))
+    assert_rows(jobs.topic_sentiment(spark, odd_dir), expected)
+
+
 def test_categories_are_predicted_for_held_out_products(spark, sample_dir, out):
     rows = rows_of(jobs.predict_main_category(spark, sample_dir, str(out)))
     right = [label == predicted for _, held_out, label, predicted in rows if held_out and label]
@@ -176,6 +222,29 @@ def test_recommendations_are_new_complete_and_measured(spark, request, out, fold
         assert hits["model"] > hits["baseline"] and len(set().union(*offered.values())) >= 50
 
 
+def test_recommendations_equal_scoring_every_product_even_for_long_histories(spark, tmp_path):
+    rng = Random(3)
+    category = {f"{number:04}": rng.choice("aaabbcd") for number in range(1500)}
+    skus, lengths = list(category), [1500, 1200, 300, *(rng.randint(3, 30) for _ in range(80))]
+    histories = {f"r{i}": sorted(rng.sample(skus[: 9 * n], n)) for i, n in enumerate(lengths)}
+    pairs = [(name, sku) for name, own in histories.items() for sku in own]
+    data = data_folder(
+        tmp_path,
+        reviews_raw=[review(i, sku, reviewer_name=name) for i, (name, sku) in enumerate(pairs)],
+        products_raw=[product(sku, category_path=f"x, y, {own}") for sku, own in category.items()],
+    )
+    popularity = Counter(sku for own in histories.values() for sku in own[:-1])
+    sizes = Counter(category[sku] for sku in popularity.elements())
+    expected = []
+    for name, (*known, held_out) in histories.items():
+        taste = Counter(map(category.get, known))
+        lift = {own: 3 / popularity.total() + taste[own] / size for own, size in sizes.items()}
+        new = sorted(popularity.keys() - known)
+        new.sort(key=lambda sku: (-popularity[sku] * lift[category[sku]], -popularity[sku]))
+        expected += [(name, place, held_out, sku) for place, sku in enumerate(new[:10], start=1)]
+    assert_rows(jobs.recommend_products(spark, data), expected)
+
+
 def scripted_model(answers):
     """A stand-in for a language model; its answers, by a review's last word, are made up."""
     return lambda: lambda prompts: [answers[prompt.split()[-1]] for prompt in prompts]
@@ -201,16 +270,53 @@ def test_only_new_texts_and_unusable_answers_are_asked_again(spark, tmp_path, ou
     assert run(dict.fromkeys(["odd", "mute", "new"], mixed)) == first[:2] + [("mixed", "")] * 3
 
 
-def test_the_built_in_model_answers_unseen_reviews(spark, sample_dir):
-    clean = load_clean(spark, sample_dir)
-    model = insights.built_in_model(clean.where("review_year < 2024"))()
-    unseen = insights.with_prompts(clean.where("review_year = 2024 AND review_rating IN (1, 5)"))
-    prompts, ratings = zip(*rows_of(unseen, "prompt", "review_rating"))
-    answers = [json.loads(answer) for answer in model(list(prompts))]
+def test_answers_survive_a_stop_and_belong_to_one_model_version(spark, tmp_path, out, monkeypatch):
+    comments = [f"text{number}" for number in range(40)]
+    reviews = [review(number, review_comment=text) for number, text in enumerate(comments)]
+    data, slices, generate = data_folder(tmp_path, reviews_raw=reviews), [], insights.generate
+
+    def run(sentiment, version):
+        answers = dict.fromkeys(comments, json.dumps({"sentiment": sentiment, "topics": []}))
+        monkeypatch.setattr(jobs, "resolve_name", lambda _: scripted_model(answers))
+        options = {"model": "a:b", "model_version": version, "prompts_per_commit": 25}
+        enriched = jobs.generative_review_insights(spark, data, str(out), **options)
+        return {given for (given,) in rows_of(enriched, "sentiment")}
+
+    def generate_one_slice(*arguments):
+        slices.append(arguments)
+        if len(slices) == 2:
+            raise Stopped
+        return generate(*arguments)
+
+    monkeypatch.setattr(insights, "generate", generate_one_slice)
+    with pytest.raises(Stopped):
+        run("positive", "1")
+    assert run("negative", "1") == {"positive", "negative"}
+    assert run("mixed", "2") == {"mixed"}
+
+
+def test_the_built_in_model_answers_as_it_was_last_fitted(spark, tmp_path, out):
+    def sentiment_of_the_first(rating):
+        reviews = [review(i, review_comment="odd thing", review_rating=rating) for i in range(9)]
+        reviews += [review(i, review_rating=6 - rating) for i in range(9, 18)]
+        data = data_folder(tmp_path / str(rating), reviews_raw=reviews)
+        enriched = jobs.generative_review_insights(spark, data, str(out))
+        return enriched.where("review_id = 0").first().sentiment
+
+    assert [sentiment_of_the_first(rating) for rating in (5, 1)] == ["positive", "negative"]
+
+
+def test_the_built_in_model_answers_unrated_reviews(spark, sample_dir):
+    reviews = insights.with_prompts(load_clean(spark, sample_dir))
+    older_rating = F.when(F.col("review_year") < 2024, F.col("review_rating"))
+    taught = reviews.withColumn("review_rating", older_rating)
+    labels = word_model.label_texts(taught, "prompt_key", insights.review_text())
+    unseen = reviews.where("review_year = 2024").join(labels, "prompt_key")
+    answers = rows_of(unseen, "review_rating", "sentiment", "topics")
     for rating, sentiment in [(1, "negative"), (5, "positive")]:
-        given = [answer["sentiment"] for answer, own in zip(answers, ratings) if own == rating]
+        given = [answer for own, answer, _ in answers if own == rating]
         assert given.count(sentiment) >= 0.7 * len(given)
-    assert "battery" in {topic for answer in answers for topic in answer["topics"]}
+    assert "battery" in {topic for *_, topics in answers for topic in topics.split(", ")}
 
 
 @pytest.mark.parametrize("reviews", [0, 1])
