@@ -1,12 +1,14 @@
 """The command line: ``python -m shelftalk JOB DATA_DIR [options]``.
 
-Each job's arguments come from its function's signature.
+Each job's arguments come from its function's signature, and a dataclass among them gives an option
+for each of its fields.
 """
 
 import argparse
 import inspect
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import fields, is_dataclass
 from types import NoneType, UnionType
 from typing import get_args
 
@@ -23,7 +25,12 @@ def _count(text: str) -> int:
     return int(text)
 
 
-_OPTION_KINDS = {int: {"type": _count}, bool: {"action": "store_true"}, list[str]: {"nargs": "+"}}
+_OPTION_KINDS = {
+    int: {"type": _count},
+    bool: {"action": "store_true"},
+    list[str]: {"nargs": "+"},
+    tuple[str, ...]: {"nargs": "+"},
+}
 
 
 def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
@@ -45,6 +52,10 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name)
         return
     kind = parameter.annotation
+    if is_dataclass(kind):
+        for field in inspect.signature(kind).parameters.values():
+            _add_argument(command, field)
+        return
     if isinstance(kind, UnionType):
         (kind,) = set(get_args(kind)) - {NoneType}
     settings = dict(_OPTION_KINDS.get(kind, {"type": kind}))
@@ -60,6 +71,9 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = Non
     arguments = vars(parser.parse_args(argv))
     job: Job = arguments.pop("job")
     save = arguments.pop("save")
+    for name, kind in inspect.get_annotations(job).items():
+        if is_dataclass(kind):
+            arguments[name] = kind(*(arguments.pop(field.name) for field in fields(kind)))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelftalk").setLevel(logging.INFO)
 

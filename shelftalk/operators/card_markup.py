@@ -4,9 +4,11 @@ This module runs inside Spark tasks and is sent to them by value, so it imports
 package.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 # HTML elements that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -31,6 +33,7 @@ class _Element:
     start: int
     end: int | None = None
     parts: dict | None = None
+    classes: str = ""
 
 
 class _ContainerFinder(HTMLParser):
@@ -46,12 +49,15 @@ class _ContainerFinder(HTMLParser):
         self.open_containers: list[_Element] = []
         self.open_tags: Counter[str] = Counter()
 
-    def find(self, html: str) -> list[dict[str, str]]:
+    def read(self, html: str) -> None:
         self.feed(html)
         # What is left of a page cut off inside a tag or comment is not text.
         if not self.rawdata.startswith("<"):
             self.close()
         self._end_text()
+
+    def find(self, html: str) -> list[dict[str, str]]:
+        self.read(html)
         return [
             {name: "".join(self.texts[part.start : part.end]) for name, part in box.parts.items()}
             for box in self.containers
@@ -73,7 +79,7 @@ class _ContainerFinder(HTMLParser):
             if self.markup.price_class in classes:
                 self._offer("div_price", element)
             if self.container_class in classes:
-                element.parts = {}
+                element.parts, element.classes = {}, classes
                 self.containers.append(element)
                 self.open_containers.append(element)
 
@@ -118,3 +124,15 @@ def find_containers(html: str | None, markup: CardMarkup) -> list[dict[str, str]
         if found := _ContainerFinder(markup, container_class).find(html or ""):
             return found
     return []
+
+
+def classed_texts(html: str | None, max_length: int) -> list[tuple[str, str]]:
+    """Each class name and the text of each div whose text has 1 to ``max_length`` characters."""
+    finder = _ContainerFinder(CardMarkup(), container_class="")
+    finder.read(html or "")
+    lengths, found = [0, *accumulate(map(len, finder.texts))], []
+    for div in finder.containers:
+        if 0 < lengths[-1 if div.end is None else div.end] - lengths[div.start] <= max_length:
+            text = "".join(finder.texts[div.start : div.end])
+            found += [(name, text) for name in set(re.findall(r"[^ \t\n\f\r]+", div.classes))]
+    return found

@@ -1,5 +1,7 @@
 """Product cards on the listing pages of another shop, and their prices."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -9,10 +11,11 @@ from pyspark.sql.types import ArrayType
 from shelftalk.functions.numbers import dollar_amount
 from shelftalk.functions.text import text_preview, words
 from shelftalk.operators import card_markup
-from shelftalk.operators.card_markup import CardMarkup, find_containers
+from shelftalk.operators.card_markup import CardMarkup, classed_texts, find_containers
 from shelftalk.operators.columns import with_column_once
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.ordered import scan_in_order, with_blocks
+from shelftalk.operators.ranking import first_per_key
 from shelftalk.schemas import TEXT, struct
 
 PARTS = ("title", "span_price", "div_price")
@@ -22,18 +25,45 @@ HTML_PREVIEW_LENGTH = 2000
 cloudpickle.register_pickle_by_value(card_markup)
 
 
-def parse_pages(pages: DataFrame, markup: CardMarkup = CardMarkup()) -> DataFrame:
+def parse_pages(
+    pages: DataFrame, markup: CardMarkup = CardMarkup(), title_class: Column | None = None
+) -> DataFrame:
     """Add ``containers``: each page's candidate containers with the texts of their ``PARTS``.
 
     Listing pages are not well-formed XML, so they are read in Python, one Arrow batch at a time.
+    ``title_class`` gives each page a title class of its own.
     """
     containers = pa.list_(pa.struct([(part, pa.string()) for part in PARTS]))
 
     @F.arrow_udf(ArrayType(struct(**dict.fromkeys(PARTS, TEXT))))
-    def read_pages(html: pa.Array) -> pa.Array:
-        return pa.array([find_containers(page.as_py(), markup) for page in html], containers)
+    def read_pages(html: pa.Array, classes: pa.Array) -> pa.Array:
+        markups = (replace(markup, title_class=name) for name in classes.to_pylist())
+        found = [find_containers(page.as_py(), own) for page, own in zip(html, markups)]
+        return pa.array(found, containers)
+
+    title_class = F.lit(markup.title_class) if title_class is None else title_class
+    return with_column_once(pages, "containers", read_pages("html", title_class))
+
 
-    return with_column_once(pages, "containers", read_pages("html"))
+def likeliest_title_classes(pages: DataFrame, titles: DataFrame) -> DataFrame:
+    """Per page, the ``title_class`` with most ``hits``: divs whose text is a known title.
+
+    ``titles`` are distinct. Pages without any such div have no row.
+    """
+    longest = titles.agg(F.max(F.length("title"))).first()[0] or 0
+    entries = pa.list_(pa.struct([("title_class", pa.string()), ("title", pa.string())]))
+
+    @F.arrow_udf(ArrayType(struct(title_class=TEXT, title=TEXT)))
+    def read_divs(html: pa.Array) -> pa.Array:
+        return pa.array([classed_texts(page.as_py(), longest) for page in html], entries)
+
+    divs = pages.select("page_id", F.inline(read_divs("html")))
+    hits = (
+        lookup(divs, titles, ["title"], "left_semi")
+        .groupBy("page_id", "title_class")
+        .agg(F.count("*").alias("hits"))
+    )
+    return first_per_key(hits, ["page_id"], [F.desc("hits"), "title_class"])
 
 
 def _price(container: Column) -> Column:

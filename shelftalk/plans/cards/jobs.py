@@ -1,47 +1,101 @@
-"""Extract another shop's product cards, follow their prices and match them to the catalog."""
+"""Extract another shop's product cards, follow their prices and match them to the catalog.
+
+Every job takes the shop's ``markup``; on the command line, each of its fields is an option.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelftalk.operators import cards
+from shelftalk.operators.card_markup import CardMarkup
+from shelftalk.operators.profiling import frequencies
 from shelftalk.plans.inputs import load_catalog, load_pages
 from shelftalk.sources.html_files import read_html_files
 from shelftalk.sources.output import Output
 from shelftalk.sources.scratch import materialize
+from shelftalk.sources.tables import read_table
 
 
-def extract_cards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def extract_cards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    markup: CardMarkup = CardMarkup(),
+) -> DataFrame:
     """Save the title and price of every product card in the ``html_pages`` table as CSV."""
-    return _save_cards(load_pages(spark, data_dir), Output(spark, output_dir, "extract_cards"))
+    pages = load_pages(spark, data_dir, markup)
+    return _save_cards(pages, Output(spark, output_dir, "extract_cards"))
 
 
 def extract_cards_from_files(
-    spark: SparkSession, html_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    html_dir: str,
+    output_dir: str | None = None,
+    *,
+    markup: CardMarkup = CardMarkup(),
 ) -> DataFrame:
     """Save the title and price of every product card in a folder of HTML files as CSV."""
-    pages = cards.parse_pages(read_html_files(spark, html_dir))
+    pages = cards.parse_pages(read_html_files(spark, html_dir), markup)
     return _save_cards(pages, Output(spark, output_dir, "extract_cards_from_files"))
 
 
-def html_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_lost_cards(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    markup: CardMarkup = CardMarkup(),
+) -> DataFrame:
+    """Find the renamed title class of pages that yielded no cards, and save their cards as CSV.
+
+    The new class is recognised by titles known from other pages. A page from which nothing is
+    recovered keeps one row.
+    """
+    output = Output(spark, output_dir, "recover_lost_cards")
+    found = cards.complete_cards(cards.html_containers(load_pages(spark, data_dir, markup)))
+    found = materialize(found.select("page_id", "title"))
+    titles = found.select("title").where(F.col("title") != "").distinct()
+    pages = read_table(spark, data_dir, "html_pages")
+    barren = materialize(pages.join(found.select("page_id").distinct(), "page_id", "left_anti"))
+
+    classes = materialize(cards.likeliest_title_classes(barren, titles))
+    parsed = cards.parse_pages(barren.join(classes, "page_id"), markup, F.col("title_class"))
+    recovered = materialize(cards.complete_cards(cards.html_containers(parsed)))
+    saved = output.csv_if_nonempty("recovered_cards", recovered)
+    output.report("recovered_cards", {"cards": saved})
+    output.report_table("title_classes", frequencies(classes, "title_class", "pages"))
+    named = barren.select("page_id", "url").join(classes, "page_id", "left").fillna(0, ["hits"])
+    return named.join(recovered, "page_id", "left")
+
+
+def html_containers(
+    spark: SparkSession, data_dir: str, *, markup: CardMarkup = CardMarkup()
+) -> DataFrame:
     """List every candidate container with the elements found in it, to see why cards are lost."""
-    containers = cards.html_containers(load_pages(spark, data_dir))
+    containers = cards.html_containers(load_pages(spark, data_dir, markup))
     return containers.select("page_id", "card_pos", *cards.PARTS, "complete")
 
 
-def card_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_yield(
+    spark: SparkSession, data_dir: str, *, markup: CardMarkup = CardMarkup()
+) -> DataFrame:
     """Compare containers with extracted cards per page, to spot blocked pages and new markup."""
-    return cards.card_yield(load_pages(spark, data_dir))
+    return cards.card_yield(load_pages(spark, data_dir, markup))
 
 
-def card_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_price_history(
+    spark: SparkSession, data_dir: str, *, markup: CardMarkup = CardMarkup()
+) -> DataFrame:
     """Turn price texts into numbers and follow each card's price across visits to its page."""
-    return cards.price_history(cards.card_prices(load_pages(spark, data_dir)))
+    return cards.price_history(cards.card_prices(load_pages(spark, data_dir, markup)))
 
 
-def card_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_catalog_match(
+    spark: SparkSession, data_dir: str, *, markup: CardMarkup = CardMarkup()
+) -> DataFrame:
     """Match the other shop's cards to the catalog by name and compare the latest prices."""
-    prices = cards.card_prices(load_pages(spark, data_dir))
+    prices = cards.card_prices(load_pages(spark, data_dir, markup))
     return cards.match_catalog(prices, load_catalog(spark, data_dir))
 
 

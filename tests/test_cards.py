@@ -180,3 +180,28 @@ def test_titles_match_names_by_their_words(spark, tmp_path):
             ("Free", 5.0, 1, "4", 0.0, None),
         ],
     )
+
+
+def test_cards_are_recovered_under_the_class_of_known_titles(spark, tmp_path, out):
+    renamed = (card("Lamp", "$1") * 2 + card("New", "$2")).replace(TITLE, '<div class="z\tName z">')
+    data = data_folder(
+        tmp_path,
+        html_pages=visits(
+            card("Lamp", "$3") + card("", "$4"),
+            f'<div class="Ad">Lamp</div>{renamed}',
+            '<div class="Ad">La<b>mp</b></div><div class="blank"></div>',
+            None,
+        ),
+    )
+    assert_rows(
+        jobs.recover_lost_cards(spark, data, str(out)).drop("url"),
+        [
+            *((1, "Name", 2, 1, "Lamp", "$1"), (1, "Name", 2, 2, "Lamp", "$1")),
+            *((1, "Name", 2, 3, "New", "$2"), (2, "Ad", 1, None, None, None)),
+            (3, None, 0, None, None, None),
+        ],
+    )
+    assert len(csv_records(out / "reports/title_classes.csv")) == 2
+
+    jobs.recover_lost_cards(spark, data_folder(tmp_path / "empty"), str(out))
+    assert len(csv_records(out / "recovered_cards.csv")) == 3

@@ -4,7 +4,7 @@ import pytest
 
 from shelftalk import cli
 from shelftalk.registry import all_jobs
-from tests.builders import data_folder, post, report
+from tests.builders import at, csv_records, data_folder, post, report
 from tests.comparison import assert_rows
 
 
@@ -28,6 +28,17 @@ def test_a_job_runs_with_its_locations_and_options(spark, tmp_path, out):
     assert_rows(spark.read.parquet(str(tmp_path / "result")).select("id"), [("a",), ("k",)])
 
 
+def test_card_selectors_are_options(spark, tmp_path, out):
+    # Made-up markup of another shop.
+    html = '<div class="tile"><div class="label">Lamp</div><span data-testid="cost">$5</span></div>'
+    pages = [{"page_id": 1, "url": "shop.example", "html": html, "fetched_at": at()}]
+    selectors = "--container-classes box tile --title-class label --price-test-id cost".split()
+    data = data_folder(tmp_path, html_pages=pages)
+    cli.main(["extract_cards", data, "--output-dir", str(out), *selectors])
+    (card,) = csv_records(out / "cards.csv")
+    assert (card["title"], card["price"]) == ("Lamp", "$5")
+
+
 @pytest.mark.parametrize("mistake", [["--posts", "-1"], ["--save", "."]])
 def test_mistakes_are_refused_before_anything_is_written(spark, tmp_path, out, mistake):
     with pytest.raises(SystemExit):
