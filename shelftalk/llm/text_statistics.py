@@ -38,7 +38,7 @@ COUNTS = (
     *("n_lines", "n_dup_lines", "n_distinct_words", "n_top_word", "n_repeat_words"),
 )
 
-# Each share is one count divided by another.
+# Each share is one expression of the counts divided by another.
 SHARES = {
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
@@ -48,7 +48,8 @@ SHARES = {
     "digit_share": ("n_digits", "word_chars"),
     "punctuation_share": ("n_punctuation", "word_chars"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
+    # The plain share of distinct words falls with length, and would condemn long texts.
+    "word_variety": ("ln(n_distinct_words)", "ln(n_words)"),
     "top_word_share": ("n_top_word", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
 }
@@ -70,7 +71,7 @@ def text_counts(text: Column) -> Column:
 def shares() -> dict[str, Column]:
     """The ``SHARES`` of rows that have the ``COUNTS`` as columns; 0 where the divisor is."""
     return {
-        name: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+        name: F.coalesce(F.try_divide(F.expr(part), F.expr(whole)), F.lit(0.0))
         for name, (part, whole) in SHARES.items()
     }
 
