@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same stages again and again, which need compiling only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
@@ -36,6 +39,7 @@ def local_session(name: str, cores: int = 8, memory: str = "8g") -> SparkSession
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     spark.sparkContext.setLogLevel("ERROR")
