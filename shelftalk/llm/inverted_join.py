@@ -8,23 +8,24 @@ collisions are confirmed on the full sets.
 
 Pairs are never rows. Sets whose lists mostly start with the same document form a *family*. Each
 family is a *team* that is cut into tiles, and two tiles *meet* in a task that returns only links
-that connect something new. At first each tile meets a few others, which connects a crowd of near
-copies in linear time. Such a crowd becomes a team of its own, with nothing left to find inside.
-Then all tiles meet whose sets share a prefix list and are still apart, so no connection is lost.
+that connect something new. Small teams let all their tiles meet. In large ones each tile first
+meets a few others, which connects a crowd of near copies in linear time. Such a crowd becomes a
+team of its own, with nothing left to find inside. Then all tiles meet whose sets share a prefix
+list and are still apart, so no connection is lost.
 """
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.llm.arrays import Ragged, distinct, min_by, offsets_of, sum_by
 from shelftalk.llm.blocks import Blocks, Columns, opened, parcels, per_address, shard_of
-from shelftalk.llm.minhash import COORDINATES
+from shelftalk.llm.minhash import COORDINATES, shingle_sets, signature
 from shelftalk.operators.graphs import connected_components
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.profiling import observed
@@ -32,48 +33,65 @@ from shelftalk.sources.scratch import materialize, release
 
 _LIST = np.dtype([("length", "i8"), ("first_id", "i8")])
 _POSTING = np.dtype([("key", "u8"), ("length", "u4"), ("first_id", "i8")])
-_CANDIDATES = "id long, version long, family long, prefix array<int>"
+_CANDIDATES = (
+    "block long, place int, digest binary, n_shingles long, family long, prefix array<int>,"
+    " keys array<long>"
+)
+_GUESTS = "meetings array<long>, component binary, prefix array<int>, text string"
 
 # However short, a set takes up so many of a tile's shingles.
 _MIN_WEIGHT = 512
 
+# Up to this many tiles, meeting all at once is cheaper than a second round of meetings.
+FEW_TILES = 12
 
-@dataclass(frozen=True)
-class InvertedJoin:
-    """Links sets with ``min_collisions`` equal coordinates and a similarity of ``min_percent``."""
 
+class Similarity(NamedTuple):
+    """When two texts are linked: by their signatures' collisions, then by their sets' overlap."""
+
+    shingle_words: int
     min_percent: int
     min_collisions: int
-    tile_shingles: int
 
-    def candidates(self, sets: DataFrame, block_bytes: int) -> DataFrame:
-        """Store which distinct sets (``id``, ``version``, ``signature``) may have a link.
 
-        Each gets its ``family`` and the coordinates of its ``prefix`` that others are posted under.
-        """
-        blocks = Blocks.cut(sets, block_bytes)
-        lists = per_address(blocks.map(partial(_post, blocks.count_shards())), _measure_lists)
-        choose = partial(_choose_prefixes, self.min_collisions)
-        found = materialize(blocks.receive(lists, choose, _CANDIDATES))
-        release(blocks.table)
-        return found
+@dataclass(frozen=True)
+class InvertedJoin:
+    """A search for links among the texts of some stored ``documents``."""
 
-    def components(self, sets: DataFrame) -> DataFrame:
+    documents: Blocks
+    similarity: Similarity
+    tile_shingles: int
+
+    def components(self, sets: DataFrame, block_bytes: int) -> DataFrame:
         """The least connected digest, ``component``, of each ``node`` that is not itself that.
 
-        ``sets`` are the stored candidates with all fields of their sketch.
+        ``sets`` are distinct. Each has a ``digest``, ``n_shingles`` and ``signature``, and the
+        ``id``, ``block`` and ``place`` of a document with that set.
         """
+        sets = self._candidates(sets, block_bytes)
         alone = sets.withColumns({"component": F.col("digest"), "team": F.col("family")})
-        invited, most_tiles = self._invitations(alone)
-        found = connected_components(self._links(alone, invited, exhaustive=False))
-        if most_tiles > 1:
-            tiled = invited.where(F.greatest("tiles", "other_tiles") > 1).select("digest")
+        invited, any_large = self._invitations(alone)
+        found = connected_components(self._links(alone, invited, exhaustive=~_is_large()))
+        if any_large:
+            tiled = invited.where(_is_large()).select("digest")
             apart = self._regrouped(sets.join(tiled, "digest", "left_semi"), found)
             invited_again, _ = self._invitations(apart)
-            links = self._links(apart, invited_again, exhaustive=True)
+            links = self._links(apart, invited_again, exhaustive=F.lit(True))
             found = connected_components(links.union(found))
             release(apart, invited_again)
-        release(invited)
+        release(sets, invited)
+        return found
+
+    def _candidates(self, sets: DataFrame, block_bytes: int) -> DataFrame:
+        """Store the sets that may have a link, each with its ``family``.
+
+        ``prefix`` and ``keys`` are the coordinates and keys of its prefix that other sets share.
+        """
+        blocks = Blocks.cut(sets, block_bytes)
+        lists = per_address(blocks.map(partial(_post, blocks.count_shards())), _measure_lists)
+        choose = partial(_choose_prefixes, self.similarity.min_collisions)
+        found = materialize(blocks.receive(lists, choose, _CANDIDATES))
+        release(blocks.table)
         return found
 
     def _tiles(self) -> Column:
@@ -90,16 +108,14 @@ class InvertedJoin:
         teamed = lookup(known, large, ["component"]).withColumn("team", team)
         return materialize(teamed.drop("tiles"))
 
-    def _invitations(self, sets: DataFrame) -> tuple[DataFrame, int]:
+    def _invitations(self, sets: DataFrame) -> tuple[DataFrame, bool]:
         """Store for each set the teams, ``other``, in which it may have a link not yet implied.
 
-        ``tiles`` and ``other_tiles`` are the sizes of the two teams' delegations to each other. The
-        largest of these is returned too.
+        ``tiles`` and ``other_tiles`` are the sizes of the two teams' delegations to each other.
+        Also returns whether any two are large.
         """
-        posted = sets.select(
-            *("digest", "n_shingles", "team", "component"),
-            F.explode(F.transform("prefix", lambda place: F.get("signature", place))).alias("key"),
-        )
+        key = F.explode("keys").alias("key")
+        posted = sets.select("digest", "n_shingles", "team", "component", key)
         only = F.when(F.min("component") == F.max("component"), F.min("component"))
         teams = posted.groupBy("key", F.col("team").alias("other")).agg(only.alias("only"))
         invited = materialize(
@@ -111,41 +127,42 @@ class InvertedJoin:
         sizes = invited.groupBy("team", "other").agg(self._tiles().alias("tiles"))
         both = sizes.join(sizes.toDF("other", "team", "other_tiles"), ["team", "other"])
         sized = lookup(invited.drop("n_shingles"), both, ["team", "other"], "inner")
-        sized, seen = observed(sized, most=F.max("tiles"))
+        sized, seen = observed(sized, large=F.count_if(_is_large()))
         sized = materialize(sized)
         release(invited)
-        return sized, seen.get["most"] or 0
+        return sized, seen.get["large"] > 0
 
-    def _links(self, sets: DataFrame, invited: DataFrame, exhaustive: bool) -> DataFrame:
+    def _links(self, sets: DataFrame, invited: DataFrame, exhaustive: Column) -> DataFrame:
         """Let each tile meet all of the other team's, or just its neighbours in a binary tree."""
         tile, other_tiles = F.pmod(F.xxhash64("digest"), "tiles"), F.col("other_tiles")
-        if exhaustive:
-            partners = F.sequence(F.lit(0), other_tiles - 1)
-        else:
-            neighbours = F.array_distinct(F.array(F.shiftright(tile, 1), 2 * tile, 2 * tile + 1))
-            partners = F.filter(neighbours, lambda partner: partner < other_tiles)
-        sides = F.xxhash64("team", tile), F.xxhash64("other", "partner")
-        seats = invited.withColumn("partner", F.explode(partners)).select(
-            "digest", F.xxhash64(F.least(*sides), F.greatest(*sides)).alias("to")
+        neighbours = F.array_distinct(F.array(F.shiftright(tile, 1), 2 * tile, 2 * tile + 1))
+        partners = F.when(exhaustive, F.sequence(F.lit(0), other_tiles - 1)).otherwise(
+            F.filter(neighbours, lambda partner: partner < other_tiles)
         )
-        guests = sets.select("digest", "component", "signature", "prefix", "shingles")
-        meet = partial(_meet, self.min_collisions, self.min_percent)
-        return per_address(seats.join(guests, "digest"), meet, "high binary, low binary")
+
+        def meeting(partner: Column) -> Column:
+            sides = F.xxhash64("team", tile), F.xxhash64("other", partner)
+            return F.xxhash64(F.least(*sides), F.greatest(*sides))
+
+        seats = invited.select("digest", F.transform(partners, meeting).alias("meetings"))
+        homes = sets.select("digest", F.col("block").alias("to"), "place", "component", "prefix")
+        guests = self.documents.receive(seats.join(homes, "digest"), _add_texts, _GUESTS)
+        seated = guests.select(F.explode("meetings").alias("to"), "component", "prefix", "text")
+        return per_address(seated, partial(_meet, self.similarity), "high binary, low binary")
 
 
 class _Index:
     """The posting lists and full sets of one meeting."""
 
-    def __init__(self, sets: pa.Table) -> None:
-        codes = distinct(_signatures(sets).ravel())[1]
+    def __init__(self, sets: list[np.ndarray], prefixes: np.ndarray) -> None:
+        codes = distinct(np.concatenate([signature(shingles) for shingles in sets]))[1]
         self._keys = codes.reshape(-1, COORDINATES)
         self._lists = Ragged(np.argsort(codes) // COORDINATES, offsets_of(np.bincount(codes)))
-        self._prefixes = sets["prefix"].to_numpy()
+        self._prefixes = prefixes
 
-        shingles = Ragged.from_arrow(sets["shingles"], np.uint64)
-        known, numbers = distinct(shingles.values)
-        self._sets = Ragged(numbers.astype(np.int64), shingles.offsets).sequences()
-        self._sizes = shingles.lengths
+        known, numbers = distinct(np.concatenate(sets))
+        self._sizes = np.array([len(shingles) for shingles in sets])
+        self._sets = Ragged(numbers.astype(np.int64), offsets_of(self._sizes)).sequences()
         self._marked = np.zeros(len(known), np.int32)
 
     def colliding(self, own: int, wanted: np.ndarray, min_collisions: int) -> np.ndarray:
@@ -171,12 +188,16 @@ class _Index:
         return others[100 * shared >= min_percent * union]
 
 
+def _is_large() -> Column:
+    return F.least("tiles", "other_tiles") > FEW_TILES
+
+
 def _signatures(sets: pa.Table) -> np.ndarray:
-    return pc.list_flatten(sets["signature"]).to_numpy().view(np.uint64).reshape(-1, COORDINATES)
+    return Ragged.from_arrow(sets["signature"], np.uint64).values
 
 
 def _post(shards: int, block: int, sets: pa.Table) -> Columns:
-    keys, codes = distinct(_signatures(sets).ravel())
+    keys, codes = distinct(_signatures(sets))
     first_id = min_by(codes, np.repeat(sets["id"].to_numpy(), COORDINATES), len(keys))
     fields = {"key": keys, "length": np.bincount(codes), "first_id": first_id}
     return parcels(_POSTING, shard_of(keys, shards), block, **fields)
@@ -192,32 +213,40 @@ def _measure_lists(shard: int, received: pa.Table) -> Columns:
 
 def _choose_prefixes(min_collisions: int, _: int, sets: pa.Table, received: pa.Table) -> Columns:
     lists = opened(received, _LIST)
-    codes = distinct(_signatures(sets).ravel())[1].reshape(-1, COORDINATES)
+    keys, codes = distinct(_signatures(sets))
+    codes = codes.reshape(-1, COORDINATES)
     able = np.flatnonzero((lists.length[codes] > 1).sum(axis=1) >= min_collisions)
     codes = codes[able]
     lengths = lists.length[codes]
     rarest = np.lexsort((codes, lengths))[:, : COORDINATES - min_collisions + 1]
     shared = np.take_along_axis(lengths, rarest, axis=1) > 1
+    prefixes = offsets_of(shared.sum(axis=1))
+    keys = keys[np.take_along_axis(codes, rarest, axis=1)[shared]]
     return {
-        "id": sets["id"].take(able),
-        "version": sets["version"].take(able),
+        **{name: sets[name].take(able) for name in ("block", "place", "digest", "n_shingles")},
         "family": np.sort(lists.first_id[codes])[:, COORDINATES // 2],
-        "prefix": pa.ListArray.from_arrays(offsets_of(shared.sum(axis=1)), rarest[shared]),
+        "prefix": pa.ListArray.from_arrays(prefixes, rarest[shared]),
+        "keys": pa.ListArray.from_arrays(prefixes, keys.view(np.int64)),
     }
 
 
-def _meet(min_collisions: int, min_percent: int, _: int, sets: pa.Table) -> Columns:
-    """Links between the components of some sets, enough to connect all that are similar."""
-    names = sets["component"].to_pylist()
-    component = sets["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
-    index, links = _Index(sets), []
+def _add_texts(_: int, documents: pa.Table, seats: pa.Table) -> Columns:
+    texts = documents["text"].take(seats["place"])
+    return {**dict(zip(seats.column_names, seats.columns)), "text": texts}
+
+
+def _meet(similarity: Similarity, _: int, guests: pa.Table) -> Columns:
+    """Link each of the guests' components to the least one that similar sets connect it with."""
+    names, before = np.unique(guests["component"].to_numpy(), return_inverse=True)
+    sets = list(shingle_sets(guests["text"], similarity.shingle_words))
+    index, component = _Index(sets, guests["prefix"].to_numpy()), before.copy()
     for own in range(len(sets)):
         apart = component != component[own]
         apart[:own] = False
         if apart.any():
-            others = index.colliding(own, apart, min_collisions)
-            others = index.similar(own, others, min_percent)
-            joined, examples = np.unique(component[others], return_index=True)
-            links += [(names[own], names[other]) for other in others[examples]]
-            component[np.isin(component, joined)] = component[own]
-    return {"high": list(map(max, links)), "low": list(map(min, links))}
+            others = index.colliding(own, apart, similarity.min_collisions)
+            others = index.similar(own, others, similarity.min_percent)
+            joined = np.append(component[others], component[own])
+            component[np.isin(component, joined)] = joined.min()
+    moved = component != before
+    return {"high": names[before[moved]], "low": names[component[moved]]}

@@ -7,8 +7,6 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from shelftalk.llm.arrays import (
     GOLDEN,
@@ -29,30 +27,35 @@ _ORDERINGS = (_SEEDS.astype(np.uint32) | 1)[:, None]
 _SHINGLES_AT_ONCE = 2048
 
 
-def sketch(text: Column, shingle_words: int, with_shingles: bool = False) -> Column:
-    """A struct that describes the set of a text's word shingles, A to Z in lower case.
+def shingle_sets(texts: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+    """For each text, the ascending 64-bit hashes of its distinct shingles of ``width`` words.
 
-    A text of fewer words than a shingle is one shingle; one without words has none. The struct has
-    the set's 128-bit ``digest``, ``n_shingles``, its ``signature``, and if wanted the ``shingles``
-    as ascending 64-bit hashes. Each signature value stands for a coordinate together with the
-    shingle that is least there, so it can serve as the key of a posting list.
+    A to Z count as lower case. A text of fewer words is one shingle; one without words has none.
     """
+    for part in chunks(texts):
+        words = words_of(lowered(Ragged.from_arrow(texts[part]))).hashes
+        missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
+        filled = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
+        lengths = words.lengths + missing
+        windows = mix(hash_windows(filled, width))
+        for start, length in zip(offsets_of(lengths).tolist(), lengths.tolist()):
+            shingles = np.sort(windows[start : start + max(length - width + 1, 0)])
+            yield shingles[changes(shingles)]
 
-    def describe(texts: pa.Array) -> pa.Array:
-        digests, sizes, signatures, sets = [], [], [], []
-        for part in chunks(texts):
-            for shingles in _shingle_sets(texts[part], shingle_words):
-                digests.append(hashlib.blake2b(shingles, digest_size=16).digest())
-                sizes.append(len(shingles))
-                signatures.append(_signature(shingles).view(np.int64))
-                sets.append(shingles.tobytes() if with_shingles else b"")
-        columns = [digests, sizes, pa.array(signatures, pa.list_(pa.int64())), sets]
-        names = ["digest", "n_shingles", "signature", "shingles"]
-        return pa.StructArray.from_arrays(columns, names)
 
-    kind = "struct<digest: binary, n_shingles: long, signature: array<long>, shingles: binary>"
-    # Spark would otherwise copy the call into every filter on its result.
-    return F.arrow_udf(describe, kind).asNondeterministic()(text)
+def set_digest(shingles: np.ndarray) -> bytes:
+    """128 bits that stand for a set."""
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """For each coordinate, a hash of it and its least shingle: the key of a posting list."""
+    if not len(shingles):
+        return shingles
+    while len(shingles) > _SHINGLES_AT_ONCE:
+        parts = np.array_split(shingles, len(shingles) // _SHINGLES_AT_ONCE + 1)
+        shingles = np.sort(np.concatenate([_least(part) for part in parts]))
+    return mix(_least(shingles) + _SEEDS)
 
 
 def min_collisions(similarity: float, miss_chance: float) -> int:
@@ -64,26 +67,6 @@ def min_collisions(similarity: float, miss_chance: float) -> int:
     return sum(so_few <= miss_chance for so_few in accumulate(chances))
 
 
-def _shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
-    words = words_of(lowered(Ragged.from_arrow(texts))).hashes
-    missing = np.where(words.lengths > 0, np.maximum(width - words.lengths, 0), 0)
-    filled = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
-    lengths = words.lengths + missing
-    windows = mix(hash_windows(filled, width))
-    for start, length in zip(offsets_of(lengths).tolist(), lengths.tolist()):
-        shingles = np.sort(windows[start : start + max(length - width + 1, 0)])
-        yield shingles[changes(shingles)]
-
-
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    if not len(shingles):
-        return shingles
-    while len(shingles) > _SHINGLES_AT_ONCE:
-        parts = np.array_split(shingles, len(shingles) // _SHINGLES_AT_ONCE + 1)
-        shingles = np.sort(np.concatenate([_least(part) for part in parts]))
-    return mix(_least(shingles) + _SEEDS)
-
-
 def _least(shingles: np.ndarray) -> np.ndarray:
     """The first shingle in each ordering. Multiplying by an odd number permutes 32-bit hashes."""
     return shingles[(_ORDERINGS * shingles.astype(np.uint32)).argmin(axis=1)]

@@ -1,16 +1,20 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 Documents with equal sets are first reduced to one, so copies cost nothing further. The distinct
-sets go through ``inverted_join``, and only those that may have a link are ever stored in full.
+sets go through ``inverted_join``. Only the texts that may have a link are ever shuffled.
 """
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.llm.blocks import BLOCK_BYTES
+from shelftalk.llm.blocks import BLOCK_BYTES, Blocks, Columns
 from shelftalk.llm.corpus import LAST_ID, ROW_KEY, row_key, unwrapped, wrapped
-from shelftalk.llm.inverted_join import InvertedJoin
-from shelftalk.llm.minhash import min_collisions, sketch
+from shelftalk.llm.inverted_join import InvertedJoin, Similarity
+from shelftalk.llm.minhash import min_collisions, set_digest, shingle_sets, signature
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.ranking import first_per_key
 from shelftalk.sources.scratch import materialize, release
@@ -20,6 +24,11 @@ SHINGLE_WORDS = 5
 MISS_CHANCE = 1e-7
 TILE_SHINGLES = 2**18
 
+_SKETCHES = (
+    "id long, version long, block long, place int, digest binary, n_shingles long,"
+    " signature binary"
+)
+
 
 def near_duplicates(
     documents: DataFrame,
@@ -31,7 +40,7 @@ def near_duplicates(
 ) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``kept`` and ``version``.
 
-    Documents are linked if their shingle sets (see ``minhash.sketch``) have a Jaccard similarity of
+    Documents are linked if their shingle sets (see ``minhash``) have a Jaccard similarity of
     ``min_percent`` or more. Every link is confirmed exactly, and a pair right at the threshold is
     overlooked with a chance below ``miss_chance``. ``component_id`` is the smallest id that a
     document reaches by links, and the document with that id is ``kept``.
@@ -43,19 +52,14 @@ def near_duplicates(
     collisions = min_collisions(min_percent / 100, miss_chance) if 0 < min_percent <= 100 else 0
     if not collisions or shingle_words < 1:
         raise ValueError("signatures cannot find this similarity, or shingles have no words")
-    join = InvertedJoin(min_percent, collisions, tile_shingles)
-    texts = documents.select(*row_key(), "text")
-
-    rows = materialize(_sketched(texts, shingle_words, with_shingles=False).drop("shingles"))
-    worded = rows.where(F.col("n_shingles") > 0)
-    sets = first_per_key(worded, ["digest"], ROW_KEY).select(*ROW_KEY, "signature")
-    candidates = join.candidates(sets, block_bytes)
-    chosen = first_per_key(lookup(texts, candidates, ROW_KEY, "inner"), ROW_KEY, ["family"])
-    full_sets = materialize(_sketched(chosen, shingle_words, with_shingles=True))
-    linked = join.components(full_sets).withColumnRenamed("node", "digest")
-
-    grouped = materialize(_with_leaders(rows.drop("signature"), linked))
-    release(rows, candidates, full_sets)
+    blocks = Blocks.cut(documents.select(*row_key(), "text"), block_bytes)
+    rows = materialize(blocks.map(partial(_sketch, shingle_words), _SKETCHES))
+    sets = first_per_key(rows.where(F.col("n_shingles") > 0), ["digest"], ["id", "block", "place"])
+
+    join = InvertedJoin(blocks, Similarity(shingle_words, min_percent, collisions), tile_shingles)
+    linked = join.components(sets, block_bytes).withColumnRenamed("node", "digest")
+    grouped = materialize(_with_leaders(rows, linked))
+    release(blocks.table, rows)
     return grouped
 
 
@@ -69,9 +73,16 @@ def drop_near_duplicates(documents: DataFrame, **settings) -> DataFrame:
     return unwrapped(single.join(keys, list(ROW_KEY), "left_semi"))
 
 
-def _sketched(texts: DataFrame, shingle_words: int, with_shingles: bool) -> DataFrame:
-    described = texts.withColumn("sketch", sketch(F.col("text"), shingle_words, with_shingles))
-    return described.select("*", "sketch.*").drop("text", "sketch")
+def _sketch(shingle_words: int, block: int, documents: pa.Table) -> Columns:
+    sets = list(shingle_sets(documents["text"], shingle_words))
+    return {
+        **{name: documents[name] for name in ROW_KEY},
+        "block": np.full(len(sets), block),
+        "place": np.arange(len(sets)),
+        "digest": list(map(set_digest, sets)),
+        "n_shingles": list(map(len, sets)),
+        "signature": [signature(shingles).tobytes() for shingles in sets],
+    }
 
 
 def _with_leaders(rows: DataFrame, linked: DataFrame) -> DataFrame:

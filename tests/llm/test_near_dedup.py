@@ -50,7 +50,8 @@ def test_components_of_a_whole_table(request, spark, data):
     assert_rows(jobs.near_copies(spark, folder), expected)
 
 
-def test_crowds_chains_and_pairs_at_the_threshold_across_tiles(spark):
+@pytest.mark.parametrize("tile_shingles", [2048, 8192])
+def test_crowds_chains_and_pairs_at_the_threshold_across_tiles(spark, tile_shingles):
     draw = random.Random(3)
     story, chain = prose(draw, 120), [prose(draw, 70)]
     for _ in range(40):
@@ -59,7 +60,7 @@ def test_crowds_chains_and_pairs_at_the_threshold_across_tiles(spark):
     # 80 and 79 of a text's 100 shingles.
     cut = [" ".join(f"{name}{i}" for i in range(n)) for name, n in zip("aabb", (104, 84, 104, 83))]
     rows = numbered([*crowd, *chain, *cut, *[story] * 100])
-    found = near_duplicates(frame(spark, rows), tile_shingles=4096, block_bytes=40_000)
+    found = near_duplicates(frame(spark, rows), tile_shingles=tile_shingles, block_bytes=40_000)
     assert_rows(found.drop("version"), expected_rows(rows, 80))
 
 
@@ -67,14 +68,14 @@ def test_a_crowd_of_near_copies_needs_no_meeting_of_all_tiles(spark, monkeypatch
     draw, seats = random.Random(4), []
 
     def counted(rows, *arguments):
-        if "shingles" in rows.columns:
+        if "text" in rows.columns:
             seats.append(rows.count())
         return per_address(rows, *arguments)
 
     monkeypatch.setattr(inverted_join, "per_address", counted)
     story = prose(draw, 300)
     rows = numbered([edited(draw, story, 1) for _ in range(400)])
-    found = near_duplicates(frame(spark, rows), tile_shingles=16_384)
+    found = near_duplicates(frame(spark, rows), tile_shingles=8192)
     assert set(rows_of(found, "component_id")) == {(0,)}
     assert 400 < sum(seats) <= 3 * 400
 
