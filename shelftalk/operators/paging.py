@@ -43,9 +43,10 @@ def decode_responses(responses: DataFrame, source: str) -> DataFrame:
 
     ``error_class`` is null for a good response. ``total`` and ``total_pages`` are what the body
     declares, ``entries`` its items in the source's declared schema, and ``items`` their number.
-    Compute the result inside ``decoding``.
+    Compute the result inside ``decoding``, whose setting Spark may read again when it optimizes.
     """
-    parsed = with_column_once(responses, "_enclosed", enclose_json(F.col("body")))
+    with decoding(responses.sparkSession):
+        parsed = with_column_once(responses, "_enclosed", enclose_json(F.col("body")))
     document, error = F.col("_document"), F.col("error")
     # Counting needs no content, and an object cast to a boolean is a cheap null.
     items = F.array_size(F.try_variant_get(document, f"$.{source}", "array<boolean>"))

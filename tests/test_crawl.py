@@ -137,7 +137,7 @@ def test_extraction_saves_both_tables_and_the_failures(spark, crawl, out):
 
 def test_a_restart_does_not_redo_a_finished_extract(spark, crawl, out, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(jobs, "publish_clean", stop)
+        patch.setattr(jobs, "publish_folder", stop)
         jobs.responses_to_clean_reviews(spark, crawl, str(out))
 
     monkeypatch.setattr(jobs, "Extractor", stop)

@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from shelftalk.sources.stored_table import StoredTable
 from shelftalk.statements import statement
 from shelftalk.streaming import jobs
-from tests.builders import Stopped, add_file, data_folder, live_comment, post
+from tests.builders import Stopped, add_file, data_folder, landed, live_comment, page, post
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import odd_tables
 
@@ -78,5 +78,7 @@ def test_a_comment_waits_for_its_post(spark, tmp_path, out):
 
 def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
     before = spark.conf.getAll
-    jobs.stream_current_posts(spark, data_folder(tmp_path, posts_landed=[post("p")]))
+    repeated_key = page("1", 1) | {"body": '{"reviews": null, "reviews": [{}]}'}
+    data = data_folder(tmp_path, review_responses=landed(repeated_key))
+    assert rows_of(jobs.stream_crawl_progress(spark, data), "collected") == [(1,)]
     assert spark.conf.getAll == before and not spark.streams.active
