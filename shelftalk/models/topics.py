@@ -45,15 +45,17 @@ def with_topics(clean: DataFrame, topics: int) -> DataFrame:
     if uses.isEmpty():
         return clean.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
 
-    assigned = _best_topics(_seed_evidence(uses, topics), topics)
+    rounded = F.round("burstiness", 9)
+    statistics = materialize(word_statistics(uses).withColumn("burstiness", rounded))
+    assigned = _best_topics(_seed_evidence(uses, statistics, topics), topics)
     for _ in range(PASSES):
         counts, totals = _count_by_topic(uses, assigned, topics)
         release(assigned)
         assigned = _best_topics(lookup(uses, _evidence(counts, totals), ["word"]), topics)
         release(counts)
     counts, _ = _count_by_topic(uses, assigned, topics)
-    descriptions = F.lit(_describe(counts, assigned, topics))
-    release(uses, counts)
+    descriptions = F.lit(_describe(counts.join(statistics, "word"), assigned, topics))
+    release(uses, counts, statistics)
     return clean.join(assigned, "review_id", "left").select(
         *clean.columns, "topic", F.get(descriptions, "topic").alias("topic_words")
     )
@@ -94,18 +96,15 @@ def _evidence(counts: DataFrame, totals: list[int]) -> DataFrame:
     return counts.select("word", F.array(*evidence).alias("evidence"))
 
 
-def _seed_evidence(uses: DataFrame, topics: int) -> DataFrame:
+def _seed_evidence(uses: DataFrame, statistics: DataFrame, topics: int) -> DataFrame:
     """The uses of seed words, each with ``evidence`` for the one topic of its seed."""
-    statistics = materialize(word_statistics(uses))
-    rounded = statistics.withColumn("burstiness", F.round("burstiness", 9))
-    seeds = rounded.orderBy(F.desc("burstiness"), "word").take(topics * SEEDS_PER_TOPIC)
+    seeds = statistics.orderBy(F.desc("burstiness"), "word").take(topics * SEEDS_PER_TOPIC)
     names = [seed.word for seed in seeds]
     seeded = uses.where(F.col("word").isin(names)).withColumn(
         "seed", (F.array_position(F.lit(names), F.col("word")) - 1).cast("int")
     )
     weights = np.maximum([seed.burstiness - 1 for seed in seeds], _LEAST_WEIGHT)
     alike = _likeness(_company(seeded, uses, statistics), len(seeds)) * np.outer(weights, weights)
-    release(statistics)
 
     strengths, directions = np.linalg.eigh(alike)
     places = directions[:, -topics:] * np.sqrt(np.maximum(strengths[-topics:], 0))
@@ -177,15 +176,19 @@ def _group_rows(vectors: np.ndarray, groups: int) -> np.ndarray:
 
 
 def _describe(counts: DataFrame, assigned: DataFrame, topics: int) -> list[str]:
-    """For each topic, the words that best tell its comments from the others."""
+    """For each topic, the words that best tell its comments from the others.
+
+    Bursty words are preferred, since comments without a subject cluster by their stock phrases.
+    """
     sizes = dict(assigned.groupBy("topic").count().collect())
     size = F.get(F.lit([sizes.get(topic, 0) for topic in range(topics)]), "topic")
     everywhere = sum(F.col("comments")[topic] for topic in range(topics))
     inside = F.col("using") / F.greatest(size, F.lit(1))
     outside = (everywhere - F.col("using")) / F.greatest(sum(sizes.values()) - size, F.lit(1))
     telling = (inside >= TELLING_SHARE) & (inside >= TELLING_LIFT * outside)
+    lead = (inside - outside) * F.col("burstiness")
     rated = counts.select("*", F.posexplode("comments").alias("topic", "using")).select(
-        "topic", "word", telling.alias("telling"), (inside - outside).alias("lead")
+        "topic", "word", telling.alias("telling"), lead.alias("lead")
     )
     order = [F.desc("telling"), F.desc("lead"), "word"]
     best = top_per_key(rated, ["topic"], order, DESCRIBING_WORDS).collect()
