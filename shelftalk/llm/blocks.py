@@ -31,6 +31,9 @@ from shelftalk.sources.scratch import materialize_by
 
 BLOCK_BYTES = 8 * 2**20
 
+# However short, a row counts as this large, which bounds the rows of a block.
+_MIN_ROW_BYTES = 128
+
 PARCELS = "to long, sender long, records binary"
 
 Columns = Mapping[str, Any]
@@ -157,10 +160,10 @@ def _cut(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
 
 def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
     """The size of each row: exact for its texts, and the batch's average for other values."""
-    sizes = np.ones(len(batch), np.int64)
+    sizes = np.zeros(len(batch), np.int64)
     for column in batch.columns:
         if pa.types.is_string(column.type):
             sizes += pc.fill_null(pc.binary_length(column), 0).to_numpy()
         else:
             sizes += 8 if pa.types.is_primitive(column.type) else column.nbytes // len(batch)
-    return sizes
+    return np.maximum(sizes, _MIN_ROW_BYTES)

@@ -136,8 +136,8 @@ class Vocabulary:
 def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """For every row, its ``doc_id`` and the token ``ids`` of its text, without special tokens.
 
-    A null or empty text has no ids. With ``round_trip``, the same task also turns the ids back into
-    the bytes ``decoded``.
+    A null or empty text has no ids, and bytes that are not UTF-8 are read as U+FFFD. With
+    ``round_trip``, the same task also turns the ids back into the bytes ``decoded``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
 
@@ -148,7 +148,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, round_trip: bool = Fals
                     decoded = {"decoded": codec.decode(ids)} if round_trip else {}
                     yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids, **decoded})
 
-    rows = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    rows = documents.select(F.col("doc_id").cast("long"), text)
     schema = "doc_id long, ids array<int>" + (", decoded binary" if round_trip else "")
     return rows.mapInArrow(encode_partition, schema)
 

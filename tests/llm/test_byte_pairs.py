@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 
 from shelftalk.llm import jobs
-from shelftalk.llm.byte_pairs import Codec, Vocabulary, decode
+from shelftalk.llm.byte_pairs import Codec, Vocabulary, decode, encode
 from tests.comparison import assert_rows
 from tests.llm.corpora import sha256, stored_documents
 
@@ -34,11 +34,11 @@ def assert_encodes_as_the_library(vocabulary: Vocabulary, texts: list[str]) -> N
 
 @pytest.mark.parametrize("data", ["odd_corpus", "sample_dir"])
 def test_every_document_is_encoded_and_decoded(request, spark, vocabulary, data):
-    folder, encode = request.getfixturevalue(data), library_encoder(vocabulary)
+    folder, library_ids = request.getfixturevalue(data), library_encoder(vocabulary)
     expected = [
         (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(text or ""))
         for doc_id, text, _ in stored_documents(folder)
-        for ids in [encode(text or "")]
+        for ids in [library_ids(text or "")]
     ]
     assert_rows(jobs.token_round_trip(spark, folder), expected)
 
@@ -74,6 +74,13 @@ def test_decoding_null_and_unknown_ids(spark, vocabulary):
     assert_rows(decode(encoded, vocabulary), list(enumerate(expected)))
 
 
+def test_bytes_that_are_not_utf8(spark, vocabulary):
+    # This text is made up and damaged on purpose.
+    documents = spark.sql("SELECT 1 AS doc_id, string(x'61FF62') AS text")
+    decoded = encode(documents, vocabulary, round_trip=True).select("decoded")
+    assert_rows(decoded, [("a\ufffdb".encode(),)])
+
+
 def test_a_vocabulary_must_cover_every_byte():
     with pytest.raises(ValueError, match="every byte"):
         Vocabulary.of({b"a": 0})
