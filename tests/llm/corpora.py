@@ -61,7 +61,7 @@ def odd_documents() -> list[Document]:
     draw = random.Random(7)
     story, passage, other, long = (prose(draw, length) for length in (150, 30, 40, 30_000))
     texts = [
-        *(None, "", " \t\n\r\v\f", "one", "ONE", "o n e", "É é", "no break here \x1c\x00"),
+        *(None, "", " \t\n\r\v\f", "one", "ONE", "o n e", "É é", "no\u00a0gap\u2003here \x1c\x00"),
         *(story, story, story.replace(" ", " \t"), story.upper(), edited(draw, story, 1)),
         *(edited(draw, story, 9), story[:300], story[200:], f"{passage} {passage}"),
         *(f"{prose(draw, 20)} {passage}\n{prose(draw, 20)}" for _ in range(4)),

@@ -45,7 +45,7 @@ def test_every_document_is_encoded_and_decoded(request, spark, vocabulary, data)
 
 def test_unusual_characters_and_very_long_words(vocabulary):
     draw = random.Random(0)
-    alphabet = "ab'st 1٣\n\t\x00\x1c\x85\xa0​ é́語😀.-"
+    alphabet = "ab'st 1٣\n\t\x00\x1c\x85\xa0\u200b\u2028é\u0301語😀.-"
     texts = ["".join(draw.choices(alphabet, k=40)) for _ in range(200)]
     texts += ["<|endoftext|>", "a" * 100_001, " " * 20_000 + "x", "=-" * 5000, "語" * 999]
     texts += ["".join(draw.choices(letters, k=600)) for letters in ("ab", "aeinrst", ".-=")]
