@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Joins on popular products and authors rely on adaptive execution to split large partitions.
@@ -36,7 +38,7 @@ def local_session(name: str, cores: int = 8, memory: str = "8g") -> SparkSession
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
+            SHUFFLE_PARTITIONS: str(cores),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
@@ -51,6 +53,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """Into how many parts to divide what is never coalesced, such as stream state or buckets."""
+    # Spark's usual 200 are far too many for one machine.
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the actions inside the block, then put them back."""

@@ -14,7 +14,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelftalk.session import configured, is_local
+from shelftalk.session import configured, fixed_partitions, is_local
 from shelftalk.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -86,8 +86,8 @@ def materialize_by(rows: DataFrame, key: str) -> DataFrame:
     """As ``materialize``, but bucketed: grouping or joining the table by ``key`` never moves it."""
     spark = rows.sparkSession
     path, name = scratch_folder(spark), f"scratch_{uuid.uuid4().hex}"
-    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-    buckets = min(int(spark.conf.get(setting)) for setting in limits)
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    buckets = min(fixed_partitions(spark), most)
     with configured(spark, _DROP_SHUFFLE_FILES):
         rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=path)
     table = spark.table(name)

@@ -18,12 +18,13 @@ from shelftalk.operators.merging import accumulate, keep_winners
 from shelftalk.plans.crawl.landed import RESPONSE_TABLES
 from shelftalk.plans.inputs import load_catalog
 from shelftalk.schemas import COMMENT_SESSIONS, CRAWL_PROGRESS, DAILY_RATINGS, REVIEWS_CLEAN
+from shelftalk.session import fixed_partitions
 from shelftalk.sources.filesystem import exists, read_state, write_state
 from shelftalk.sources.output import Output
 from shelftalk.sources.stored_table import hash_bucket
 from shelftalk.sources.tables import read_table, stream_table
 from shelftalk.streaming import transforms
-from shelftalk.streaming.runner import merge_stream, run_stream, state_partitions
+from shelftalk.streaming.runner import merge_stream, run_stream
 
 MIN_LANES = 8
 
@@ -218,7 +219,7 @@ def _settled_lanes(spark: SparkSession, table_path: str, wanted: int | None) ->
     if lanes is None:
         if wanted is None and exists(spark, f"{table_path}.checkpoint/offsets"):
             raise ValueError("the checkpoint does not record its lanes; give the number it has")
-        lanes = wanted or max(MIN_LANES, 2 * math.isqrt(state_partitions(spark)))
+        lanes = wanted or max(MIN_LANES, 2 * math.isqrt(fixed_partitions(spark)))
         write_state(spark, folder, {"lanes": lanes})
     if wanted not in (None, lanes):
         raise ValueError(f"the stream was started with {lanes} lanes and cannot change them")

@@ -5,14 +5,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelftalk.session import configured, is_local
+from shelftalk.session import SHUFFLE_PARTITIONS, configured, fixed_partitions
 from shelftalk.sources.scratch import materialize, scratch_scope
 from shelftalk.sources.stored_table import StoredTable
 
 FOLLOW_INTERVAL = "10 seconds"
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # No row is ever too late, so state is never dropped and has to live on disk rather than the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,14 +21,6 @@ STATE_SETTINGS = {
 }
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """Into how many stores a new stream divides its state."""
-    # State is never coalesced, and Spark's usual 200 stores are far too many for one machine.
-    if is_local(spark) and spark.conf.get(_PARTITIONS, None) is None:
-        return spark.sparkContext.defaultParallelism
-    return int(spark.conf.get(_PARTITIONS))
-
-
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, table_path: str, follow: bool
 ) -> None:
@@ -40,7 +30,7 @@ def run_stream(
     """
     writer = writer.option("checkpointLocation", f"{table_path}.checkpoint")
     trigger = {"processingTime": FOLLOW_INTERVAL} if follow else {"availableNow": True}
-    settings = {**STATE_SETTINGS, _PARTITIONS: str(state_partitions(spark))}
+    settings = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(fixed_partitions(spark))}
     left_open = {name: value for name, value in settings.items() if not spark.conf.get(name, None)}
     with configured(spark, left_open):
         query = writer.trigger(**trigger).start()

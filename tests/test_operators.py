@@ -94,9 +94,10 @@ def test_lookup_matches_null_keys(spark):
     assert_rows(joins.lookup(rows, labels, ["k"]), [("a", 1), (None, 2), ("b", None)])
 
 
-def test_a_tiled_join_gives_each_match_once(spark):
-    n = 3 * joins.TILE_ROWS
-    left = frame(spark, "k int, size int, a int", [(1, n, 0), (1, n, 1), (2, 1, 2)])
-    right = frame(spark, "k int, size int, b int", [(2, 1, 0), *((1, n, b) for b in range(n))])
-    expected = [(2, 0), *((a, b) for a in (0, 1) for b in range(n))]
-    assert_rows(rows_of(joins.join_in_tiles(left, right, ["k"], "size"), "a", "b"), expected)
+@pytest.mark.parametrize("active", [None, 100])
+def test_tiles_form_each_pair_once_unless_both_are_passive(spark, active):
+    rows = [(size, item, size) for size in (1, 3, 600) for item in range(size)]
+    passive = F.col("a") >= active if active else None
+    pairs = joins.pairs_in_tiles(frame(spark, "k int, a int, n int", rows), "k", "a", "n", passive)
+    found = sorted((key, *sorted(pair)) for key, *pair in rows_of(pairs, "k", "a", "other_a"))
+    assert found == [(k, a, b) for k, a, _ in rows if a < (active or k) for b in range(a + 1, k)]
