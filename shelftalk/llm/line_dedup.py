@@ -3,7 +3,8 @@
 A line that recurs on one site may be that site's content; one that recurs on many is boilerplate.
 Each line's sites are counted with a HyperLogLog sketch, which has a fixed size and merges in
 partial aggregation however common the line is. Only lines whose estimate is too close to the
-threshold to trust are counted again exactly.
+threshold to trust are counted again exactly. If the boilerplate lines are few, their hashes are
+sent to the texts, which then need no shuffle; otherwise each text is joined to the lines it loses.
 """
 
 import math
@@ -17,6 +18,7 @@ from shelftalk.sources.scratch import materialize, release
 
 MIN_SITES = 10
 SKETCH_BITS = 10
+BROADCAST_LINES = 20_000
 
 # An estimate is trusted beyond this many standard errors from the threshold.
 _STANDARD_ERRORS = 7
@@ -27,6 +29,7 @@ def remove_boilerplate_lines(
     site: Column | str = "source",
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
+    broadcast_lines: int = BROADCAST_LINES,
 ) -> DataFrame:
     """The documents without the lines found on ``min_sites`` or more distinct sites.
 
@@ -38,22 +41,23 @@ def remove_boilerplate_lines(
         raise ValueError("min_sites must be at least 2, or every line would be removed")
     lines = materialize(_hashed_lines(documents, site))
     boilerplate = widespread_lines(lines, min_sites, sketch_bits)
-    removals = materialize(
-        lookup(lines, boilerplate, ["line"], "left_semi")
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_set("number").alias("removed"))
-    )
+    rows = wrapped(documents, *row_key(), F.col("text"))
+    few = boilerplate.take(broadcast_lines + 1)
+    if len(few) <= broadcast_lines:
+        staying = _lines_without([row.line for row in few])
+    else:
+        masks = materialize(_masks(lookup(lines, boilerplate, ["line"], "left_semi")))
+        rows = lookup(rows, masks, ROW_KEY)
+        staying = F.filter("lines", lambda _, number: ~F.get("mask", number).eqNullSafe(True))
     release(lines, boilerplate)
 
-    rows = lookup(wrapped(documents, *row_key()), removals, ROW_KEY)
-    rows = rows.withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    rows = rows.withColumn("lines", F.split(whole_text(), "\n")).withColumn("staying", staying)
+    removed = (F.size("lines") - F.size("staying")).cast("long")
     return unwrapped(
         rows,
-        text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rest),
+        text=F.when(removed == 0, F.col("text")).otherwise(F.array_join("staying", "\n")),
         n_lines=F.size("lines").cast("long"),
-        n_removed_lines=F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
+        n_removed_lines=removed,
     )
 
 
@@ -77,6 +81,27 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
     return found
 
 
+def _lines_without(hashes: list[int]) -> Column:
+    """Those of a row's ``lines`` that have none of the hashes."""
+    if not hashes:
+        return F.col("lines")
+    # As SQL text, a long list reaches the JVM in one call and not in one per value.
+    listed = ", ".join(f"{value}L" for value in hashes)
+    content = f"btrim(line, string(x'{SPACES.encode().hex()}'))"
+    return F.expr(f"filter(lines, line -> xxhash64({content}) NOT IN ({listed}))")
+
+
+def _masks(removed: DataFrame) -> DataFrame:
+    """For each text that loses lines, a ``mask`` of its lines up to the last one removed."""
+
+    def up_to(number: Column, place: Column) -> Column:
+        before = F.coalesce(F.get("numbers", place - 1), F.lit(-1))
+        return F.array_append(F.array_repeat(F.lit(False), number - before - 1), True)
+
+    numbers = removed.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+    return numbers.select(*ROW_KEY, F.flatten(F.transform("numbers", up_to)).alias("mask"))
+
+
 def _hashed_lines(documents: DataFrame, site: Column | str) -> DataFrame:
     keyed = documents.select(*row_key(), F.xxhash64(site).alias("site"), whole_text().alias("text"))
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelftalk.llm import exact_dedup, licenses, line_dedup
 from shelftalk.sources.scratch import materialize
 from tests.comparison import assert_rows, rows_of
-from tests.llm.corpora import frame, numbered, sha256
+from tests.llm.corpora import frame, numbered, odd_documents, sha256
 
 
 def test_copies_from_many_partitions_meet_in_the_tree(spark):
@@ -56,6 +56,14 @@ def test_other_columns_and_untouched_texts_pass_through(spark):
     )
 
 
+def test_joining_gives_the_same_as_sending_the_hashes_to_the_texts(spark):
+    documents = frame(spark, odd_documents())
+    sent = line_dedup.remove_boilerplate_lines(documents, min_sites=3)
+    joined = line_dedup.remove_boilerplate_lines(documents, min_sites=3, broadcast_lines=0)
+    assert not sent.where("n_removed_lines > 0").isEmpty()
+    assert_rows(joined, rows_of(sent))
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_dedup.exact_duplicates, line_dedup.remove_boilerplate_lines, licenses.find_licenses],
