@@ -96,15 +96,18 @@ def score_documents(
     kept = range(burn_in + 1, burn_in + samples + 1)
     rates = _tagged({number: _rates(sweeps[number - 1]) for number in kept})
     seatings = _tagged({number: sweeps[number].dropna(subset=["tables"]) for number in kept})
+    pair_answers = counts.pairs.receive(rates, partial(sampler.answer_pairs, kept, roots))
+    pair_answers, seatings = materialize(pair_answers), materialize(seatings)
+    release(counts.pairs.table, *sweeps.values())
+
     answers = {
         "frequencies": counts.frequencies,
-        "pairs": counts.pairs.receive(rates, partial(sampler.answer_pairs, kept, roots)),
+        "pairs": pair_answers,
         "words": counts.words.receive(seatings, partial(sampler.answer_words, kept, roots)),
     }
     score = partial(sampler.score, roots[0])
     scores = materialize(blocks.receive(_tagged(answers), score, _SCORES))
-    release(blocks.table, counts.frequencies, counts.pairs.table, counts.words.table)
-    release(*sweeps.values())
+    release(blocks.table, counts.frequencies, counts.words.table, pair_answers, seatings)
     return scores
 
 
