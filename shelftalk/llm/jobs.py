@@ -80,6 +80,21 @@ def length_batches(
     return packing.bucketed_batches(documents, None, max_length, buckets, token_budget)
 
 
+def token_batches(
+    spark: SparkSession,
+    data_dir: str,
+    rank_file: str | None = None,
+    pad_id: int = -1,
+    max_length: int = packing.MAX_LENGTH,
+    buckets: int = packing.BUCKETS,
+    token_budget: int = packing.TOKEN_BUDGET,
+) -> DataFrame:
+    """Encode all documents and return them as padded batches of token ids, ready for training."""
+    vocabulary = byte_pairs.Vocabulary.read(rank_file)
+    encoded = byte_pairs.encode(read_documents(spark, data_dir), vocabulary)
+    return packing.padded_batches(encoded, pad_id, max_length, buckets, token_budget)
+
+
 def license_matches(
     spark: SparkSession, data_dir: str, min_containment: float = licenses.MIN_CONTAINMENT
 ) -> DataFrame:

@@ -63,10 +63,54 @@ def bucketed_batches(
     Buckets fill in the order of ids. A document without tokens, or with a null or negative count,
     keeps one row with 0 tokens and no bucket or batch. Repeated rows each get their own slots.
     """
+    n_tokens = F.regexp_count(whole_text(), F.lit(WORD)) if n_tokens is None else n_tokens
+    sequences = _sequences(documents.select("doc_id", n_tokens.alias("total")), max_length)
+    return _placed(sequences, max_length, buckets, token_budget)
+
+
+def padded_batches(
+    encoded: DataFrame,
+    pad_id: int,
+    max_length: int = MAX_LENGTH,
+    buckets: int = BUCKETS,
+    token_budget: int = TOKEN_BUDGET,
+) -> DataFrame:
+    """The batches themselves, from rows of ``doc_id`` and token ``ids``; one row per batch.
+
+    Sequences are placed as by ``bucketed_batches``. Returns ``batch_id``, ``bucket_length`` and,
+    slot by slot, ``doc_ids``, ``first_tokens``, the unpadded ``lengths`` and the ``ids`` filled up
+    with ``pad_id``. No row holds more than ``token_budget`` ids.
+
+    Null or empty ``ids`` are in no batch. A null ``doc_id`` stays null in ``doc_ids``.
+    """
+    rows = encoded.select("doc_id", "ids", F.array_size("ids").alias("total")).where("total > 0")
+    own_ids = F.slice("ids", F.col("first_token").cast("int") + 1, max_length)
+    sequences = _sequences(rows, max_length).withColumn("ids", own_ids)
+    member = F.struct("slot", "doc_id", "first_token", "n_tokens", "padding", "ids")
+
+    def padded(member: Column) -> Column:
+        return F.concat(member["ids"], F.array_repeat(F.lit(pad_id), member["padding"].cast("int")))
+
+    return (
+        _placed(sequences, max_length, buckets, token_budget)
+        .groupBy("batch_id", "bucket_length")
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .select(
+            "batch_id",
+            "bucket_length",
+            F.col("members.doc_id").alias("doc_ids"),
+            F.col("members.first_token").alias("first_tokens"),
+            F.col("members.n_tokens").alias("lengths"),
+            F.transform("members", padded).alias("ids"),
+        )
+    )
+
+
+def _placed(sequences: DataFrame, max_length: int, buckets: int, token_budget: int) -> DataFrame:
+    """Choose the buckets for some sequences, and give each its bucket, batch and slot."""
     if not (buckets >= 1 and 1 <= max_length <= token_budget):
         raise ValueError("there must be a bucket, and the budget must hold the longest sequence")
-    n_tokens = F.regexp_count(whole_text(), F.lit(WORD)) if n_tokens is None else n_tokens
-    sequences = materialize(_sequences(documents, n_tokens, max_length))
+    sequences = materialize(sequences)
     length = F.col("n_tokens")
     filled = sequences.where(length > 0)
     histogram = dict(filled.groupBy(length).count().collect())
@@ -88,19 +132,20 @@ def bucketed_batches(
     return union_batches(placed, sequences.where(length == 0)).drop("id", "serial", "position")
 
 
-def _sequences(documents: DataFrame, n_tokens: Column, max_length: int) -> DataFrame:
-    total = F.col("total")
+def _sequences(documents: DataFrame, max_length: int) -> DataFrame:
+    """Cut each document of ``total`` tokens into sequences, which keep its other columns."""
+    total = F.greatest(F.col("total").cast("long"), F.lit(0))
     starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(max_length))
     return (
-        documents.select("doc_id", F.greatest(n_tokens.cast("long"), F.lit(0)).alias("total"))
-        .withColumn("first_token", F.explode(starts))
-        .select(
-            "doc_id",
-            "first_token",
-            F.least(total - F.col("first_token"), F.lit(max_length)).alias("n_tokens"),
-            ordered_id().alias("id"),
-            F.monotonically_increasing_id().alias("serial"),
+        documents.withColumn("first_token", F.explode(starts))
+        .withColumns(
+            {
+                "n_tokens": F.least(total - F.col("first_token"), F.lit(max_length)),
+                "id": ordered_id(),
+                "serial": F.monotonically_increasing_id(),
+            }
         )
+        .drop("total")
     )
 
 

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelftalk.llm.packing import bucketed_batches, optimal_buckets
+from shelftalk.llm.packing import bucketed_batches, optimal_buckets, padded_batches
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import frame, odd_documents, words
 
@@ -68,3 +68,30 @@ def test_lengths_from_a_column(spark):
             *((doc_id, 0, 0, None, None, None, None) for doc_id in (3, 4)),
         ],
     )
+
+
+def test_batches_hold_the_padded_ids_slot_by_slot(spark):
+    ids = [[7, 8], [1, 2, 3, 4, 5, 6, 7, 8, 9], None, [], [7, 8], [3]]
+    rows = pa.table({"doc_id": [1, 2, 3, 4, 1, None], "ids": ids, "total": ["clash"] * 6})
+    batches = padded_batches(spark.createDataFrame(rows), -1, 5, 2, token_budget=5)
+    assert [tuple(row) for row in batches.orderBy("batch_id").collect()] == [
+        (0, 2, [1, 1], [0, 0], [2, 2], [[7, 8], [7, 8]]),
+        (1, 2, [None], [0], [1], [[3, -1]]),
+        (2, 5, [2], [0], [5], [[1, 2, 3, 4, 5]]),
+        (3, 5, [2], [5], [4], [[6, 7, 8, 9, -1]]),
+    ]
+
+
+def test_every_document_can_be_put_together_again_from_the_batches(spark):
+    documents = {doc_id: list(range(doc_id, doc_id + doc_id**2)) for doc_id in range(1, 90)}
+    rows = spark.createDataFrame(pa.table({"doc_id": [*documents], "ids": [*documents.values()]}))
+    pieces = []
+    for batch in padded_batches(rows.repartition(3), -1, 64, 4, token_budget=300).collect():
+        assert len(batch.ids) * batch.bucket_length <= 300
+        for *place, length, ids in zip(batch.doc_ids, batch.first_tokens, batch.lengths, batch.ids):
+            assert ids[length:] == [-1] * (batch.bucket_length - length)
+            pieces.append((*place, ids[:length]))
+    rebuilt = defaultdict(list)
+    for doc_id, _, ids in sorted(pieces):
+        rebuilt[doc_id] += ids
+    assert rebuilt == documents
