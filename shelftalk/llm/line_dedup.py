@@ -3,8 +3,9 @@
 A line that recurs on one site may be that site's content; one that recurs on many is boilerplate.
 Each line's sites are counted with a HyperLogLog sketch, which has a fixed size and merges in
 partial aggregation however common the line is. Only lines whose estimate is too close to the
-threshold to trust are counted again exactly. If the boilerplate lines are few, their hashes are
-sent to the texts, which then need no shuffle; otherwise each text is joined to the lines it loses.
+threshold to trust are counted again exactly. While the hashes of the boilerplate fit in a few
+megabytes, they are sent to the texts, which then need no shuffle. Beyond that, each text is joined
+to the lines it loses.
 """
 
 import math
@@ -18,11 +19,13 @@ from shelftalk.sources.scratch import materialize, release
 
 MIN_SITES = 10
 SKETCH_BITS = 10
-BROADCAST_LINES = 20_000
+BROADCAST_LINES = 500_000
 
 # An estimate is trusted beyond this many standard errors from the threshold.
 _STANDARD_ERRORS = 7
 
+_HASHES_PER_SLOT = 32
+
 
 def remove_boilerplate_lines(
     documents: DataFrame,
@@ -82,13 +85,25 @@ def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> Data
 
 
 def _lines_without(hashes: list[int]) -> Column:
-    """Those of a row's ``lines`` that have none of the hashes."""
+    """Those of a row's ``lines`` that have none of the hashes.
+
+    The hashes are laid out in equally wide slots of one binary value. Unlike a list of literals,
+    that is a single node for the planner and a single array for each task to read.
+    """
     if not hashes:
         return F.col("lines")
-    # As SQL text, a long list reaches the JVM in one call and not in one per value.
-    listed = ", ".join(f"{value}L" for value in hashes)
-    content = f"btrim(line, string(x'{SPACES.encode().hex()}'))"
-    return F.expr(f"filter(lines, line -> xxhash64({content}) NOT IN ({listed}))")
+    slots = [bytearray() for _ in range(len(hashes) // _HASHES_PER_SLOT + 1)]
+    for value in hashes:
+        slots[value % len(slots)] += value.to_bytes(8, "big", signed=True)
+    width = max(map(len, slots))
+    table = F.lit(b"".join(slot.ljust(width, b"\0") for slot in slots))
+
+    def listed(value: Column) -> Column:
+        slot = table.substr(F.pmod(value, len(slots)).cast("int") * width + 1, F.lit(width))
+        return F.contains(slot, F.lpad(F.unhex(F.hex(value)), 8, F.lit(b"\0")))
+
+    # Passing through an array of one binds the hash, so that it is computed once per line.
+    return F.filter("lines", lambda line: ~F.exists(F.array(F.xxhash64(_content(line))), listed))
 
 
 def _masks(removed: DataFrame) -> DataFrame:
@@ -106,5 +121,9 @@ def _hashed_lines(documents: DataFrame, site: Column | str) -> DataFrame:
     keyed = documents.select(*row_key(), F.xxhash64(site).alias("site"), whole_text().alias("text"))
     numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
     lines = keyed.select(*ROW_KEY, "site", numbered)
-    content = F.btrim("line", F.lit(SPACES))
+    content = _content(F.col("line"))
     return lines.where(content != "").withColumn("line", F.xxhash64(content))
+
+
+def _content(line: Column) -> Column:
+    return F.btrim(line, F.lit(SPACES))

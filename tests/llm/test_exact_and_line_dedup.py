@@ -64,6 +64,19 @@ def test_joining_gives_the_same_as_sending_the_hashes_to_the_texts(spark):
     assert_rows(joined, rows_of(sent))
 
 
+def test_much_boilerplate_is_cut_without_moving_the_texts(spark, capsys):
+    def page(site: int, topic: int) -> str:
+        return "\n".join(f"shared {topic} {n}\nown {site} {topic} {n}" for n in range(500))
+
+    rows = [(topic, page(site, topic), f"site{site}") for site in range(2) for topic in range(60)]
+    documents = materialize(frame(spark, rows))
+    cut = line_dedup.remove_boilerplate_lines(documents, min_sites=2)
+    expected = [("\n".join(text.split("\n")[1::2]), 500) for _, text, _ in rows]
+    assert_rows(cut.select("text", "n_removed_lines"), expected)
+    cut.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_dedup.exact_duplicates, line_dedup.remove_boilerplate_lines, licenses.find_licenses],
