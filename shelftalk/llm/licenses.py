@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shelftalk.functions.text import WORD
 from shelftalk.llm.corpus import whole_text
 from shelftalk.llm.license_notices import NOTICES
+from shelftalk.operators.ranking import first_per_key
 
 MIN_CONTAINMENT = 0.8
 MISS_CHANCE = 1e-4
@@ -52,6 +53,10 @@ def find_licenses(
     punctuation and line breaks are ignored. A stretch of the template's length that holds
     ``min_containment`` of it is missed with a chance below ``miss_chance``.
 
+    As evidence, ``notice`` has the words of the best match from its first shared shingle to its
+    last, in lower case, and ``first_word`` is the number of words before them. Of equally good
+    matches, the longer template wins, then the earlier stretch.
+
     Documents without a notice, such as null or empty ones, have no row. Rows that share an id, or
     have none, are reported together.
     """
@@ -72,16 +77,33 @@ def find_licenses(
     retrieved = (
         _window_minhashes(documents, seeds)
         .join(F.broadcast(index), "minhash")
-        .select("doc_id", "template", F.slice("words", first + 1, end - first).alias("words"))
-        .distinct()
+        .groupBy("doc_id", "template", F.slice("words", first + 1, end - first).alias("words"))
+        .agg(F.min(first).alias("first"))
     )
     shared = F.size(F.array_intersect("shingles", _shingles(F.col("words"))))
-    return (
+    verified = (
         retrieved.join(F.broadcast(templates), "template")
-        .groupBy("doc_id", "license")
-        .agg(F.max(shared / F.size("shingles")).alias("containment"))
+        .withColumn("containment", shared / F.size("shingles"))
         .where(F.col("containment") >= min_containment)
     )
+    best = [F.desc("containment"), F.desc("reach"), "first", "template", "words"]
+    return _with_evidence(first_per_key(verified, ["doc_id", "license"], best))
+
+
+def _with_evidence(matches: DataFrame) -> DataFrame:
+    """Narrow each match's stretch of ``words`` to those that the template's ``shingles`` span."""
+
+    def if_shared(_: Column, start: Column) -> Column:
+        return F.when(F.array_contains("shingles", _shingle(F.col("words"), start)), start)
+
+    start, end = F.array_min("shared"), F.array_max("shared") + SHINGLE_WORDS
+    return matches.withColumn("shared", F.transform("words", if_shared)).select(
+        "doc_id",
+        "license",
+        "containment",
+        (F.col("first") + start).cast("long").alias("first_word"),
+        F.array_join(F.slice("words", start + 1, end - start), " ").alias("notice"),
+    )
 
 
 def _words(text: Column) -> Column:

@@ -23,7 +23,25 @@ def test_every_notice_is_found_wherever_it_stands_and_nothing_else(spark):
     rows += [(999, "All rights of the GNU General Public are reserved under MIT.", None)]
     expected = [(1000 + i, name, 1.0) for i, (name, _) in enumerate(planted)]
     expected += [(None, "MIT", 1.0), (None, "All-Rights-Reserved", 1.0)]
-    assert_rows(find_licenses(frame(spark, rows + odd_documents())), expected)
+    found = find_licenses(frame(spark, rows + odd_documents()))
+    assert_rows(rows_of(found, "doc_id", "license", "containment"), expected)
+
+
+def test_the_best_match_is_quoted_with_its_place(spark):
+    # Made-up notices.
+    short, long = "free to share", "you may copy this page if you name its maker and keep this line"
+    filler = "other " * 100
+    texts = [
+        f"{filler}Free to SHARE! {filler}{short}",
+        f"{short} {filler}{long}",
+        f"{long.replace('line', 'note')} {filler}",
+    ]
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    found = find_licenses(frame(spark, rows), {"Own": [short, long]})
+    assert_rows(
+        rows_of(found, "doc_id", "first_word", "notice"),
+        [(0, 100, short), (1, 103, long), (2, 0, long.removesuffix(" line"))],
+    )
 
 
 def test_containment_is_exact_and_local(spark):
