@@ -4,7 +4,8 @@ Each rule is grown on two thirds of the examples that no earlier rule covers, on
 time, and pruned on the other third. The examples that it covers are then set aside.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, gt, le
@@ -23,6 +24,8 @@ MIN_PRECISION = 0.8
 _GROWING_SHARE = 2 / 3
 _FAILED_SPLITS = 8
 
+_CONDITION = re.compile(r"(\w+)\s*(>|<=)\s*(-?\d*\.?\d+(?:e[-+]?\d+)?)")
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -46,6 +49,17 @@ class Rule:
 
     conditions: tuple[Condition, ...]
 
+    @classmethod
+    def parse(cls, text: str, features: Collection[str]) -> "Rule":
+        """The rule that prints as ``text``, whose conditions must be on the given features."""
+        conditions = []
+        for part in text.split(" AND "):
+            found = _CONDITION.fullmatch(part.strip())
+            if not found or found[1] not in features:
+                raise ValueError(f"{part!r} does not compare one of {features} by > or <=")
+            conditions.append(Condition(found[1], found[2] == ">", float(found[3])))
+        return cls(tuple(conditions))
+
     def covers(self, features: Features) -> np.ndarray:
         """Which examples meet all conditions."""
         return reduce(and_, (test.holds(features[test.feature]) for test in self.conditions))

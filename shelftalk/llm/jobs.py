@@ -18,6 +18,7 @@ from shelftalk.llm import (
     suffix_array_dedup,
 )
 from shelftalk.llm.corpus import WORD, read_documents, read_labels
+from shelftalk.llm.decision_list import Rule
 from shelftalk.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -121,11 +122,22 @@ def near_copies(spark: SparkSession, data_dir: str, min_percent: int = 85) -> Da
 
 
 def quality_verdicts(
-    spark: SparkSession, data_dir: str, max_labelled: int = quality.MAX_LABELLED
+    spark: SparkSession,
+    data_dir: str,
+    max_labelled: int = quality.MAX_LABELLED,
+    reject_if: list[str] | None = None,
 ) -> DataFrame:
-    """Learn rules from the ``labels`` table, and say of every document whether it passes them."""
-    measured = materialize(quality.measure(read_documents(spark, data_dir)))
-    rules = quality.fit_rules(measured, read_labels(spark, data_dir), max_labelled)
+    """Learn rules from the ``labels`` table, and say of every document whether it passes them.
+
+    The rules are logged. Given back as ``reject_if``, edited or not, they are applied as they are
+    and no labels are needed.
+    """
+    measured = quality.measure(read_documents(spark, data_dir))
+    if reject_if is None:
+        measured = materialize(measured)
+        rules = quality.fit_rules(measured, read_labels(spark, data_dir), max_labelled)
+    else:
+        rules = [Rule.parse(text, quality.FEATURES) for text in reject_if]
     for rule in rules:
         log.info("reject if %s", rule)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -11,7 +11,7 @@ from shelftalk.llm import jobs, quality
 from shelftalk.llm.corpus import read_documents, read_labels
 from shelftalk.llm.decision_list import Condition, Rule, first_match, learn_rules
 from tests.comparison import assert_rows, rows_of
-from tests.llm.corpora import frame, odd_documents, stored_documents, words
+from tests.llm.corpora import corpus_folder, frame, odd_documents, stored_documents, words
 
 
 def base_figures(text: str | None) -> tuple:
@@ -85,3 +85,26 @@ def test_documents_that_pass_come_back_unchanged(spark):
     ]
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id", "text", "source", "kept"), expected)
+
+
+@pytest.mark.parametrize("threshold", [0.0, 0.1 + 0.2, -3.5, 1e-07, 2.5e20])
+def test_a_rule_is_read_back_from_its_text(threshold):
+    rule = Rule((Condition("x", True, threshold), Condition("y", False, 7.0)))
+    assert Rule.parse(str(rule), ("x", "y")) == rule
+
+
+@pytest.mark.parametrize("text", ["", "z > 1", "x >= 1", "x > nan", "x > 1 OR x > 2"])
+def test_other_texts_are_refused_as_rules(text):
+    with pytest.raises(ValueError, match="does not compare"):
+        Rule.parse(text, ("x", "y"))
+
+
+def test_given_rules_need_no_labels(spark, tmp_path):
+    folder = corpus_folder(tmp_path, odd_documents())
+    (tmp_path / "labels.parquet").unlink()
+    verdicts = jobs.quality_verdicts(spark, folder, reject_if=["n_words > 100"])
+    expected = [
+        (doc_id, len(words(text)) <= 100 and not base_figures(text)[-1])
+        for doc_id, text, _ in odd_documents()
+    ]
+    assert_rows(verdicts.select("doc_id", "kept"), expected)
