@@ -2,10 +2,10 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelftalk.analytics.measures import is_named, review_totals
+from shelftalk.analytics.measures import is_named, review_totals, summed_totals
 from shelftalk.functions.numbers import finite
 from shelftalk.functions.times import utc_date
 from shelftalk.operators.cleaning import PRODUCT_MEASURES
@@ -86,3 +86,22 @@ def reviewer_profiles(clean: DataFrame) -> DataFrame:
         F.max("last_review").alias("last_review"),
         F.max(F.when(F.col("day").isNotNull(), reviews).otherwise(0)).alias("max_daily_reviews"),
     )
+
+
+def reviewer_cohorts(clean: DataFrame) -> DataFrame:
+    """For the named reviewers who began in each month: how many wrote so many months later.
+
+    Reviews without a time do not count, and a month in which none of a cohort wrote has no row.
+    Both windows run over monthly totals, so the calendar bounds them however much one name writes.
+    """
+    month, cohort = F.col("month"), F.col("cohort_month")
+    active = (
+        clean.where(is_named() & F.col("submission_time").isNotNull())
+        .groupBy("reviewer_name", F.trunc(utc_date(F.col("submission_time")), "MM").alias("month"))
+        .agg(*review_totals())
+        .withColumn("cohort_month", F.min(month).over(Window.partitionBy("reviewer_name")))
+        .groupBy(cohort, F.months_between(month, cohort).cast("int").alias("months_later"))
+        .agg(F.count("*").alias("reviewers"), *summed_totals())
+    )
+    cohort_size = F.max("reviewers").over(Window.partitionBy(cohort))
+    return active.withColumn("retention", F.col("reviewers") / cohort_size)

@@ -81,6 +81,35 @@ def failed_responses(decoded: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(decoded: DataFrame) -> DataFrame:
+    """What became of the pages whose first fetch failed, by source and that fetch's error.
+
+    A page is retried if it was fetched again, and recovered once any fetch was good. Recovery is
+    timed from the first fetch to the first good one. Fetches at one instant go by their ids.
+    """
+    fetch = F.struct("fetched_at", "response_id", "error_class")
+    pages = decoded.groupBy(*LISTING, "page").agg(
+        F.min(fetch).alias("first"),
+        F.min(F.when(is_good(), F.col("fetched_at"))).alias("good_at"),
+        F.count("*").alias("fetches"),
+    )
+    retried, recovered = F.count_if(F.col("fetches") > 1), F.count("good_at")
+    seconds = (F.unix_micros("good_at") - F.unix_micros("first.fetched_at")) / 1e6
+    return (
+        pages.withColumn("error_class", F.col("first.error_class"))
+        .where(~is_good())
+        .groupBy("source", "error_class")
+        .agg(
+            F.count("*").alias("failed_pages"),
+            retried.alias("retried_pages"),
+            recovered.alias("recovered_pages"),
+            F.try_divide(recovered, retried).alias("recovery_rate"),
+            F.avg(seconds).alias("avg_recovery_seconds"),
+            F.max(seconds).alias("max_recovery_seconds"),
+        )
+    )
+
+
 def good_pages(decoded: DataFrame) -> DataFrame:
     """One row per listing and page number: the good response that landed last."""
     good = decoded.where(is_good()).select(*PAGE_COLUMNS)

@@ -140,6 +140,11 @@ def response_errors(spark: SparkSession, data_dir: str, output_dir: str | None =
         return quarantine(landed.decode_all(spark, data_dir), "responses", output)
 
 
+def crawl_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which kinds of failed request a retry mends, and how soon, to tune the fetcher."""
+    return paging.retry_outcomes(landed.load_summaries(spark, data_dir))
+
+
 def valid_page_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pages that a sequential reader would have reached, with running item totals."""
     pages = materialize(paging.valid_pages(landed.load_summaries(spark, data_dir)))

@@ -82,6 +82,11 @@ def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.reviewer_profiles(load_clean(spark, data_dir))
 
 
+def reviewer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's new reviewers: how many come back, and how they rate by then."""
+    return reviews.reviewer_cohorts(load_reviews(spark, data_dir))
+
+
 def approx_distinct_reviewers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from shelftalk.plans.crawl.jobs import category_sample, crawl_resume_plan
+from shelftalk.plans.crawl.jobs import category_sample, crawl_resume_plan, crawl_retry_outcomes
 from shelftalk.plans.discussion import jobs as discussion
 from shelftalk.plans.files.jobs import infer_csv_types
 from shelftalk.plans.forum.jobs import forum_hot_preview
 from shelftalk.plans.language import jobs as language
-from shelftalk.plans.ratings.jobs import rating_declines
+from shelftalk.plans.ratings.jobs import rating_declines, reviewer_cohorts
 from shelftalk.plans.staging.jobs import profile_inputs
 from shelftalk.plans.warehouse.jobs import review_dashboard_cube
 from shelftalk.streaming.jobs import stream_daily_ratings
@@ -250,3 +250,48 @@ def test_stream_daily_ratings(spark, tmp_path):
             (date(2024, 3, 4), "Lamps", 1, 0, 5.0),
         ],
     )
+
+
+def test_crawl_retry_outcomes(spark, tmp_path):
+    responses = landed(
+        *(failure("a", 1), failure("a", 1, error="timeout"), page("a", 1, products=[])),
+        *(failure("a", 2), page("a", 2, products=[]), page("a", 2, products=[])),
+        *(failure("a", 3), failure("a", 3), failure("b", 1)),
+        *(page("b", 2, products=[]), failure("b", 2)),
+        failure("b", 3, error="timeout"),
+    )
+    at_start = {"fetched_at": START}
+    tied = landed(failure("a", 1) | at_start, page("a", 1, reviews=[]) | at_start)
+    data = data_folder(tmp_path, product_responses=responses, review_responses=tied)
+    assert_rows(
+        crawl_retry_outcomes(spark, data),
+        [
+            ("products", "http", 4, 3, 2, 2 / 3, 630.0, 840.0),
+            ("products", "timeout", 1, 0, 0, None, None, None),
+            ("reviews", "http", 1, 1, 1, 1.0, 0.0, 0.0),
+        ],
+    )
+
+
+def test_reviewer_cohorts(spark, tmp_path):
+    written = [
+        ("Ann", "2023-12-01", 5.0),
+        ("ANN", "2024-01-01T00:30:00+01:00", 3.0),
+        ("Ann", "2024-02-29", None),
+        ("Bo", "2023-12-31", 1.0),
+        ("Cy", "never", 1.0),
+        ("Cy", "2024-02-01", 2.0),
+        (None, "2023-11-01", 5.0),
+    ]
+    reviews = [
+        review(number, reviewer_name=name, submission_time=time, review_rating=rating)
+        for number, (name, time, rating) in enumerate(written)
+    ]
+    assert_rows(
+        reviewer_cohorts(spark, data_folder(tmp_path, reviews_raw=reviews + reviews[:1])),
+        [
+            (date(2023, 12, 1), 0, 2, 3, 3.0, 1.0),
+            (date(2023, 12, 1), 2, 1, 1, None, 0.5),
+            (date(2024, 2, 1), 0, 1, 1, 2.0, 1.0),
+        ],
+    )
