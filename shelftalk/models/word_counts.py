@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from shelftalk.functions.text import words
 from shelftalk.operators.columns import with_column_once
+from shelftalk.operators.joins import lookup
+
+# So much of a vocabulary is sent to every executor, a row counting as its word and so many bytes.
+BROADCAST_BYTES, _ROW_BYTES = 2**25, 128
 
 
 def word_uses(rows: DataFrame, key: str, text: Column) -> DataFrame:
@@ -17,6 +21,51 @@ def word_uses(rows: DataFrame, key: str, text: Column) -> DataFrame:
     )
 
 
+def word_bags(rows: DataFrame, text: str) -> DataFrame:
+    """Replace a text by its ``length`` in words, its distinct ``words`` and their ``counts``.
+
+    Words are counted within their row, as runs of the sorted words, which takes no shuffle.
+    """
+    ordered, ends, length = F.col("_ordered"), F.col("_ends"), F.array_size("_ordered")
+    run_ends = F.filter(
+        F.sequence(F.lit(1), length),
+        lambda end: ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end)),
+    )
+    counts = F.transform(ends, lambda end, run: end - F.coalesce(F.get(ends, run - 1), F.lit(0)))
+    worded = with_column_once(rows, "_ordered", F.sort_array(words(F.col(text))))
+    return with_column_once(worded, "_ends", run_ends).select(
+        *rows.drop(text).columns,
+        length.alias("length"),
+        F.transform(ends, lambda end: F.get(ordered, end - 1)).alias("words"),
+        counts.alias("counts"),
+    )
+
+
+def uses_in(bags: DataFrame) -> DataFrame:
+    """A row for each ``word`` of each bag, with its ``uses`` there."""
+    spread = bags.select("*", F.posexplode("words").alias("_place", "word"))
+    return spread.withColumn("uses", F.get("counts", "_place").cast("long")).drop("_place")
+
+
+def join_vocabulary(uses: DataFrame, vocabulary: DataFrame, frequency: str) -> DataFrame:
+    """Join rows by ``word`` to a stored vocabulary, in which ``frequency`` counts a word's rows.
+
+    As many of the most frequent words as fit a broadcast go to their rows. Only the rows of the
+    remaining, rare words are shuffled.
+    """
+    level = F.floor(F.log2(frequency))
+    levels = vocabulary.groupBy(level).agg(F.sum(F.octet_length("word") + _ROW_BYTES)).collect()
+    room = BROADCAST_BYTES
+    for reached, size in sorted(levels, reverse=True):
+        room -= size
+        if room < 0:
+            common, rare = vocabulary.where(level > reached), vocabulary.where(level <= reached)
+            others = uses.join(F.broadcast(common.select("word")), "word", "left_anti")
+            shuffled = lookup(others, rare, ["word"], "inner")
+            return uses.join(F.broadcast(common), "word").unionByName(shuffled)
+    return uses.join(F.broadcast(vocabulary), "word")
+
+
 def word_statistics(uses: DataFrame) -> DataFrame:
     """For each ``word``, the number of ``texts`` that use it and its ``burstiness``.
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS
-from shelftalk.models.word_counts import word_statistics, word_uses
-from shelftalk.operators.joins import lookup
-from shelftalk.sources.scratch import materialize
+from shelftalk.models.word_counts import join_vocabulary, uses_in, word_bags, word_statistics
+from shelftalk.operators.sizing import sized_for_text
+from shelftalk.sources.scratch import materialize, materialize_by, release
 
 # Log odds between minus and plus this count as mixed feelings.
 _UNDECIDED = 1.0
@@ -19,41 +19,47 @@ _UNDECIDED = 1.0
 _SUBJECT_BURSTINESS = 2.0
 _TOPICS = 3
 
+_SIDES = ("low", "high")
+
 
 def label_texts(reviews: DataFrame, key: str, text: Column) -> DataFrame:
     """The ``sentiment`` and ``topics`` of each distinct text, which ``key`` stands for."""
     rating = F.col("review_rating")
-    texts = materialize(
-        reviews.groupBy(key).agg(
-            F.first(text).alias("text"),
-            F.count_if(rating.isin(*LOW_RATINGS)).alias("low"),
-            F.count_if(rating.isin(*HIGH_RATINGS)).alias("high"),
-        )
+    texts = reviews.groupBy(key).agg(
+        F.first(text).alias("text"),
+        F.count_if(rating.isin(*LOW_RATINGS)).alias("low"),
+        F.count_if(rating.isin(*HIGH_RATINGS)).alias("high"),
     )
-    uses = materialize(word_uses(texts, key, F.col("text")))
-    model = _evidence(uses.join(texts.drop("text"), key)).join(word_statistics(uses), "word")
+    with sized_for_text(reviews, text):
+        bags = materialize_by(word_bags(texts, "text"), key)
+        uses = uses_in(bags)
+        counts = materialize(uses.groupBy("word").agg(*((F.sum(s) + 1).alias(s) for s in _SIDES)))
+        model = materialize(_evidence(counts).join(word_statistics(uses), "word"))
+        labels = materialize(_labels(bags, join_vocabulary(uses, model, "texts"), key))
+    release(bags, counts, model)
+    return labels
+
 
+def _labels(bags: DataFrame, weighed: DataFrame, key: str) -> DataFrame:
+    """Label each bag by the ``evidence`` and ``burstiness`` of its words."""
     odds, burstiness = F.sum("evidence"), F.col("burstiness")
     sentiment = F.when(odds >= _UNDECIDED, "positive").when(odds <= -_UNDECIDED, "negative")
-    subject = F.when(
-        burstiness >= _SUBJECT_BURSTINESS, F.struct(-F.col("uses") * burstiness, "word")
-    )
-    topics = F.array_join(F.slice(F.sort_array(F.collect_list(subject))["word"], 1, _TOPICS), ", ")
-    labels = (
-        lookup(uses, model, ["word"])
-        .groupBy(key)
-        .agg(sentiment.alias("sentiment"), topics.alias("topics"))
-    )
-    return texts.select(key).join(labels, key, "left").fillna({"sentiment": "mixed", "topics": ""})
+    sentiments = weighed.groupBy(key).agg(sentiment.alias("sentiment"))
+
+    # Collecting lists makes Spark sort the rows, so only the words that name subjects take part.
+    subject = F.struct(-F.col("uses") * burstiness, "word")
+    leading = F.slice(F.sort_array(F.collect_list(subject))["word"], 1, _TOPICS)
+    subjects = weighed.where(burstiness >= _SUBJECT_BURSTINESS)
+    topics = subjects.groupBy(key).agg(F.array_join(leading, ", ").alias("topics"))
+    labels = bags.select(key).join(sentiments, key, "left").join(topics, key, "left")
+    return labels.fillna({"sentiment": "mixed", "topics": ""})
 
 
-def _evidence(rated_uses: DataFrame) -> DataFrame:
+def _evidence(counts: DataFrame) -> DataFrame:
     """Each word's log odds of a positive review.
 
     Both sentiments are equally likely at the outset: that most reviews praise says nothing of one.
     Shares are of each side's words, not its reviews, or longer complaints would taint all words.
     """
-    sides = ("low", "high")
-    counts = materialize(rated_uses.groupBy("word").agg(*((F.sum(s) + 1).alias(s) for s in sides)))
-    low, high = (F.col(side) / counts.agg(F.sum(side)).scalar() for side in sides)
+    low, high = (F.col(side) / counts.agg(F.sum(side)).scalar() for side in _SIDES)
     return counts.select("word", F.ln(high / low).alias("evidence"))

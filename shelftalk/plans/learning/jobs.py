@@ -22,6 +22,7 @@ from shelftalk.operators import cleaning, forum, merging
 from shelftalk.operators.cleaning import REVIEW_TEXTS
 from shelftalk.operators.joins import lookup, union_batches
 from shelftalk.operators.profiling import observed
+from shelftalk.operators.sizing import sized_for_text
 from shelftalk.plans.crawl.landed import load_extract
 from shelftalk.plans.inputs import load_catalog, load_clean, load_posts, load_reviews
 from shelftalk.schemas import DOUBLE, REVIEWS_CLEAN, TEXT, extended
@@ -229,7 +230,8 @@ def generative_review_insights(
         reviews=F.count("*"),
         answered=F.count("sentiment"),
     )
-    stored = output.parquet("reviews_insights", enriched)
+    with sized_for_text(clean, insights.review_text()):
+        stored = output.parquet("reviews_insights", enriched)
     output.report("insights", {"model": model_name, **seen.get})
     return stored
 

@@ -1,6 +1,7 @@
 """Fixtures for all tests."""
 
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -51,3 +52,19 @@ def configure(spark: SparkSession) -> Iterator:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def shuffles(spark: SparkSession, monkeypatch, capsys) -> list[tuple[set[str], str]]:
+    """The columns and the partitioning of each shuffle planned for a table that the test writes."""
+    found, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def noting_write(rows):
+        rows.explain("formatted")
+        planned = re.findall(r"\) Exchange\nInput (.*)\nArguments: (.*)", capsys.readouterr().out)
+        found.extend((set(re.findall(r"(\w+)#", names)), how) for names, how in planned)
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(noting_write))
+    return found
