@@ -4,6 +4,8 @@ Comments are clustered by a mixture of word distributions: each pass learns from
 how much every word of the vocabulary speaks for each, and moves every comment to the topic that its
 words favour. Instead of starting at random, the first pass starts from seed words: the burstiest
 ones, grouped by the company they keep. Seeds have no special standing after that.
+
+The comments' words and their topics are stored in the same buckets, so no pass moves either.
 """
 
 from collections.abc import Iterator
@@ -13,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.models.word_counts import word_statistics, word_uses
+from shelftalk.models.word_counts import join_vocabulary, uses_in, word_bags, word_statistics
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.profiling import observed
 from shelftalk.operators.ranking import top_per_key
-from shelftalk.sources.scratch import materialize, release
+from shelftalk.operators.sizing import sized_for_text
+from shelftalk.sources.scratch import materialize, materialize_by, release
 
 SEEDS_PER_TOPIC = 25
 PASSES = 2
@@ -41,24 +44,38 @@ def with_topics(clean: DataFrame, topics: int) -> DataFrame:
 
     Both are null for comments without words.
     """
-    uses = materialize(word_uses(clean, "review_id", F.col("review_comment")))
-    if uses.isEmpty():
-        return clean.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
+    with sized_for_text(clean, F.col("review_comment")):
+        comments = clean.select("review_id", "review_comment").repartition("review_id")
+        bags = materialize_by(word_bags(comments, "review_comment"), "review_id")
+        if bags.where(F.col("length") > 0).isEmpty():
+            release(bags)
+            return clean.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
+        assigned, descriptions = _cluster(bags, topics)
+    release(bags)
+    return _with_assigned(clean, assigned).select(
+        *clean.columns, "topic", F.get(F.lit(descriptions), "topic").alias("topic_words")
+    )
+
 
-    rounded = F.round("burstiness", 9)
+def _cluster(bags: DataFrame, topics: int) -> tuple[DataFrame, list[str]]:
+    """The stored ``topic`` of each review that has words, and each topic's description."""
+    uses, rounded = uses_in(bags), F.round("burstiness", 9)
     statistics = materialize(word_statistics(uses).withColumn("burstiness", rounded))
     assigned = _best_topics(_seed_evidence(uses, statistics, topics), topics)
     for _ in range(PASSES):
-        counts, totals = _count_by_topic(uses, assigned, topics)
+        counts, totals = _count_by_topic(bags, assigned, topics)
         release(assigned)
-        assigned = _best_topics(lookup(uses, _evidence(counts, totals), ["word"]), topics)
+        assigned = _best_topics(join_vocabulary(uses, _evidence(counts, totals), "texts"), topics)
         release(counts)
-    counts, _ = _count_by_topic(uses, assigned, topics)
-    descriptions = F.lit(_describe(counts.join(statistics, "word"), assigned, topics))
-    release(uses, counts, statistics)
-    return clean.join(assigned, "review_id", "left").select(
-        *clean.columns, "topic", F.get(descriptions, "topic").alias("topic_words")
-    )
+    counts, _ = _count_by_topic(bags, assigned, topics)
+    descriptions = _describe(counts.drop("texts").join(statistics, "word"), assigned, topics)
+    release(counts, statistics)
+    return assigned, descriptions
+
+
+def _with_assigned(reviews: DataFrame, assigned: DataFrame) -> DataFrame:
+    """Add ``topic``. A bucket's topics fit a small hash table, which spares sorting the reviews."""
+    return reviews.join(assigned.hint("shuffle_hash"), "review_id", "left")
 
 
 def _best_topics(weighed: DataFrame, topics: int) -> DataFrame:
@@ -66,16 +83,17 @@ def _best_topics(weighed: DataFrame, topics: int) -> DataFrame:
     units = (F.rint(F.col("evidence")[topic] * _UNIT).cast("long") for topic in range(topics))
     sums = F.array(*map(F.sum, units))
     topic = (F.array_position(sums, F.array_max(sums)) - 1).cast("int")
-    return materialize(weighed.groupBy("review_id").agg(topic.alias("topic")))
+    return materialize_by(weighed.groupBy("review_id").agg(topic.alias("topic")), "review_id")
 
 
 def _count_by_topic(
-    uses: DataFrame, assigned: DataFrame, topics: int
+    bags: DataFrame, assigned: DataFrame, topics: int
 ) -> tuple[DataFrame, list[int]]:
     """Store for each word how many ``comments`` of each topic use it; add these up by topic."""
     comments = F.array(*(F.count_if(F.col("topic") == topic) for topic in range(topics)))
+    uses = uses_in(_with_assigned(bags, assigned))
     counts, seen = observed(
-        uses.join(assigned, "review_id", "left").groupBy("word").agg(comments.alias("comments")),
+        uses.groupBy("word").agg(F.count("*").alias("texts"), comments.alias("comments")),
         **{f"topic_{topic}": F.sum(F.col("comments")[topic]) for topic in range(topics)},
     )
     return materialize(counts), [seen.get[f"topic_{topic}"] for topic in range(topics)]
@@ -93,7 +111,7 @@ def _evidence(counts: DataFrame, totals: list[int]) -> DataFrame:
         scaled = F.col("comments")[topic] * (sum(totals) / max(total, 1))
         lift = (scaled + _PRIOR_COMMENTS) / (everywhere + _PRIOR_COMMENTS)
         evidence.append(F.ln(lift) + F.pmod(F.xxhash64("word", F.lit(topic)), 1000) / _UNIT)
-    return counts.select("word", F.array(*evidence).alias("evidence"))
+    return counts.select("word", "texts", F.array(*evidence).alias("evidence"))
 
 
 def _seed_evidence(uses: DataFrame, statistics: DataFrame, topics: int) -> DataFrame:
@@ -104,7 +122,9 @@ def _seed_evidence(uses: DataFrame, statistics: DataFrame, topics: int) -> DataF
         "seed", (F.array_position(F.lit(names), F.col("word")) - 1).cast("int")
     )
     weights = np.maximum([seed.burstiness - 1 for seed in seeds], _LEAST_WEIGHT)
-    alike = _likeness(_company(seeded, uses, statistics), len(seeds)) * np.outer(weights, weights)
+    met = materialize(_meetings(seeded))
+    alike = _likeness(_company(met, statistics), len(seeds)) * np.outer(weights, weights)
+    release(met)
 
     strengths, directions = np.linalg.eigh(alike)
     places = directions[:, -topics:] * np.sqrt(np.maximum(strengths[-topics:], 0))
@@ -114,14 +134,18 @@ def _seed_evidence(uses: DataFrame, statistics: DataFrame, topics: int) -> DataF
     return seeded.withColumn("evidence", F.array(*evidence))
 
 
-def _company(seeded: DataFrame, uses: DataFrame, statistics: DataFrame) -> DataFrame:
-    """For each seed and any other word, by how many standard errors they meet beyond chance."""
-    met = (
-        uses.join(seeded.select("review_id", "seed", F.col("word").alias("name")), "review_id")
+def _meetings(seeded: DataFrame) -> DataFrame:
+    """For each seed and any other word, the ``count`` of comments that use both."""
+    return (
+        seeded.select("seed", F.col("word").alias("name"), F.explode("words").alias("word"))
         .where(F.col("word") != F.col("name"))
         .groupBy("seed", "word")
         .count()
     )
+
+
+def _company(met: DataFrame, statistics: DataFrame) -> DataFrame:
+    """For each seed and any other word, by how many standard errors they meet beyond chance."""
     meetings = met.groupBy("seed").agg(F.sum("count").alias("meetings"))
     by_chance = F.col("texts") / statistics.agg(F.sum("texts")).scalar() * F.col("meetings")
     excess = (F.col("count") - by_chance) / F.sqrt("count")

@@ -11,16 +11,6 @@ from shelftalk.operators.joins import lookup
 BROADCAST_BYTES, _ROW_BYTES = 2**25, 128
 
 
-def word_uses(rows: DataFrame, key: str, text: Column) -> DataFrame:
-    """For each distinct ``key``: its text's ``length``, and the ``uses`` of each ``word``."""
-    worded = with_column_once(rows, "_words", words(text))
-    return (
-        worded.select(key, F.size("_words").alias("length"), F.explode("_words").alias("word"))
-        .groupBy(key, "length", "word")
-        .agg(F.count("*").alias("uses"))
-    )
-
-
 def word_bags(rows: DataFrame, text: str) -> DataFrame:
     """Replace a text by its ``length`` in words, its distinct ``words`` and their ``counts``.
 
