@@ -151,11 +151,13 @@ def topic_sentiment(enriched: DataFrame, topics: int) -> DataFrame:
         "high_rated": F.count_if(rating.isin(*HIGH_RATINGS)),
         "low_rated": F.count_if(rating.isin(*LOW_RATINGS)),
     }
-    cells = materialize(
-        enriched.dropna(subset=["product_sku", "topic"])
-        .groupBy("product_sku", "topic")
+    # Reviews without a product are counted too, since they may be all that a topic has.
+    counted = materialize(
+        enriched.dropna(subset=["topic"])
+        .groupBy("product_sku", "topic", "topic_words")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
+    cells = counted.dropna(subset=["product_sku"]).drop("topic_words")
     grid = (
         cells.groupBy("product_sku")
         .agg(F.sum("reviews").alias("product_reviews"))
@@ -163,7 +165,7 @@ def topic_sentiment(enriched: DataFrame, topics: int) -> DataFrame:
     )
     filled = grid.join(cells, ["product_sku", "topic"], "left").fillna(0, list(counts))
     net = F.try_divide(F.col("praise") - F.col("complaints"), "reviews").alias("net_sentiment")
-    return lookup(filled, enriched.select("topic", "topic_words").distinct(), ["topic"]).select(
+    return lookup(filled, counted.select("topic", "topic_words").distinct(), ["topic"]).select(
         "product_sku", "topic", "topic_words", *counts, net, "product_reviews"
     )
 
