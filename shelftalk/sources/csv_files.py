@@ -19,6 +19,9 @@ DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8", **E
 _READING = {**DIALECT, "multiLine": True, "charToEscapeQuoteEscaping": '"'}
 _WRITING = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# A file with line breaks inside quotes is read by one task, so none gets more records than this.
+RECORDS_PER_FILE = 100_000
+
 # The datasets of the `csv_files` table, with the columns of their files.
 DATASETS = {"products": PRODUCTS_RAW, "reviews": REVIEWS_RAW}
 
@@ -75,10 +78,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Overwrite a folder of CSV files, or with ``partition_by`` the subfolders that get rows.
 
-    Values survive, except that '' reads back as null.
+    Values survive, except that '' reads back as null. A file holds at most ``RECORDS_PER_FILE``
+    records, or fewer if the session says so.
     """
+    asked = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    most = asked if 0 < asked < RECORDS_PER_FILE else RECORDS_PER_FILE
     writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-    writer.options(**_WRITING, partitionOverwriteMode="dynamic").csv(path)
+    writer.options(**_WRITING, maxRecordsPerFile=most, partitionOverwriteMode="dynamic").csv(path)
 
 
 def unpack_csv_files(spark: SparkSession, data_dir: str, dataset: str) -> str:

@@ -9,6 +9,7 @@ import pytest
 
 from shelftalk.plans.files import jobs, steps
 from shelftalk.sources import scratch
+from shelftalk.sources.csv_files import write_csv
 from shelftalk.sources.tables import read_table
 from tests.builders import at, csv_records, data_folder, post, review
 from tests.comparison import assert_rows, rows_of
@@ -38,6 +39,16 @@ def test_every_value_survives_the_csv_export(spark, tmp_path, out):
     assert comments[: len(texts)] == texts
 
 
+@pytest.mark.parametrize(
+    ("asked", "sizes"), [(0, [50_000, 100_000]), (60_000, [30_000, 60_000, 60_000])]
+)
+def test_a_large_partition_is_exported_as_several_files(spark, out, configure, asked, sizes):
+    configure({"spark.sql.files.maxRecordsPerFile": str(asked)})
+    write_csv(spark.range(150_000, numPartitions=1), str(out))
+    assert sorted(path.read_text().count("\n") - 1 for path in out.glob("part-*")) == sizes
+    assert [int(record["id"]) for record in csv_records(out)] == list(range(150_000))
+
+
 def test_an_empty_input_leaves_the_earlier_export(spark, tmp_path, out):
     jobs.export_raw_csv(spark, data_folder(tmp_path / "full", reviews_raw=[review(1)]), str(out))
     assert jobs.export_raw_csv(spark, data_folder(tmp_path / "empty"), str(out)).count() == 0
