@@ -70,7 +70,7 @@ def enrich_new_crawl(
     schema = extended(REVIEWS_CLEAN, p_positive=DOUBLE, sentiment=TEXT)
     table = output.stored_table("reviews_enriched", schema, ["review_id"], cleaning.BY_MONTH)
     if not table.exists():
-        table.create(_with_sentiment(load_clean(spark, data_dir), model_dir, output))
+        table.create(_with_sentiment(load_clean(spark, data_dir), model_dir, output), balanced=True)
     model = LogisticRegressionModel.load(model_dir or output.path(_SENTIMENT_MODEL))
 
     def with_scores(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -244,7 +244,11 @@ def _examples(clean: DataFrame) -> DataFrame:
 
 
 def _with_sentiment(clean: DataFrame, model_dir: str | None, output: Output) -> DataFrame:
-    reviews = materialize(_examples(clean))
+    """The scored reviews, lying together by month.
+
+    Cleaning leaves a popular product's reviews in one task, which must not split them all alone.
+    """
+    reviews = materialize(_examples(clean.hint("rebalance", *cleaning.BY_MONTH)))
     model = LogisticRegressionModel.load(model_dir or _learn_sentiment(reviews, output))
     return sentiment.score(model, reviews)
 

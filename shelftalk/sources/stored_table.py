@@ -64,10 +64,12 @@ class StoredTable:
         """Whether the table was ever written to the end."""
         return self._open() is not None
 
-    def create(self, rows: DataFrame, mark: int | str | None = None) -> None:
-        """Start the table with these rows."""
+    def create(
+        self, rows: DataFrame, mark: int | str | None = None, *, balanced: bool = False
+    ) -> None:
+        """Start the table with these rows. If already ``balanced`` by partition, they stay put."""
         self._record(_State(_CREATING))
-        rows, seen = observed(self._laid_out(rows), rows=F.count("*"))
+        rows, seen = observed(self._laid_out(rows, balanced), rows=F.count("*"))
         self._write(rows, self.path, "static")
         self._record(_State(rows=seen.get["rows"], mark=mark))
 
@@ -191,10 +193,12 @@ class StoredTable:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(1).select(*nulls).limit(0)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
+    def _laid_out(self, rows: DataFrame, balanced: bool = False) -> DataFrame:
         """Files sorted by key let a small batch skip nearly all of their pages."""
-        balanced = rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
-        return balanced.sortWithinPartitions(*self.partition_by, *self.keys)
+        rows = rows.select(*self.schema.names)
+        if not balanced:
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.sortWithinPartitions(*self.partition_by, *self.keys)
 
     def _write(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         writer = rows.write.option("partitionOverwriteMode", overwrite_mode)

@@ -3,9 +3,11 @@
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftalk.analytics.star_schema import key_faults
+from shelftalk.models import sentiment
 from shelftalk.plans.learning.jobs import enrich_new_crawl
 from shelftalk.plans.warehouse import jobs
 from shelftalk.sources import stored_table
@@ -256,6 +258,29 @@ def test_a_crawl_is_scored_only_where_its_texts_are_new(spark, tmp_path, out, mo
     assert_rows(again, [(row[0], "reused", row[4]) for row in first])
 
 
+def test_the_texts_of_a_popular_product_are_split_by_many_tasks(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+    reviews = [review(i, submission_time=f"{1900 + i}-05-01T00:00:00") for i in range(120)]
+    sizes = []
+
+    def note_sizes(rows, text):
+        sizes.extend(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
+        raise Stopped
+
+    monkeypatch.setattr(sentiment, "with_features", note_sizes)
+    data = data_folder(tmp_path, reviews_raw=reviews, products_raw=[product("1")])
+    with pytest.raises(Stopped):
+        enrich_new_crawl(spark, data)
+    assert sum(sizes) == 120 and max(sizes) < 60
+
+
 def test_key_checks_find_repeated_and_missing_keys(spark):
     facts = frame(spark, "a long, b int", [(1, 1), (2, 1), (None, 1)])
     a, b = frame(spark, "a long", [(1,), (1,)]), frame(spark, "b int", [(1,), (2,)])
