@@ -7,10 +7,12 @@ from shelftalk.analytics.measures import summed_totals, with_review_totals
 from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS
 from shelftalk.functions.text import words
+from shelftalk.models.word_counts import join_vocabulary
 from shelftalk.operators.columns import with_column_once
 from shelftalk.operators.joins import lookup
 from shelftalk.operators.ranking import first_per_key, top_per_key
-from shelftalk.sources.scratch import materialize
+from shelftalk.operators.sizing import sized_for_text
+from shelftalk.sources.scratch import materialize, release
 
 
 def complaint_terms(clean: DataFrame, n: int, min_low_reviews: int) -> DataFrame:
@@ -44,19 +46,25 @@ def complaint_terms(clean: DataFrame, n: int, min_low_reviews: int) -> DataFrame
 
 def product_keywords(clean: DataFrame, n: int) -> DataFrame:
     """Per product, the ``n`` words with the highest TF-IDF, all its comments being one document."""
-    uses = materialize(
-        clean.dropna(subset=["product_sku"])
-        .select("product_sku", F.explode(words(F.col("review_comment"))).alias("word"))
-        .groupBy("product_sku", "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    spread = uses.groupBy("word").agg(F.count("*").alias("products_with_word"))
-    products = uses.agg(F.count_distinct("product_sku")).scalar()
-    weighted = lookup(uses, spread, ["word"]).withColumn(
-        "weight", F.col("occurrences") * F.ln(products / F.col("products_with_word"))
-    )
-    heaviest_first = [to_nine_decimals(F.col("weight")).desc(), "word"]
-    return top_per_key(weighted, ["product_sku"], heaviest_first, n).select(
+    comment = F.col("review_comment")
+    comments = materialize(clean.select("product_sku", comment).dropna())
+    with sized_for_text(comments, comment):
+        # Ranges keep a product's comments together, but cut a popular product into several tasks.
+        uses = materialize(
+            comments.repartitionByRange("product_sku", F.xxhash64(comment))
+            .select("product_sku", F.explode(words(comment)).alias("word"))
+            .groupBy("product_sku", "word")
+            .agg(F.count("*").alias("occurrences"))
+        )
+        spread = materialize(uses.groupBy("word").agg(F.count("*").alias("products_with_word")))
+        products = uses.agg(F.count_distinct("product_sku")).scalar()
+        weighted = join_vocabulary(uses, spread, "products_with_word").withColumn(
+            "weight", F.col("occurrences") * F.ln(products / F.col("products_with_word"))
+        )
+        heaviest_first = [to_nine_decimals(F.col("weight")).desc(), "word"]
+        top = materialize(top_per_key(weighted, ["product_sku"], heaviest_first, n))
+    release(comments, uses, spread)
+    return top.select(
         "product_sku", "position", "word", "occurrences", "products_with_word", "weight"
     )
 
