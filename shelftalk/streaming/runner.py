stream_early_comments: stop state stores from reserving disk

Symptom: On 2,387 input rows the stream took more than 0.3 GB of executor disk and was stopped at that limit.
Evidence: It opens six RocksDB stores per partition, 72 in all, and each preallocates its files; disk stood at 0.31 GB before the join had ended.
Fix: Streams turn RocksDB's preallocation off unless the session sets it. Plan, state format and results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1018 -> 793 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4911 -> 2327 s, shuffle 4.74 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.49 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 918 -> 755 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -18,6 +18,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every store reserves megabytes of an executor's disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelftalk.sources.stored_table import StoredTable
+from shelftalk.sources.tables import stream_table
 from shelftalk.statements import statement
 from shelftalk.streaming import jobs
+from shelftalk.streaming.runner import run_stream
 from tests.builders import Stopped, add_file, data_folder, landed, live_comment, page, post
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import odd_tables
@@ -82,3 +84,14 @@ def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
     data = data_folder(tmp_path, review_responses=landed(repeated_key))
     assert rows_of(jobs.stream_crawl_progress(spark, data), "collected") == [(1,)]
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+def test_state_stores_reserve_no_disk_in_advance(spark, tmp_path, out):
+    setting, seen = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate", []
+    posts = stream_table(spark, data_folder(tmp_path, posts_landed=[post("p")]), "posts_landed")
+
+    def note_setting(batch, _):
+        seen.append(batch.sparkSession.conf.get(setting, None))
+
+    run_stream(spark, posts.writeStream.foreachBatch(note_setting), str(out), follow=False)
+    assert seen == ["false"]
