stream_early_comments: keep half as many copies of each post

Symptom: The stream took 1,792 CPU seconds a GB, three quarters of them in the join of comments and posts.
Evidence: 480,000 of the 628,500 rows that the join put into its state were copies of 60,000 posts, one for each of 8 lanes hashed to only 12 partitions.
Fix: A new stream takes the root of its state partitions as its lanes, not twice that and at least 8; further lanes increasingly share tasks. A viral post is still divided; given lanes and resumed streams are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1018 -> 793 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4911 -> 2327 s, shuffle 4.74 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.49 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 918 -> 755 s, shuffle 0.40 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -26,8 +26,6 @@ from shelftalk.sources.tables import read_table, stream_table
 from shelftalk.streaming import transforms
 from shelftalk.streaming.runner import merge_stream, run_stream
 
-MIN_LANES = 8
-
 
 def stream_clean_reviews(
     spark: SparkSession,
@@ -199,7 +197,7 @@ def stream_early_comments(
     """Match live comments with live posts to catch the reactions of a post's first day.
 
     One post's comments are divided among ``lanes`` tasks, and the post is kept in each. By default
-    their number grows with the root of the state partitions. A resumed stream keeps its first.
+    their number is the root of the state partitions. A resumed stream keeps its first.
     """
     path = Output(spark, output_dir, "stream_early_comments").table_path("early_comments")
     matches = transforms.early_comments(
@@ -219,7 +217,9 @@ def _settled_lanes(spark: SparkSession, table_path: str, wanted: int | None) ->
     if lanes is None:
         if wanted is None and exists(spark, f"{table_path}.checkpoint/offsets"):
             raise ValueError("the checkpoint does not record its lanes; give the number it has")
-        lanes = wanted or max(MIN_LANES, 2 * math.isqrt(fixed_partitions(spark)))
+        # Every lane costs a copy of every post. Lanes are hashed to partitions, so beyond the root
+        # of their number they begin to share tasks and do little more to spread a viral post.
+        lanes = wanted or math.ceil(math.sqrt(fixed_partitions(spark)))
         write_state(spark, folder, {"lanes": lanes})
     if wanted not in (None, lanes):
         raise ValueError(f"the stream was started with {lanes} lanes and cannot change them")

@@ -78,6 +78,41 @@ def test_a_comment_waits_for_its_post(spark, tmp_path, out):
     assert rows_of(jobs.stream_early_comments(spark, data, str(out)), "comment_id") == [("last",)]
 
 
+def join_state(spark, out, side):
+    reader = spark.read.format("statestore").option("joinSide", side)
+    return reader.load(str(out / "early_comments.parquet.checkpoint"))
+
+
+def test_few_copies_of_each_post_spread_a_viral_one(spark, tmp_path, out, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    posts = [post("viral"), *(post(f"quiet{i}") for i in range(49))]
+    feed = [live_comment(f"c{i}", "viral", i) for i in range(400)]
+    data = data_folder(tmp_path, posts_landed=posts, comment_feed=feed)
+    assert jobs.stream_early_comments(spark, data, str(out)).count() == len(feed)
+
+    assert join_state(spark, out, "right").count() == 4 * len(posts)
+    held = dict(join_state(spark, out, "left").groupBy("partition_id").count().collect())
+    assert sum(held.values()) == len(feed) and max(held.values()) < 0.6 * len(feed)
+
+
+def test_early_comments_with_copies_nulls_and_a_post_of_two_times(spark, tmp_path):
+    earlier = post("p", hour=2, created_utc=post("p")["created_utc"] - 10)
+    posts = [post("p"), post("p"), post("p", hour=1), earlier, post(None)]
+    posts.append(post("undated", created_utc=None))
+    feed = [
+        live_comment("twice", "p", 5, author="bo"),
+        live_comment("twice", "p", 5, author="bo"),
+        live_comment("between", "p", -10),
+        live_comment("undated", "p", 0, created_utc=None),
+        *(live_comment(f"of {name}", name, 5) for name in (None, "unknown", "undated")),
+    ]
+    data = data_folder(tmp_path, posts_landed=posts, comment_feed=feed)
+    assert_rows(
+        jobs.stream_early_comments(spark, data).select("comment_id", "delay_seconds", "author"),
+        [("twice", 5.0, "bo"), ("twice", 15.0, "bo"), ("between", 0.0, "[deleted]")],
+    )
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, tmp_path):
     before = spark.conf.getAll
     repeated_key = page("1", 1) | {"body": '{"reviews": null, "reviews": [{}]}'}
