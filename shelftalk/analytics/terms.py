representative_reviews: shuffle comments, not their words

Symptom: 37 MB of reviews caused 665 MB of shuffle, written and read.
Evidence: 9.4 million rows of review and word fed four exchanges (534 MB) to be summed, joined to the sums and regrouped; the comments were then shuffled again to quote the winners.
Fix: Comments are gathered by product and side first, then split into words and scored inside the task. A popular product is cut into slices that exchange only their sums per word. Tasks and slices follow the size of the text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1397 -> 924 s, shuffle 9.05 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.55 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 772 -> 185 MB; at 6 GB of input CPU 7028 -> 3343 s, shuffle 54.20 -> 8.64 GB, spill 8.26 -> 0.00 GB, read 10.22 -> 9.37 GB, longest task 105 -> 12 s, peak JVM execution memory of a task 2651 -> 570 MB; with hot keys, at 1 GB of input CPU 1356 -> 968 s, shuffle 8.25 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.53 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 705 -> 185 MB.

@@ -1,19 +1,27 @@
 """The words of reviews and forum texts."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelftalk.analytics.measures import summed_totals, with_review_totals
 from shelftalk.functions.numbers import to_nine_decimals
 from shelftalk.functions.ratings import HIGH_RATINGS, LOW_RATINGS
-from shelftalk.functions.text import words
+from shelftalk.functions.text import WORD, words
 from shelftalk.models.word_counts import join_vocabulary
 from shelftalk.operators.columns import with_column_once
-from shelftalk.operators.joins import lookup
+from shelftalk.operators.joins import lookup, union_batches
+from shelftalk.operators.profiling import observed
 from shelftalk.operators.ranking import first_per_key, top_per_key
 from shelftalk.operators.sizing import sized_for_text
+from shelftalk.session import fixed_partitions
 from shelftalk.sources.scratch import materialize, release
 
+# Slices of a product's reviews are hashed to tasks, which come out even only if each holds several.
+SLICES_PER_TASK = 8
+
+_SIDE = ("product_sku", "side")
+_SLICE = (*_SIDE, "slice")
+
 
 def complaint_terms(clean: DataFrame, n: int, min_low_reviews: int) -> DataFrame:
     """Per main category, the ``n`` words most over-represented in low-rated reviews.
@@ -74,32 +82,90 @@ def representative_reviews(clean: DataFrame) -> DataFrame:
 
     ``typicality`` is the mean cosine between a review's set of words and each other review's. It is
     taken against the sum of the side's unit vectors, so no two reviews are ever paired.
+
+    A side's comments are brought together before they are split into words. A large side is cut
+    into slices, which exchange only their sums per word.
     """
-    rating, group = F.col("review_rating"), ["product_sku", "side"]
+    rating, comment = F.col("review_rating"), F.col("review_comment")
     side = F.when(rating.isin(*HIGH_RATINGS), "high").when(rating.isin(*LOW_RATINGS), "low")
-    sided = materialize(
-        clean.select("product_sku", side.alias("side"), "review_id", "review_comment").dropna()
-    )
-    worded = with_column_once(sided, "words", F.array_distinct(words(F.col("review_comment"))))
-    uses = materialize(
-        worded.select(
-            *group, "review_id", F.size("words").alias("size"), F.explode("words").alias("word")
+    sided = clean.select("product_sku", side.alias("side"), "review_id", "review_comment").dropna()
+    sided, seen = observed(sided, size=F.sum(F.octet_length(comment)))
+    sided = materialize(sided)
+
+    in_slice = Window.partitionBy(*_SLICE)
+    with sized_for_text(sided, comment):
+        # Twice as many tasks as usual, since each sorts its words twice: by word and by review.
+        tasks = 2 * fixed_partitions(clean.sparkSession)
+        texts = _sliced(sided, (seen.get["size"] or 0) // (tasks * SLICES_PER_TASK) + 1)
+        carried = _from_other_slices(texts.where(F.col("slices") > 1), tasks)
+        leaders = materialize(
+            _similarities(union_batches(texts, carried), tasks)
+            .withColumn("reviews", F.coalesce("reviews", F.count("*").over(in_slice)))
+            .withColumn("typicality", F.round(F.try_divide("similarity", F.col("reviews") - 1), 9))
+            .withColumn("leads", F.col("typicality").eqNullSafe(F.max("typicality").over(in_slice)))
+            .where("leads")
+            .select(*_SIDE, "reviews", "review_id", "review_comment", "typicality")
         )
+    release(sided)
+    return first_per_key(leaders, _SIDE, [F.desc("typicality"), "review_id"])
+
+
+def _sliced(sided: DataFrame, slice_bytes: int) -> DataFrame:
+    """Reviews as texts of ``weight`` 1, each in a ``slice`` of its side of about ``slice_bytes``.
+
+    ``slices`` and ``reviews``, the number of those with words, are null unless the side is cut.
+    """
+    comment, is_cut = F.col("review_comment"), F.col("slices") > 1
+    sizes = sided.groupBy(*_SIDE).agg(
+        F.count_if(comment.rlike(WORD)).alias("reviews"),
+        F.ceil(F.sum(F.octet_length(comment)) / slice_bytes).alias("slices"),
     )
-    unit = 1 / F.sqrt("size")
-    sums = uses.groupBy(*group, "word").agg(F.sum(unit).alias("sum"))
-    scored = materialize(
-        lookup(uses, sums, [*group, "word"])
-        .groupBy(*group, "review_id")
-        .agg(F.sum((F.col("sum") - unit) * unit).alias("similarity"))
-    )
-    sizes = scored.groupBy(*group).agg(F.count("*").alias("reviews"))
-    typical = lookup(scored, sizes, group).withColumn(
-        "typicality", F.round(F.try_divide("similarity", F.col("reviews") - 1), 9)
+    own_slice = F.when(is_cut, F.pmod(F.xxhash64("review_id"), "slices")).otherwise(0)
+    sized = lookup(sided, materialize(sizes.where(is_cut)), _SIDE)
+    return sized.withColumns({"slice": own_slice, "weight": F.lit(1.0)})
+
+
+def _word_uses(texts: DataFrame, tasks: int) -> DataFrame:
+    """Gather each slice's texts in a task, then give each distinct ``word`` of a text a row.
+
+    ``unit`` is the word's entry in the text's unit vector, times the text's ``weight``. Only a
+    text's first row keeps the comment.
+    """
+    # A given number keeps Spark from merging tasks that look small before their texts are split.
+    gathered = texts.repartition(tasks, *_SLICE)
+    comment = F.col("review_comment")
+    worded = with_column_once(gathered, "words", F.array_distinct(words(comment)))
+    return worded.select("*", F.posexplode("words").alias("place", "word")).select(
+        *_SLICE,
+        "reviews",
+        "review_id",
+        F.when(F.col("place") == 0, comment).alias("review_comment"),
+        "word",
+        (F.col("weight") / F.sqrt(F.size("words"))).alias("unit"),
     )
-    best = materialize(first_per_key(typical, group, [F.desc("typicality"), "review_id"]))
-    return best.join(sided.drop(*group), "review_id").select(
-        *group, "reviews", "review_id", "review_comment", "typicality"
+
+
+def _from_other_slices(texts: DataFrame, tasks: int) -> DataFrame:
+    """Each word of each slice as a text without an id, weighted by its sum in the other slices."""
+    sums = _word_uses(texts, tasks).groupBy(*_SLICE, "word").agg(F.sum("unit").alias("sum"))
+    elsewhere = F.sum("sum").over(Window.partitionBy(*_SIDE, "word")) - F.col("sum")
+    shared = sums.withColumn("weight", elsewhere).where(F.col("weight") > 0)
+    return shared.select(*_SLICE, F.col("word").alias("review_comment"), "weight")
+
+
+def _similarities(texts: DataFrame, tasks: int) -> DataFrame:
+    """Each review that has words, with its summed ``similarity`` to its slice's other texts."""
+    unit = F.col("unit")
+    others = F.sum(unit).over(Window.partitionBy(*_SLICE, "word")) - unit
+    return (
+        _word_uses(texts, tasks)
+        .withColumn("similarity", others * unit)
+        .where(F.col("review_id").isNotNull())
+        .groupBy(*_SLICE, "review_id", "reviews")
+        .agg(
+            F.sum("similarity").alias("similarity"),
+            F.first("review_comment", ignorenulls=True).alias("review_comment"),
+        )
     )
 
 
