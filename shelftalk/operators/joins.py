@@ -34,7 +34,11 @@ def restrict_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     scan and lets it skip row groups and pages, which a join cannot.
     """
     first = keys.columns[0]
-    values = [value for (value,) in keys.select(first).distinct().take(INLINE_VALUES + 1)]
+    # The leading rows tell whether the values are few, unless they repeat one and more rows follow.
+    found = keys.select(first).take(INLINE_VALUES + 1)
+    if len(set(found)) <= INLINE_VALUES < len(found):
+        found = keys.select(first).distinct().take(INLINE_VALUES + 1)
+    values = [value for (value,) in dict.fromkeys(found)]
     few = len(values) <= INLINE_VALUES
 
     def restrict(rows: DataFrame) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelftalk.operators.joins import lookup
+from shelftalk.operators.joins import union_batches
 from shelftalk.operators.profiling import observed
 from shelftalk.operators.ranking import Order, first_per_key
 from shelftalk.sources.scratch import materialize
@@ -19,9 +20,9 @@ CHANGES = ("inserted", "updated", "unchanged")
 def upserting(
     batch: DataFrame,
     table: StoredTable,
-    complete: Callable[[DataFrame, DataFrame], DataFrame] = lambda batch, _: batch,
+    complete: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
-    """Store a batch of distinct keys, as ``complete(batch, stored rows)``, and tell what that did.
+    """Store a batch of distinct keys, or ``complete(batch, stored rows)``, and tell what that did.
 
     Yields each key with its ``change`` and, if updated, the row ``stored`` before. Until the block
     has ended, a rerun with the same batch yields the same, although the table has already changed.
@@ -29,18 +30,20 @@ def upserting(
     content = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))))
     batch, seen = observed(batch, mark=content)
     batch = materialize(batch)
-    changes = table.merge(batch, lambda stored: complete(batch, stored), seen.get["mark"])
+    changes = table.merge(batch, partial(complete, batch) if complete else None, seen.get["mark"])
     table.compact()
 
     keys, row = list(table.keys), F.struct(*table.schema.names)
-    old = changes.where(~F.col("is_new")).select(*keys, row.alias("stored"))
-    new = changes.where("is_new").select(*keys, "is_new")
+    versions = union_batches(batch.select(*keys), changes).groupBy(*keys)
+    compared = versions.agg(
+        F.count_if("is_new").alias("new_rows"),
+        F.first(F.when(~F.col("is_new"), row), ignorenulls=True).alias("stored"),
+    )
     change = (
-        F.when(F.col("is_new").isNull(), "unchanged")
+        F.when(F.col("new_rows") == 0, "unchanged")
         .when(F.col("stored").isNull(), "inserted")
         .otherwise("updated")
     )
-    compared = lookup(lookup(batch.select(*keys), new, keys), old, keys)
     yield compared.select(*keys, change.alias("change"), "stored")
     table.forget_mark()
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegralType, StructType
 
@@ -93,16 +93,19 @@ class StoredTable:
         nothing changes, nothing is written. A merge with the same ``mark`` as the one before is
         taken for its repetition, and just returns that one's change set.
         """
-        combine = combine or (lambda _: batch)
         state = self._open()
         if state is None:
-            self.create(combine(self._no_rows()), mark)
+            self.create(combine(self._no_rows()) if combine else batch, mark)
             return self._last_changes(_State())
         if mark is not None and mark == state.mark:
             return self._last_changes(state)
 
-        old = materialize(self.matching(batch.select(*self.keys)))
-        new = materialize(combine(old).select(*self.schema.names))
+        old = self.matching(batch.select(*self.keys))
+        if combine:
+            old = materialize(old)
+            new = materialize(combine(old).select(*self.schema.names))
+        else:
+            new = batch.select(*self.schema.names)
         counts = {"rows": F.count("*"), "new": F.count_if("is_new")}
         changes, seen = observed(self._differing(old, new), **counts)
         changes = materialize(changes)
@@ -130,22 +133,27 @@ class StoredTable:
         state = self._open()
         if state and state.waiting_sets:
             changes = self._sets(range(state.waiting_sets))
-            touched = self._compacted().where(self._partition().isin(self._partitions_of(changes)))
+            folders = self._partitions_of(changes)
+            touched = self._compacted().where(self._partition().isin(folders))
             self._write(self._laid_out(self._without(touched, changes)), self._staying, "static")
             self._record(replace(state, step=_OVERWRITING))
-            self._open()
+            self._open(folders)
 
-    def _open(self) -> _State | None:
-        """Complete any unfinished compaction and return the state; None if there is no table."""
+    def _open(self, folders: Sequence[str] = ()) -> _State | None:
+        """Complete any unfinished compaction and return the state; None if there is no table.
+
+        The ``folders`` that the compaction touches are looked up unless they are given.
+        """
         state = _State(**read_state(self.spark, self._journal))
         if state.step == _CREATING or not exists(self.spark, self.path):
             return None
         if state.step == _OVERWRITING:
             changes = self._sets(range(state.waiting_sets))
-            newest = self._newest(changes)
-            self._write(self._laid_out(newest), self.path, "dynamic")
+            newest = self._laid_out(self._newest(changes, state.waiting_sets))
+            newest, seen = observed(newest, written=F.collect_set(self._partition()))
+            self._write(newest, self.path, "dynamic")
             nothing = self._no_rows().drop(*self.partition_by)
-            for folder in set(self._partitions_of(changes)) - set(self._partitions_of(newest)):
+            for folder in set(folders or self._partitions_of(changes)) - set(seen.get["written"]):
                 nothing.write.parquet(f"{self.path}/{folder}", "overwrite")
             self._record(state := replace(state, step=_MOVING))
         if state.step == _MOVING:
@@ -160,18 +168,27 @@ class StoredTable:
         if not state.waiting_sets:
             return rows
         changes = choose(self._sets(range(state.waiting_sets)))
-        return self._without(rows, changes).unionByName(self._newest(changes))
+        return self._without(rows, changes).unionByName(self._newest(changes, state.waiting_sets))
 
     def _differing(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Both versions of each key whose rows differ, in one pass; a key's few rows meet."""
         both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-        balance = F.sum(F.when(F.col("is_new"), 1).otherwise(-1)).alias("_balance")
-        unmatched = both.groupBy(*self.schema.names).agg(balance).where(F.col("_balance") != 0)
-        return lookup(both, unmatched.select(*self.keys).distinct(), self.keys, "left_semi")
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        """The new rows of each key's last change."""
-        last = changes.groupBy(*self.keys).agg(F.max("set").alias("set"))
-        newest = lookup(changes.where("is_new"), last, last.columns, "left_semi")
+        same_key = Window.partitionBy(*self.keys)
+        same_row = Window.partitionBy(*self.keys, *old.drop(*self.keys).columns)
+        return (
+            both.repartition(*self.keys)
+            .withColumn("_balance", F.sum(F.when(F.col("is_new"), 1).otherwise(-1)).over(same_row))
+            .withColumn("_differs", F.bool_or(F.col("_balance") != 0).over(same_key))
+            .where("_differs")
+            .select(*both.columns)
+        )
+
+    def _newest(self, changes: DataFrame, sets: int) -> DataFrame:
+        """The new rows of each key's last change in so many ``sets``."""
+        newest = changes.where("is_new")
+        if sets > 1:
+            last = changes.groupBy(*self.keys).agg(F.max("set").alias("set"))
+            newest = lookup(newest, last, last.columns, "left_semi")
         return newest.drop("is_new", "set")
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelftalk.analytics.star_schema import key_faults
 from shelftalk.models import sentiment
+from shelftalk.operators.merging import upserting
 from shelftalk.plans.learning.jobs import enrich_new_crawl
 from shelftalk.plans.warehouse import jobs
 from shelftalk.sources import stored_table
@@ -100,6 +102,56 @@ def test_the_keys_of_a_small_batch_reach_the_one_scan_of_the_table(spark, stored
     assert_rows(stored.matching(spark.range(3, 2000)), [(3, "old", 2), (4, "old", 4)])
 
 
+def test_keys_behind_many_copies_of_one_are_found(spark, stored):
+    stored.create(frame(spark, ROW, STARTING))
+    keys = frame(spark, "id int", [(4,)] * 2000 + [(1,), (None,)])
+    assert_rows(stored.matching(keys), [(4, "old", 4), (1, "old", 1), (None, "old", None)])
+
+
+def test_an_upsert_scans_its_batch_and_its_changes_once_per_use(spark, stored, capsys, monkeypatch):
+    stored.create(frame(spark, ROW, STARTING))
+    scans, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def noting_write(rows):
+        rows.explain()
+        scans.append(capsys.readouterr().out.count("FileScan"))
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(noting_write))
+    with upserting(frame(spark, ROW, [*BATCH, (4, "old", 4)]), stored) as changes:
+        changes.write.save(format="noop", mode="append")
+        assert_rows(
+            changes.select("id", "change", "stored.value"),
+            [
+                *((key, "updated", "old") for key in (1, 2, None)),
+                *((4, "unchanged", None), (5, "inserted", None)),
+            ],
+        )
+    assert max(scans) <= 2 and sum(scans) <= 8
+    assert_rows(spark.read.parquet(stored.path), MERGED)
+
+
+def test_a_key_changes_only_if_its_rows_or_their_numbers_do(spark, tmp_path):
+    row, nan = "id int, value double, month int", float("nan")
+    table = StoredTable(spark, str(tmp_path / "table"), StructType.fromDDL(row), ["id"], ["month"])
+    same = [(1, nan, 1), (2, None, None), (None, 1.0, 1), (3, 1.0, 1), (3, 1.0, 1), (3, 2.0, 2)]
+    old = [(4, 1.0, 1), (4, 1.0, 1), (5, 1.0, 1), (5, 2.0, 3), (6, None, 1)]
+    new = [(4, 1.0, 1), (5, 1.0, 1), (5, 3.0, 1), (6, nan, 1), (7, 1.0, 1), (7, 1.0, 1)]
+    table.create(frame(spark, row, [*same, *old, (8, 0.0, 1)]))
+    changes = table.merge(frame(spark, row, [*same, *new, (8, -0.0, 1)]))
+    assert_rows(changes, [(*values, False) for values in old] + [(*values, True) for values in new])
+    assert_rows(table.read(), [*same, *new, (8, 0.0, 1)])
+
+
+def test_merged_files_are_sorted_by_key(spark, stored, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    stored.create(frame(spark, ROW, [(0, "old", 0)]))
+    stored.merge(frame(spark, ROW, [(number, "new", number % 2) for number in range(200)]))
+    files = [pq.read_table(path)["id"].to_pylist() for path in tmp_path.glob("table/*/*.parquet")]
+    assert sum(map(len, files)) == 200 and all(ids == sorted(ids) for ids in files)
+
+
 def test_text_from_the_data_cannot_name_a_partition_folder(spark, stored):
     with pytest.raises(ValueError, match="whole numbers"):
         StoredTable(spark, stored.path, stored.schema, ["id"], ["value"])
